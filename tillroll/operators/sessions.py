@@ -1,0 +1,62 @@
+"""Sessions of an invoice: its lines up to a pause longer than a given gap.
+
+Sessions are built from pieces, one per product, so that no row has to list a session's products.
+"""
+
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tillroll.functions.dates import epoch_micros
+
+_SESSION = ["invoice_no", "session_start", "last_received_at"]
+
+
+def pieces_of_lines(lines: DataFrame) -> DataFrame:
+    """Every line as a session of its own."""
+    return lines.select(
+        "invoice_no",
+        F.col("received_at").alias("session_start"),
+        F.col("received_at").alias("last_received_at"),
+        "stock_code",
+        F.lit(1).cast("long").alias("line_count"),
+    )
+
+
+def merge_pieces(pieces: DataFrame, gap: timedelta) -> DataFrame:
+    """Join the sessions of an invoice that are at most `gap` apart.
+
+    Time is cut into slots one gap long. No session can end inside a slot, so the window over an
+    invoice sees one row per slot, however many lines it has.
+    """
+    start, last = F.col("session_start"), F.col("last_received_at")
+    slot = F.floor(epoch_micros(last) / (gap // timedelta(microseconds=1)))
+    slotted = pieces.withColumn("slot", slot)
+    in_order = Window.partitionBy("invoice_no").orderBy("slot")
+    session = Window.partitionBy("invoice_no", "session_no")
+    bounds = (
+        slotted.groupBy("invoice_no", "slot")
+        .agg(F.min(start).alias("session_start"), F.max(last).alias("last_received_at"))
+        .withColumn("after_pause", start > F.lag(last).over(in_order) + F.lit(gap))
+        .withColumn("session_no", F.count_if("after_pause").over(in_order))
+        .select(
+            "invoice_no",
+            "slot",
+            F.min(start).over(session).alias("session_start"),
+            F.max(last).over(session).alias("last_received_at"),
+        )
+    )
+    return (
+        slotted.drop("session_start", "last_received_at")
+        .join(bounds, ["invoice_no", "slot"])
+        .groupBy(*_SESSION, "stock_code")
+        .agg(F.sum("line_count").alias("line_count"))
+    )
+
+
+def sessions_of_pieces(pieces: DataFrame) -> DataFrame:
+    """One row per session of merged pieces, with its numbers of lines and products."""
+    return pieces.groupBy(_SESSION).agg(
+        F.sum("line_count").alias("line_count"), F.count("stock_code").alias("product_count")
+    )
