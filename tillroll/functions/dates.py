@@ -1,4 +1,4 @@
-"""Calendar fields of zone-less timestamps."""
+"""Calendar fields of zone-less timestamps. Arguments are column names."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 # The dashboard's weekday labels, from Sunday (1) to Saturday (7).
 FRENCH_WEEKDAYS = ("Dimanche", "Lundi", "Mardi", "Mercredi", "Jeudi", "Vendredi", "Samedi")
 
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
-def calendar_fields(moment: Column | str) -> dict[str, Column]:
+
+def calendar_fields(moment: str) -> dict[str, Column]:
     """Hour, weekday (1 Sunday to 7 Saturday), month and year, by column name."""
     return {
         "hour_of_day": F.hour(moment),
@@ -17,56 +19,54 @@ def calendar_fields(moment: Column | str) -> dict[str, Column]:
     }
 
 
-def month_start(moment: Column | str) -> Column:
+def month_start(moment: str) -> Column:
     """The first day of the month."""
     return F.trunc(F.to_date(moment), "month")
 
 
-def week_start(moment: Column | str) -> Column:
+def week_start(moment: str) -> Column:
     """The Monday on or before the day."""
     return F.trunc(F.to_date(moment), "week")
 
 
-def month_number(day: Column | str) -> Column:
+def month_number(day: str) -> Column:
     """A number that rises by one with every calendar month."""
-    return F.year(day) * 12 + F.month(day)
+    return F.expr(f"year({day}) * 12 + month({day})")
 
 
-def first_of_month(year: Column, month: Column) -> Column:
+def first_of_month(year: str, month: str) -> Column:
     """The month's first day; null unless the year is 1 to 9999 and the month 1 to 12."""
-    return F.when(year.between(1, 9999) & month.between(1, 12), F.make_date(year, month, F.lit(1)))
+    exists = f"{year} BETWEEN 1 AND 9999 AND {month} BETWEEN 1 AND 12"
+    return F.expr(f"CASE WHEN {exists} THEN make_date({year}, {month}, 1) END")
 
 
-def each_day(first: Column, last: Column) -> Column:
+def each_day(first: str, last: str) -> Column:
     """One row for every day from `first` to `last`, both included."""
-    steps = F.sequence(F.lit(0), F.datediff(last, first))
-    return F.explode(F.transform(steps, lambda step: F.date_add(first, step)))
+    steps = f"sequence(0, datediff({last}, {first}))"
+    return F.expr(f"explode(transform({steps}, step -> date_add({first}, step)))")
 
 
-def french_weekday(day_of_week: Column) -> Column:
+def french_weekday(day_of_week: str) -> Column:
     """The label of weekday 1 to 7; null for any other number."""
-    return F.when(day_of_week.between(1, 7), F.get(F.lit(list(FRENCH_WEEKDAYS)), day_of_week - 1))
-
-
-def _epoch() -> Column:
-    return F.lit("1970-01-01").cast("timestamp_ntz")
+    cases = " ".join(f"WHEN {number} THEN '{label}'" for number, label in enumerate(FRENCH_WEEKDAYS, 1))
+    return F.expr(f"CASE {day_of_week} {cases} END")
 
 
-def epoch_micros(moment: Column) -> Column:
+def epoch_micros(moment: str) -> Column:
     """Microseconds since 1970 of a zone-less time that means UTC."""
-    return ((moment - _epoch()).cast("decimal(20,6)") * 1_000_000).cast("long")
+    return F.expr(f"bigint(CAST({moment} - {_EPOCH} AS DECIMAL(20, 6)) * 1000000)")
 
 
-def to_instant(moment: Column) -> Column:
+def to_instant(moment: str) -> Column:
     """The instant that a zone-less UTC time names. Watermarks accept only instants."""
     return F.timestamp_micros(epoch_micros(moment))
 
 
-def from_instant(instant: Column) -> Column:
+def from_instant(instant: str) -> Column:
     """The zone-less UTC time of an instant."""
-    return _epoch() + F.expr("INTERVAL '0.000001' SECOND") * F.unix_micros(instant)
+    return F.expr(f"{_EPOCH} + INTERVAL '0.000001' SECOND * unix_micros({instant})")
 
 
 def utc_now() -> Column:
     """The time at which the running query started, in UTC."""
-    return from_instant(F.current_timestamp())
+    return from_instant("current_timestamp()")

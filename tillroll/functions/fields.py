@@ -1,4 +1,8 @@
-"""Reading and tidying the text fields of an invoice line. Whatever is unreadable becomes null."""
+"""Reading and tidying the text fields of an invoice line. Whatever is unreadable becomes null.
+
+Every function takes a text column by its name or SQL expression. None of them fails on bad input,
+with or without ANSI mode.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,43 +19,46 @@ _DATE_OR_ANYTHING = r"(?s)\A(?:(\d\d?)/(\d\d?)/(?!0000)(\d{4})( \d\d?:\d\d)\z|.*
 _OUTER_WHITE_SPACE = r"(?U)\A\s++|(?<!\s)\s++\z"
 
 
-def read_quantity(text: Column) -> Column:
+def read_quantity(text: str) -> Column:
     """Whole units that fit 32 bits; a fraction is cut off, so `4.6` reads as 4."""
-    return F.when(text.rlike(_QUANTITY), F.substring_index(text, ".", 1).try_cast("int"))
+    whole_part = f"substring_index({text}, '.', 1)"
+    return F.expr(f"CASE WHEN {text} RLIKE r'{_QUANTITY}' THEN try_cast({whole_part} AS INT) END")
 
 
-def read_price(text: Column) -> Column:
+def read_price(text: str) -> Column:
     """A decimal number with optional exponent, rounded half up to four places."""
     # Rescaling a value such as 1e-999999999 would stall the task, and it rounds to zero anyway.
-    vanishes = F.abs(text.try_cast("double")) < 10.0 ** -(PRICE.scale + 1)
-    number = F.when(text.rlike(_PLAIN_PRICE), text).when(
-        text.rlike(_EXPONENT_PRICE), F.when(vanishes, "0").otherwise(text)
-    )
-    return number.try_cast(PRICE)
+    vanishes = f"abs(try_cast({text} AS DOUBLE)) < 1e-{PRICE.scale + 1}"
+    number = f"""CASE
+        WHEN {text} RLIKE r'{_PLAIN_PRICE}' THEN {text}
+        WHEN {text} RLIKE r'{_EXPONENT_PRICE}' THEN if({vanishes}, '0', {text})
+    END"""
+    return F.expr(f"try_cast({number} AS {PRICE.simpleString()})")
 
 
-def read_invoice_date(text: Column) -> Column:
+def read_invoice_date(text: str) -> Column:
     """A real date and time written exactly as month/day/year hour:minute, like `3/7/2025 9:05`.
 
     The text is rearranged year first and cast. Unlike a format pattern, that is independent of
     the session's time zone and parser policy.
     """
-    return F.regexp_replace(text, _DATE_OR_ANYTHING, "$3-$1-$2$4").try_cast("timestamp_ntz")
+    year_first = f"regexp_replace({text}, r'{_DATE_OR_ANYTHING}', '$3-$1-$2$4')"
+    return F.expr(f"try_cast({year_first} AS TIMESTAMP_NTZ)")
 
 
 READERS = {"quantity": read_quantity, "unit_price": read_price, "invoice_date": read_invoice_date}
 
 
-def tidy_description(text: Column) -> Column:
+def tidy_description(text: str) -> Column:
     """Upper-case ASCII letters, digits, underscores and white space, without outer spaces."""
-    return F.upper(F.trim(F.regexp_replace(text, r"[^\w\s]", "")))
+    return F.expr(rf"upper(trim(regexp_replace({text}, r'[^\w\s]', '')))")
 
 
-def tidy_customer(text: Column) -> Column:
+def tidy_customer(text: str) -> Column:
     """The account without outer spaces; guests, who have none, share one placeholder."""
-    return F.coalesce(F.nullif(F.trim(text), F.lit("")), F.lit(UNKNOWN_CUSTOMER))
+    return F.expr(f"if(trim({text}) <> '', trim({text}), '{UNKNOWN_CUSTOMER}')")
 
 
-def strip_white_space(text: Column) -> Column:
+def strip_white_space(text: str) -> Column:
     """Remove outer Unicode white space, including tabs, line breaks and no-break spaces."""
-    return F.regexp_replace(text, _OUTER_WHITE_SPACE, "")
+    return F.expr(f"regexp_replace({text}, r'{_OUTER_WHITE_SPACE}', '')")

@@ -9,29 +9,26 @@ from tillroll.schemas import AMOUNT
 # Holds money that was stored as floating point without rounding it to cents.
 FINE_AMOUNT = DecimalType(38, 10)
 
+# SQL for the unrounded mean of a column. Spark's own `avg` rounds decimals to four further places.
+MEAN = "try_divide(double(sum({0})), count({0}))"
 
-def line_amount(units: Column, unit_price: Column) -> Column:
-    """The exact product of units and price, rounded half up to cents."""
-    return (units.cast(DecimalType(10, 0)) * unit_price).cast(AMOUNT)
+
+def line_amount(units: str, unit_price: str) -> Column:
+    """The exact product of two columns, rounded half up to cents."""
+    return F.expr(f"CAST(CAST({units} AS DECIMAL(10, 0)) * {unit_price} AS {AMOUNT.simpleString()})")
 
 
 def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     """An unrounded quotient; null where the denominator is null or zero."""
-    top, bottom = (F.col(c) if isinstance(c, str) else c for c in (numerator, denominator))
-    return F.try_divide(top.cast("double"), bottom.cast("double"))
+    return F.try_divide(F.call_function("double", numerator), F.call_function("double", denominator))
 
 
-def mean(column: Column | str) -> Column:
-    """An unrounded mean. Spark's own `avg` rounds decimals to four further places."""
-    return ratio(F.sum(column), F.count(column))
+def mean(column: str) -> Column:
+    """An aggregate: the unrounded mean of a column."""
+    return F.expr(MEAN.format(column))
 
 
 def as_doubles(rows: DataFrame) -> DataFrame:
     """Turn every decimal column into a double, the form in which reports show money."""
-    return rows.withColumns(
-        {
-            field.name: F.col(field.name).cast("double")
-            for field in rows.schema
-            if isinstance(field.dataType, DecimalType)
-        }
-    )
+    decimals = (field.name for field in rows.schema if isinstance(field.dataType, DecimalType))
+    return rows.withColumns({name: F.expr(f"double(`{name}`)") for name in decimals})

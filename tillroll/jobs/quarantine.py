@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.cleaning import typed, with_rejection_reason
 from tillroll.operators.messages import decode, with_key_check
-from tillroll.session import cached, materialize, side_by_side
+from tillroll.session import materialize, side_by_side
 from tillroll.sources.tables import SnapshotTable
 
 
@@ -18,12 +18,13 @@ def decode_and_quarantine(messages: DataFrame, quarantine: SnapshotTable) -> Dat
     return decoded.drop(*bytes_if_failed)
 
 
-def split_lines(lines: DataFrame, accepted: SnapshotTable, rejected: SnapshotTable) -> None:
-    """Write each raw line to one of two tables, a rejected one with its reason, and check the sum."""
-    spark, is_sale = lines.sparkSession, F.col("reason").isNull()
-    with cached(with_rejection_reason(lines)) as judged:
-        accepted.replace(judged.where(is_sale).drop("reason"))
-        rejected.replace(judged.where(~is_sale))
-    given, kept, dropped = side_by_side(spark, DataFrame.count, [lines, accepted.read(), rejected.read()])
-    if kept + dropped != given:
-        raise RuntimeError(f"{kept} accepted and {dropped} rejected lines don't add up to {given}.")
+def split_lines(lines: DataFrame, target: SnapshotTable) -> None:
+    """Write each raw line to the folder of its `verdict`, accepted or rejected, and check the sum.
+
+    Rejected lines carry their `reason`. Both folders are written in one pass and appear together.
+    """
+    verdict = F.expr("if(reason IS NULL, 'accepted', 'rejected')")
+    target.replace(with_rejection_reason(lines).withColumn("verdict", verdict), partition_by=["verdict"])
+    given, written = side_by_side(lines.sparkSession, DataFrame.count, [lines, target.read()])
+    if written != given:
+        raise RuntimeError(f"Accepted and rejected lines add up to {written}, not to {given}.")

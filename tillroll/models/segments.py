@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.customers import recency_frequency_monetary
-from tillroll.session import cached, materialize
+from tillroll.session import cached
 
 log = logging.getLogger(__name__)
 
@@ -43,7 +43,7 @@ def fit_segments(customers: DataFrame, count: int) -> PipelineModel:
 
 def segment_customers(transactions: DataFrame, model_path: str, count: int = 5) -> DataFrame:
     """Fit on all known customers, save scaling and centres, and give each customer's segment."""
-    customers = materialize(recency_frequency_monetary(transactions))
+    customers = recency_frequency_monetary(transactions)
     if customers.isEmpty():
         return customers.withColumn("segment_no", F.lit(0))
     model = fit_segments(customers, count)

@@ -9,7 +9,7 @@ from pyspark.sql.types import DecimalType
 
 from tillroll.functions.money import FINE_AMOUNT, ratio
 from tillroll.operators import marts
-from tillroll.operators.cleaning import is_known_customer
+from tillroll.operators.cleaning import IS_KNOWN_CUSTOMER
 from tillroll.operators.stored import without_replays
 
 _TOTAL = DecimalType(24, 2)
@@ -57,7 +57,7 @@ def reconcile_revenue(
     ]
     amount = F.col("total_amount")
     truth = without_replays(transactions).agg(
-        total(amount).alias("everyone"), total(F.when(is_known_customer(), amount)).alias("known")
+        total(amount).alias("everyone"), total(F.when(F.expr(IS_KNOWN_CUSTOMER), amount)).alias("known")
     )
     expected = truth.select(
         F.stack(F.lit(2), F.lit(False), "everyone", F.lit(True), "known").alias(

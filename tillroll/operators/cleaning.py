@@ -4,7 +4,7 @@ A line's business key is its invoice number and stock code. Senders repeat lines
 first line of a key counts. It is a sale if it is complete, positive and not a return.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import calendar_fields
@@ -13,45 +13,30 @@ from tillroll.functions.money import line_amount
 from tillroll.operators.keys import first_per_key
 from tillroll.schemas import LINE_KEY, RETURN_PREFIX, UNKNOWN_CUSTOMER
 
-
-def has_key() -> Column:
-    """Both parts of the business key are present; empty text passes."""
-    return F.col("invoice_no").isNotNull() & F.col("stock_code").isNotNull()
-
-
-def is_return() -> Column:
-    """The invoice is a return."""
-    return F.col("invoice_no").startswith(RETURN_PREFIX)
-
-
-def has_sale_key() -> Column:
-    """The key could be a sale's. As it tests the key only, it may come before deduplication."""
-    return has_key() & ~is_return()
-
-
-def has_positive_numbers() -> Column:
-    """The typed quantity and price are both readable and above zero."""
-    return F.coalesce((F.col("quantity") > 0) & (F.col("unit_price") > 0), F.lit(False))
-
-
-def is_known_customer() -> Column:
-    """The tidied customer id names an account rather than a guest."""
-    return F.col("customer_id") != UNKNOWN_CUSTOMER
+# The cleaning rules, as SQL conditions. Empty text passes as a key.
+HAS_KEY = "invoice_no IS NOT NULL AND stock_code IS NOT NULL"
+IS_RETURN = f"startswith(invoice_no, '{RETURN_PREFIX}')"
+# This tests the key only, so it may come before deduplication and reach the scan.
+HAS_SALE_KEY = f"{HAS_KEY} AND NOT {IS_RETURN}"
+# On typed lines; false rather than null where a number is unreadable.
+HAS_POSITIVE_NUMBERS = "coalesce(quantity > 0 AND unit_price > 0, false)"
+# On tidied lines: the buyer has an account.
+IS_KNOWN_CUSTOMER = f"customer_id <> '{UNKNOWN_CUSTOMER}'"
 
 
 def typed(lines: DataFrame) -> DataFrame:
     """Replace the text of quantity, price and date with their values."""
-    return lines.withColumns({name: read(F.col(name)) for name, read in READERS.items()})
+    return lines.withColumns({name: read(name) for name, read in READERS.items()})
 
 
 def as_sales(typed_lines: DataFrame) -> DataFrame:
     """Keep the lines that are sales, tidy their text and add amount and calendar fields."""
-    return typed_lines.where(has_sale_key() & has_positive_numbers()).withColumns(
+    return typed_lines.where(f"{HAS_SALE_KEY} AND {HAS_POSITIVE_NUMBERS}").withColumns(
         {
-            "description": tidy_description(F.col("description")),
-            "customer_id": tidy_customer(F.col("customer_id")),
+            "description": tidy_description("description"),
+            "customer_id": tidy_customer("customer_id"),
             "country": F.trim("country"),
-            "total_amount": line_amount(F.col("quantity"), F.col("unit_price")),
+            "total_amount": line_amount("quantity", "unit_price"),
             **calendar_fields("invoice_date"),
         }
     )
@@ -59,19 +44,19 @@ def as_sales(typed_lines: DataFrame) -> DataFrame:
 
 def clean_sales(lines: DataFrame, arrival: str = "line_id") -> DataFrame:
     """The sales among the first lines of their keys. An invalid first line hides later ones."""
-    return as_sales(first_per_key(typed(lines.where(has_sale_key())), LINE_KEY, arrival))
+    return as_sales(first_per_key(typed(lines.where(HAS_SALE_KEY)), LINE_KEY, arrival))
 
 
 def first_valid_sales(lines: DataFrame, arrival: str = "line_id") -> DataFrame:
     """The first valid line of every key; `recovered` marks those that `clean_sales` loses."""
     details = [name for name in lines.columns if name not in LINE_KEY]
-    arrival_if_valid = F.when(has_positive_numbers(), F.col(arrival))
+    arrival_if_valid = f"CASE WHEN {HAS_POSITIVE_NUMBERS} THEN {arrival} END"
     chosen = (
-        typed(lines.where(has_sale_key()))
+        typed(lines.where(HAS_SALE_KEY))
         .groupBy(LINE_KEY)
         .agg(
-            *(F.min_by(name, arrival_if_valid).alias(name) for name in details),
-            (F.min(arrival) < F.min(arrival_if_valid)).alias("recovered"),
+            *(F.expr(f"min_by({name}, {arrival_if_valid}) AS {name}") for name in details),
+            F.expr(f"min({arrival}) < min({arrival_if_valid}) AS recovered"),
         )
     )
     return as_sales(chosen)
@@ -79,27 +64,29 @@ def first_valid_sales(lines: DataFrame, arrival: str = "line_id") -> DataFrame:
 
 def latest_valid_sales(lines: DataFrame, arrival: str = "line_id") -> DataFrame:
     """The last valid line of every key, for feeds in which a repeat corrects what came before."""
-    candidates = typed(lines.where(has_sale_key()))
-    return as_sales(first_per_key(candidates, LINE_KEY, ~has_positive_numbers(), F.desc(arrival)))
+    valid_first = F.expr(HAS_POSITIVE_NUMBERS).desc()
+    return as_sales(first_per_key(typed(lines.where(HAS_SALE_KEY)), LINE_KEY, valid_first, F.desc(arrival)))
 
 
 def as_movements(typed_lines: DataFrame) -> DataFrame:
     """Keep sales and returns, with `is_return`, unsigned `units` and their `amount`."""
-    quantity = F.col("quantity").cast("long")
-    moves_goods = F.when(is_return(), quantity != 0).otherwise(quantity > 0)
-    return typed_lines.where(has_key() & moves_goods & (F.col("unit_price") > 0)).withColumns(
-        {
-            "customer_id": tidy_customer(F.col("customer_id")),
-            "is_return": is_return(),
-            "units": F.abs(quantity),
-            "amount": line_amount(F.abs(quantity), F.col("unit_price")),
-        }
+    moves_goods = f"if({IS_RETURN}, quantity <> 0, quantity > 0) AND unit_price > 0"
+    return (
+        typed_lines.where(f"{HAS_KEY} AND {moves_goods}")
+        .withColumns(
+            {
+                "customer_id": tidy_customer("customer_id"),
+                "is_return": F.expr(IS_RETURN),
+                "units": F.expr("abs(bigint(quantity))"),
+            }
+        )
+        .withColumn("amount", line_amount("units", "unit_price"))
     )
 
 
 def clean_movements(lines: DataFrame, arrival: str = "line_id") -> DataFrame:
     """The sales and returns among the first lines of their keys."""
-    return as_movements(first_per_key(typed(lines.where(has_key())), LINE_KEY, arrival))
+    return as_movements(first_per_key(typed(lines.where(HAS_KEY)), LINE_KEY, arrival))
 
 
 def with_rejection_reason(lines: DataFrame, arrival: str = "line_id") -> DataFrame:
@@ -110,12 +97,12 @@ def with_rejection_reason(lines: DataFrame, arrival: str = "line_id") -> DataFra
     """
     firsts = lines.groupBy(LINE_KEY).agg(F.min(arrival).alias("_first")).select("_first")
     reason = (
-        F.when(F.col("_first").isNull(), "duplicate")
-        .when(F.zeroifnull(read_quantity(F.col("quantity"))) <= 0, "bad_quantity")
-        .when(F.zeroifnull(read_price(F.col("unit_price"))) <= 0, "bad_price")
-        .when(F.col("invoice_no").isNull(), "missing_invoice_no")
-        .when(F.col("stock_code").isNull(), "missing_stock_code")
-        .when(is_return(), "return")
+        F.when(F.isnull("_first"), "duplicate")
+        .when(F.zeroifnull(read_quantity("quantity")) <= 0, "bad_quantity")
+        .when(F.zeroifnull(read_price("unit_price")) <= 0, "bad_price")
+        .when(F.isnull("invoice_no"), "missing_invoice_no")
+        .when(F.isnull("stock_code"), "missing_stock_code")
+        .when(F.expr(IS_RETURN), "return")
     )
     marked = lines.join(firsts.hint("merge"), F.col(arrival) == F.col("_first"), "left")
     return marked.select(*lines.columns, reason.alias("reason"))

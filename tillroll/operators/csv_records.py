@@ -49,14 +49,13 @@ def lines_of_records(records: DataFrame) -> DataFrame:
     A record with fewer fields than its header is marked by its text in `short_record`, which is
     null for all others. Surplus fields and unknown columns are ignored.
     """
-    values, layout = F.col("values"), F.col("layout")
 
     def field(index: int, name: str) -> Column:
-        value = strip_white_space(F.get(values, layout["places"][index]))
+        value = strip_white_space(f"get(fields, layout.places[{index}])")
         return F.coalesce(value, F.lit(ABSENT_COLUMN_VALUES.get(name, ""))).alias(name)
 
-    return records.withColumn("values", split_fields(F.col("record"))).select(
+    return records.withColumn("fields", split_fields(F.col("record"))).select(
         *RECORD_ORDER,
-        F.when(F.size(values) < layout["width"], F.col("record")).alias("short_record"),
+        F.expr("CASE WHEN size(fields) < layout.width THEN record END AS short_record"),
         *(field(index, name) for index, name in enumerate(FIELDS)),
     )

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_number, month_start
 from tillroll.functions.money import ratio
-from tillroll.operators.cleaning import is_known_customer
+from tillroll.operators.cleaning import IS_KNOWN_CUSTOMER
 from tillroll.operators.dashboard import CUSTOMER_LIMIT, in_report_order
-from tillroll.operators.running import value_at, value_places, whole_quotient
+from tillroll.operators.running import value_at, value_places
 from tillroll.operators.stored import customer_purchases, latest_day
 from tillroll.operators.trends import with_quiet_days
 from tillroll.session import materialize
@@ -24,7 +24,7 @@ def top_customers(sales: DataFrame, count: int = CUSTOMER_LIMIT) -> DataFrame:
     """The customers who spent most across their countries, with true order counts and values."""
     spent, orders = F.sum("total_amount"), F.count_distinct("invoice_no")
     totals = (
-        sales.where(is_known_customer())
+        sales.where(IS_KNOWN_CUSTOMER)
         .groupBy("customer_id")
         .agg(
             spent.alias("total_spent"),
@@ -40,13 +40,16 @@ def top_customers(sales: DataFrame, count: int = CUSTOMER_LIMIT) -> DataFrame:
 
 def recency_frequency_monetary(transactions: DataFrame) -> DataFrame:
     """Days since the last purchase (up to the data's last day), number of orders and spending."""
-    purchases = customer_purchases(transactions)
-    totals = purchases.groupBy("customer_id").agg(
-        F.max("sale_date").alias("last_day"),
-        F.count_distinct("invoice_no").alias("frequency"),
-        F.sum("total_amount").alias("monetary"),
+    totals = materialize(
+        customer_purchases(transactions)
+        .groupBy("customer_id")
+        .agg(
+            F.max("sale_date").alias("sale_date"),
+            F.count_distinct("invoice_no").alias("frequency"),
+            F.sum("total_amount").alias("monetary"),
+        )
     )
-    recency = F.datediff(latest_day(purchases), "last_day")
+    recency = F.datediff(latest_day(totals), "sale_date")
     return totals.select("customer_id", recency.alias("recency_days"), "frequency", "monetary")
 
 
@@ -56,7 +59,7 @@ def rfm_scores(transactions: DataFrame) -> DataFrame:
     At least k fifths of n customers are worse exactly if a value beats the one at place
     ceil(k * n / 5). So four thresholds per measure settle all scores, and nobody is ranked.
     """
-    customers = materialize(recency_frequency_monetary(transactions))
+    customers = recency_frequency_monetary(transactions)
     merits = {
         "r_score": -F.col("recency_days"),
         "f_score": F.col("frequency"),
@@ -64,7 +67,7 @@ def rfm_scores(transactions: DataFrame) -> DataFrame:
     }
     stacked = customers.withColumns(merits).unpivot([], list(merits), "score", "merit")
     bounds = (
-        value_at("merit", whole_quotient(F.col("size") * band - 1, SCORE_BANDS))
+        F.expr(value_at("merit", f"(size * {band} - 1) DIV {SCORE_BANDS}"))
         for band in range(1, SCORE_BANDS)
     )
     per_score = value_places(stacked, ["score"], "merit").groupBy("score").agg(F.array(*bounds))

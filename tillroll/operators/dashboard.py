@@ -84,9 +84,9 @@ class Dataset:
 
     def _labelled(self, groups: DataFrame) -> DataFrame:
         if self.mart is marts.BY_WEEKDAY:
-            return groups.select(french_weekday(F.col("day_of_week")).alias("jour"), "*")
+            return groups.select(french_weekday("day_of_week").alias("jour"), "*")
         if self.mart is marts.BY_MONTH:
-            year, month, *figures = map(F.col, groups.columns)
+            year, month, *figures = groups.columns
             return groups.select(year, month, first_of_month(year, month).alias("date_mois"), *figures)
         return groups
 

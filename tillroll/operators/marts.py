@@ -5,40 +5,38 @@ combines stored per-batch rows. Combining is exact for sums, counts and maxima o
 counts are summed or maximised and means are averaged without weights.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import FINE_AMOUNT, mean, ratio
-from tillroll.operators.cleaning import is_known_customer
+from tillroll.functions.money import FINE_AMOUNT, MEAN
+from tillroll.operators.cleaning import IS_KNOWN_CUSTOMER
+
+SUM, MAX = "sum({0})", "max({0})"
 
 
 @dataclass(frozen=True)
 class Measure:
-    """A figure: how it comes from sales, and how the dashboard combines it (None: not shown)."""
-
-    of_sales: Callable[[], Column]
-    of_batches: Callable[[Column], Column] | None
-
+    """A figure, as two SQL aggregates: over sales, and over its stored column (None: not shown)."""
 
-def _distinct(column: str, of_batches: Callable[[Column], Column]) -> Measure:
-    return Measure(lambda: F.count_distinct(column), of_batches)
+    of_sales: str
+    of_batches: str | None
 
 
-REVENUE = Measure(lambda: F.sum("total_amount"), F.sum)
-UNITS = Measure(lambda: F.sum("quantity"), F.sum)
-LINES = Measure(lambda: F.count("*"), F.sum)
-MEAN_AMOUNT = Measure(lambda: mean("total_amount"), mean)
-MEAN_PRICE = Measure(lambda: mean("unit_price"), mean)
-LARGEST_AMOUNT = Measure(lambda: F.max("total_amount"), F.max)
-SMALLEST_AMOUNT = Measure(lambda: F.min("total_amount"), None)
-LAST_SALE = Measure(lambda: F.max("invoice_date"), F.max)
-CUSTOMERS = _distinct("customer_id", F.sum)
-COUNTRIES = _distinct("country", F.max)
-PRODUCTS = _distinct("stock_code", F.max)
-REVENUE_PER_CUSTOMER = Measure(lambda: ratio(REVENUE.of_sales(), CUSTOMERS.of_sales()), mean)
+REVENUE = Measure("sum(total_amount)", SUM)
+UNITS = Measure("sum(quantity)", SUM)
+LINES = Measure("count(*)", SUM)
+MEAN_AMOUNT = Measure(MEAN.format("total_amount"), MEAN)
+MEAN_PRICE = Measure(MEAN.format("unit_price"), MEAN)
+LARGEST_AMOUNT = Measure("max(total_amount)", MAX)
+SMALLEST_AMOUNT = Measure("min(total_amount)", None)
+LAST_SALE = Measure("max(invoice_date)", MAX)
+CUSTOMERS = Measure("count(DISTINCT customer_id)", SUM)
+COUNTRIES = Measure("count(DISTINCT country)", MAX)
+PRODUCTS = Measure("count(DISTINCT stock_code)", MAX)
+REVENUE_PER_CUSTOMER = Measure(f"try_divide(double({REVENUE.of_sales}), {CUSTOMERS.of_sales})", MEAN)
 
 
 @dataclass(frozen=True)
@@ -52,11 +50,11 @@ class Mart:
 
     def column_of(self, measure: Measure) -> str | None:
         """The column that holds `measure`, if there is one."""
-        return next((name for name, held in self.measures.items() if held is measure), None)
+        return next((name for name, held in self.measures.items() if held == measure), None)
 
     def summarize(self, sales: DataFrame, per: Sequence[str] = ()) -> DataFrame:
         """Aggregate sales exactly, optionally within each value of the columns `per`."""
-        figures = (measure.of_sales().alias(name) for name, measure in self.measures.items())
+        figures = (F.expr(f"{measure.of_sales} AS {name}") for name, measure in self.measures.items())
         return self._covered(sales).groupBy(*per, *self.key).agg(*figures)
 
     def combine(self, partials: DataFrame) -> DataFrame:
@@ -65,14 +63,14 @@ class Mart:
         if dict(partials.dtypes)[revenue] == "double":
             partials = partials.withColumn(revenue, F.col(revenue).cast(FINE_AMOUNT))
         figures = (
-            measure.of_batches(F.col(name)).alias(name)
+            F.expr(f"{measure.of_batches.format(name)} AS {name}")
             for name, measure in self.measures.items()
             if measure.of_batches
         )
         return self._covered(partials).groupBy(*self.key).agg(*figures)
 
     def _covered(self, rows: DataFrame) -> DataFrame:
-        return rows.where(is_known_customer()) if self.known_customers_only else rows
+        return rows.where(IS_KNOWN_CUSTOMER) if self.known_customers_only else rows
 
 
 # Table and column names are those that dashboards read. Counts of invoices, transactions and

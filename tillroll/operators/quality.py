@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.fields import ASCII_WHITE_SPACE, READERS
-from tillroll.operators.cleaning import has_key
+from tillroll.operators.cleaning import HAS_KEY
 from tillroll.schemas import FIELDS, LINE_KEY
 from tillroll.session import materialize
 
@@ -21,7 +21,7 @@ def field_profile(lines: DataFrame) -> DataFrame:
     )
     core = F.btrim(value, F.lit(ASCII_WHITE_SPACE))
     is_unreadable = F.coalesce(
-        *(F.when(name == field, read(value).isNull()) for field, read in READERS.items())
+        *(F.when(name == field, read("value").isNull()) for field, read in READERS.items())
     )
 
     def lines_where(condition: Column) -> Column:
@@ -44,7 +44,7 @@ def field_profile(lines: DataFrame) -> DataFrame:
 def duplicate_conflicts(lines: DataFrame) -> DataFrame:
     """One row per repeated business key: how many versions it has and in which fields they differ."""
     details = sorted(set(FIELDS) - set(LINE_KEY))
-    keyed = lines.where(has_key()).withColumn("key_hash", F.xxhash64(*LINE_KEY))
+    keyed = lines.where(HAS_KEY).withColumn("key_hash", F.xxhash64(*LINE_KEY))
     # Few keys repeat. Finding them by hash keeps the text of all others out of the aggregations;
     # a key that only shares its hash drops out at the end.
     suspects = materialize(keyed.groupBy("key_hash").count().where("count > 1").drop("count"))

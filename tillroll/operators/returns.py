@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import epoch_micros
 from tillroll.functions.money import ratio
-from tillroll.operators.cleaning import is_known_customer
+from tillroll.operators.cleaning import IS_KNOWN_CUSTOMER
 from tillroll.operators.running import running_in_blocks
 
 PURCHASE_KEY = ["customer_id", "stock_code"]
@@ -51,7 +51,7 @@ def match_to_sales(movements: DataFrame) -> DataFrame:
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     matches = (
-        movements.where(is_known_customer() & F.col("invoice_date").isNotNull())
+        movements.where(f"{IS_KNOWN_CUSTOMER} AND invoice_date IS NOT NULL")
         .groupBy(moment)
         .agg(
             F.max(F.when(~returned, F.col("line_id"))).alias("line_id"),
@@ -85,50 +85,37 @@ def excess_returns(returns: DataFrame, sales: DataFrame, period: timedelta) -> D
     A sale counts if it has a lower `line_id` and was received within `period` up to the return.
     The units are the difference of a running total, read at both ends of that period.
     """
-    at, line_id, sign = F.col("at"), F.col("line_id"), F.col("sign")
     span = period // _MICROSECOND
-    received = epoch_micros(F.col("received_at")).alias("at")
-    alert = F.struct(
-        line_id.alias("return_line_id"), "received_at", *PURCHASE_KEY, F.col("units").alias("units_returned")
-    )
-    ends = returns.select(*PURCHASE_KEY, received, line_id, alert.alias("alert"), F.lit(1).alias("sign"))
+    returns, sales = (rows.withColumn("at", epoch_micros("received_at")) for rows in (returns, sales))
+    returns = returns.withColumnsRenamed({"line_id": "return_line_id", "units": "units_returned"})
+    details = ["return_line_id", "received_at", *PURCHASE_KEY, "units_returned"]
     # Without a line id, a period's start sorts before the sales of the same instant.
-    starts = ends.withColumns({"at": at - span, "sign": -sign}).drop("line_id")
-    bought = sales.select(*PURCHASE_KEY, received, line_id, "units")
-    events = bought.unionByName(ends, True).unionByName(starts, True)
-    totals = running_in_blocks(
-        events, PURCHASE_KEY, F.floor(at / _HOUR), [at, line_id], {"so_far": F.col("units")}
-    )
-    readings = totals.where(sign.isNotNull()).select("alert", (sign * F.col("so_far")).alias("units"))
-    return (
-        readings.unionByName(_backdated_sales(ends, bought, span))
-        .groupBy("alert")
-        .agg(F.zeroifnull(F.sum("units")).alias("units_bought"))
-        .select("alert.*", "units_bought")
-        .where(F.col("units_returned") > F.col("units_bought"))
+    ends = returns.selectExpr(
+        *details, f"stack(2, at - {span}, bigint(NULL), -1, at, return_line_id, 1) AS (at, line_id, sign)"
     )
-
-
-def _backdated_sales(ends: DataFrame, bought: DataFrame, span: int) -> DataFrame:
-    """Deductions for sales that arrived after a return but are stamped before it.
-
-    There are none unless the receipt clock ran backwards, and only those sales are joined.
-    """
-    at, line_id = F.col("at"), F.col("line_id")
-    backwards = running_in_blocks(
-        bought.unionByName(ends, True),
-        PURCHASE_KEY,
-        -F.floor(at / _HOUR),
-        [at.desc(), line_id.desc()],
-        {"next_return": F.col("alert.return_line_id")},
-        F.min,
+    bought = sales.selectExpr(*PURCHASE_KEY, "at", "line_id", "units", "line_id AS last_sale")
+    events = bought.unionByName(ends, allowMissingColumns=True)
+    hour = F.expr(f"floor(at / {_HOUR})")
+    readings = (
+        running_in_blocks(events, PURCHASE_KEY, hour, ["at", "line_id"], ["units"], ["last_sale"])
+        .where("sign IS NOT NULL")
+        .groupBy(details)
+        .agg(
+            F.expr("max(at) AS at"),
+            F.expr("zeroifnull(sum(sign * units)) AS units_seen"),
+            F.expr("max(last_sale) > return_line_id AS is_overtaken"),
+        )
     )
-    backdated = backwards.where(F.col("alert").isNull() & (F.col("next_return") < line_id)).select(
-        *PURCHASE_KEY, at.alias("sale_at"), line_id.alias("sale_line_id"), "units"
+    # If the receipt clock ran backwards, the total includes sales that arrived after the return.
+    # Only the returns to which that happened are joined with their sales, to deduct those.
+    counted_wrongly = F.expr(
+        f"""if(r.is_overtaken, r.customer_id, NULL) = s.customer_id AND r.stock_code = s.stock_code
+        AND s.line_id > r.return_line_id AND s.at BETWEEN r.at - {span} AND r.at - 1"""
     )
-    counted_wrongly = (F.col("sale_line_id") > line_id) & F.col("sale_at").between(at - span, at - 1)
     return (
-        ends.join(backdated, PURCHASE_KEY)
-        .where(counted_wrongly)
-        .select("alert", (-F.col("units")).alias("units"))
+        readings.alias("r")
+        .join(bought.alias("s"), counted_wrongly, "left")
+        .groupBy(*(f"r.{name}" for name in details))
+        .agg(F.expr("max(r.units_seen) - zeroifnull(sum(s.units)) AS units_bought"))
+        .where("units_returned > units_bought")
     )

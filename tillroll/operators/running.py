@@ -4,7 +4,7 @@ Each group is cut into ordered blocks. A small window over the block totals give
 opening balance, and the blocks are then scanned independently.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,26 +21,25 @@ def running_in_blocks(
     key: Sequence[str],
     block: Column,
     order: Sequence[Column | str],
-    values: Mapping[str, Column],
-    aggregate: Callable[[str], Column] = F.sum,
+    sums: Sequence[str],
+    maxima: Sequence[str] = (),
 ) -> DataFrame:
-    """Add each of `values` aggregated up to the row, and as `<name>_overall` over its whole key.
+    """Replace the named columns with their sum or maximum up to the row, within its `key`.
 
-    `block` must never fall along `order`. `aggregate` is `F.sum`, `F.min` or `F.max`.
+    `<name>_overall` is added for the sum over the whole key. `block` must never fall along `order`.
     """
-    rows = rows.withColumns({"_block": block, "_is_row": F.lit(True), **values})
+    totals = {name: F.sum(name) for name in sums} | {name: F.max(name) for name in maxima}
+    rows = rows.withColumns({"_block": block, "_is_row": F.lit(True)})
     blocks = Window.partitionBy(*key).orderBy("_block")
     earlier = blocks.rowsBetween(Window.unboundedPreceding, -1)
     every = blocks.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     openings = (
         rows.groupBy(*key, "_block")
-        .agg(*(aggregate(name).alias(name) for name in values))
-        .select(
-            *key,
-            "_block",
-            F.lit(False).alias("_is_row"),
-            *(aggregate(name).over(every).alias(f"{name}_overall") for name in values),
-            *(aggregate(name).over(earlier).alias(name) for name in values),
+        .agg(*(total.alias(name) for name, total in totals.items()))
+        .withColumns(
+            {"_is_row": F.lit(False)}
+            | {f"{name}_overall": totals[name].over(every) for name in sums}
+            | {name: total.over(earlier) for name, total in totals.items()}
         )
     )
     so_far = (
@@ -48,23 +47,24 @@ def running_in_blocks(
         .orderBy("_is_row", *order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    running = {name: aggregate(name).over(so_far) for name in values}
-    overall = {f"{name}_overall": F.first(f"{name}_overall").over(so_far) for name in values}
     return (
         rows.unionByName(openings, allowMissingColumns=True)
-        .withColumns(running | overall)
+        .withColumns(
+            {name: total.over(so_far) for name, total in totals.items()}
+            | {f"{name}_overall": F.first(f"{name}_overall").over(so_far) for name in sums}
+        )
         .where("_is_row")
         .drop("_block", "_is_row")
     )
 
 
 def running_over_table(
-    rows: DataFrame, order: Sequence[Column | str], values: Mapping[str, Column]
+    rows: DataFrame, order: Sequence[Column | str], sums: Mapping[str, Column]
 ) -> DataFrame:
-    """`running_in_blocks` over all rows in a unique `order`, with evenly filled ranges as blocks."""
+    """Add running `sums` over all rows in a unique `order`, with evenly filled ranges as blocks."""
     # Range bounds come from a sample, so the blocks are pinned before they are read twice.
     ranges = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
-    return running_in_blocks(ranges, [], F.col("_range"), order, values).drop("_range")
+    return running_in_blocks(ranges.withColumns(sums), [], F.col("_range"), order, list(sums)).drop("_range")
 
 
 def value_places(rows: DataFrame, key: Sequence[str], value: str) -> DataFrame:
@@ -72,25 +72,16 @@ def value_places(rows: DataFrame, key: Sequence[str], value: str) -> DataFrame:
 
     Places count from 0 and run from `first_place` to `last_place`; `size` counts the key's rows.
     """
-    counts = rows.groupBy(*key, value).agg(F.count("*").alias("_copies"))
-    block = F.floor(F.col(value).cast("double") / VALUE_BLOCK)
-    return running_in_blocks(counts, key, block, [value], {"_seen": F.col("_copies")}).select(
-        *key,
-        value,
-        (F.col("_seen") - F.col("_copies")).alias("first_place"),
-        (F.col("_seen") - 1).alias("last_place"),
-        F.col("_seen_overall").alias("size"),
+    counts = rows.groupBy(*key, value).agg(F.expr("count(*) AS copies"), F.expr("count(*) AS seen"))
+    block = F.expr(f"floor(double({value}) / {VALUE_BLOCK})")
+    return running_in_blocks(counts, key, block, [value], ["seen"]).selectExpr(
+        *key, value, "seen - copies AS first_place", "seen - 1 AS last_place", "seen_overall AS size"
     )
 
 
-def value_at(value: str, place: Column) -> Column:
-    """An aggregate over `value_places`: the value that takes `place`."""
-    return F.max(F.when(place.between(F.col("first_place"), F.col("last_place")), F.col(value)))
-
-
-def whole_quotient(dividend: Column, divisor: int) -> Column:
-    """Exact integer division of a number that isn't negative."""
-    return F.call_function("div", dividend, F.lit(divisor))
+def value_at(value: str, place: str) -> str:
+    """SQL for an aggregate over `value_places`: the value that takes `place`."""
+    return f"max(CASE WHEN {place} BETWEEN first_place AND last_place THEN {value} END)"
 
 
 def exact_percentiles(
@@ -99,11 +90,10 @@ def exact_percentiles(
     """Per key, the named percentiles of a money column, interpolated linearly between neighbours."""
 
     def percentile(level: Fraction) -> Column:
-        steps = (F.col("size") - 1) * level.numerator
-        below = value_at(value, whole_quotient(steps, level.denominator))
-        above = value_at(value, whole_quotient(steps + level.denominator - 1, level.denominator))
-        weight = F.max(steps % level.denominator).cast("int")
-        return below + (above - below) * weight / level.denominator
+        steps, parts = f"(size - 1) * {level.numerator}", level.denominator
+        below = value_at(value, f"{steps} DIV {parts}")
+        above = value_at(value, f"({steps} + {parts - 1}) DIV {parts}")
+        return F.expr(f"{below} + ({above} - {below}) * int(max({steps} % {parts})) / {parts}")
 
     figures = (percentile(level).alias(name) for name, level in levels.items())
     return value_places(rows, key, value).groupBy(*key).agg(*figures)

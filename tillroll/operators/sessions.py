@@ -31,7 +31,7 @@ def merge_pieces(pieces: DataFrame, gap: timedelta) -> DataFrame:
     invoice sees one row per slot, however many lines it has.
     """
     start, last = F.col("session_start"), F.col("last_received_at")
-    slot = F.floor(epoch_micros(last) / (gap // timedelta(microseconds=1)))
+    slot = F.floor(epoch_micros("last_received_at") / (gap // timedelta(microseconds=1)))
     slotted = pieces.withColumn("slot", slot)
     in_order = Window.partitionBy("invoice_no").orderBy("slot")
     session = Window.partitionBy("invoice_no", "session_no")

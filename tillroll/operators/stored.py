@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import calendar_fields
-from tillroll.operators.cleaning import is_known_customer
+from tillroll.operators.cleaning import IS_KNOWN_CUSTOMER
 from tillroll.operators.keys import first_per_key
 from tillroll.schemas import AMOUNT, LINE_KEY, PRICE
 
@@ -48,7 +48,7 @@ def dated(transactions: DataFrame) -> DataFrame:
 
 def customer_purchases(transactions: DataFrame) -> DataFrame:
     """The dated rows of known customers."""
-    return dated(transactions).where(is_known_customer())
+    return dated(transactions).where(IS_KNOWN_CUSTOMER)
 
 
 def latest_day(dated_rows: DataFrame) -> Column:

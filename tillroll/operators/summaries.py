@@ -8,7 +8,7 @@ from tillroll.functions.money import mean, ratio
 from tillroll.functions.sketches import distinct_sketch
 from tillroll.operators import marts
 from tillroll.operators.cleaning import clean_sales
-from tillroll.operators.running import running_over_table, whole_quotient
+from tillroll.operators.running import running_over_table
 
 _GROUP = ["country", "month_start"]
 
@@ -82,6 +82,6 @@ def compact_products(product_partials: DataFrame) -> DataFrame:
 def kpis_per_batch(lines: DataFrame, batch_size: int) -> DataFrame:
     """The KPI rows that a stream would have written had it taken `batch_size` lines at a time."""
     numbered = running_over_table(lines.select("line_id"), ["line_id"], {"place": F.lit(1)})
-    batches = numbered.select("line_id", whole_quotient(F.col("place") - 1, batch_size).alias("batch_id"))
+    batches = numbered.selectExpr("line_id", f"(place - 1) DIV {batch_size:d} AS batch_id")
     sales = clean_sales(lines).join(batches.hint("merge"), "line_id")
     return marts.KPIS.summarize(sales, per=["batch_id"])

@@ -100,7 +100,7 @@ def with_quiet_days(days: DataFrame, key: list[str]) -> DataFrame:
         {"since": F.col("sale_date"), "until": F.coalesce(F.date_sub(next_day, 1), "sale_date")}
     )
     is_given = F.col("sale_date") == F.col("since")
-    return spans.withColumn("sale_date", each_day(F.col("since"), F.col("until"))).select(
+    return spans.withColumn("sale_date", each_day("since", "until")).select(
         *key,
         "sale_date",
         *(F.when(is_given, F.col(name)).otherwise(0).alias(name) for name in figures),

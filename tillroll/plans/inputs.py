@@ -6,6 +6,43 @@ from tillroll.operators import marts
 
 STORED_TRANSACTIONS = "stored_transactions"
 
+# The columns that queries expect. Declaring them spares every read a job to infer them.
+INPUT_SCHEMAS = {
+    "invoice_lines": """
+        line_id BIGINT, received_at TIMESTAMP_NTZ, invoice_no STRING, stock_code STRING,
+        description STRING, quantity STRING, invoice_date STRING, unit_price STRING,
+        customer_id STRING, country STRING""",
+    "topic_messages": "msg_offset BIGINT, msg_time TIMESTAMP_NTZ, msg_key BINARY, msg_value BINARY",
+    "csv_files": "file_id BIGINT, file_name STRING, csv_text STRING",
+    STORED_TRANSACTIONS: """
+        row_id BIGINT, invoice_no STRING, stock_code STRING, description STRING, quantity INT,
+        invoice_date TIMESTAMP_NTZ, unit_price DECIMAL(10, 2), total_amount DECIMAL(10, 2),
+        customer_id STRING, country STRING, inserted_at TIMESTAMP_NTZ""",
+    "country_partials": """
+        row_id BIGINT, country STRING, total_revenue DECIMAL(14, 2), invoice_count INT,
+        avg_order_value DECIMAL(10, 2), unique_customers BIGINT, total_units_sold BIGINT,
+        inserted_at TIMESTAMP_NTZ""",
+    "product_partials": """
+        row_id BIGINT, stock_code STRING, description STRING, total_qty_sold INT,
+        total_revenue DECIMAL(14, 2), avg_unit_price DOUBLE, unique_buyers BIGINT,
+        countries_reached BIGINT, inserted_at TIMESTAMP_NTZ""",
+    "kpi_partials": """
+        batch_id BIGINT, total_revenue DOUBLE, total_transactions BIGINT, unique_customers BIGINT,
+        active_countries BIGINT, unique_products BIGINT, avg_basket_value DOUBLE,
+        max_order_value DOUBLE, min_order_value DOUBLE, total_units_sold BIGINT,
+        revenue_per_customer DOUBLE, computed_at STRING""",
+    "hour_partials": """
+        hour_of_day INT, total_revenue DOUBLE, transaction_count BIGINT, avg_order_value DOUBLE""",
+    "month_partials": """
+        sale_year INT, sale_month INT, total_revenue DOUBLE, invoice_count BIGINT,
+        unique_customers BIGINT, avg_basket_value DOUBLE""",
+    "weekday_partials": """
+        day_of_week INT, total_revenue DOUBLE, transaction_count BIGINT, avg_order_value DOUBLE""",
+    "customer_partials": """
+        customer_id STRING, country STRING, total_spent DOUBLE, total_orders BIGINT,
+        avg_order_value DOUBLE, total_units_bought BIGINT, last_purchase_date TIMESTAMP_NTZ""",
+}
+
 # Warehouse table -> the input table that holds what earlier loads left in it.
 STORED_TABLES = {
     marts.TRANSACTIONS_TABLE: STORED_TRANSACTIONS,
@@ -21,21 +58,21 @@ STORED_TABLES = {
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Any input table."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Received lines: `line_id`, `received_at` and the eight text fields, untouched."""
+    """Received lines with their eight text fields untouched; `line_id` gives the order of arrival."""
     return read_table(spark, data_dir, "invoice_lines")
 
 
 def topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An archive of the topic: `msg_offset`, `msg_time`, `msg_key` and `msg_value`."""
+    """An archive of the topic; `msg_offset` gives the order of arrival."""
     return read_table(spark, data_dir, "topic_messages")
 
 
 def csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exported files: `file_id`, `file_name` and `csv_text`."""
+    """Exported files with their whole text; `file_id` gives the order of delivery."""
     return read_table(spark, data_dir, "csv_files")
 
 

@@ -31,10 +31,10 @@ def field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write accepted and rejected lines apart; return the rejected ones with their reason."""
-    folder = work_folder(spark, "quarantine")
-    accepted, rejected = (SnapshotTable(spark, f"{folder}/{name}") for name in ("accepted", "rejected"))
-    split_lines(invoice_lines(spark, data_dir), accepted, rejected)
-    return rejected.read().select("line_id", "reason", *LINE_KEY, "quantity", "unit_price")
+    judged = SnapshotTable(spark, work_folder(spark, "quarantine"))
+    split_lines(invoice_lines(spark, data_dir), judged)
+    rejected = judged.read().where("verdict = 'rejected'")
+    return rejected.select("line_id", "reason", *LINE_KEY, "quantity", "unit_price")
 
 
 def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

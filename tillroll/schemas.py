@@ -4,7 +4,6 @@ Times carry no zone and mean UTC, so no result depends on the session's time zon
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BinaryType,
     DataType,
@@ -37,9 +36,8 @@ def without_length_limits(schema: StructType) -> StructType:
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame with these columns."""
-    return spark.range(0).select(
-        *(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-    )
+    nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema)
+    return spark.range(0).selectExpr(*nulls)
 
 
 # The eight fields of an invoice line: column name -> name in CSV headers and JSON messages.

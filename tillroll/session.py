@@ -11,6 +11,12 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SESSION_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every column would take longer than a small micro-batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -20,9 +26,7 @@ def build_session(
     app_name: str = "tillroll", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session. Without `master`, spark-submit decides where it runs."""
-    builder = SparkSession.builder.appName(app_name).config(
-        map={"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false", **(settings or {})}
-    )
+    builder = SparkSession.builder.appName(app_name).config(map={**SESSION_DEFAULTS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -44,8 +48,12 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def work_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder for the tables and checkpoints of one run."""
-    return f"{shared_folder(spark)}/tillroll/{label}-{uuid.uuid4().hex}"
+    """An unused path in the shared folder for the tables and checkpoints of one run.
+
+    Results are read from these paths lazily, so they stay. All of an application's lie under its
+    id, and can be deleted once it has ended.
+    """
+    return f"{shared_folder(spark)}/tillroll/{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

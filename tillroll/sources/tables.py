@@ -127,9 +127,9 @@ class SnapshotTable(_Table):
         super().__init__(spark, path)
         self._own_versions: list[Draft] = []
 
-    def replace(self, rows: DataFrame, version: int | None = None) -> None:
+    def replace(self, rows: DataFrame, version: int | None = None, partition_by: Sequence[str] = ()) -> None:
         """Publish a new version, and retire old ones that this same object published."""
-        if written := self._write(rows, version):
+        if written := self._write(rows, version, partition_by):
             self._own_versions.append(written)
         while len(self._own_versions) > self.KEPT_VERSIONS:
             self._own_versions.pop(0).discard()

@@ -166,7 +166,7 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     """Rows of the Kafka source as messages."""
     return records.select(
         F.col("offset").alias("msg_offset"),
-        from_instant(F.col("timestamp")).alias("msg_time"),
+        from_instant("timestamp").alias("msg_time"),
         F.col("key").alias("msg_key"),
         F.col("value").alias("msg_value"),
     )

@@ -3,15 +3,14 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillroll.operators.cleaning import as_movements, has_key, is_known_customer, typed
+from tillroll.operators.cleaning import HAS_KEY, IS_KNOWN_CUSTOMER, as_movements, typed
 from tillroll.operators.returns import PURCHASE_KEY, excess_returns
 from tillroll.schemas import LINE_KEY, no_rows
 from tillroll.session import materialize
 from tillroll.sources.tables import BatchTable
-from tillroll.streaming.arrivals import first_arrivals, mark_new_keys, start_counted
-from tillroll.streaming.runtime import RunningJob, StreamOptions
+from tillroll.streaming.arrivals import first_arrivals, mark_keys
+from tillroll.streaming.runtime import RunningJob, StreamOptions, start_counted
 
 
 class ReturnAlerts:
@@ -28,13 +27,13 @@ class ReturnAlerts:
 
     def start(self, lines: DataFrame, options: StreamOptions) -> RunningJob:
         """Start on a stream of raw lines in order of `line_id`."""
-        candidates = typed(lines.where(has_key())).select(
+        candidates = typed(lines.where(HAS_KEY)).selectExpr(
             *LINE_KEY, "line_id", "received_at", "customer_id", "quantity", "unit_price"
         )
-        marked = mark_new_keys(candidates)
+        marked = mark_keys(candidates)
         nothing = self._movements_of(no_rows(lines.sparkSession, marked.schema))
         self._alerts.create(excess_returns(nothing, nothing, self.period).schema)
-        return RunningJob(options, start_counted(marked, self._movements_of, self._check, options))
+        return RunningJob(options, start_counted(marked, self._check, options, self._movements_of))
 
     def read(self) -> DataFrame:
         """The alerts so far."""
@@ -42,17 +41,17 @@ class ReturnAlerts:
 
     @staticmethod
     def _movements_of(marked: DataFrame) -> DataFrame:
-        movements = as_movements(first_arrivals(marked, "line_id")).where(is_known_customer())
-        return movements.select("line_id", "received_at", *PURCHASE_KEY, "is_return", "units")
+        movements = as_movements(first_arrivals(marked, "line_id")).where(IS_KNOWN_CUSTOMER)
+        return movements.selectExpr("line_id", "received_at", *PURCHASE_KEY, "is_return", "units")
 
     def _check(self, movements: DataFrame, batch_id: int, row_count: int) -> None:
         self._movements.append(movements, batch_id)
         returns = movements.where("is_return")
-        since = returns.agg((F.min("received_at") - F.lit(self.period)).cast("string")).first()[0]
-        if since is None:
+        earliest = returns.selectExpr("min(received_at)").first()[0]
+        if earliest is None:
             return
         # A literal bound reaches the scan, which then skips older batches by their statistics.
-        is_recent = F.col("received_at") >= F.lit(since).cast("timestamp_ntz")
-        recent = self._movements.read().where(is_recent & ~F.col("is_return"))
+        is_recent = f"received_at >= TIMESTAMP_NTZ '{earliest - self.period}'"
+        recent = self._movements.read().where(f"{is_recent} AND NOT is_return")
         relevant = materialize(recent.join(returns, PURCHASE_KEY, "left_semi"))
         self._alerts.append(excess_returns(returns, relevant, self.period), batch_id)

@@ -4,15 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType
 
-from tillroll.operators.cleaning import has_key, has_positive_numbers, is_return, typed
+from tillroll.operators.cleaning import HAS_KEY, HAS_POSITIVE_NUMBERS, IS_RETURN, typed
 from tillroll.operators.messages import decode
 from tillroll.schemas import LINE_KEY, schema_of
 from tillroll.sources.tables import SnapshotTable
-from tillroll.streaming.arrivals import first_arrivals, mark_new_keys, start_counted
-from tillroll.streaming.runtime import RunningJob, StreamOptions
+from tillroll.streaming.arrivals import IS_LINE, first_arrivals, mark_keys
+from tillroll.streaming.runtime import RunningJob, StreamOptions, start_counted
 
 _FATES_OF_FIRST_LINES = ("bad_numbers", "missing_keys", "returned", "kept")
 _COUNTS = ("received", "undecodable", "duplicates", *_FATES_OF_FIRST_LINES)
+_FATE = f"""CASE
+    WHEN NOT {HAS_POSITIVE_NUMBERS} THEN 'bad_numbers'
+    WHEN NOT ({HAS_KEY}) THEN 'missing_keys'
+    WHEN {IS_RETURN} THEN 'returned'
+    ELSE 'kept'
+END"""
 # A message that doesn't decode must not claim the key of one whose key fields are null.
 _KEY = (*LINE_KEY, "decodes")
 
@@ -26,40 +32,30 @@ class DailyFunnel:
 
     def start(self, messages: DataFrame, options: StreamOptions) -> RunningJob:
         """Start counting a stream of messages."""
-        fate = (
-            F.when(~has_positive_numbers(), "bad_numbers")
-            .when(~has_key(), "missing_keys")
-            .when(is_return(), "returned")
-            .otherwise("kept")
-        )
-        lines = typed(decode(messages)).select(
+        lines = typed(decode(messages)).selectExpr(
             *LINE_KEY,
             "msg_offset",
-            (F.col("status") == "ok").alias("decodes"),
-            F.to_date("msg_time").alias("msg_date"),
-            fate.alias("fate"),
+            "status = 'ok' AS decodes",
+            "to_date(msg_time) AS msg_date",
+            f"{_FATE} AS fate",
         )
-        query = start_counted(mark_new_keys(lines, _KEY), lambda batch: batch, self._add, options)
-        return RunningJob(options, query)
+        return RunningJob(options, start_counted(mark_keys(lines, _KEY), self._add, options))
 
     def read(self) -> DataFrame:
         """The counts as last published. The six classes of a day add up to `received`."""
         return self._table.read()
 
     def _add(self, marked: DataFrame, batch_id: int, row_count: int) -> None:
-        decodes = F.col("decodes")
         # Every decodable message is first booked as a duplicate; first lines take that back.
-        arrived = marked.where(~F.col("is_mark")).select(
-            "msg_date",
-            F.lit(1).alias("received"),
-            (~decodes).cast("int").alias("undecodable"),
-            decodes.cast("int").alias("duplicates"),
+        arrived = marked.where(IS_LINE).selectExpr(
+            "msg_date", "1 AS received", "int(NOT decodes) AS undecodable", "int(decodes) AS duplicates"
         )
-        firsts = first_arrivals(marked.where(decodes), "msg_offset", _KEY).select(
+        firsts = first_arrivals(marked.where("decodes"), "msg_offset", _KEY).selectExpr(
             "msg_date",
-            F.lit(-1).alias("duplicates"),
-            *((F.col("fate") == fate).cast("int").alias(fate) for fate in _FATES_OF_FIRST_LINES),
+            "-1 AS duplicates",
+            *(f"int(fate = '{fate}') AS {fate}" for fate in _FATES_OF_FIRST_LINES),
         )
-        entries = arrived.unionByName(firsts, True).unionByName(self._table.read(before=batch_id))
-        totals = entries.groupBy("msg_date").agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in _COUNTS))
-        self._table.replace(totals, batch_id)
+        entries = arrived.unionByName(firsts, allowMissingColumns=True)
+        entries = entries.unionByName(self._table.read(before=batch_id))
+        sums = (F.expr(f"zeroifnull(sum({name})) AS {name}") for name in _COUNTS)
+        self._table.replace(entries.groupBy("msg_date").agg(*sums), batch_id)

@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import from_instant, to_instant, week_start
 from tillroll.functions.money import mean
 from tillroll.functions.sketches import estimated_distinct
-from tillroll.operators.cleaning import as_sales, is_known_customer, typed
+from tillroll.operators.cleaning import IS_KNOWN_CUSTOMER, as_sales, typed
 from tillroll.operators.products import best_sellers
 from tillroll.schemas import LINE_KEY, no_rows
+from tillroll.session import side_by_side
 from tillroll.sources.tables import BatchTable, KeyedTable, SnapshotTable
-from tillroll.streaming.arrivals import start_cleaning, start_counted
-from tillroll.streaming.runtime import RunningJob, StreamOptions
+from tillroll.streaming.arrivals import start_cleaning
+from tillroll.streaming.runtime import RunningJob, StreamOptions, start_counted
 
 
 class LiveFigures(ABC):
@@ -41,10 +42,9 @@ class LiveFigures(ABC):
         self._create_tables(no_rows(lines.sparkSession, figures.schema))
         follower = start_counted(
             figures,
-            lambda batch: batch,
             lambda changed, batch_id, count: self._publish(changed, batch_id),
             options.for_follower(),
-            self.output_mode,
+            output_mode=self.output_mode,
         )
         try:
             leader = start_cleaning(lines, "arrival", self._keep_sales, options, self.inputs)
@@ -104,7 +104,7 @@ class CustomerTotals(LiveFigures):
         super().__init__(spark, path, KeyedTable(spark, f"{path}/customers", ["customer_id"]))
 
     def _aggregate(self, sales: DataFrame) -> DataFrame:
-        known = sales.where(is_known_customer())
+        known = sales.where(IS_KNOWN_CUSTOMER)
         # A stream can't count distinct values, so each order is passed on once, to be counted.
         new_orders = known.select("customer_id", F.col("invoice_no").alias("new_order")).dropDuplicates()
         return (
@@ -188,10 +188,13 @@ class HourlyWindows(LiveFigures):
         self.set_aside.create(no_sales.withColumn("reason", self._reason_to_set_aside()).schema)
 
     def _keep_sales(self, sales: DataFrame, batch_id: int, sale_count: int) -> None:
-        reason = self._reason_to_set_aside()
         if sale_count:
-            self._sales.append(sales.where(reason.isNull()), batch_id)
-            self.set_aside.append(sales.where(reason.isNotNull()).withColumn("reason", reason), batch_id)
+            judged = sales.withColumn("reason", self._reason_to_set_aside())
+            parts = {
+                self._sales: judged.where("reason IS NULL").drop("reason"),
+                self.set_aside: judged.where("reason IS NOT NULL"),
+            }
+            side_by_side(sales.sparkSession, lambda table: table.append(parts[table], batch_id), parts)
 
     def _aggregate(self, sales: DataFrame) -> DataFrame:
         figures = (
@@ -200,11 +203,11 @@ class HourlyWindows(LiveFigures):
             F.sum("total_amount").alias("revenue"),
         )
         return (
-            sales.withColumn("sold_at", to_instant(F.col("invoice_date")))
+            sales.withColumn("sold_at", to_instant("invoice_date"))
             .withWatermark("sold_at", f"{self._patience // timedelta(seconds=1) + 1} seconds")
             .groupBy(F.window("sold_at", "1 hour"), "country")
             .agg(*figures)
-            .select(from_instant(F.col("window.start")).alias("window_start"), "*")
+            .select(from_instant("window.start").alias("window_start"), "*")
             .drop("window")
         )
 

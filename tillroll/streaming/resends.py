@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import to_instant
-from tillroll.operators.cleaning import has_key
+from tillroll.operators.cleaning import HAS_KEY
 from tillroll.schemas import LINE_KEY
 from tillroll.sources.tables import BatchTable
-from tillroll.streaming.arrivals import first_arrivals, start_counted, with_marks
-from tillroll.streaming.runtime import RunningJob, StreamOptions
+from tillroll.streaming.arrivals import first_arrivals
+from tillroll.streaming.runtime import RunningJob, StreamOptions, start_counted
+
+# The copies of one key are first thinned out in this many groups, and only then brought together.
+SALTS = 64
 
 
 def start_dropping_resends(
@@ -24,18 +27,22 @@ def start_dropping_resends(
     Lines must come in order of `received_at`. A key is forgotten some time after `memory` has
     gone by on that clock, and may then pass again.
     """
-    keyed = lines.where(has_key())
+    keyed = lines.where(HAS_KEY)
+    salt = F.expr(f"pmod(hash(line_id), {SALTS}) AS salt")
     new_keys = (
-        keyed.select(*LINE_KEY, to_instant(F.col("received_at")).alias("seen_at"))
+        keyed.select(*LINE_KEY, salt, to_instant("received_at").alias("seen_at"))
         .withWatermark("seen_at", f"{memory // timedelta(milliseconds=1)} milliseconds")
+        .dropDuplicatesWithinWatermark([*LINE_KEY, "salt"])
         .dropDuplicatesWithinWatermark(LINE_KEY)
-        .drop("seen_at")
+        .selectExpr(*LINE_KEY, "1 AS times_seen")
     )
+
+    def passing(batch: DataFrame) -> DataFrame:
+        return first_arrivals(batch, "struct(received_at, line_id)").selectExpr(*keyed.columns)
+
     target.create(keyed.schema)
+    marked = keyed.unionByName(new_keys, allowMissingColumns=True)
     query = start_counted(
-        with_marks(keyed, new_keys),
-        lambda batch: first_arrivals(batch, F.struct("received_at", "line_id")),
-        lambda passed, batch_id, count: target.append(passed, batch_id),
-        options,
+        marked, lambda passed, batch_id, count: target.append(passed, batch_id), options, passing, "append"
     )
     return RunningJob(options, query)

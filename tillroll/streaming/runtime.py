@@ -6,7 +6,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.session import session_settings
+from tillroll.session import cached, session_settings
 
 DEFAULT_TRIGGER_INTERVAL = "10 seconds"
 POLL_SECONDS = 5
@@ -27,7 +27,9 @@ _SINK_SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
+# Sinks receive a micro-batch's rows and its id; counted ones also its number of rows.
 Sink = Callable[[DataFrame, int], None]
+CountedSink = Callable[[DataFrame, int, int], None]
 
 
 @dataclass(frozen=True)
@@ -58,7 +60,7 @@ class StreamOptions:
 
 
 def start_query(
-    stream: DataFrame, sink: Sink, options: StreamOptions, output_mode: str = "append"
+    stream: DataFrame, sink: Sink, options: StreamOptions, output_mode: str = "update"
 ) -> StreamingQuery:
     """Hand each micro-batch to `sink`. After a restart, the last one may be handed over again."""
 
@@ -79,6 +81,26 @@ def start_query(
         return writer.start(checkpointLocation=options.checkpoint)
 
 
+def start_counted(
+    stream: DataFrame,
+    sink: CountedSink,
+    options: StreamOptions,
+    rows_of: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+    output_mode: str = "update",
+) -> StreamingQuery:
+    """`start_query` for a stateful stream: `rows_of` each micro-batch are computed once and cached.
+
+    Counting runs the whole batch even where the sink finds it written already. Spark commits the
+    batch's state only then.
+    """
+
+    def counted_sink(batch: DataFrame, batch_id: int) -> None:
+        with cached(rows_of(batch)) as rows:
+            sink(rows, batch_id, rows.count())
+
+    return start_query(stream, counted_sink, options, output_mode)
+
+
 @dataclass(frozen=True)
 class RunningJob:
     """The query that reads a job's source, and those that follow what it writes."""
