@@ -14,7 +14,7 @@ from tillroll.operators.baskets import Baskets
 from tillroll.operators.keys import top_per_key
 from tillroll.operators.running import running_over_table
 from tillroll.operators.stored import customer_purchases, latest_day
-from tillroll.session import materialize, side_by_side
+from tillroll.session import materialize, side_by_side, spread
 from tillroll.sources.tables import SnapshotTable
 
 log = logging.getLogger(__name__)
@@ -45,7 +45,8 @@ def neighbour_weights(purchases: DataFrame) -> DataFrame:
             confidence.cast("decimal(8,7)").alias("weight"),
         )
 
-    votes = Baskets(purchases).pairs(MIN_SHARED_BASKETS).select(F.inline(F.array(vote("a", "b"), vote("b", "a"))))
+    pairs = Baskets(purchases).pairs(MIN_SHARED_BASKETS)
+    votes = pairs.select(F.inline(F.array(vote("a", "b"), vote("b", "a"))))
     return top_per_key(votes, ["stock_code"], [F.desc("weight"), "neighbour"], NEIGHBOURS).drop("rank_no")
 
 
@@ -58,7 +59,7 @@ class Recommender:
         buyers = bought.groupBy("stock_code").count()
         chart = running_over_table(buyers, [F.desc("count"), "stock_code"], {"place": F.lit(1)})
         self._chart = materialize(chart.select("stock_code", "place"))
-        self._owned = bought.join(self._chart, "stock_code")
+        self._owned = spread(bought, "customer_id").join(self._chart, "stock_code")
         self._range_sizes = materialize(bought.groupBy("customer_id").agg(F.count("*").alias("owned")))
 
     def by_popularity(self) -> DataFrame:
@@ -78,7 +79,8 @@ class Recommender:
         lies no further down than their number of products plus the number of offers.
         """
         place = F.col("place")
-        near_top = self._owned.join(self._range_sizes, "customer_id").where(place < F.col("owned") + self.count)
+        is_near_top = place < F.col("owned") + self.count
+        near_top = self._owned.join(self._range_sizes, "customer_id").where(is_near_top)
         starts = self._range_sizes.withColumn("place", F.lit(0)).unionByName(near_top, True)
         following = F.explode(F.sequence(place + 1, place + self.count))
         return starts.select("customer_id", following.alias("place"), F.lit(0).alias("weight"))
@@ -104,14 +106,14 @@ def backtest(transactions: DataFrame, target: SnapshotTable, held_out_days: int
     purchases = customer_purchases(transactions)
     is_held_out = F.datediff(latest_day(purchases), "sale_date") < held_out_days
     training = purchases.where(~is_held_out)
-    recommender = Recommender(training)
-    target.replace(recommender.by_votes(neighbour_weights(training)))
+    spark = transactions.sparkSession
+    recommender, weights = side_by_side(spark, lambda fit: fit(training), [Recommender, neighbour_weights])
+    target.replace(recommender.by_votes(weights))
     taken = purchases.where(is_held_out).select("customer_id", "stock_code").distinct()
 
     def hits(offers: DataFrame) -> int:
         return offers.join(taken, taken.columns, "left_semi").count()
 
-    spark = transactions.sparkSession
     quality = Quality(*side_by_side(spark, hits, [target.read(), recommender.by_popularity()]))
     log.info("Recommendations on the last %d days: %s", held_out_days, quality)
     return quality

@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import SQLTransformer, StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
@@ -15,6 +15,9 @@ log = logging.getLogger(__name__)
 
 MEASURES = ("recency_days", "frequency", "monetary")
 SEEDS = range(10)
+MAX_ITERATIONS = 100
+# The search ends once no centre moves by more than this many standard deviations.
+TOLERANCE = 0.01
 
 
 def fit_segments(customers: DataFrame, count: int) -> PipelineModel:
@@ -29,16 +32,22 @@ def fit_segments(customers: DataFrame, count: int) -> PipelineModel:
     ).fit(customers)
     # Equal customers become one weighted point, so that two centres never start at the same place.
     with cached(scaling.transform(customers).groupBy("point").count()) as points:
-        reachable = min(count, points.count())
-        search = KMeans(
-            featuresCol="point", weightCol="count", predictionCol="segment_no", k=count, maxIter=100, tol=0.01
-        )
-        for seed in SEEDS:
-            centres = search.setSeed(seed).setInitSteps(2 + seed).fit(points)
-            if sum(size > 0 for size in centres.summary.clusterSizes) >= reachable:
-                break
+        return PipelineModel([*scaling.stages, _fit_centres(points, count)])
+
+
+def _fit_centres(points: DataFrame, count: int) -> Transformer:
+    """K-means over weighted points, started again until it leaves no segment needlessly empty."""
+    reachable = min(count, points.count())
+    if reachable < 2:
+        return SQLTransformer(statement="SELECT *, 0 AS segment_no FROM __THIS__")
+    search = KMeans(featuresCol="point", weightCol="count", predictionCol="segment_no", k=count)
+    search.setMaxIter(MAX_ITERATIONS).setTol(TOLERANCE)
+    for seed in SEEDS:
+        centres = search.setSeed(seed).setInitSteps(2 + seed).fit(points)
+        if sum(size > 0 for size in centres.summary.clusterSizes) >= reachable:
+            break
     log.info("Summed squared distance to the segment centres: %.1f", centres.summary.trainingCost)
-    return PipelineModel([*scaling.stages, centres])
+    return centres
 
 
 def segment_customers(transactions: DataFrame, model_path: str, count: int = 5) -> DataFrame:

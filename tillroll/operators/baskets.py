@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.money import ratio
 from tillroll.operators.components import connected_components
 from tillroll.operators.keys import top_per_key
-from tillroll.session import materialize
+from tillroll.session import materialize, spread
 
 # Above this many products, a basket is searched for known pairs rather than paired off.
 LARGE_BASKET = 1000
@@ -38,7 +38,7 @@ class Baskets:
     @cached_property
     def _census(self):
         sizes = self._contents.groupBy("invoice_no").count()
-        return sizes.agg(F.count("*").alias("baskets"), F.zeroifnull(F.max("count")).alias("largest")).first()
+        return sizes.selectExpr("count(*) AS baskets", "zeroifnull(max(count)) AS largest").first()
 
     @property
     def count(self) -> int:
@@ -47,7 +47,8 @@ class Baskets:
 
     def members(self, products: DataFrame) -> DataFrame:
         """One row per `invoice_no` and `item`, for some of the `products`."""
-        return self._contents.join(products, "stock_code").select("invoice_no", "item")
+        contents = spread(self._contents, "invoice_no")
+        return contents.join(products, "stock_code").select("invoice_no", "item")
 
     def shared(self, at_least: int) -> DataFrame:
         """The items (`rare`, `common`) that are `shared` by `at_least` baskets.

@@ -4,7 +4,9 @@ A line's business key is its invoice number and stock code. Senders repeat lines
 first line of a key counts. It is a sale if it is complete, positive and not a return.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import calendar_fields
@@ -24,9 +26,19 @@ HAS_POSITIVE_NUMBERS = "coalesce(quantity > 0 AND unit_price > 0, false)"
 IS_KNOWN_CUSTOMER = f"customer_id <> '{UNKNOWN_CUSTOMER}'"
 
 
-def typed(lines: DataFrame) -> DataFrame:
-    """Replace the text of quantity, price and date with their values."""
-    return lines.withColumns({name: read(name) for name, read in READERS.items()})
+def typed(lines: DataFrame, fields: Sequence[str] = tuple(READERS)) -> DataFrame:
+    """Replace the text of quantity, price and date, or of some of these `fields`, with their values."""
+    return lines.withColumns({name: READERS[name](name) for name in fields})
+
+
+def _typed_winners(lines: DataFrame, *order: Column | str) -> DataFrame:
+    """The first line of every key in `order`, typed.
+
+    Numbers are read before the shuffle, as the filters that follow would each read them again.
+    Dates cost most and are read after it, for the winners only.
+    """
+    with_numbers = typed(lines, ["quantity", "unit_price"])
+    return typed(first_per_key(with_numbers, LINE_KEY, *order), ["invoice_date"])
 
 
 def as_sales(typed_lines: DataFrame) -> DataFrame:
@@ -44,7 +56,7 @@ def as_sales(typed_lines: DataFrame) -> DataFrame:
 
 def clean_sales(lines: DataFrame, arrival: str = "line_id") -> DataFrame:
     """The sales among the first lines of their keys. An invalid first line hides later ones."""
-    return as_sales(first_per_key(typed(lines.where(HAS_SALE_KEY)), LINE_KEY, arrival))
+    return as_sales(_typed_winners(lines.where(HAS_SALE_KEY), arrival))
 
 
 def first_valid_sales(lines: DataFrame, arrival: str = "line_id") -> DataFrame:
@@ -65,7 +77,7 @@ def first_valid_sales(lines: DataFrame, arrival: str = "line_id") -> DataFrame:
 def latest_valid_sales(lines: DataFrame, arrival: str = "line_id") -> DataFrame:
     """The last valid line of every key, for feeds in which a repeat corrects what came before."""
     valid_first = F.expr(HAS_POSITIVE_NUMBERS).desc()
-    return as_sales(first_per_key(typed(lines.where(HAS_SALE_KEY)), LINE_KEY, valid_first, F.desc(arrival)))
+    return as_sales(_typed_winners(lines.where(HAS_SALE_KEY), valid_first, F.desc(arrival)))
 
 
 def as_movements(typed_lines: DataFrame) -> DataFrame:
@@ -86,7 +98,7 @@ def as_movements(typed_lines: DataFrame) -> DataFrame:
 
 def clean_movements(lines: DataFrame, arrival: str = "line_id") -> DataFrame:
     """The sales and returns among the first lines of their keys."""
-    return as_movements(first_per_key(typed(lines.where(HAS_KEY)), LINE_KEY, arrival))
+    return as_movements(_typed_winners(lines.where(HAS_KEY), arrival))
 
 
 def with_rejection_reason(lines: DataFrame, arrival: str = "line_id") -> DataFrame:

@@ -52,5 +52,5 @@ def customer_purchases(transactions: DataFrame) -> DataFrame:
 
 
 def latest_day(dated_rows: DataFrame) -> Column:
-    """The last `sale_date` of all rows, as a scalar subquery."""
-    return dated_rows.agg(F.max("sale_date")).scalar()
+    """The last `sale_date` of all rows, looked up at once so that later steps get a constant."""
+    return F.lit(dated_rows.agg(F.max("sale_date")).first()[0]).cast("date")

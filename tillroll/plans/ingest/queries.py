@@ -20,7 +20,7 @@ from tillroll.operators.marts import TRANSACTIONS_TABLE
 from tillroll.operators.messages import decode
 from tillroll.plans.inputs import csv_files, invoice_lines, stored, topic_messages
 from tillroll.schemas import DECLARED_TABLES, FIELDS, LINE_KEY, MESSAGE, SALE, schema_of
-from tillroll.session import work_folder
+from tillroll.session import spread, work_folder
 from tillroll.sources.database import Connection, Database
 from tillroll.sources.tables import BatchTable, SnapshotTable
 from tillroll.sources.topics import FolderTopic
@@ -66,7 +66,7 @@ def csv_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message with its typed fields, whether it decodes and whether its key is right."""
     quarantine = SnapshotTable(spark, work_folder(spark, "undecodable"))
-    decoded = decode_and_quarantine(topic_messages(spark, data_dir), quarantine)
+    decoded = decode_and_quarantine(spread(topic_messages(spark, data_dir), "msg_offset"), quarantine)
     return as_doubles(decoded.select("msg_offset", "status", *FIELDS, "key_matches"))
 
 
@@ -106,6 +106,6 @@ def database_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     database = Database(spark, Connection.configured() or Connection.embedded(spark))
     sales, table = stored(spark, data_dir), f"sales_{uuid.uuid4().hex}"
     database.create(table, sales.schema)
-    database.append(table, sales, batch_id=0)
+    database.append(table, spread(sales, "row_id"), batch_id=0)
     columns = ", ".join(f'"{name}"' for name in sales.drop("inserted_at").columns)
     return database.query(f'SELECT {columns} FROM {table} WHERE "total_amount" > 0', split_by="row_id")

@@ -15,13 +15,13 @@ from tillroll.plans.inputs import (
     topic_messages,
 )
 from tillroll.schemas import LINE_KEY
-from tillroll.session import work_folder
+from tillroll.session import spread, work_folder
 from tillroll.sources.tables import SnapshotTable
 
 
 def message_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The member names and JSON types that senders use, declared or not, and since when."""
-    return member_census(topic_messages(spark, data_dir))
+    return member_census(spread(topic_messages(spark, data_dir), "msg_offset"))
 
 
 def field_profile(spark: SparkSession, data_dir: str) -> DataFrame:

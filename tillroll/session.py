@@ -69,6 +69,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def spread(table: DataFrame, *columns: str) -> DataFrame:
+    """Share a table among all cores ahead of a step that does much work per row.
+
+    A table that has enough splits to keep them busy, as any large one does, is left as it is.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table if table.rdd.getNumPartitions() >= cores else table.repartition(cores, *columns)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` cached for the actions inside the block."""

@@ -92,7 +92,7 @@ class _Table:
 
     def _read(self, names: Sequence[str]) -> DataFrame:
         reader = self._reader().option("basePath", self.folder.path)
-        return reader.parquet(*(self.folder / name for name in names))
+        return reader.parquet(*(self.folder / name for name in names)).select(*self.schema.names, self.counter)
 
 
 class BatchTable(_Table):
@@ -200,9 +200,14 @@ class KeyedTable:
     def read(self) -> DataFrame:
         """The current row of every key."""
         compacted = self._base.last_number()
-        changes = self._changes.read().where(F.col("batch_id") > compacted)
-        latest = first_per_key(changes, self.key, F.desc("batch_id")).drop("batch_id")
+        pending = [number for number in self._changes.numbers() if number > compacted]
+        changes = self._changes.read().where(f"batch_id > {compacted}")
+        # Within one batch no key repeats.
+        latest = changes if len(pending) < 2 else first_per_key(changes, self.key, F.desc("batch_id"))
+        latest = latest.drop("batch_id")
         if compacted < 0:
             return latest
         base = self._base.read()
+        if not pending:
+            return base
         return base.join(changes, same_key(base, changes, self.key), "left_anti").unionByName(latest)
