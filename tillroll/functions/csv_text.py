@@ -26,7 +26,7 @@ def split_records(text: Column) -> Column:
 def split_fields(record: Column) -> Column:
     """The fields of one record, unquoted."""
     fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
-    return F.transform(fields, _unquote)
+    return F.when(record.contains('"'), F.transform(fields, _unquote)).otherwise(F.split(record, ","))
 
 
 def _unquote(field: Column) -> Column:

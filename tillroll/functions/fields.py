@@ -4,19 +4,26 @@ Every function takes a text column by its name or SQL expression. None of them f
 with or without ANSI mode.
 """
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillroll.schemas import PRICE, UNKNOWN_CUSTOMER
 
 ASCII_WHITE_SPACE = " \t\n\v\f\r"
+# All characters with the Unicode property White_Space.
+UNICODE_WHITE_SPACE = ASCII_WHITE_SPACE + "".join(
+    map(chr, [0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
+)
 
 _QUANTITY = r"\A\s*+[+-]?\d++(?:\.\d*+)?\s*+\z"
 _MANTISSA = r"\A\s*+[+-]?(?:\d++\.?+\d*+|\.\d++)"
 _PLAIN_PRICE = _MANTISSA + r"\s*+\z"
 _EXPONENT_PRICE = _MANTISSA + r"[eE][+-]?\d++\s*+\z"
 _DATE_OR_ANYTHING = r"(?s)\A(?:(\d\d?)/(\d\d?)/(?!0000)(\d{4})( \d\d?:\d\d)\z|.*)"
-_OUTER_WHITE_SPACE = r"(?U)\A\s++|(?<!\s)\s++\z"
+# Spelt out, the class is one table lookup per character; `[^\w\s]` takes half as long again.
+_NOT_IN_DESCRIPTION = f"[^{string.ascii_letters}{string.digits}_{ASCII_WHITE_SPACE}]"
 
 
 def read_quantity(text: str) -> Column:
@@ -51,7 +58,7 @@ READERS = {"quantity": read_quantity, "unit_price": read_price, "invoice_date":
 
 def tidy_description(text: str) -> Column:
     """Upper-case ASCII letters, digits, underscores and white space, without outer spaces."""
-    return F.expr(rf"upper(trim(regexp_replace({text}, r'[^\w\s]', '')))")
+    return F.expr(f"upper(trim(regexp_replace({text}, '{_NOT_IN_DESCRIPTION}', '')))")
 
 
 def tidy_customer(text: str) -> Column:
@@ -61,4 +68,4 @@ def tidy_customer(text: str) -> Column:
 
 def strip_white_space(text: str) -> Column:
     """Remove outer Unicode white space, including tabs, line breaks and no-break spaces."""
-    return F.expr(f"regexp_replace({text}, r'{_OUTER_WHITE_SPACE}', '')")
+    return F.btrim(F.expr(text), F.lit(UNICODE_WHITE_SPACE))

@@ -16,6 +16,8 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column would take longer than a small micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A batch of the load generates more than the 100 classes that Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 Item = TypeVar("Item")

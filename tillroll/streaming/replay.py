@@ -16,6 +16,8 @@ MIN_BATCHES = 3
 MIN_TASK_ROWS = 8_000
 MAX_TASK_ROWS = 500_000
 MIN_KEYS_PER_STATE_PARTITION = 30_000
+# So many remembered keys take about 100 MB of heap. A longer archive has its state on disk.
+MAX_HEAP_KEYS_PER_CORE = 400_000
 
 
 class Pace:
@@ -26,10 +28,13 @@ class Pace:
         self.batch_limit = batch_limit or min(even_share, cores * MAX_TASK_ROWS)
         self.segment_rows = self.batch_limit // min(cores, math.ceil(self.batch_limit / MIN_TASK_ROWS))
         self.state_partitions = max(1, min(cores, row_count // MIN_KEYS_PER_STATE_PARTITION))
+        self.state_on_disk = row_count > cores * MAX_HEAP_KEYS_PER_CORE
 
     def options(self, checkpoint: str) -> StreamOptions:
         """Options that run batch after batch and then stop."""
-        return StreamOptions(checkpoint, None, drain=True, state_partitions=self.state_partitions)
+        return StreamOptions(
+            checkpoint, None, drain=True, state_partitions=self.state_partitions, state_on_disk=self.state_on_disk
+        )
 
 
 class Replay:

@@ -38,7 +38,8 @@ def start_dropping_resends(
     )
 
     def passing(batch: DataFrame) -> DataFrame:
-        return first_arrivals(batch, "struct(received_at, line_id)").selectExpr(*keyed.columns)
+        firsts = first_arrivals(batch, "struct(received_at, line_id)", is_new="count(times_seen) > 0")
+        return firsts.selectExpr(*keyed.columns)
 
     target.create(keyed.schema)
     marked = keyed.unionByName(new_keys, allowMissingColumns=True)

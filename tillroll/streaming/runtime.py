@@ -10,15 +10,16 @@ from tillroll.session import cached, session_settings
 
 DEFAULT_TRIGGER_INTERVAL = "10 seconds"
 POLL_SECONDS = 5
+# Up to this many rows, a batch is aggregated faster in one task than through a shuffle.
+SMALL_BATCH_ROWS = 25_000
 
-_STREAM_SETTINGS = {
-    # Remembered keys outgrow any heap, so state lives on disk and only its changes are uploaded.
+# No job emits rows when state expires, so expiry can wait for the next batch that has data.
+_STREAM_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+_STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # No job emits rows when state expires, so expiry can wait for the next batch that has data.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 # A stateful query switches adaptive execution off in its session. The batch work in a sink holds
 # no state, and needs it to merge small partitions and to split skewed ones.
@@ -37,14 +38,16 @@ class StreamOptions:
     """How a job runs.
 
     With `drain` it stops once it has caught up. Without a `trigger_interval` batches follow each
-    other at once. `state_partitions` defaults to the session's shuffle partitions, and is fixed
-    by a checkpoint's first run.
+    other at once. `state_partitions` defaults to the session's shuffle partitions. The keys of an
+    endless stream outgrow any heap, so `state_on_disk` keeps them in RocksDB. Both of these are
+    fixed by a checkpoint's first run.
     """
 
     checkpoint: str
     trigger_interval: str | None = DEFAULT_TRIGGER_INTERVAL
     drain: bool = False
     state_partitions: int | None = None
+    state_on_disk: bool = True
 
     def for_follower(self) -> "StreamOptions":
         """Options for a second query, which takes whatever the first one writes."""
@@ -73,7 +76,7 @@ def start_query(
         writer.trigger(availableNow=True)
     elif options.trigger_interval:
         writer.trigger(processingTime=options.trigger_interval)
-    settings = dict(_STREAM_SETTINGS)
+    settings = _STREAM_SETTINGS | (_STATE_ON_DISK if options.state_on_disk else {})
     if options.state_partitions:
         settings["spark.sql.shuffle.partitions"] = str(options.state_partitions)
     # The query keeps a copy of the settings it starts with.
@@ -96,7 +99,8 @@ def start_counted(
 
     def counted_sink(batch: DataFrame, batch_id: int) -> None:
         with cached(rows_of(batch)) as rows:
-            sink(rows, batch_id, rows.count())
+            count = rows.count()
+            sink(rows.coalesce(1) if count <= SMALL_BATCH_ROWS else rows, batch_id, count)
 
     return start_query(stream, counted_sink, options, output_mode)
 
