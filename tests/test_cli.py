@@ -48,6 +48,32 @@ def test_step_by_step_and_then_all_again_in_one_run(spark, tillroll, tmp_path):
     assert "POT LARGE" in tillroll("sql", "SELECT description FROM retail_transactions")
 
 
+def test_a_warehouse_may_name_its_columns_as_the_exports_do(spark, tillroll, tmp_path):
+    tillroll("--export-names", "run")
+    sql = 'SELECT "InvoiceNo", year FROM retail_transactions WHERE "TotalAmount" > 6'
+    tillroll("--export-names", "sql", sql, "--output", f"{tmp_path}/answer")
+    assert_rows(spark.read.parquet(f"{tmp_path}/answer"), [("3", 2025)])
+
+    tillroll("--export-names", "report", "--exact")
+    for folder in ("dashboard", "exact_dashboard"):
+        customers = Dashboard(spark, tmp_path / folder).read("bi_top_customers")
+        assert_rows(customers.select("customer_id", "country", "total_spent"), [("17", "France", 5.0)])
+
+
+@pytest.mark.parametrize(
+    ("name", "columns", "expected"),
+    [
+        ("country-totals", ["country", "total_units_sold"], [("France", 2), ("Spain", 1)]),
+        ("sessions", ["invoice_no", "line_count"], [("1", 2), ("C2", 1), ("3", 1)]),
+    ],
+)
+def test_a_live_table_follows_the_topic(spark, tillroll, tmp_path, name, columns, expected):
+    tillroll("publish")
+    tillroll("watch", name, "--drain", "--trigger-interval", "")
+    tillroll("show", name, "--output", f"{tmp_path}/shown")
+    assert_rows(spark.read.parquet(f"{tmp_path}/shown").select(columns), expected)
+
+
 def test_a_query_is_listed_and_written(spark, tillroll, small_data, tmp_path):
     assert len(tillroll("queries").splitlines()) == len(QUERIES)
     tillroll("query", "bi_hour", small_data, "--output", f"{tmp_path}/hours")

@@ -11,7 +11,7 @@ import pytest
 from tests.comparing import assert_rows, duck
 from tests.samples import frame
 from tillroll.jobs.extract import publish_records
-from tillroll.operators.csv_records import RECORD_ORDER, lines_of_records, records_of_texts
+from tillroll.operators.csv_records import RECORD_ORDER, file_audit, lines_of_records, records_of_texts
 from tillroll.operators.messages import decode
 from tillroll.plans.ingest import queries
 from tillroll.schemas import FIELDS, WIRE_NAMES
@@ -93,6 +93,25 @@ def test_the_archived_files_are_published_whole(spark, medium_data):
         assert list(json.loads(row.msg_value).items()) == [(WIRE_NAMES[name], row[name]) for name in FIELDS]
 
 
+def test_the_audit_finds_what_python_finds_in_each_file(spark, small_data):
+    archived = duck(small_data).sql("SELECT csv_text FROM csv_files ORDER BY file_id").fetchall()
+    texts = FILES * 2 + [text for (text,) in archived]
+
+    def findings(number: int, text: str) -> tuple:
+        header, *records = [row for row in csv.reader(io.StringIO(text, newline="")) if row] or [[]]
+        return (
+            [name for name in WIRE_NAMES.values() if name not in header],
+            [name for name in dict.fromkeys(header) if name not in WIRE_NAMES.values()],
+            len(records),
+            sum(len(record) < len(header) for record in records),
+            sum(len(record) > len(header) for record in records),
+            texts.index(text) if text in texts[:number] else None,
+        )
+
+    files = frame(spark, "csv_files", [(number, "export.csv", text) for number, text in enumerate(texts)])
+    assert_rows(file_audit(files), [(n, "export.csv", *findings(n, text)) for n, text in enumerate(texts)])
+
+
 def test_files_reach_the_monthly_dataset(spark, tmp_path):
     march, april = "3/7/2025 9:05", "4/1/2025 0:00"
     first = f"{HEADER}\n1,A,,2,{march},1.50,17,\n1,B,,-1,{march},1,17,\n2,A,,1,,7,,\nC3,A,,1,{april},1,17,"

@@ -1,6 +1,7 @@
 """Encoding and decoding messages. The corrupted values are made up for these tests."""
 
 import json
+import random
 
 from tests.comparing import assert_rows
 from tests.samples import frame, line, received, sent
@@ -49,6 +50,23 @@ def test_only_one_well_formed_object_decodes(spark):
     assert {row.msg_value: (row.status, row.invoice_no) for row in decoded.collect()} == VALUES
 
 
+def test_slightly_damaged_messages_decode_as_python_decodes_them(spark):
+    dice, (message,) = random.Random(5), sent([line("1", "A", description="MUG [6-PK] ^&&")])
+    whole, noise = message["msg_value"], [b"", b" ", b'"', b"\\", b"\\t", b"\n", b",", b"}", b"\xff", "é".encode()]
+    places = dice.choices(range(len(whole) + 1), k=4000)
+    values = {whole[:at] + dice.choice(noise) + whole[at + dice.randrange(2) :] for at in places}
+
+    def expected(value: bytes) -> tuple:
+        try:
+            status, members = "ok", json.loads(value.decode())
+        except ValueError:
+            status, members = "malformed", {}
+        return value, status, *map(members.get, WIRE_NAMES.values())
+
+    decoded = messages.decode(frame(spark, "topic_messages", sent(values)))
+    assert_rows(decoded.select("msg_value", "status", *FIELDS), map(expected, values))
+
+
 def test_undecodable_messages_are_quarantined_with_their_bytes(spark, tmp_path):
     quarantine = SnapshotTable(spark, tmp_path)
     decoded = decode_and_quarantine(frame(spark, "topic_messages", sent(VALUES)), quarantine)

@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillroll.operators.cleaning import clean_sales
+from tillroll.operators.dashboard import line_dataset
 from tillroll.plans.catalog import QUERIES
-from tillroll.plans.inputs import invoice_lines
+from tillroll.plans.inputs import invoice_lines, stored
 from tillroll.session import CHECKPOINT_SETTING, materialize, session_settings, spread, work_folder
 
 
@@ -47,6 +48,12 @@ def test_joins_are_on_keys(spark, small_data, plan_of, name):
     assert not re.search("CartesianProduct|NestedLoop", plan_of(QUERIES[name](spark, small_data)))
 
 
+def test_the_limited_line_dataset_stops_reading_at_its_limit(spark, small_data):
+    transactions = stored(spark, small_data)
+    unreadable = transactions.where(F.assert_true(F.col("row_id").isNull()).isNull())
+    line_dataset(transactions.union(unreadable), limit=10).write.format("noop").save(mode="append")
+
+
 def test_only_a_table_of_few_splits_is_spread(spark):
     wide = spark.range(100, numPartitions=9)
     assert spread(wide, "id") is wide

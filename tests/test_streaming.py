@@ -19,6 +19,7 @@ from tillroll.streaming import live, recovery
 from tillroll.streaming.invoices import InvoiceSessions
 from tillroll.streaming.load import WarehouseLoad
 from tillroll.streaming.progress import ProgressLog
+from tillroll.streaming.replay import Pace
 from tillroll.streaming.resends import start_dropping_resends
 from tillroll.streaming.runtime import StreamOptions
 
@@ -129,7 +130,7 @@ def test_live_totals_resume_from_their_checkpoint(spark, feed, options, tmp_path
     ]
     for lines, expected in runs:
         totals = live.CustomerTotals(spark, tmp_path / "live")
-        totals.start(receive(feed, *lines), "line_id", options).wait()
+        totals.start(receive(feed, *lines), options).wait()
         assert_rows(totals.read().drop("customer_id", "first_purchase", "last_purchase"), [expected])
 
 
@@ -137,7 +138,7 @@ def test_a_late_sale_puts_a_product_back_on_the_board(spark, feed, options, tmp_
     runs = [([line("1", "A", "3"), line("1", "B", "2")], "A"), ([line("2", "B", "2")], "B")]
     for lines, best in runs:
         board = live.WeeklyBestSellers(spark, tmp_path / "live", places=1)
-        board.start(receive(feed, *lines), "line_id", options).wait()
+        board.start(receive(feed, *lines), options).wait()
         assert_rows(board.read().select("stock_code", "rank_no"), [(best, 1)])
 
 
@@ -148,7 +149,7 @@ def test_a_far_off_date_is_set_aside_and_closes_no_window(spark, feed, options,
         [line("4", "A", **after(hours=24, minutes=5)), line("5", "A", **after(hours=24, minutes=6))],
     ]
     for lines in runs:
-        windows.start(receive(feed, *lines), "line_id", options).wait()
+        windows.start(receive(feed, *lines), options).wait()
     assert_rows(windows.read(), [(START, "France", 2, 2, Decimal(5))])
     reasons = windows.set_aside.read().select("invoice_no", "reason")
     assert_rows(reasons, [("2", "early"), ("3", "undated"), ("5", "late")])
@@ -196,6 +197,12 @@ def test_a_replay_keeps_its_order_and_its_batch_limit(spark, medium_data):
     assert max(Counter(batch_ids).values()) <= 1000
 
 
+def test_a_long_archive_gets_state_on_disk_and_in_many_partitions():
+    short, long = (Pace(rows, cores=8).options("checkpoint") for rows in (10**6, 10**11))
+    assert not short.state_on_disk and short.state_partitions == 8
+    assert long.state_on_disk and long.state_partitions > 1000
+
+
 def test_the_progress_log_accounts_for_the_whole_archive(spark, small_data):
     entries = queries.stream_progress_log(spark, small_data).orderBy("batch_id").collect()
     (messages,) = duck(small_data).sql("SELECT count(*) FROM topic_messages").fetchall()[0]

@@ -15,7 +15,7 @@ from tillroll.plans.ingest import queries
 from tillroll.plans.statements import statement
 from tillroll.sources.database import Connection, Database
 from tillroll.sources.tables import SchemaMismatch
-from tillroll.sources.warehouse import FolderWarehouse
+from tillroll.sources.warehouse import ExportNamedWarehouse, FolderWarehouse
 
 NOTES = "note STRING, amount DECIMAL(10, 2)"
 
@@ -46,6 +46,15 @@ def test_an_existing_table_with_other_columns_is_refused(spark, warehouse):
         warehouse.create("notes", frame(spark, f"{NOTES}, author STRING", []).schema)
 
 
+@pytest.mark.parametrize("key", ["id", "number"])
+def test_a_table_of_another_loader_is_read_with_or_without_ids(spark, key):
+    connection = Connection.embedded(spark)
+    frame(spark, f"{key} INT, Quantity INT, year INT", [(1, 6, 2024), (9, 2, None)]).write.jdbc(connection.url, "sold")
+    rows = ExportNamedWarehouse(Database(spark, connection)).read("sold")
+    assert rows.columns == [key, "quantity", "sale_year"]
+    assert_rows(rows, [(1, 6, 2024), (9, 2, None)])
+
+
 def test_misfits_are_quarantined_uncut_and_row_ids_stay_unique(spark, warehouse):
     lines = [
         line("1", "\U0001f600" * 20, "3", "0.335"),

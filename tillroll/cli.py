@@ -2,7 +2,7 @@
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,18 +11,34 @@ from tillroll.jobs.end_to_end import run_end_to_end
 from tillroll.jobs.extract import publish_records
 from tillroll.jobs.reporting import Dashboard
 from tillroll.operators.dashboard import LINE_LIMIT
+from tillroll.operators.marts import TRANSACTIONS_TABLE
+from tillroll.operators.messages import as_lines
 from tillroll.plans.catalog import QUERIES
 from tillroll.session import build_session
 from tillroll.settings import VARIABLES, Settings
 from tillroll.sources.csv_files import read_records
 from tillroll.sources.tables import BatchTable
 from tillroll.sources.topics import DEFAULT_BATCH_LIMIT
+from tillroll.streaming.alerts import ReturnAlerts
+from tillroll.streaming.funnel import DailyFunnel
+from tillroll.streaming.invoices import InvoiceSessions
+from tillroll.streaming.live import CountryTotals, CustomerTotals, HourlyWindows, WeeklyBestSellers
 from tillroll.streaming.load import WarehouseLoad
 from tillroll.streaming.progress import ProgressLog
-from tillroll.streaming.runtime import DEFAULT_TRIGGER_INTERVAL, StreamOptions
+from tillroll.streaming.runtime import DEFAULT_TRIGGER_INTERVAL, LiveJob, StreamOptions
 
 SHOWN_ROWS = 20
 
+LIVE_JOBS: dict[str, Callable[[SparkSession, str], LiveJob]] = {
+    "country-totals": CountryTotals,
+    "customer-totals": CustomerTotals,
+    "best-sellers": WeeklyBestSellers,
+    "hourly-windows": HourlyWindows,
+    "funnel": DailyFunnel,
+    "sessions": InvoiceSessions,
+    "return-alerts": ReturnAlerts,
+}
+
 
 def publish(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> None:
     """Publish the records of CSV files as messages."""
@@ -38,14 +54,29 @@ def load(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> N
     """Stream the messages into the eight warehouse tables, and log each batch's progress."""
     job = WarehouseLoad(settings.warehouse(spark), validate_first=args.validate_first)
     progress = ProgressLog(spark, settings.folder("progress"), settings.topic(spark, args.batch_limit))
-    options = StreamOptions(settings.folder("checkpoint"), args.trigger_interval or None, args.drain)
-    progress.run(job, args.batch_limit, options)
+    progress.run(job, args.batch_limit, _stream_options(settings.folder("checkpoint"), args))
+
+
+def watch(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> None:
+    """Keep a live table current from the topic."""
+    lines = as_lines(settings.topic(spark, args.batch_limit).stream(args.batch_limit))
+    options = _stream_options(settings.folder(f"live/{args.name}/checkpoint"), args)
+    _live_job(spark, settings, args.name).start(lines, options).wait()
+
+
+def show(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> None:
+    """Show a live table as last published."""
+    _deliver(_live_job(spark, settings, args.name).read(), args.output)
 
 
 def report(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> None:
     """Refresh the dashboard's eight datasets from the warehouse."""
-    dashboard = Dashboard(spark, settings.folder("dashboard"))
-    dashboard.refresh(settings.warehouse(spark).read, args.line_limit or None)
+    warehouse, line_limit = settings.warehouse(spark), args.line_limit or None
+    dashboard = Dashboard(spark, settings.folder("exact_dashboard" if args.exact else "dashboard"))
+    if args.exact:
+        dashboard.refresh_exactly(warehouse.read(TRANSACTIONS_TABLE), line_limit)
+    else:
+        dashboard.refresh(warehouse.read, line_limit)
     dashboard.control_totals().show(truncate=False)
 
 
@@ -74,6 +105,14 @@ def query(spark: SparkSession, settings: Settings, args: argparse.Namespace) ->
     _deliver(QUERIES[args.name](spark, args.data_dir), args.output)
 
 
+def _stream_options(checkpoint: str, args: argparse.Namespace) -> StreamOptions:
+    return StreamOptions(checkpoint, args.trigger_interval or None, args.drain)
+
+
+def _live_job(spark: SparkSession, settings: Settings, name: str) -> LiveJob:
+    return LIVE_JOBS[name](spark, settings.folder(f"live/{name}/tables"))
+
+
 def _deliver(rows: DataFrame, output: str | None) -> None:
     if output:
         rows.write.parquet(output)
@@ -88,12 +127,13 @@ def build_parser(defaults: Settings) -> argparse.ArgumentParser:
     for variable, name in VARIABLES.items():
         option, default = f"--{name.replace('_', '-')}", getattr(defaults, name)
         parser.add_argument(option, default=default, help=f"${variable} (now: %(default)s)")
+    parser.add_argument("--export-names", action="store_true", help="warehouse columns are named like InvoiceNo")
 
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("queries", help="List the ready-made queries.")
     of = {
         action: commands.add_parser(action.__name__, help=action.__doc__, description=action.__doc__)
-        for action in (publish, load, report, run, sql, query)
+        for action in (publish, load, report, run, watch, show, sql, query)
     }
     for action, command in of.items():
         command.set_defaults(action=action)
@@ -103,15 +143,17 @@ def build_parser(defaults: Settings) -> argparse.ArgumentParser:
             of[action].add_argument(*names, **options)
 
     add([publish, run], "--single-line", action="store_true", help="no field has line breaks: split files")
-    add([publish, load, run], "--batch-limit", type=int, default=DEFAULT_BATCH_LIMIT, help="messages per batch")
-    add([load], "--trigger-interval", default=DEFAULT_TRIGGER_INTERVAL, help="empty: batch after batch")
-    add([load], "--drain", action="store_true", help="stop once the backlog is loaded")
+    add([publish, load, run, watch], "--batch-limit", type=int, default=DEFAULT_BATCH_LIMIT, help="messages per batch")
+    add([load, watch], "--trigger-interval", default=DEFAULT_TRIGGER_INTERVAL, help="empty: batch after batch")
+    add([load, watch], "--drain", action="store_true", help="stop once the backlog is loaded")
     add([load], "--validate-first", action="store_true", help="let a valid line replace an invalid first one")
     add([report], "--line-limit", type=int, default=LINE_LIMIT, help="rows of the line dataset; 0: all")
+    add([report], "--exact", action="store_true", help="true means and distinct counts, from the sales")
+    add([watch, show], "name", choices=LIVE_JOBS)
     add([sql], "text")
     add([query], "name", choices=QUERIES, metavar="name")
     add([query], "data_dir", help="folder with one <table>.parquet per input table")
-    add([sql, query], "--output", help=f"new Parquet folder for all rows; else {SHOWN_ROWS} are shown")
+    add([show, sql, query], "--output", help=f"new Parquet folder for all rows; else {SHOWN_ROWS} are shown")
     return parser
 
 
@@ -125,5 +167,5 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("tillroll").setLevel(logging.INFO)
-    settings = replace(defaults, **{name: getattr(args, name) for name in VARIABLES.values()})
+    settings = replace(defaults, **{name: getattr(args, name) for name in (*VARIABLES.values(), "export_names")})
     args.action(build_session(master=args.master), settings, args)

@@ -1,6 +1,6 @@
 """Publishing the dashboard's datasets."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.money import FINE_AMOUNT
 from tillroll.operators import marts
 from tillroll.operators.dashboard import DATASETS, LINE_LIMIT, LINES_DATASET, line_dataset
+from tillroll.operators.stored import with_calendar
 from tillroll.session import side_by_side
 from tillroll.sources.tables import SnapshotTable
 
@@ -28,6 +29,14 @@ class Dashboard:
         fresh = {LINES_DATASET: line_dataset(read_table(marts.TRANSACTIONS_TABLE), line_limit)}
         for dataset in DATASETS:
             fresh[dataset.name] = dataset.from_partials(read_table(dataset.mart.table))
+        self._publish(fresh)
+
+    def refresh_exactly(self, sales: DataFrame, line_limit: int | None = LINE_LIMIT) -> None:
+        """Replace all datasets from the stored sales alone, with true means and distinct counts."""
+        fresh = {dataset.name: dataset.from_sales(with_calendar(sales)) for dataset in DATASETS}
+        self._publish({LINES_DATASET: line_dataset(sales, line_limit), **fresh})
+
+    def _publish(self, fresh: Mapping[str, DataFrame]) -> None:
         side_by_side(self.spark, lambda name: self._tables[name].replace(fresh[name]), fresh)
 
     def read(self, name: str) -> DataFrame:

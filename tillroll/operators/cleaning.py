@@ -15,6 +15,8 @@ from tillroll.functions.money import line_amount
 from tillroll.operators.keys import first_per_key
 from tillroll.schemas import LINE_KEY, RETURN_PREFIX, UNKNOWN_CUSTOMER
 
+NUMBERS = ("quantity", "unit_price")
+
 # The cleaning rules, as SQL conditions. Empty text passes as a key.
 HAS_KEY = "invoice_no IS NOT NULL AND stock_code IS NOT NULL"
 IS_RETURN = f"startswith(invoice_no, '{RETURN_PREFIX}')"
@@ -37,8 +39,7 @@ def _typed_winners(lines: DataFrame, *order: Column | str) -> DataFrame:
     Numbers are read before the shuffle, as the filters that follow would each read them again.
     Dates cost most and are read after it, for the winners only.
     """
-    with_numbers = typed(lines, ["quantity", "unit_price"])
-    return typed(first_per_key(with_numbers, LINE_KEY, *order), ["invoice_date"])
+    return typed(first_per_key(typed(lines, NUMBERS), LINE_KEY, *order), ["invoice_date"])
 
 
 def as_sales(typed_lines: DataFrame) -> DataFrame:

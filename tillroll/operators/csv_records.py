@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.csv_text import first_record, split_fields, split_records
 from tillroll.functions.fields import strip_white_space
 from tillroll.schemas import FIELDS, WIRE_NAMES
+from tillroll.session import materialize
 
 RECORD_ORDER = ["file_id", "file_name", "record_no"]
 
@@ -59,3 +60,38 @@ def lines_of_records(records: DataFrame) -> DataFrame:
         F.expr("CASE WHEN size(fields) < layout.width THEN record END AS short_record"),
         *(field(index, name) for index, name in enumerate(FIELDS)),
     )
+
+
+def file_audit(files: DataFrame) -> DataFrame:
+    """Per file: the columns its header lacks or adds, its ragged records, and which file it repeats."""
+    names, declared = F.col("names"), F.lit(list(WIRE_NAMES.values()))
+    header = first_record(F.col("csv_text"))
+    headers = materialize(
+        files.withColumn("names", F.when(header != "", split_fields(header)).otherwise(F.array())).select(
+            "file_id",
+            "file_name",
+            F.array_except(declared, names).alias("missing_columns"),
+            F.array_except(names, declared).alias("unknown_columns"),
+            F.sha2("csv_text", 256).alias("digest"),
+        )
+    )
+    originals = materialize(headers.groupBy("digest").agg(F.min("file_id").alias("original")))
+    surplus = F.size(split_fields(F.col("record"))) - F.col("layout.width")
+    counts = {
+        "record_count": F.count("*"),
+        "short_records": F.count_if(F.col("surplus") < 0),
+        "long_records": F.count_if(F.col("surplus") > 0),
+    }
+    records = (
+        records_of_texts(files)
+        .withColumn("surplus", surplus)
+        .groupBy("file_id")
+        .agg(*(count.alias(name) for name, count in counts.items()))
+    )
+    return (
+        headers.join(originals, "digest")
+        .join(records, "file_id", "left")
+        .fillna(0, list(counts))
+        .withColumn("copy_of", F.nullif("original", "file_id"))
+        .drop("digest", "original")
+    )

@@ -159,3 +159,26 @@ def repurchase_intervals(transactions: DataFrame) -> DataFrame:
         .withColumn("overdue", F.col("days_since_last") > 2 * F.col("median_gap_days"))
         .drop("last_day")
     )
+
+
+def country_history(transactions: DataFrame) -> DataFrame:
+    """One row per stretch of time in which a customer bought from one country.
+
+    A day's country is that of most of its lines, or in a tie the first by code point. `valid_to`
+    is the day before the next stretch, and null for the current one.
+    """
+    country, by_day = F.col("country"), Window.partitionBy("customer_id").orderBy("sale_date")
+    next_start = F.lead("valid_from").over(Window.partitionBy("customer_id").orderBy("period_no"))
+    return (
+        customer_purchases(transactions)
+        .where(country != "")
+        .groupBy("customer_id", "sale_date", country)
+        .count()
+        .groupBy("customer_id", "sale_date")
+        .agg(F.min_by(country, F.struct(-F.col("count"), country)).alias("country"))
+        .withColumn("moved", ~country.eqNullSafe(F.lag(country).over(by_day)))
+        .withColumn("period_no", F.count_if("moved").over(by_day))
+        .groupBy("customer_id", "period_no", country)
+        .agg(F.count("*").alias("purchase_days"), F.min("sale_date").alias("valid_from"))
+        .withColumn("valid_to", F.date_sub(next_start, 1))
+    )

@@ -42,7 +42,8 @@ def line_dataset(transactions: DataFrame, limit: int | None = None) -> DataFrame
     row_id = ["row_id"] if "row_id" in transactions.columns else []
     lines = transactions.where(F.col("total_amount") > 0).withColumns(calendar)
     lines = lines.select(*row_id, *_LINE_COLUMNS)
-    return lines if limit is None else lines.limit(limit)
+    # One task reads split after split and stops at the limit. Many would each ship `limit` rows.
+    return lines if limit is None else lines.coalesce(1).limit(limit)
 
 
 def in_report_order(groups: DataFrame, order: list[Column], limit: int | None = None) -> DataFrame:

@@ -24,6 +24,23 @@ def invoice_totals(sales: DataFrame) -> DataFrame:
     )
 
 
+def inconsistent_invoices(sales: DataFrame) -> DataFrame:
+    """The invoices whose lines disagree on buyer, country or time of sale; null counts as a value."""
+    heading = {"customer_id": "customer_count", "country": "country_count", "invoice_date": "date_count"}
+    versions = sales.groupBy("invoice_no", *heading).agg(
+        F.count("*").alias("lines"), F.sum("total_amount").alias("amount")
+    )
+    return (
+        versions.groupBy("invoice_no")
+        .agg(
+            F.sum("lines").alias("line_count"),
+            F.sum("amount").alias("invoice_amount"),
+            *(F.count_distinct(F.struct(column)).alias(name) for column, name in heading.items()),
+        )
+        .where(F.greatest(*heading.values()) > 1)
+    )
+
+
 def order_values_by_country(transactions: DataFrame) -> DataFrame:
     """Per country, the number of orders and their mean, exact median and 90th percentile value."""
     orders = materialize(

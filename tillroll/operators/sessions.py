@@ -49,7 +49,7 @@ def merge_pieces(pieces: DataFrame, gap: timedelta) -> DataFrame:
     )
     return (
         slotted.drop("session_start", "last_received_at")
-        .join(bounds, ["invoice_no", "slot"])
+        .join(bounds.hint("merge"), ["invoice_no", "slot"])
         .groupBy(*_SESSION, "stock_code")
         .agg(F.sum("line_count").alias("line_count"))
     )

@@ -72,6 +72,11 @@ def repurchase_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.repurchase_intervals(stored(spark, data_dir))
 
 
+def customer_country_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which each customer bought from one country, as customers move."""
+    return customers.country_history(stored(spark, data_dir))
+
+
 def product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of products that share at least five baskets, with confidence and lift."""
     return baskets.product_pairs(baskets.Baskets(stored(spark, data_dir)))

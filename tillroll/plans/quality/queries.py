@@ -4,12 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.functions.money import as_doubles
 from tillroll.jobs.quarantine import split_lines
-from tillroll.operators import audits, estimates, quality
+from tillroll.operators import audits, delays, estimates, orders, quality
+from tillroll.operators.cleaning import clean_sales
+from tillroll.operators.csv_records import file_audit
 from tillroll.operators.marts import BY_COUNTRY, KPIS, MARTS
 from tillroll.operators.messages import member_census
 from tillroll.plans.inputs import (
     STORED_TABLES,
     STORED_TRANSACTIONS,
+    csv_files,
     invoice_lines,
     stored,
     topic_messages,
@@ -19,6 +22,11 @@ from tillroll.session import spread, work_folder
 from tillroll.sources.tables import SnapshotTable
 
 
+def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each export's missing and unknown columns and ragged records, and whether it was sent before."""
+    return file_audit(csv_files(spark, data_dir))
+
+
 def message_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The member names and JSON types that senders use, declared or not, and since when."""
     return member_census(spread(topic_messages(spark, data_dir), "msg_offset"))
@@ -42,6 +50,21 @@ def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.duplicate_conflicts(invoice_lines(spark, data_dir))
 
 
+def inconsistent_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invoices whose sales disagree on buyer, country or time, and so are split across report rows."""
+    return as_doubles(orders.inconsistent_invoices(clean_sales(invoice_lines(spark, data_dir))))
+
+
+def late_sales_by_wait(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales and revenue that windows would miss if they waited up to 30 days for late lines."""
+    return as_doubles(delays.late_sales(clean_sales(invoice_lines(spark, data_dir))))
+
+
+def late_resends_by_wait(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The repeated keys that could pass twice if a stream remembered keys for up to 30 days."""
+    return delays.late_resends(invoice_lines(spark, data_dir))
+
+
 def replayed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batches that were appended more than once, and how much they inflate the headline figures."""
     return as_doubles(audits.replayed_batches(stored(spark, data_dir, KPIS.table)))

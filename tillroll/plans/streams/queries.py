@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.money import as_doubles
 from tillroll.operators.marts import TRANSACTIONS_TABLE
-from tillroll.operators.messages import decode
+from tillroll.operators.messages import as_lines
 from tillroll.plans.inputs import invoice_lines, topic_messages
 from tillroll.schemas import LINE_KEY
 from tillroll.session import work_folder
@@ -23,6 +23,7 @@ from tillroll.streaming.load import WarehouseLoad
 from tillroll.streaming.progress import ProgressLog
 from tillroll.streaming.replay import Replay, start_copy
 from tillroll.streaming.resends import start_dropping_resends
+from tillroll.streaming.runtime import LiveJob
 
 _BY_RECEIPT = ("received_at", "line_id")
 
@@ -39,9 +40,14 @@ def _new_warehouse(spark: SparkSession) -> FolderWarehouse:
     return FolderWarehouse(spark, work_folder(spark, "warehouse"))
 
 
-def _of_messages(figures: live.LiveFigures, replay: Replay) -> DataFrame:
-    figures.start(decode(replay.stream()), "msg_offset", replay.options).wait()
-    return as_doubles(figures.read())
+def _of_messages(job: LiveJob, replay: Replay) -> DataFrame:
+    job.start(as_lines(replay.stream()), replay.options).wait()
+    return as_doubles(job.read())
+
+
+def _of_lines(job: LiveJob, replay: Replay) -> DataFrame:
+    job.start(replay.stream(), replay.options).wait()
+    return as_doubles(job.read())
 
 
 def stream_clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,9 +114,7 @@ def stream_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_daily_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages per day, by the cleaning rule at which they drop out."""
-    replay, funnel = _replay_messages(spark, data_dir), DailyFunnel(spark, work_folder(spark, "funnel"))
-    funnel.start(replay.stream(), replay.options).wait()
-    return funnel.read()
+    return _of_messages(DailyFunnel(spark, work_folder(spark, "funnel")), _replay_messages(spark, data_dir))
 
 
 def stream_bounded_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,23 +128,18 @@ def stream_bounded_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_hourly_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines, units and revenue of timely sales per hour of sale and country."""
-    replay = _replay(invoice_lines(spark, data_dir), ["line_id"])
+    replay = _replay(invoice_lines(spark, data_dir).drop("description", "customer_id"), ["line_id"])
     windows = live.HourlyWindows(spark, work_folder(spark, "windows"), replay.clock_setback("received_at"))
-    windows.start(replay.stream(), "line_id", replay.options).wait()
-    return as_doubles(windows.read())
+    return _of_lines(windows, replay)
 
 
 def stream_invoice_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invoices assembled from single lines, each session ending after 30 quiet minutes."""
     replay = _replay(invoice_lines(spark, data_dir).select(*_BY_RECEIPT, *LINE_KEY), _BY_RECEIPT)
-    sessions = InvoiceSessions(spark, work_folder(spark, "sessions"))
-    sessions.start(replay.stream(), replay.options).wait()
-    return sessions.read()
+    return _of_lines(InvoiceSessions(spark, work_folder(spark, "sessions")), replay)
 
 
 def stream_return_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Returns of more units than the customer bought of the product in the 30 days before."""
-    replay = _replay(invoice_lines(spark, data_dir).drop("description", "country"), ["line_id"])
-    alerts = ReturnAlerts(spark, work_folder(spark, "return-alerts"))
-    alerts.start(replay.stream(), replay.options).wait()
-    return alerts.read()
+    replay = _replay(invoice_lines(spark, data_dir).drop("description", "invoice_date", "country"), ["line_id"])
+    return _of_lines(ReturnAlerts(spark, work_folder(spark, "return-alerts")), replay)

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from tillroll.sources.database import Connection, Database
 from tillroll.sources.topics import DEFAULT_BATCH_LIMIT, FolderTopic, KafkaTopic, Topic
-from tillroll.sources.warehouse import FolderWarehouse, Warehouse
+from tillroll.sources.warehouse import ExportNamedWarehouse, FolderWarehouse, Warehouse
 
 # Environment variable -> the setting that it overrides. `Connection` reads those of the database.
 VARIABLES = {
@@ -28,6 +28,7 @@ class Settings:
     kafka_servers: str | None = None
     topic_name: str = "retail_topic"
     database: Connection | None = None
+    export_names: bool = False
 
     @classmethod
     def from_environment(cls, environment: Mapping[str, str] = os.environ) -> "Settings":
@@ -46,7 +47,6 @@ class Settings:
         return FolderTopic(spark, self.folder(f"topics/{self.topic_name}"), segment_rows=batch_limit)
 
     def warehouse(self, spark: SparkSession) -> Warehouse:
-        """The place of the eight tables."""
-        if self.database:
-            return Database(spark, self.database)
-        return FolderWarehouse(spark, self.folder("warehouse"))
+        """The place of the eight tables. With `export_names`, their columns are named as in the exports."""
+        tables = Database(spark, self.database) if self.database else FolderWarehouse(spark, self.folder("warehouse"))
+        return ExportNamedWarehouse(tables) if self.export_names else tables

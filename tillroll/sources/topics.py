@@ -110,9 +110,11 @@ class FolderTopic(FolderFeed):
         return self.read().where(F.col("msg_offset") > last_offset).count()
 
     def _next_offset(self) -> int:
-        if not self.numbers():
-            return 0
-        return self.read().agg(F.coalesce(F.max("msg_offset") + 1, F.lit(0))).first()[0]
+        for number in reversed(self.numbers()):
+            last = self._read([self._name(number)]).agg(F.max("msg_offset")).first()[0]
+            if last is not None:
+                return last + 1
+        return 0
 
 
 class KafkaTopic:

@@ -5,9 +5,16 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillroll.schemas import WIRE_NAMES, schema_of
+from tillroll.session import session_settings
 from tillroll.sources.folders import Folder
 from tillroll.sources.tables import BatchTable, check_columns
 
+# Column -> its name in a warehouse that follows the exports.
+EXPORT_NAMES = WIRE_NAMES | {"total_amount": "TotalAmount", "sale_year": "year", "sale_month": "month"}
+# As in a database, double quotes enclose names.
+_STANDARD_SQL = {"spark.sql.ansi.enabled": "true", "spark.sql.ansi.doubleQuotedIdentifiers": "true"}
+
 
 class Warehouse(Protocol):
     """What jobs need from their target, be it a folder or a database."""
@@ -60,4 +67,31 @@ class FolderWarehouse:
         for name in self.folder.names():
             if self.table(name).exists():
                 self.read(name).createOrReplaceTempView(name)
-        return self.spark.sql(sql)
+        with session_settings(self.spark, _STANDARD_SQL):
+            return self.spark.sql(sql)
+
+
+class ExportNamedWarehouse:
+    """A `Warehouse` whose stored columns are named as in the exports: `InvoiceNo`, `Country`, `year`.
+
+    Jobs keep to their own names, while `query` and any other reader of the tables see these.
+    """
+
+    def __init__(self, tables: Warehouse):
+        self._tables = tables
+
+    def create(self, name: str, schema: StructType) -> None:
+        columns = {EXPORT_NAMES.get(field.name, field.name): field.dataType for field in schema}
+        self._tables.create(name, schema_of(**columns))
+
+    def append(self, name: str, rows: DataFrame, batch_id: int) -> None:
+        self._tables.append(name, rows.withColumnsRenamed(EXPORT_NAMES), batch_id)
+
+    def read(self, name: str) -> DataFrame:
+        return self._tables.read(name).withColumnsRenamed({stored: own for own, stored in EXPORT_NAMES.items()})
+
+    def last_batch_id(self, name: str) -> int:
+        return self._tables.last_batch_id(name)
+
+    def query(self, sql: str) -> DataFrame:
+        return self._tables.query(sql)

@@ -4,7 +4,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators.cleaning import HAS_KEY, IS_KNOWN_CUSTOMER, as_movements, typed
+from tillroll.operators.cleaning import HAS_KEY, IS_KNOWN_CUSTOMER, NUMBERS, as_movements, typed
 from tillroll.operators.returns import PURCHASE_KEY, excess_returns
 from tillroll.schemas import LINE_KEY, no_rows
 from tillroll.session import materialize
@@ -27,7 +27,7 @@ class ReturnAlerts:
 
     def start(self, lines: DataFrame, options: StreamOptions) -> RunningJob:
         """Start on a stream of raw lines in order of `line_id`."""
-        candidates = typed(lines.where(HAS_KEY)).selectExpr(
+        candidates = typed(lines.where(HAS_KEY), NUMBERS).selectExpr(
             *LINE_KEY, "line_id", "received_at", "customer_id", "quantity", "unit_price"
         )
         marked = mark_keys(candidates)
@@ -41,7 +41,7 @@ class ReturnAlerts:
 
     @staticmethod
     def _movements_of(marked: DataFrame) -> DataFrame:
-        movements = as_movements(first_arrivals(marked, "line_id")).where(IS_KNOWN_CUSTOMER)
+        movements = as_movements(first_arrivals(marked)).where(IS_KNOWN_CUSTOMER)
         return movements.selectExpr("line_id", "received_at", *PURCHASE_KEY, "is_return", "units")
 
     def _check(self, movements: DataFrame, batch_id: int, row_count: int) -> None:

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType
 
-from tillroll.operators.cleaning import HAS_KEY, HAS_POSITIVE_NUMBERS, IS_RETURN, typed
-from tillroll.operators.messages import decode
+from tillroll.operators.cleaning import HAS_KEY, HAS_POSITIVE_NUMBERS, IS_RETURN, NUMBERS, typed
 from tillroll.schemas import LINE_KEY, schema_of
 from tillroll.sources.tables import SnapshotTable
 from tillroll.streaming.arrivals import IS_LINE, first_arrivals, mark_keys
@@ -30,16 +29,16 @@ class DailyFunnel:
         self._table = SnapshotTable(spark, path)
         self._table.create(schema_of(msg_date=DateType(), **dict.fromkeys(_COUNTS, LongType())))
 
-    def start(self, messages: DataFrame, options: StreamOptions) -> RunningJob:
-        """Start counting a stream of messages."""
-        lines = typed(decode(messages)).selectExpr(
+    def start(self, lines: DataFrame, options: StreamOptions) -> RunningJob:
+        """Start on a stream of lines with their `status`, as `messages.as_lines` makes them."""
+        judged = typed(lines, NUMBERS).selectExpr(
             *LINE_KEY,
-            "msg_offset",
+            "line_id",
             "status = 'ok' AS decodes",
-            "to_date(msg_time) AS msg_date",
+            "to_date(received_at) AS msg_date",
             f"{_FATE} AS fate",
         )
-        return RunningJob(options, start_counted(mark_keys(lines, _KEY), self._add, options))
+        return RunningJob(options, start_counted(mark_keys(judged, _KEY), self._add, options))
 
     def read(self) -> DataFrame:
         """The counts as last published. The six classes of a day add up to `received`."""
@@ -50,7 +49,7 @@ class DailyFunnel:
         arrived = marked.where(IS_LINE).selectExpr(
             "msg_date", "1 AS received", "int(NOT decodes) AS undecodable", "int(decodes) AS duplicates"
         )
-        firsts = first_arrivals(marked.where("decodes"), "msg_offset", _KEY).selectExpr(
+        firsts = first_arrivals(marked.where("decodes"), _KEY).selectExpr(
             "msg_date",
             "-1 AS duplicates",
             *(f"int(fate = '{fate}') AS {fate}" for fate in _FATES_OF_FIRST_LINES),

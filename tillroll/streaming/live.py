@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import from_instant, to_instant, week_start
 from tillroll.functions.money import mean
 from tillroll.functions.sketches import estimated_distinct
-from tillroll.operators.cleaning import IS_KNOWN_CUSTOMER, as_sales, typed
+from tillroll.operators.cleaning import IS_KNOWN_CUSTOMER, as_sales
 from tillroll.operators.products import best_sellers
 from tillroll.schemas import LINE_KEY, no_rows
 from tillroll.session import side_by_side
 from tillroll.sources.tables import BatchTable, KeyedTable, SnapshotTable
-from tillroll.streaming.arrivals import start_cleaning
+from tillroll.streaming.arrivals import sale_candidates, start_cleaning
 from tillroll.streaming.runtime import RunningJob, StreamOptions, start_counted
 
 
@@ -34,10 +34,9 @@ class LiveFigures(ABC):
         self.table = table
         self._sales = BatchTable(spark, f"{path}/sales")
 
-    def start(self, lines: DataFrame, arrival: str, options: StreamOptions) -> RunningJob:
-        """Start on a stream of raw lines whose column `arrival` gives their order."""
-        lines = lines.withColumnRenamed(arrival, "arrival")
-        self._sales.create(as_sales(typed(lines)).select(*self.inputs).schema)
+    def start(self, lines: DataFrame, options: StreamOptions) -> RunningJob:
+        """Start on a stream of raw lines in order of `line_id`."""
+        self._sales.create(as_sales(sale_candidates(lines, self.inputs)).select(*self.inputs).schema)
         figures = self._aggregate(self._sales.stream())
         self._create_tables(no_rows(lines.sparkSession, figures.schema))
         follower = start_counted(
@@ -47,7 +46,7 @@ class LiveFigures(ABC):
             output_mode=self.output_mode,
         )
         try:
-            leader = start_cleaning(lines, "arrival", self._keep_sales, options, self.inputs)
+            leader = start_cleaning(lines, self._keep_sales, options, self.inputs)
         except Exception:
             follower.stop()
             raise
@@ -98,7 +97,7 @@ class CountryTotals(LiveFigures):
 class CustomerTotals(LiveFigures):
     """One row per known customer; only those whom a batch changes are written again."""
 
-    inputs = ("customer_id", "invoice_no", "invoice_date", "country", "total_amount", "arrival")
+    inputs = ("customer_id", "invoice_no", "invoice_date", "country", "total_amount", "line_id")
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, KeyedTable(spark, f"{path}/customers", ["customer_id"]))
@@ -116,7 +115,7 @@ class CustomerTotals(LiveFigures):
                 F.count("new_order").alias("order_count"),
                 F.min("invoice_date").alias("first_purchase"),
                 F.max("invoice_date").alias("last_purchase"),
-                F.max_by("country", "arrival").alias("latest_country"),
+                F.max_by("country", "line_id").alias("latest_country"),
             )
         )
 
@@ -165,7 +164,7 @@ class HourlyWindows(LiveFigures):
     push beyond every open window. `clock_setback` is how far receipt times may run backwards.
     """
 
-    inputs = (*LINE_KEY, "arrival", "received_at", "invoice_date", "country", "quantity", "total_amount")
+    inputs = (*LINE_KEY, "line_id", "received_at", "invoice_date", "country", "quantity", "total_amount")
     LATEST = timedelta(hours=24)
     EARLIEST = timedelta(hours=1)
 

@@ -16,6 +16,7 @@ MIN_BATCHES = 3
 MIN_TASK_ROWS = 8_000
 MAX_TASK_ROWS = 500_000
 MIN_KEYS_PER_STATE_PARTITION = 30_000
+MAX_KEYS_PER_STATE_PARTITION = 50_000_000
 # So many remembered keys take about 100 MB of heap. A longer archive has its state on disk.
 MAX_HEAP_KEYS_PER_CORE = 400_000
 
@@ -27,7 +28,8 @@ class Pace:
         even_share = math.ceil(row_count / MIN_BATCHES / FolderFeed.SEGMENT_FILL) + cores
         self.batch_limit = batch_limit or min(even_share, cores * MAX_TASK_ROWS)
         self.segment_rows = self.batch_limit // min(cores, math.ceil(self.batch_limit / MIN_TASK_ROWS))
-        self.state_partitions = max(1, min(cores, row_count // MIN_KEYS_PER_STATE_PARTITION))
+        busy_cores = min(cores, row_count // MIN_KEYS_PER_STATE_PARTITION)
+        self.state_partitions = max(busy_cores, row_count // MAX_KEYS_PER_STATE_PARTITION + 1)
         self.state_on_disk = row_count > cores * MAX_HEAP_KEYS_PER_CORE
 
     def options(self, checkpoint: str) -> StreamOptions:

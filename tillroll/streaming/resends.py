@@ -38,7 +38,7 @@ def start_dropping_resends(
     )
 
     def passing(batch: DataFrame) -> DataFrame:
-        firsts = first_arrivals(batch, "struct(received_at, line_id)", is_new="count(times_seen) > 0")
+        firsts = first_arrivals(batch, arrival="struct(received_at, line_id)", is_new="count(times_seen) > 0")
         return firsts.selectExpr(*keyed.columns)
 
     target.create(keyed.schema)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -142,3 +143,13 @@ class RunningJob:
     def _is_idle(self) -> bool:
         status = self.leader.status
         return not (status["isDataAvailable"] or status["isTriggerActive"])
+
+
+class LiveJob(Protocol):
+    """A job that keeps a table current from a stream of raw lines."""
+
+    def start(self, lines: DataFrame, options: StreamOptions) -> RunningJob:
+        """Start, or resume from the checkpoint."""
+
+    def read(self) -> DataFrame:
+        """The table as last published."""
