@@ -43,7 +43,7 @@ def test_step_by_step_and_then_all_again_in_one_run(spark, tillroll, tmp_path):
     assert "bi_top_products" in tillroll("report")
     assert_rows(countries(), [("Spain", 9.0, 1), ("France", 5.0, 2)])
 
-    tillroll("run", "--single-line")
+    tillroll("run")
     assert_rows(countries(), [("Spain", 9.0, 1), ("France", 5.0, 2)])
     assert "POT LARGE" in tillroll("sql", "SELECT description FROM retail_transactions")
 

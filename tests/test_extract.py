@@ -16,11 +16,12 @@ from tillroll.operators.messages import decode
 from tillroll.plans.ingest import queries
 from tillroll.schemas import FIELDS, WIRE_NAMES
 from tillroll.session import session_settings
-from tillroll.sources.csv_files import read_records
+from tillroll.sources.csv_files import CHUNK_LINES, read_records
 from tillroll.sources.tables import BatchTable
 from tillroll.sources.topics import FolderTopic
 
 HEADER = ",".join(WIRE_NAMES.values())
+PIECES = ["a", "é", " ", ",", ",", '"', '""', "\n", "\r\n"]
 FILES = [
     f'{HEADER}\r\n1,A,"MUG, ""BIG""\r\nBLUE",\xa02 ,3/7/2025 9:05,2.50,,France\r\n\r\n1,B\r\n,,,,,,,',
     'Country,Shop,InvoiceNo,quantity\n\nSpain,x,2,9,surplus\nPeru,x,3\n Chile ,9" POT,4,9\n',
@@ -47,8 +48,7 @@ def complete_lines(records):
 
 def test_any_text_splits_as_python_splits_it(spark):
     dice = random.Random(3)
-    pieces = ["a", "é", " ", ",", ",", '"', '""', "\n", "\r\n"]
-    texts = FILES + ["InvoiceNo,Country\n" + "".join(dice.choices(pieces, k=25)) for _ in range(1500)]
+    texts = FILES + ["InvoiceNo,Country\n" + "".join(dice.choices(PIECES, k=25)) for _ in range(1500)]
     files = frame(spark, "csv_files", [(number, "export.csv", text) for number, text in enumerate(texts)])
     assert_rows(
         complete_lines(records_of_texts(files)).select("file_id", "record_no", *FIELDS),
@@ -67,16 +67,17 @@ def test_messages_keep_file_order_and_short_records_are_set_aside(spark, tmp_pat
     assert_rows(short, [(0, 2, "1,B"), (1, 2, "Peru,x,3"), (2, 2, " ")])
 
 
-@pytest.mark.parametrize("multi_line", [True, False])
-def test_files_on_disk_are_read_in_order_of_delivery(spark, tmp_path, multi_line):
+@pytest.mark.parametrize("chunk_lines", [1, 7, CHUNK_LINES])
+def test_files_on_disk_are_read_in_order_of_delivery_wherever_they_are_cut(spark, tmp_path, chunk_lines):
     long_file = "InvoiceNo,Country\n" + "".join(f'{n},"Peru, {n}"\n' for n in range(3000))
-    texts = [long_file, *FILES[0 if multi_line else 1 :]]
+    tangled = '\n\r\nInvoiceNo,"Note\n",Country\n' + "".join(random.Random(8).choices(PIECES, k=20_000))
+    texts = [long_file, tangled, *FILES]
     for age, text in enumerate(texts):
         path = tmp_path / f"{9 - age}.csv"
         path.write_bytes(text.encode("utf-8-sig"))
         os.utime(path, (1000 + age, 1000 + age))
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
-        lines = complete_lines(read_records(spark, str(tmp_path), multi_line))
+        lines = complete_lines(read_records(spark, str(tmp_path), chunk_lines))
         found = [tuple(row) for row in lines.orderBy(RECORD_ORDER).select(*FIELDS).collect()]
     assert found == [record[1:] for text in texts for record in expected_lines(text)]
 

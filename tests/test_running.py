@@ -54,3 +54,16 @@ def test_excess_returns_with_a_clock_that_jumps_both_ways(spark):
         excess_returns(frame(spark, schema, returns), frame(spark, schema, sales), period),
         [(*move, bought(*move)) for move in returns if move[4] > bought(*move)],
     )
+
+
+def test_a_busy_product_with_a_backward_clock_is_not_paired_off(spark):
+    """Its 60,000 returns and 60,000 sales would make 3,600 million pairs."""
+    moves = spark.range(-7, 119_993).selectExpr(
+        "id AS line_id",
+        f"TIMESTAMP_NTZ '{START}' - INTERVAL 1 SECOND * id AS received_at",
+        "'17' AS customer_id",
+        "'A' AS stock_code",
+        "1L AS units",
+    )
+    alerts = excess_returns(moves.where("line_id % 2 <> 0"), moves.where("line_id % 2 = 0"), timedelta(days=30))
+    assert_rows(alerts.groupBy("units_bought").count(), [(0, 60_000)])

@@ -43,7 +43,7 @@ LIVE_JOBS: dict[str, Callable[[SparkSession, str], LiveJob]] = {
 def publish(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> None:
     """Publish the records of CSV files as messages."""
     count = publish_records(
-        read_records(spark, settings.csv_path, not args.single_line),
+        read_records(spark, settings.csv_path),
         settings.topic(spark, args.batch_limit),
         BatchTable(spark, settings.folder("short_records")),
     )
@@ -84,7 +84,7 @@ def run(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> No
     """Publish, load until the topic is drained, and report."""
     dashboard = Dashboard(spark, settings.folder("dashboard"))
     run_end_to_end(
-        read_records(spark, settings.csv_path, not args.single_line),
+        read_records(spark, settings.csv_path),
         BatchTable(spark, settings.folder("short_records")),
         settings.topic(spark, args.batch_limit),
         settings.warehouse(spark),
@@ -142,7 +142,6 @@ def build_parser(defaults: Settings) -> argparse.ArgumentParser:
         for action in actions:
             of[action].add_argument(*names, **options)
 
-    add([publish, run], "--single-line", action="store_true", help="no field has line breaks: split files")
     add([publish, load, run, watch], "--batch-limit", type=int, default=DEFAULT_BATCH_LIMIT, help="messages per batch")
     add([load, watch], "--trigger-interval", default=DEFAULT_TRIGGER_INTERVAL, help="empty: batch after batch")
     add([load, watch], "--drain", action="store_true", help="stop once the backlog is loaded")

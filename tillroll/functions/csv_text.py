@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}"?)?+[^,\r\n]*+'
 _RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
+_OPEN_AT_END = rf'\A(?:{_FIELD}[,\r\n])*+"{_QUOTED_TEXT}\z'
 _QUOTED_AND_REST = rf'(?s)\A"({_QUOTED_TEXT})"?(.*)'
 
 
@@ -18,6 +19,11 @@ def first_record(text: Column) -> Column:
     return F.regexp_extract(text, _RECORD, 0)
 
 
+def ends_in_quotes(text: Column) -> Column:
+    """Whether a CSV text breaks off inside a quoted field."""
+    return text.rlike(_OPEN_AT_END)
+
+
 def split_records(text: Column) -> Column:
     """The records of a CSV text in order, without line ends and empty lines."""
     return F.regexp_extract_all(text, F.lit(_RECORD), 0)

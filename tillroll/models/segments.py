@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.customers import recency_frequency_monetary
-from tillroll.session import cached
+from tillroll.session import materialize
 
 log = logging.getLogger(__name__)
 
@@ -31,8 +31,8 @@ def fit_segments(customers: DataFrame, count: int) -> PipelineModel:
         ]
     ).fit(customers)
     # Equal customers become one weighted point, so that two centres never start at the same place.
-    with cached(scaling.transform(customers).groupBy("point").count()) as points:
-        return PipelineModel([*scaling.stages, _fit_centres(points, count)])
+    points = materialize(scaling.transform(customers).groupBy("point").count())
+    return PipelineModel([*scaling.stages, _fit_centres(points, count)])
 
 
 def _fit_centres(points: DataFrame, count: int) -> Transformer:

@@ -71,13 +71,20 @@ class Baskets:
         largest = top_per_key(in_large, ["item"], [F.desc("size"), "invoice_no"], at_least - 1)
         deferred = materialize(largest.select("invoice_no", "item"))
         proposing = members.join(deferred, ["invoice_no", "item"], "left_anti")
-        found = materialize(_meetings(proposing, members))
-        further = (
-            found.join(deferred.withColumnRenamed("item", "rare"), "rare")
-            .join(in_large.withColumnRenamed("item", "common"), ["invoice_no", "common"], "left_semi")
-            .select("rare", "common", F.lit(1).alias("shared"))
+        # Each list has fewer than `at_least` baskets. A pair that all of them couldn't save is dropped.
+        to_search = deferred.groupBy(F.col("item").alias("rare")).agg(F.collect_list("invoice_no").alias("to_search"))
+        found = materialize(
+            _meetings(proposing, members)
+            .join(materialize(to_search), "rare", "left")
+            .where(F.col("shared") + F.zeroifnull(F.array_size("to_search")) >= at_least)
+        )
+        held = in_large.select("invoice_no", F.col("item").alias("common"), F.lit(True).alias("is_held"))
+        return (
+            found.withColumn("invoice_no", F.explode_outer("to_search"))
+            .join(held, ["invoice_no", "common"], "left")
+            .groupBy("rare", "common")
+            .agg((F.max("shared") + F.count("is_held")).alias("shared"))
         )
-        return found.unionByName(further).groupBy("rare", "common").agg(F.sum("shared").alias("shared"))
 
     def pairs(self, at_least: int) -> DataFrame:
         """`shared` by stock code, `code_a` before `code_b`, with the baskets of each and of both."""

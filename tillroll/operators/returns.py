@@ -4,13 +4,24 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, TimestampNTZType
 
 from tillroll.functions.dates import epoch_micros
 from tillroll.functions.money import ratio
 from tillroll.operators.cleaning import IS_KNOWN_CUSTOMER
 from tillroll.operators.running import running_in_blocks
+from tillroll.schemas import schema_of
+from tillroll.session import materialize
 
 PURCHASE_KEY = ["customer_id", "stock_code"]
+EXCESS_RETURN = schema_of(
+    return_line_id=LongType(),
+    received_at=TimestampNTZType(),
+    customer_id=StringType(),
+    stock_code=StringType(),
+    units_returned=LongType(),
+    units_bought=LongType(),
+)
 
 _MICROSECOND = timedelta(microseconds=1)
 _HOUR = timedelta(hours=1) // _MICROSECOND
@@ -83,39 +94,61 @@ def excess_returns(returns: DataFrame, sales: DataFrame, period: timedelta) -> D
     """The returns of more units than their customer bought of the product shortly before.
 
     A sale counts if it has a lower `line_id` and was received within `period` up to the return.
-    The units are the difference of a running total, read at both ends of that period.
+    No return is ever paired with its sales, so one busy customer and product cost only their lines.
+    """
+    returns = returns.withColumnRenamed("units", "units_returned")
+    readings = materialize(_with_units_bought(returns, sales, PURCHASE_KEY, period))
+    overtaken = readings.where("is_overtaken")
+    if not overtaken.isEmpty():
+        readings = readings.where("NOT is_overtaken").unionByName(_recounted(overtaken, sales, period))
+    excess = readings.where("units_returned > units_bought")
+    return excess.withColumnRenamed("line_id", "return_line_id").select(EXCESS_RETURN.names)
+
+
+def _with_units_bought(returns: DataFrame, sales: DataFrame, key: list[str], period: timedelta) -> DataFrame:
+    """For each return, the difference of its keys' running totals of units at both ends of `period`.
+
+    Where the receipt clock ran backwards, that may include sales with a higher `line_id`. The
+    return then `is_overtaken`.
     """
-    span = period // _MICROSECOND
     returns, sales = (rows.withColumn("at", epoch_micros("received_at")) for rows in (returns, sales))
-    returns = returns.withColumnsRenamed({"line_id": "return_line_id", "units": "units_returned"})
-    details = ["return_line_id", "received_at", *PURCHASE_KEY, "units_returned"]
     # Without a line id, a period's start sorts before the sales of the same instant.
     ends = returns.selectExpr(
-        *details, f"stack(2, at - {span}, bigint(NULL), -1, at, return_line_id, 1) AS (at, line_id, sign)"
+        *key,
+        "struct(line_id, received_at, units_returned) AS returned",
+        f"stack(2, at - {period // _MICROSECOND}, bigint(NULL), -1, at, line_id, 1) AS (at, line_id, sign)",
     )
-    bought = sales.selectExpr(*PURCHASE_KEY, "at", "line_id", "units", "line_id AS last_sale")
+    bought = sales.selectExpr(*key, "at", "line_id", "units", "line_id AS last_sale")
     events = bought.unionByName(ends, allowMissingColumns=True)
     hour = F.expr(f"floor(at / {_HOUR})")
-    readings = (
-        running_in_blocks(events, PURCHASE_KEY, hour, ["at", "line_id"], ["units"], ["last_sale"])
+    return (
+        running_in_blocks(events, key, hour, ["at", "line_id"], ["units"], ["last_sale"])
         .where("sign IS NOT NULL")
-        .groupBy(details)
+        .select(*PURCHASE_KEY, "returned.*", "sign", "units", "last_sale")
+        .groupBy(*PURCHASE_KEY, "line_id", "received_at", "units_returned")
         .agg(
-            F.expr("max(at) AS at"),
-            F.expr("zeroifnull(sum(sign * units)) AS units_seen"),
-            F.expr("max(last_sale) > return_line_id AS is_overtaken"),
+            F.expr("zeroifnull(sum(sign * units)) AS units_bought"),
+            F.expr("count_if(last_sale > line_id) > 0 AS is_overtaken"),
         )
     )
-    # If the receipt clock ran backwards, the total includes sales that arrived after the return.
-    # Only the returns to which that happened are joined with their sales, to deduct those.
-    counted_wrongly = F.expr(
-        f"""if(r.is_overtaken, r.customer_id, NULL) = s.customer_id AND r.stock_code = s.stock_code
-        AND s.line_id > r.return_line_id AND s.at BETWEEN r.at - {span} AND r.at - 1"""
-    )
-    return (
-        readings.alias("r")
-        .join(bought.alias("s"), counted_wrongly, "left")
-        .groupBy(*(f"r.{name}" for name in details))
-        .agg(F.expr("max(r.units_seen) - zeroifnull(sum(s.units)) AS units_bought"))
-        .where("units_returned > units_bought")
-    )
+
+
+def _recounted(returns: DataFrame, sales: DataFrame, period: timedelta) -> DataFrame:
+    """`_with_units_bought` from the sales with a lower `line_id` alone, however the clock ran.
+
+    At the highest bit in which two ids differ, the lower one has a 0. So a sale is filed under each
+    of its 0 bits and a return under each of its 1 bits, together with the bits above. A return then
+    finds every earlier sale in exactly one of its groups, and no later one in any.
+    """
+    sales = sales.join(returns, PURCHASE_KEY, "left_semi")
+    ids = returns.select("line_id").union(sales.select("line_id"))
+    lowest, highest = ids.agg(F.min("line_id"), F.max("line_id")).first()
+    number = F.col("line_id") - lowest
+    bits = F.sequence(F.lit(0), F.lit((highest - lowest).bit_length()))
+
+    def filed(rows: DataFrame, value: int) -> DataFrame:
+        own_bits = F.filter(bits, lambda bit: F.bit_get(number, bit) == value)
+        above = F.shiftright(F.call_function("shiftright", number, F.col("bit")), 1)
+        return rows.withColumn("bit", F.explode_outer(own_bits)).withColumn("above", above)
+
+    return _with_units_bought(filed(returns, 1), filed(sales, 0), [*PURCHASE_KEY, "bit", "above"], period)

@@ -2,51 +2,82 @@
 
 Files are UTF-8, with or without a byte order mark. They count as delivered in the order of their
 modification times, and then of their names.
+
+A quoted field may hold line breaks, which is why Spark's CSV source gives each such file to one
+task. Here a file of any size is cut into chunks of lines, and only the chunks that share a record
+are put together again.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.csv_text import split_fields
-from tillroll.operators.csv_records import header_layout, records_of_texts
+from tillroll.functions.csv_text import ends_in_quotes, first_record, split_fields, split_records
+from tillroll.operators.csv_records import header_layout
 from tillroll.session import materialize
 
-_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
-_FILE = ["file_id", "file_name"]
-_FILE_COLUMNS = (
-    "unix_micros(_metadata.file_modification_time) AS file_id",
-    "_metadata.file_path AS file_name",
-)
+# A prime, so that records of any fixed number of lines don't straddle every cut.
+CHUNK_LINES = 9973
 
+_FILE = ["file_id", "file_name"]
+_CHUNK = [*_FILE, "place"]
 
-def read_records(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
-    """The records of a file, folder or glob.
 
-    With `multi_line`, a quoted field may hold line breaks, and each file must fit in a task's
-    memory. Without it every line is a record, and a file of any size is shared by many tasks.
-    """
-    if not multi_line:
-        return _records_by_line(spark.read.text(path))
-    files = spark.read.text(path, wholetext=True)
-    text = f"trim(LEADING '{_BYTE_ORDER_MARK}' FROM value) AS csv_text"
-    return records_of_texts(files.selectExpr(*_FILE_COLUMNS, text))
-
-
-def _records_by_line(text: DataFrame) -> DataFrame:
-    lines = text.where("value <> ''").selectExpr(
-        *_FILE_COLUMNS,
-        "_metadata.file_block_start AS block",
-        "monotonically_increasing_id() AS place",
-        "value AS record",
+def read_records(spark: SparkSession, path: str, chunk_lines: int = CHUNK_LINES) -> DataFrame:
+    """The records of a file, folder or glob. `record_no` rises through a file and may skip numbers."""
+    parts = materialize(_whole_records(_chunks(spark.read.text(path, lineSep="\n"), chunk_lines)))
+    layouts = (
+        parts.withColumn("header", first_record(F.col("text")))
+        .where("header <> ''")
+        .groupBy(_FILE)
+        .agg(F.min("lines_before").alias("header_no"), F.min_by("header", "lines_before").alias("header"))
+        .withColumn("names", split_fields(F.col("header")))
+        .select(*_FILE, "header_no", header_layout(F.col("names")).alias("layout"))
     )
-    headers = lines.where("block = 0").groupBy(_FILE).agg(F.min_by("record", "place").alias("header"))
-    layouts = headers.withColumn("names", split_fields(F.col("header"))).select(
-        *_FILE, header_layout(F.col("names")).alias("layout")
-    )
-    # A block has fewer lines than bytes, so counting on from its offset keeps the file's order.
-    record_no = F.col("block") + F.row_number().over(Window.partitionBy(*_FILE, "block").orderBy("place")) - 1
     return (
-        lines.select(*_FILE, record_no.alias("record_no"), "record")
+        parts.join(materialize(layouts), _FILE)
+        .select("*", F.posexplode(split_records(F.col("text"))).alias("number", "record"))
+        .selectExpr(*_FILE, "layout", "lines_before + number - header_no AS record_no", "record")
         .where("record_no > 0")
-        .join(materialize(layouts), _FILE)
     )
+
+
+def _joined_in_order(place: str) -> Column:
+    """An aggregate: the group's pieces of `text` in one."""
+    return F.array_join(F.sort_array(F.collect_list(F.struct(place, "text")))["text"], "").alias("text")
+
+
+def _chunks(lines: DataFrame, chunk_lines: int) -> DataFrame:
+    """The `text` of every run of at most `chunk_lines` lines, and its `place` in the file."""
+    return (
+        lines.selectExpr(
+            "unix_micros(_metadata.file_modification_time) AS file_id",
+            "_metadata.file_path AS file_name",
+            "_metadata.file_block_start AS block",
+            "monotonically_increasing_id() AS line",
+            r"value || '\n' AS text",
+        )
+        .groupBy(*_FILE, F.expr(f"struct(block, line DIV {chunk_lines:d} AS chunk) AS place"))
+        .agg(F.count("*").alias("lines"), _joined_in_order("line"))
+    )
+
+
+def _whole_records(chunks: DataFrame) -> DataFrame:
+    """Append each chunk that starts inside a quoted field to the one before, and count `lines_before`.
+
+    Every chunk is read both ways, as if it started outside quotes and inside. It then either ends
+    alike both ways, or keeps the state, or flips it. So the true state follows from the last chunk
+    of the first kind and the flips since, and the window over a file sees no text.
+    """
+    text, opens, stays_open = F.col("text"), F.col("opens"), F.col("stays_open")
+    so_far = Window.partitionBy(_FILE).orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    earlier = so_far.rowsBetween(Window.unboundedPreceding, -1)
+    settled = F.last(F.when(opens == stays_open, opens.cast("int") + F.col("flips")), ignorenulls=True)
+    starts_outside = (F.zeroifnull(settled.over(earlier)) + F.zeroifnull(F.max("flips").over(earlier))) % 2 == 0
+    starts = (
+        chunks.withColumn("opens", ends_in_quotes(text))
+        .withColumn("stays_open", ends_in_quotes(F.concat(F.lit('"'), text)))
+        .withColumn("flips", F.count_if(opens & ~stays_open).over(so_far))
+        .withColumn("start", F.when(starts_outside, F.zeroifnull(F.sum("lines").over(earlier))))
+        .select(*_CHUNK, F.max("start").over(so_far).alias("lines_before"))
+    )
+    return chunks.join(starts, _CHUNK).groupBy(*_FILE, "lines_before").agg(_joined_in_order("place"))

@@ -5,8 +5,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators.cleaning import HAS_KEY, IS_KNOWN_CUSTOMER, NUMBERS, as_movements, typed
-from tillroll.operators.returns import PURCHASE_KEY, excess_returns
-from tillroll.schemas import LINE_KEY, no_rows
+from tillroll.operators.returns import EXCESS_RETURN, PURCHASE_KEY, excess_returns
+from tillroll.schemas import LINE_KEY
 from tillroll.session import materialize
 from tillroll.sources.tables import BatchTable
 from tillroll.streaming.arrivals import first_arrivals, mark_keys
@@ -24,16 +24,14 @@ class ReturnAlerts:
         self.period = period
         self._movements = BatchTable(spark, f"{path}/movements")
         self._alerts = BatchTable(spark, f"{path}/alerts")
+        self._alerts.create(EXCESS_RETURN)
 
     def start(self, lines: DataFrame, options: StreamOptions) -> RunningJob:
         """Start on a stream of raw lines in order of `line_id`."""
         candidates = typed(lines.where(HAS_KEY), NUMBERS).selectExpr(
             *LINE_KEY, "line_id", "received_at", "customer_id", "quantity", "unit_price"
         )
-        marked = mark_keys(candidates)
-        nothing = self._movements_of(no_rows(lines.sparkSession, marked.schema))
-        self._alerts.create(excess_returns(nothing, nothing, self.period).schema)
-        return RunningJob(options, start_counted(marked, self._check, options, self._movements_of))
+        return RunningJob(options, start_counted(mark_keys(candidates), self._check, options, self._movements_of))
 
     def read(self) -> DataFrame:
         """The alerts so far."""
