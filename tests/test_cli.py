@@ -74,6 +74,16 @@ def test_a_live_table_follows_the_topic(spark, tillroll, tmp_path, name, columns
     assert_rows(spark.read.parquet(f"{tmp_path}/shown").select(columns), expected)
 
 
+def test_a_declared_load_can_be_audited_by_the_ready_made_queries(spark, tillroll, tmp_path):
+    (tmp_path / "export.csv").write_text(EXPORT + "5,A,MUG,2,3/9/2025 9:05,50000000,17,France\n")
+    tillroll("publish")
+    tillroll("load", "--declared", "--drain", "--trigger-interval", "")
+    tillroll("snapshot", f"{tmp_path}/copy")
+    audit = QUERIES["reconcile_stored_revenue"](spark, f"{tmp_path}/copy")
+    assert_rows(audit.groupBy("stored_revenue", "agrees").count(), [(14, True, 7), (5, True, 1)])
+    assert "total_amount" in tillroll("sql", "SELECT violation FROM retail_transactions_quarantine")
+
+
 def test_a_query_is_listed_and_written(spark, tillroll, small_data, tmp_path):
     assert len(tillroll("queries").splitlines()) == len(QUERIES)
     tillroll("query", "bi_hour", small_data, "--output", f"{tmp_path}/hours")

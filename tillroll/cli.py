@@ -14,6 +14,7 @@ from tillroll.operators.dashboard import LINE_LIMIT
 from tillroll.operators.marts import TRANSACTIONS_TABLE
 from tillroll.operators.messages import as_lines
 from tillroll.plans.catalog import QUERIES
+from tillroll.plans.inputs import write_stored_tables
 from tillroll.session import build_session
 from tillroll.settings import VARIABLES, Settings
 from tillroll.sources.csv_files import read_records
@@ -23,7 +24,7 @@ from tillroll.streaming.alerts import ReturnAlerts
 from tillroll.streaming.funnel import DailyFunnel
 from tillroll.streaming.invoices import InvoiceSessions
 from tillroll.streaming.live import CountryTotals, CustomerTotals, HourlyWindows, WeeklyBestSellers
-from tillroll.streaming.load import WarehouseLoad
+from tillroll.streaming.load import DeclaredLoad, WarehouseLoad
 from tillroll.streaming.progress import ProgressLog
 from tillroll.streaming.runtime import DEFAULT_TRIGGER_INTERVAL, LiveJob, StreamOptions
 
@@ -52,7 +53,8 @@ def publish(spark: SparkSession, settings: Settings, args: argparse.Namespace) -
 
 def load(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> None:
     """Stream the messages into the eight warehouse tables, and log each batch's progress."""
-    job = WarehouseLoad(settings.warehouse(spark), validate_first=args.validate_first)
+    kind = DeclaredLoad if args.declared else WarehouseLoad
+    job = kind(settings.warehouse(spark), validate_first=args.validate_first)
     progress = ProgressLog(spark, settings.folder("progress"), settings.topic(spark, args.batch_limit))
     progress.run(job, args.batch_limit, _stream_options(settings.folder("checkpoint"), args))
 
@@ -100,6 +102,11 @@ def sql(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> No
     _deliver(settings.warehouse(spark).query(args.text), args.output)
 
 
+def snapshot(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> None:
+    """Copy a warehouse of declared tables to a folder of input tables, for the ready-made queries."""
+    write_stored_tables(settings.warehouse(spark), args.data_dir)
+
+
 def query(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> None:
     """Run a ready-made query over a folder of input tables."""
     _deliver(QUERIES[args.name](spark, args.data_dir), args.output)
@@ -133,7 +140,7 @@ def build_parser(defaults: Settings) -> argparse.ArgumentParser:
     commands.add_parser("queries", help="List the ready-made queries.")
     of = {
         action: commands.add_parser(action.__name__, help=action.__doc__, description=action.__doc__)
-        for action in (publish, load, report, run, watch, show, sql, query)
+        for action in (publish, load, report, run, watch, show, sql, snapshot, query)
     }
     for action, command in of.items():
         command.set_defaults(action=action)
@@ -146,12 +153,13 @@ def build_parser(defaults: Settings) -> argparse.ArgumentParser:
     add([load, watch], "--trigger-interval", default=DEFAULT_TRIGGER_INTERVAL, help="empty: batch after batch")
     add([load, watch], "--drain", action="store_true", help="stop once the backlog is loaded")
     add([load], "--validate-first", action="store_true", help="let a valid line replace an invalid first one")
+    add([load], "--declared", action="store_true", help="narrow column types, row ids and write times")
     add([report], "--line-limit", type=int, default=LINE_LIMIT, help="rows of the line dataset; 0: all")
     add([report], "--exact", action="store_true", help="true means and distinct counts, from the sales")
     add([watch, show], "name", choices=LIVE_JOBS)
     add([sql], "text")
     add([query], "name", choices=QUERIES, metavar="name")
-    add([query], "data_dir", help="folder with one <table>.parquet per input table")
+    add([snapshot, query], "data_dir", help="folder with one <table>.parquet per input table")
     add([show, sql, query], "--output", help=f"new Parquet folder for all rows; else {SHOWN_ROWS} are shown")
     return parser
 

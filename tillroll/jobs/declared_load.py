@@ -11,6 +11,8 @@ from tillroll.schemas import AUDIT_COLUMNS, DECLARED_TABLES
 from tillroll.session import materialize, side_by_side
 from tillroll.sources.warehouse import Warehouse
 
+STORED_SCHEMAS = {table: StructType([*declared, *AUDIT_COLUMNS]) for table, declared in DECLARED_TABLES.items()}
+
 
 def quarantine_of(table: str) -> str:
     """The name of the table that takes the rows which don't fit `table`."""
@@ -25,8 +27,8 @@ def load_declared_tables(sales: DataFrame, warehouse: Warehouse, batch_id: int |
     `batch_id`.
     """
     if batch_id is None:
-        for table, declared in DECLARED_TABLES.items():
-            warehouse.create(table, _with_audit_columns(declared))
+        for table, schema in STORED_SCHEMAS.items():
+            warehouse.create(table, schema)
         batch_id = max(map(warehouse.last_batch_id, DECLARED_TABLES)) + 1
 
     def checked(table: str, rows: DataFrame) -> DataFrame:
@@ -45,13 +47,9 @@ def load_declared_tables(sales: DataFrame, warehouse: Warehouse, batch_id: int |
     return batch_id
 
 
-def _with_audit_columns(declared: StructType) -> StructType:
-    return StructType(declared.fields + AUDIT_COLUMNS.fields)
-
-
 def _store(checked: DataFrame, warehouse: Warehouse, table: str, batch_id: int) -> None:
     declared, fits = DECLARED_TABLES[table], F.col("violation").isNull()
-    warehouse.create(table, _with_audit_columns(declared))
+    warehouse.create(table, STORED_SCHEMAS[table])
     warehouse.create(quarantine_of(table), checked.schema)
     last_id = 0
     if warehouse.last_batch_id(table) >= 0:

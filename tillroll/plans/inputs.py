@@ -1,8 +1,11 @@
 """The input tables: one Parquet file or folder `<name>.parquet` each, in a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillroll.operators import marts
+from tillroll.sources.warehouse import Warehouse
 
 STORED_TRANSACTIONS = "stored_transactions"
 
@@ -79,3 +82,10 @@ def csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored(spark: SparkSession, data_dir: str, table: str = marts.TRANSACTIONS_TABLE) -> DataFrame:
     """What earlier loads left in a warehouse table, by default that of the sale lines."""
     return read_table(spark, data_dir, STORED_TABLES[table])
+
+
+def write_stored_tables(warehouse: Warehouse, data_dir: str) -> None:
+    """Copy the eight tables of a warehouse with row ids and write times to a folder that lacks them."""
+    for table, name in STORED_TABLES.items():
+        columns = [F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(INPUT_SCHEMAS[name])]
+        warehouse.read(table).select(columns).write.parquet(f"{data_dir}/{name}.parquet")

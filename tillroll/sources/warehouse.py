@@ -11,7 +11,7 @@ from tillroll.sources.folders import Folder
 from tillroll.sources.tables import BatchTable, check_columns
 
 # Column -> its name in a warehouse that follows the exports.
-EXPORT_NAMES = WIRE_NAMES | {"total_amount": "TotalAmount", "sale_year": "year", "sale_month": "month"}
+EXPORT_NAMES = WIRE_NAMES | {"total_amount": "TotalAmount", "sale_year": "year", "sale_month": "month", "row_id": "id"}
 # As in a database, double quotes enclose names.
 _STANDARD_SQL = {"spark.sql.ansi.enabled": "true", "spark.sql.ansi.doubleQuotedIdentifiers": "true"}
 
