@@ -84,6 +84,7 @@ def test_the_declared_load_accounts_for_every_sale(spark, medium_data):
     assert_rows([row[:-1] for row in loaded], expected)
     assert all((row.row_id is None) == (row.violation is not None) for row in loaded)
     assert len({row.row_id for row in loaded} - {None}) == sum(row.violation is None for row in loaded)
+    assert max(row.row_id or 0 for row in loaded) < 10 * len(loaded)
 
 
 def test_connection_settings_have_defaults_and_hide_the_password():

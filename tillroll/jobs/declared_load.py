@@ -1,6 +1,6 @@
 """Loading sales into the three warehouse tables whose column types are declared."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,6 +13,9 @@ from tillroll.sources.warehouse import Warehouse
 
 STORED_SCHEMAS = {table: StructType([*declared, *AUDIT_COLUMNS]) for table, declared in DECLARED_TABLES.items()}
 
+# In `monotonically_increasing_id`, these lower bits count a task's rows and the others name the task.
+_PLACE_BITS = 33
+
 
 def quarantine_of(table: str) -> str:
     """The name of the table that takes the rows which don't fit `table`."""
@@ -32,8 +35,9 @@ def load_declared_tables(sales: DataFrame, warehouse: Warehouse, batch_id: int |
         batch_id = max(map(warehouse.last_batch_id, DECLARED_TABLES)) + 1
 
     def checked(table: str, rows: DataFrame) -> DataFrame:
-        # Writing the rows down also fixes their order, on which a retried task's row ids depend.
-        return materialize(with_violation(rows, DECLARED_TABLES[table]))
+        # Serial numbers are written down with the rows, so a retried task gives them the same ids.
+        judged = with_violation(rows, DECLARED_TABLES[table])
+        return materialize(judged.withColumn("serial", F.monotonically_increasing_id()))
 
     lines = checked(marts.TRANSACTIONS_TABLE, sales)
     fitting = lines.where(F.col("violation").isNull())
@@ -47,14 +51,22 @@ def load_declared_tables(sales: DataFrame, warehouse: Warehouse, batch_id: int |
     return batch_id
 
 
+def _numbers_from_one(checked: DataFrame) -> Column:
+    """Unique numbers, dealt to the tasks in turn. Raw serials would use up 64 bits within weeks."""
+    task, place = F.shiftright("serial", _PLACE_BITS), F.col("serial") % 2**_PLACE_BITS
+    tasks = checked.agg(F.zeroifnull(F.max(task)) + 1).first()[0]
+    return place * tasks + task + 1
+
+
 def _store(checked: DataFrame, warehouse: Warehouse, table: str, batch_id: int) -> None:
     declared, fits = DECLARED_TABLES[table], F.col("violation").isNull()
     warehouse.create(table, STORED_SCHEMAS[table])
-    warehouse.create(quarantine_of(table), checked.schema)
+    misfits = checked.where(~fits).drop("serial")
+    warehouse.create(quarantine_of(table), misfits.schema)
     last_id = 0
     if warehouse.last_batch_id(table) >= 0:
         last_id = warehouse.read(table).agg(F.zeroifnull(F.max("row_id"))).first()[0]
-    audit = {"row_id": F.monotonically_increasing_id() + last_id + 1, "inserted_at": utc_now()}
-    stored = narrowed(checked.where(fits).drop("violation"), declared).withColumns(audit)
+    audit = {"row_id": _numbers_from_one(checked) + last_id, "inserted_at": utc_now()}
+    stored = narrowed(checked.where(fits), declared).withColumns(audit).drop("violation", "serial")
     warehouse.append(table, stored, batch_id)
-    warehouse.append(quarantine_of(table), checked.where(~fits), batch_id)
+    warehouse.append(quarantine_of(table), misfits, batch_id)

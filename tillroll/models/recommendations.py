@@ -19,9 +19,9 @@ from tillroll.sources.tables import SnapshotTable
 
 log = logging.getLogger(__name__)
 
-# The size of the model: weights per product, and the evidence that a weight needs.
-NEIGHBOURS = 20
+# The evidence that makes two products neighbours. Weaker rules add work but no hits.
 MIN_SHARED_BASKETS = 3
+MIN_CONFIDENCE = 0.05
 # Added to a product's number of baskets, so that a few chance meetings give little confidence.
 SHRINKAGE = 50
 
@@ -47,7 +47,7 @@ def neighbour_weights(purchases: DataFrame) -> DataFrame:
 
     pairs = Baskets(purchases).pairs(MIN_SHARED_BASKETS)
     votes = pairs.select(F.inline(F.array(vote("a", "b"), vote("b", "a"))))
-    return top_per_key(votes, ["stock_code"], [F.desc("weight"), "neighbour"], NEIGHBOURS).drop("rank_no")
+    return votes.where(F.col("weight") >= MIN_CONFIDENCE)
 
 
 class Recommender:

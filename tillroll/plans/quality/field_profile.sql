@@ -1,6 +1,6 @@
 -- uses: line_feed as feed, typed_lines
 SELECT field_name,
-       count(*) FILTER (value IS NULL) AS null_count,
+       count(line_id) FILTER (value IS NULL) AS null_count,
        count(*) FILTER (is_blank) AS blank_count,
        count(*) FILTER (NOT is_blank AND regexp_matches(value, '^[\s\v]|[\s\v]$')) AS padded_count,
        count(*) FILTER (
@@ -20,4 +20,9 @@ FROM (
     )
 )
 JOIN typed_lines USING (line_id)
+RIGHT JOIN (
+    SELECT unnest([
+        'invoice_no', 'stock_code', 'description', 'quantity', 'invoice_date', 'unit_price', 'customer_id', 'country'
+    ]) AS field_name
+) USING (field_name)
 GROUP BY field_name

@@ -27,7 +27,8 @@ class Pace:
     def __init__(self, row_count: int, cores: int, batch_limit: int | None = None):
         even_share = math.ceil(row_count / MIN_BATCHES / FolderFeed.SEGMENT_FILL) + cores
         self.batch_limit = batch_limit or min(even_share, cores * MAX_TASK_ROWS)
-        self.segment_rows = self.batch_limit // min(cores, math.ceil(self.batch_limit / MIN_TASK_ROWS))
+        tasks = min(cores, math.ceil(self.batch_limit / MIN_TASK_ROWS))
+        self.segment_rows = min(self.batch_limit // tasks, MAX_TASK_ROWS)
         busy_cores = min(cores, row_count // MIN_KEYS_PER_STATE_PARTITION)
         self.state_partitions = max(busy_cores, row_count // MAX_KEYS_PER_STATE_PARTITION + 1)
         self.state_on_disk = row_count > cores * MAX_HEAP_KEYS_PER_CORE
