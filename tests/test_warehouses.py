@@ -46,12 +46,12 @@ def test_an_existing_table_with_other_columns_is_refused(spark, warehouse):
         warehouse.create("notes", frame(spark, f"{NOTES}, author STRING", []).schema)
 
 
-@pytest.mark.parametrize("key", ["id", "number"])
-def test_a_table_of_another_loader_is_read_with_or_without_ids(spark, key):
+@pytest.mark.parametrize(("key", "read_as"), [("id", "row_id"), ("number", "number")])
+def test_a_table_of_another_loader_is_read_with_or_without_ids(spark, key, read_as):
     connection = Connection.embedded(spark)
     frame(spark, f"{key} INT, Quantity INT, year INT", [(1, 6, 2024), (9, 2, None)]).write.jdbc(connection.url, "sold")
     rows = ExportNamedWarehouse(Database(spark, connection)).read("sold")
-    assert rows.columns == [key, "quantity", "sale_year"]
+    assert rows.columns == [read_as, "quantity", "sale_year"]
     assert_rows(rows, [(1, 6, 2024), (9, 2, None)])
 
 
