@@ -11,6 +11,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
@@ -29,7 +30,11 @@ def build_session(
 ) -> SparkSession:
     """Start or reuse a session. Without `master`, spark-submit decides where it runs."""
     builder = SparkSession.builder.appName(app_name).config(map={**SESSION_DEFAULTS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if is_local(spark) and spark.conf.get(SHUFFLE_SETTING, None) is None:
+        # A stream commits a state store per shuffle partition, and 200 would swamp one machine.
+        spark.conf.set(SHUFFLE_SETTING, spark.sparkContext.defaultParallelism)
+    return spark
 
 
 def is_local(spark: SparkSession) -> bool:

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 from tillroll.sources.database import Connection, Database
-from tillroll.sources.topics import DEFAULT_BATCH_LIMIT, FolderTopic, KafkaTopic, Topic
+from tillroll.sources.topics import DEFAULT_BATCH_LIMIT, FolderTopic, KafkaTopic, Topic, segment_rows_for
 from tillroll.sources.warehouse import ExportNamedWarehouse, FolderWarehouse, Warehouse
 
 # Environment variable -> the setting that it overrides. `Connection` reads those of the database.
@@ -44,7 +44,8 @@ class Settings:
         """The topic of invoice lines. A new folder topic is laid out for batches of `batch_limit`."""
         if self.kafka_servers:
             return KafkaTopic(spark, self.kafka_servers, self.topic_name)
-        return FolderTopic(spark, self.folder(f"topics/{self.topic_name}"), segment_rows=batch_limit)
+        segment_rows = segment_rows_for(batch_limit, spark.sparkContext.defaultParallelism)
+        return FolderTopic(spark, self.folder(f"topics/{self.topic_name}"), segment_rows=segment_rows)
 
     def warehouse(self, spark: SparkSession) -> Warehouse:
         """The place of the eight tables. With `export_names`, their columns are named as in the exports."""

@@ -15,6 +15,15 @@ from tillroll.schemas import MESSAGE
 from tillroll.sources.tables import BatchTable
 
 DEFAULT_BATCH_LIMIT = 1000
+# One task reads a segment. Smaller ones aren't worth a task of their own.
+MIN_SEGMENT_ROWS = 8_000
+MAX_SEGMENT_ROWS = 500_000
+
+
+def segment_rows_for(batch_limit: int, cores: int) -> int:
+    """The segment size with which a batch of `batch_limit` rows keeps `cores` busy."""
+    tasks = min(cores, math.ceil(batch_limit / MIN_SEGMENT_ROWS))
+    return min(batch_limit // tasks, MAX_SEGMENT_ROWS)
 
 
 class Topic(Protocol):

@@ -8,13 +8,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.sources.tables import BatchTable
-from tillroll.sources.topics import FolderFeed
+from tillroll.sources.topics import MAX_SEGMENT_ROWS, FolderFeed, segment_rows_for
 from tillroll.streaming.runtime import RunningJob, StreamOptions, start_query
 
-# A catch-up commits its progress at least this often, and keeps a batch's tasks within these sizes.
+# A catch-up commits its progress at least this often, and keeps its state stores within these sizes.
 MIN_BATCHES = 3
-MIN_TASK_ROWS = 8_000
-MAX_TASK_ROWS = 500_000
 MIN_KEYS_PER_STATE_PARTITION = 30_000
 MAX_KEYS_PER_STATE_PARTITION = 50_000_000
 # So many remembered keys take about 100 MB of heap. A longer archive has its state on disk.
@@ -26,9 +24,8 @@ class Pace:
 
     def __init__(self, row_count: int, cores: int, batch_limit: int | None = None):
         even_share = math.ceil(row_count / MIN_BATCHES / FolderFeed.SEGMENT_FILL) + cores
-        self.batch_limit = batch_limit or min(even_share, cores * MAX_TASK_ROWS)
-        tasks = min(cores, math.ceil(self.batch_limit / MIN_TASK_ROWS))
-        self.segment_rows = min(self.batch_limit // tasks, MAX_TASK_ROWS)
+        self.batch_limit = batch_limit or min(even_share, cores * MAX_SEGMENT_ROWS)
+        self.segment_rows = segment_rows_for(self.batch_limit, cores)
         busy_cores = min(cores, row_count // MIN_KEYS_PER_STATE_PARTITION)
         self.state_partitions = max(busy_cores, row_count // MAX_KEYS_PER_STATE_PARTITION + 1)
         self.state_on_disk = row_count > cores * MAX_HEAP_KEYS_PER_CORE

@@ -7,12 +7,10 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.session import cached, session_settings
+from tillroll.session import SHUFFLE_SETTING, cached, session_settings
 
 DEFAULT_TRIGGER_INTERVAL = "10 seconds"
 POLL_SECONDS = 5
-# Up to this many rows, a batch is aggregated faster in one task than through a shuffle.
-SMALL_BATCH_ROWS = 25_000
 
 # No job emits rows when state expires, so expiry can wait for the next batch that has data.
 _STREAM_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
@@ -79,7 +77,7 @@ def start_query(
         writer.trigger(processingTime=options.trigger_interval)
     settings = _STREAM_SETTINGS | (_STATE_ON_DISK if options.state_on_disk else {})
     if options.state_partitions:
-        settings["spark.sql.shuffle.partitions"] = str(options.state_partitions)
+        settings[SHUFFLE_SETTING] = str(options.state_partitions)
     # The query keeps a copy of the settings it starts with.
     with session_settings(stream.sparkSession, settings):
         return writer.start(checkpointLocation=options.checkpoint)
@@ -100,8 +98,7 @@ def start_counted(
 
     def counted_sink(batch: DataFrame, batch_id: int) -> None:
         with cached(rows_of(batch)) as rows:
-            count = rows.count()
-            sink(rows.coalesce(1) if count <= SMALL_BATCH_ROWS else rows, batch_id, count)
+            sink(rows, batch_id, rows.count())
 
     return start_query(stream, counted_sink, options, output_mode)
 
