@@ -198,7 +198,7 @@ def test_a_replay_keeps_its_order_and_its_batch_limit(spark, medium_data):
 
 
 def test_a_long_archive_gets_state_on_disk_and_in_many_partitions():
-    short, long = (Pace(rows, cores=8).options("checkpoint") for rows in (10**6, 10**11))
+    short, long = (Pace(rows, cores=8, heap_bytes=2**32).options("checkpoint") for rows in (10**6, 10**11))
     assert not short.state_on_disk and short.state_partitions == 8
     assert long.state_on_disk and long.state_partitions > 1000
 

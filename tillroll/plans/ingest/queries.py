@@ -35,7 +35,7 @@ def _pace_for(files: DataFrame) -> Pace:
     text = F.col("csv_text")
     line_breaks = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n")))
     line_count = files.agg(F.zeroifnull(F.sum(line_breaks))).first()[0]
-    return Pace(line_count, files.sparkSession.sparkContext.defaultParallelism)
+    return Pace.of(files.sparkSession, line_count)
 
 
 def publish_csv_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,9 +4,10 @@ import math
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillroll.session import local_heap_bytes
 from tillroll.sources.tables import BatchTable
 from tillroll.sources.topics import MAX_SEGMENT_ROWS, FolderFeed, segment_rows_for
 from tillroll.streaming.runtime import RunningJob, StreamOptions, start_query
@@ -15,20 +16,25 @@ from tillroll.streaming.runtime import RunningJob, StreamOptions, start_query
 MIN_BATCHES = 3
 MIN_KEYS_PER_STATE_PARTITION = 30_000
 MAX_KEYS_PER_STATE_PARTITION = 50_000_000
-# So many remembered keys take about 100 MB of heap. A longer archive has its state on disk.
-MAX_HEAP_KEYS_PER_CORE = 400_000
+# A remembered key takes a few hundred bytes. With less heap than this for each, state goes to disk.
+MIN_HEAP_BYTES_PER_KEY = 2_000
 
 
 class Pace:
     """Batch, segment and state sizes for catching up on `row_count` rows with `cores` tasks."""
 
-    def __init__(self, row_count: int, cores: int, batch_limit: int | None = None):
+    def __init__(self, row_count: int, cores: int, heap_bytes: int, batch_limit: int | None = None):
         even_share = math.ceil(row_count / MIN_BATCHES / FolderFeed.SEGMENT_FILL) + cores
         self.batch_limit = batch_limit or min(even_share, cores * MAX_SEGMENT_ROWS)
         self.segment_rows = segment_rows_for(self.batch_limit, cores)
         busy_cores = min(cores, row_count // MIN_KEYS_PER_STATE_PARTITION)
         self.state_partitions = max(busy_cores, row_count // MAX_KEYS_PER_STATE_PARTITION + 1)
-        self.state_on_disk = row_count > cores * MAX_HEAP_KEYS_PER_CORE
+        self.state_on_disk = row_count * MIN_HEAP_BYTES_PER_KEY > heap_bytes
+
+    @classmethod
+    def of(cls, spark: SparkSession, row_count: int, batch_limit: int | None = None) -> "Pace":
+        """The pace that this session's cores and memory allow."""
+        return cls(row_count, spark.sparkContext.defaultParallelism, local_heap_bytes(spark), batch_limit)
 
     def options(self, checkpoint: str) -> StreamOptions:
         """Options that run batch after batch and then stop."""
@@ -44,7 +50,7 @@ class Replay:
         self, archive: DataFrame, order: Sequence[str], path: str, batch_limit: int | None = None
     ):
         spark, row_count = archive.sparkSession, archive.count()
-        self.pace = Pace(row_count, spark.sparkContext.defaultParallelism, batch_limit)
+        self.pace = Pace.of(spark, row_count, batch_limit)
         self.options = self.pace.options(f"{path}/checkpoint")
         self.feed = FolderFeed(spark, f"{path}/feed", archive.schema, self.pace.segment_rows)
         self.feed.extend(archive, order, row_count)
