@@ -12,7 +12,7 @@ from tillroll.llm.arrays import offsets_of, owners_of, places_in, sigmoid
 
 HIDDEN_UNITS = 32
 ATTENTION_UNITS = 16
-TRAINING_STEPS = 1200
+TRAINING_STEPS = 600
 BAGS_PER_STEP = 48
 LEARNING_RATE = 0.01
 WEIGHT_DECAY = 3e-4

@@ -39,7 +39,9 @@ _CLASS_OF_BYTE = np.array(
 )
 _WORD_LENGTHS = 16
 _WORD_BUCKETS = 128
-_SHAPE_FEATURES = 4
+# Each of three kinds of repetition is measured on scales that are full at these shares of the words.
+_REPETITION_SCALES = (0.25, 0.5, 1)
+_SHAPE_FEATURES = 1 + 3 * len(_REPETITION_SCALES)
 FEATURES = len(_BYTE_CLASSES) + 1 + _WORD_LENGTHS + _WORD_BUCKETS + _SHAPE_FEATURES
 
 
@@ -109,15 +111,18 @@ def passage_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
     def repeats(rows: np.ndarray, values: np.ndarray) -> np.ndarray:
         rows, _, occurrences = distinct_pairs(rows, values)
-        return np.bincount(rows, occurrences - 1, total) / np.maximum(n_words, 1)
+        return np.bincount(rows, occurrences - 1, total)
 
+    repetitions = [
+        repeats(passages, places),
+        repeats(passages[follows], (mix(hashes[follows - 1]) + hashes[follows]) >> 33),
+        np.bincount(passages[follows], places[follows] == places[follows - 1], total),
+    ]
     features = [
         shares(np.repeat(passages, lengths), _CLASS_OF_BYTE[data], len(_BYTE_CLASSES) + 1),
         shares(passages, np.minimum(lengths, _WORD_LENGTHS) - 1, _WORD_LENGTHS),
         shares(passages, (hashes % _WORD_BUCKETS).astype(np.int64), _WORD_BUCKETS),
         n_words / PASSAGE_WORDS,
-        repeats(passages, places),
-        repeats(passages[follows], (mix(hashes[follows - 1]) + hashes[follows]) >> 33),
-        np.bincount(passages[follows], places[follows] == places[follows - 1], total) / np.maximum(n_words, 1),
+        *(np.minimum(count / np.maximum(n_words, 1) / full, 1) for count in repetitions for full in _REPETITION_SCALES),
     ]
     return np.column_stack(features).astype(np.float16), sizes
