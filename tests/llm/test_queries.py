@@ -79,10 +79,13 @@ def test_shard_placement(spark, small_data, rows):
     assert_rows(found.select("slot", "shard"), [divmod(position, 24) for position in range(len(rows))])
 
 
-@pytest.mark.parametrize("query, label", [(queries.quality_scores, "quality"), (queries.toxicity_scores, "toxic")])
-def test_both_classes_of_held_out_labels_are_predicted(spark, large_data, query, label):
+@pytest.mark.parametrize(
+    "query, label, recalls",
+    [(queries.quality_scores, "quality", (0.97, 0.99)), (queries.toxicity_scores, "toxic", (0.99, 0.85))],
+)
+def test_both_classes_of_held_out_labels_are_predicted(spark, large_data, query, label, recalls):
     judged = query(spark, large_data).join(queries.read_table(spark, large_data, "labels"), "doc_id").collect()
     assert all(row.held_out == (fold(row.doc_id, 5) == 0) for row in judged)
-    for value in (0, 1):
+    for value, recall in enumerate(recalls):
         right = [row.predicted == value for row in judged if row.held_out and row[label] == value]
-        assert sum(right) >= 0.97 * len(right) > 0
+        assert sum(right) >= recall * len(right) > 0

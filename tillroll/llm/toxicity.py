@@ -21,13 +21,13 @@ from tillroll.llm.labelled import SampleBounds, labelled_sample
 from tillroll.llm.portions import Columns, map_portions, map_texts
 from tillroll.sources.scratch import Scratch
 
-NGRAM_LENGTHS = (3, 4, 5)
+NGRAM_LENGTHS = (3, 5, 7)
 HASH_BITS = 23
 MAX_FEATURES = 4096
 # The likelihood-ratio statistic that chance passes once in a thousand times.
 MIN_EVIDENCE = 10.83
-L1_PENALTY = 1.0
-L2_PENALTY = 1.0
+L1_PENALTY = 0.5
+L2_PENALTY = 3.0
 TRAINING_STEPS = 400
 # The odd number nearest to 2**64 over the golden ratio, for multiplicative hashing.
 _MULTIPLIER = 0x9E3779B97F4A7C15
