@@ -21,6 +21,10 @@ VALUES = {
     b'{"InvoiceNo": true}': ("ok", "true"),
     b'{"InvoiceNo": [1,"a"]}': ("ok", '[1,"a"]'),
     rb'{"InvoiceNo": "\"Quantity\": 5\t"}': ("ok", '"Quantity": 5\t'),
+    b'{"InvoiceNo":{"Quantity":5}}': ("ok", '{"Quantity":5}'),
+    b'{"InvoiceNo":[1e2,2.50]}': ("ok", "[1e2,2.50]"),
+    rb'{"Invoice\u004eo": 1e2, "Note": "a, [b"}': ("ok", "1e2"),
+    rb' { "A": 1, "InvoiceNo" : [ {"}\"": [ ]} , "a," ] } ': ("ok", r'[ {"}\"": [ ]} , "a," ]'),
     b"{}": ("ok", None),
     **dict.fromkeys([b"", None], ("empty", None)),
     **dict.fromkeys(
@@ -29,6 +33,8 @@ VALUES = {
             b"null",
             b"7",
             b'[{"InvoiceNo": "1"}]',
+            b'[{"InvoiceNo": 1}]',
+            b'{"InvoiceNo": [1,]}',
             b'{"InvoiceNo": "1"',
             b'{"InvoiceNo": "1",}',
             b'{"InvoiceNo": "1"} and more',
