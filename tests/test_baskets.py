@@ -2,13 +2,15 @@
 
 import random
 from collections import Counter
+from fractions import Fraction
 from itertools import combinations
 
 import pytest
 
 from tests.comparing import assert_rows
 from tests.samples import frame
-from tillroll.operators.baskets import Baskets, frequent_sets
+from tillroll.operators import baskets
+from tillroll.operators.baskets import Baskets, frequent_sets, product_families
 from tillroll.operators.components import connected_components
 
 
@@ -36,6 +38,34 @@ def test_pairs_are_exact_wherever_large_baskets_begin(spark, contents, large_bas
     assert_rows(pairs.select("code_a", "code_b", "pair_baskets"), expected)
 
 
+@pytest.mark.parametrize("large_basket", [2, 100])
+def test_blocks_and_a_least_share_keep_pairs_exact(spark, contents, monkeypatch, large_basket):
+    monkeypatch.setattr(baskets, "BLOCK_PRODUCTS", 3)
+    singles = count_sets(contents, 1)
+    expected = [
+        (*pair, count)
+        for pair, count in count_sets(contents, 2).items()
+        if count >= 3 and 5 * count >= singles[pair[:1]] + singles[pair[1:]] - count
+    ]
+    pairs = baskets_of(spark, contents, large_basket=large_basket).pairs(3, Fraction(1, 5))
+    assert 0 < len(expected) < len(count_sets(contents, 2))
+    assert_rows(pairs.select("code_a", "code_b", "pair_baskets"), expected)
+
+
+def test_a_few_huge_invoices_propose_no_family_links(spark, monkeypatch):
+    huge = spark.range(12_000).selectExpr("string(id DIV 4000) AS invoice_no", "string(id % 4000) AS stock_code")
+    single = spark.range(80_000).selectExpr("string(id + 3) AS invoice_no", "string(id % 4000) AS stock_code")
+    meetings, proposed = baskets._meetings, []
+
+    def counted(*arguments):
+        proposed.append(meetings(*arguments).count())
+        return meetings(*arguments)
+
+    monkeypatch.setattr(baskets, "_meetings", counted)
+    assert_rows(product_families(Baskets(huge.union(single))).groupBy("family_size").count(), [(1, 4000)])
+    assert proposed == [0]
+
+
 def test_an_invoice_of_the_whole_range_is_not_paired_off(spark):
     """Its 200,000 lines would make twenty thousand million pairs."""
     everything = spark.range(200_000).selectExpr("'all' AS invoice_no", "string(id) AS stock_code")

@@ -19,9 +19,8 @@ from tillroll.sources.tables import SnapshotTable
 
 log = logging.getLogger(__name__)
 
-# The evidence that makes two products neighbours. Weaker rules add work but no hits.
+# Products that met less often may have done so by chance.
 MIN_SHARED_BASKETS = 3
-MIN_CONFIDENCE = 0.05
 # Added to a product's number of baskets, so that a few chance meetings give little confidence.
 SHRINKAGE = 50
 
@@ -46,8 +45,7 @@ def neighbour_weights(purchases: DataFrame) -> DataFrame:
         )
 
     pairs = Baskets(purchases).pairs(MIN_SHARED_BASKETS)
-    votes = pairs.select(F.inline(F.array(vote("a", "b"), vote("b", "a"))))
-    return votes.where(F.col("weight") >= MIN_CONFIDENCE)
+    return pairs.select(F.inline(F.array(vote("a", "b"), vote("b", "a"))))
 
 
 class Recommender:

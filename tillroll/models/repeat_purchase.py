@@ -31,7 +31,7 @@ class Quality:
     share_bought_again: float | None
 
 
-def snapshots(transactions: DataFrame, horizon_days: int) -> DataFrame:
+def snapshots(transactions: DataFrame, horizon_days: int, training_periods: int = TRAINING_PERIODS) -> DataFrame:
     """Each customer as of several cutoffs, and whether they bought within the horizon after it.
 
     `period` 1 has its cutoff one horizon before the last day of data, period 2 two, and so on.
@@ -44,7 +44,7 @@ def snapshots(transactions: DataFrame, horizon_days: int) -> DataFrame:
     age = F.col("age")
     is_past = age >= 0
     return (
-        orders.withColumn("period", F.explode(F.sequence(F.lit(1), F.lit(1 + TRAINING_PERIODS))))
+        orders.withColumn("period", F.explode(F.sequence(F.lit(1), F.lit(1 + training_periods))))
         .withColumn("age", F.datediff(latest_day(purchases), "sale_date") - F.col("period") * horizon_days)
         .where(age >= -horizon_days)
         .groupBy("customer_id", "period")
@@ -100,10 +100,10 @@ def assess(scored: DataFrame) -> Quality:
 
 
 def backtest(
-    transactions: DataFrame, model_path: str, horizon_days: int = 90
+    transactions: DataFrame, model_path: str, horizon_days: int = 90, training_periods: int = TRAINING_PERIODS
 ) -> tuple[DataFrame, Quality]:
     """Train without the last `horizon_days`, save the model, and score customers for those days."""
-    history = materialize(snapshots(transactions, horizon_days))
+    history = materialize(snapshots(transactions, horizon_days, training_periods))
     model = fit_model(history.where(F.col("period") > 1), horizon_days)
     model.save(model_path)
     scored = with_probability(model, history.where(F.col("period") == 1)).select(

@@ -7,16 +7,17 @@ import math
 from fractions import Fraction
 from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import ratio
 from tillroll.operators.components import connected_components
-from tillroll.operators.keys import top_per_key
-from tillroll.session import materialize, spread
+from tillroll.session import SHUFFLE_SETTING, materialize, spread
 
 # Above this many products, a basket is searched for known pairs rather than paired off.
 LARGE_BASKET = 1000
+# A basket is paired off in blocks of about this many products, and each two blocks are a job of their own.
+BLOCK_PRODUCTS = 200
 
 
 class Baskets:
@@ -36,59 +37,56 @@ class Baskets:
         )
 
     @cached_property
-    def _census(self):
-        sizes = self._contents.groupBy("invoice_no").count()
-        return sizes.selectExpr("count(*) AS baskets", "zeroifnull(max(count)) AS largest").first()
-
-    @property
     def count(self) -> int:
         """The number of baskets."""
-        return self._census.baskets
+        return self._contents.select("invoice_no").distinct().count()
 
     def members(self, products: DataFrame) -> DataFrame:
-        """One row per `invoice_no` and `item`, for some of the `products`."""
+        """One row per `invoice_no` and `item`, with its `baskets`, for some of the `products`."""
         contents = spread(self._contents, "invoice_no")
-        return contents.join(products, "stock_code").select("invoice_no", "item")
+        return contents.join(products, "stock_code").select("invoice_no", "item", "baskets")
 
-    def shared(self, at_least: int) -> DataFrame:
-        """The items (`rare`, `common`) that are `shared` by `at_least` baskets.
+    def shared(self, at_least: int, min_share: Fraction = Fraction(0)) -> DataFrame:
+        """The items (`rare`, `common`) `shared` by `at_least` baskets, and by `min_share` of those with either.
 
-        Such a pair must also meet outside the `at_least - 1` largest baskets of its rarer item
+        A pair that needs n baskets must also meet outside the n - 1 largest baskets of its rarer item
         (the prefix filter of Chaudhuri, Ganti and Kaushik, 2006). Where those baskets are large,
         they propose no pairs and are only searched for the pairs found elsewhere. An invoice that
         lists the whole range thus costs no more than its lines.
         """
-        members = self.members(self.products.where(F.col("baskets") >= at_least))
-        if self._census.largest <= self.large_basket:
-            counts = _meetings(members, members)
-        else:
-            counts = self._meetings_around_large_baskets(materialize(members), at_least)
-        return counts.where(F.col("shared") >= at_least)
-
-    def _meetings_around_large_baskets(self, members: DataFrame, at_least: int) -> DataFrame:
+        part, whole = min_share.as_integer_ratio()
+
+        def needed(baskets_of_both: str) -> Column:
+            return F.expr(f"greatest({at_least}, ({part} * ({baskets_of_both}) + {part + whole - 1}) DIV {part + whole})")
+
+        members = materialize(self.members(self.products.where(F.col("baskets") >= at_least)))
         sizes = members.groupBy("invoice_no").agg(F.count("*").alias("size"))
-        in_large = members.join(materialize(sizes.where(F.col("size") > self.large_basket)), "invoice_no")
-        largest = top_per_key(in_large, ["item"], [F.desc("size"), "invoice_no"], at_least - 1)
-        deferred = materialize(largest.select("invoice_no", "item"))
-        proposing = members.join(deferred, ["invoice_no", "item"], "left_anti")
-        # Each list has fewer than `at_least` baskets. A pair that all of them couldn't save is dropped.
-        to_search = deferred.groupBy(F.col("item").alias("rare")).agg(F.collect_list("invoice_no").alias("to_search"))
+        sizes = materialize(sizes.where(F.col("size") > min(BLOCK_PRODUCTS, self.large_basket)))
+        in_large = members.join(sizes.where(F.col("size") > self.large_basket), "invoice_no")
+        rank = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("size"), "invoice_no"))
+        deferred = in_large.withColumn("rank", rank).where(F.col("rank") < needed("2 * baskets"))
+        deferred = materialize(deferred.selectExpr("invoice_no", "item AS rare"))
+        # A pair that all deferred baskets together couldn't save is dropped before they are searched.
         found = materialize(
-            _meetings(proposing, members)
-            .join(materialize(to_search), "rare", "left")
-            .where(F.col("shared") + F.zeroifnull(F.array_size("to_search")) >= at_least)
+            _meetings(members, deferred, sizes, F.expr(f"{whole} * rare_baskets >= {part} * common_baskets"))
+            .withColumn("needed", needed("rare_baskets + common_baskets"))
+            .join(deferred.groupBy("rare").count(), "rare", "left")
+            .where("shared + zeroifnull(count) >= needed")
+            .select("rare", "common", "needed", "shared")
         )
-        held = in_large.select("invoice_no", F.col("item").alias("common"), F.lit(True).alias("is_held"))
+        held = in_large.selectExpr("invoice_no", "item AS common")
+        searched = found.join(deferred, "rare").join(held, held.columns, "left_semi")
         return (
-            found.withColumn("invoice_no", F.explode_outer("to_search"))
-            .join(held, ["invoice_no", "common"], "left")
-            .groupBy("rare", "common")
-            .agg((F.max("shared") + F.count("is_held")).alias("shared"))
+            found.union(searched.selectExpr("rare", "common", "needed", "1"))
+            .groupBy("rare", "common", "needed")
+            .agg(F.sum("shared").alias("shared"))
+            .where("shared >= needed")
+            .drop("needed")
         )
 
-    def pairs(self, at_least: int) -> DataFrame:
+    def pairs(self, at_least: int, min_share: Fraction = Fraction(0)) -> DataFrame:
         """`shared` by stock code, `code_a` before `code_b`, with the baskets of each and of both."""
-        pairs = self.shared(at_least)
+        pairs = self.shared(at_least, min_share)
         for side in ("rare", "common"):
             details = F.struct("stock_code", "baskets").alias(f"{side}_product")
             pairs = pairs.join(self.products.select(F.col("item").alias(side), details), side)
@@ -102,13 +100,35 @@ class Baskets:
         )
 
 
-def _meetings(proposing: DataFrame, members: DataFrame) -> DataFrame:
-    """How often each proposing item meets each more common one. A best seller meets hardly any."""
+def _meetings(members: DataFrame, deferred: DataFrame, sizes: DataFrame, may_pair: Column) -> DataFrame:
+    """How often each item meets each more common one outside its `deferred` baskets.
+
+    The baskets listed in `sizes` are cut into blocks, so that no task makes all pairs of one.
+    """
+    grids = sizes.join(deferred.groupBy("invoice_no").count(), "invoice_no", "left").selectExpr(
+        "invoice_no",
+        f"ceil((size - zeroifnull(count)) / {BLOCK_PRODUCTS}) AS rare_blocks",
+        f"ceil(size / {BLOCK_PRODUCTS}) AS common_blocks",
+    )
+    cell = ["invoice_no", "rare_block", "common_block"]
+    # Adaptive execution goes by bytes and would merge cells that hold few of them but make many pairs.
+    tasks = int(members.sparkSession.conf.get(SHUFFLE_SETTING))
+
+    def side(name: str) -> DataFrame:
+        return members.selectExpr("invoice_no", f"item AS {name}", f"baskets AS {name}_baskets")
+
+    def in_cells(items: DataFrame, name: str, other: str) -> DataFrame:
+        own_block = f"pmod(xxhash64({name}), greatest({name}_blocks, 1)) AS {name}_block"
+        other_blocks = f"explode(sequence(0, greatest({other}_blocks, 1) - 1)) AS {other}_block"
+        placed = items.join(grids, "invoice_no", "left").selectExpr(*items.columns, own_block, other_blocks)
+        return placed.repartition(tasks, *cell)
+
+    proposing = side("rare").join(deferred, deferred.columns, "left_anti")
     return (
-        proposing.withColumnRenamed("item", "rare")
-        .join(members.withColumnRenamed("item", "common").hint("merge"), "invoice_no")
-        .where(F.col("rare") < F.col("common"))
-        .groupBy("rare", "common")
+        in_cells(proposing, "rare", "common")
+        .join(in_cells(side("common"), "common", "rare").hint("merge"), cell)
+        .where((F.col("rare") < F.col("common")) & may_pair)
+        .groupBy("rare", "common", "rare_baskets", "common_baskets")
         .agg(F.count("*").alias("shared"))
     )
 
@@ -189,13 +209,7 @@ def product_families(
     Two products are linked if they share `min_baskets`, and these are `min_share` of the baskets
     that hold either. A family is everything connected by chains of links.
     """
-    both = F.col("pair_baskets")
-    either = F.col("baskets_a") + F.col("baskets_b") - both
-    links = materialize(
-        baskets.pairs(min_baskets)
-        .where(both * min_share.denominator >= either * min_share.numerator)
-        .select(F.col("code_a").alias("a"), F.col("code_b").alias("b"))
-    )
+    links = materialize(baskets.pairs(min_baskets, min_share).selectExpr("code_a AS a", "code_b AS b"))
     roots = connected_components(links)
     sizes = materialize(roots.groupBy("root").agg(F.count("*").alias("size")))
     degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").count()
