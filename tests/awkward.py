@@ -4,6 +4,8 @@ All of it is made up for the tests, including the corrupted text. One business k
 the rows, clocks jump back and forth, and values are drawn from so few choices that ties abound.
 """
 
+import csv
+import io
 import random
 from datetime import timedelta
 from decimal import Decimal
@@ -13,6 +15,7 @@ import pyarrow.parquet as pq
 
 from tests.samples import START, arrow_table, line, sale, sent
 from tillroll.plans.inputs import INPUT_SCHEMAS
+from tillroll.schemas import WIRE_NAMES
 
 CODES = ["A", "B", "b", "C", "D", "E", "", " A", "Ä", "\U0001f600", "\N{FULLWIDTH LATIN CAPITAL LETTER A}", "X" * 21]
 COUNTRIES = ["France", "France", " France ", "FRANCE", "Spain", "", None, "Côte\td'Or", "Y" * 61]
@@ -78,6 +81,8 @@ def _partial(dice: random.Random, schema: str, number: int) -> dict:
         "description": DESCRIPTIONS,
         "customer_id": ["17", "18", "", "Unknown"],
         "batch_id": range(25),
+        "report": ["hour", "weekday"],
+        "slot": [None, 1, 7],
         "hour_of_day": [None, 0, 9, 23],
         "day_of_week": [None, 0, 1, 7, 8],
         "sale_year": [None, 0, 2024, 10_000],
@@ -99,6 +104,17 @@ def _partial(dice: random.Random, schema: str, number: int) -> dict:
     }
 
 
+def _csv_file(number: int) -> dict:
+    """An export with its columns in any order, and now and then a short record. Two are sent twice."""
+    dice, text = random.Random(number % 8), io.StringIO()
+    names, writer = dice.sample(list(WIRE_NAMES), len(WIRE_NAMES)), csv.writer(text)
+    writer.writerow(WIRE_NAMES[name] for name in names)
+    for place in range(dice.randrange(90)):
+        fields = _raw_line(dice, number % 8 * 90 + place)
+        writer.writerow(fields[name] for name in names[: dice.choice([3, *[len(names)] * 9])])
+    return {"file_id": 5 * number, "file_name": "export.csv", "csv_text": text.getvalue()}
+
+
 def write_tables(folder: Path, rows: int = 900) -> str:
     """Write all input tables with about this many rows each, and return their folder."""
     dice = random.Random(7)
@@ -107,7 +123,7 @@ def write_tables(folder: Path, rows: int = 900) -> str:
         "invoice_lines": [_raw_line(dice, number) for number in range(rows)],
         "topic_messages": sent(contents),
         "stored_transactions": [_stored_sale(dice, number) for number in range(rows)],
-        "csv_files": [],
+        "csv_files": [_csv_file(number) for number in range(10)],
     }
     for name, schema in INPUT_SCHEMAS.items():
         if name not in tables:

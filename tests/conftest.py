@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from tests import awkward
 from tillroll.session import CHECKPOINT_SETTING, build_session
 
 
@@ -40,3 +41,9 @@ def medium_data():
 def large_data():
     """Input tables large enough to show a seasonal pattern."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def awkward_data(spark, tmp_path_factory):
+    """Input tables in which nearly every row is awkward."""
+    return awkward.write_tables(tmp_path_factory.mktemp("awkward"))

@@ -6,14 +6,17 @@ import json
 import os
 import random
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.comparing import assert_rows, duck
-from tests.samples import frame
+from tests.samples import START, arrow_table, frame
 from tillroll.jobs.extract import publish_records
 from tillroll.operators.csv_records import RECORD_ORDER, file_audit, lines_of_records, records_of_texts
 from tillroll.operators.messages import decode
 from tillroll.plans.ingest import queries
+from tillroll.plans.inputs import INPUT_SCHEMAS
+from tillroll.plans.statements import statement
 from tillroll.schemas import FIELDS, WIRE_NAMES
 from tillroll.session import session_settings
 from tillroll.sources.csv_files import CHUNK_LINES, read_records
@@ -58,7 +61,7 @@ def test_any_text_splits_as_python_splits_it(spark):
 
 def test_messages_keep_file_order_and_short_records_are_set_aside(spark, tmp_path):
     files = frame(spark, "csv_files", reversed([(n, "export.csv", text) for n, text in enumerate(FILES)]))
-    topic = FolderTopic(spark, tmp_path / "topic", segment_rows=2)
+    topic = FolderTopic(spark, tmp_path / "topic")
     quarantine = BatchTable(spark, tmp_path / "short")
     assert publish_records(records_of_texts(files), topic, quarantine) == 5
     published = decode(topic.read()).orderBy("msg_offset").collect()
@@ -121,3 +124,14 @@ def test_files_reach_the_monthly_dataset(spark, tmp_path):
     files.write.parquet(f"{tmp_path}/csv_files.parquet")
     months = queries.csv_to_dashboard(spark, str(tmp_path))
     assert_rows(months.drop("date_mois"), [(2025, 3, 4.0, 2, 2, 2.0), (None, None, 7.0, 1, 1, 7.0)])
+
+
+def test_awkward_files_give_the_months_of_their_lines(spark, awkward_data, tmp_path):
+    files = duck(awkward_data).sql("SELECT csv_text FROM csv_files ORDER BY file_id").fetchall()
+    records = [record[1:] for (text,) in files for record in expected_lines(text)]
+    lines = arrow_table(INPUT_SCHEMAS["invoice_lines"], [(n, START, *record) for n, record in enumerate(records)])
+    pq.write_table(lines, tmp_path / "invoice_lines.parquet")
+    columns = ("sale_year", "sale_month", "total_revenue", "invoice_count")
+    expected = duck(tmp_path).sql(statement("sales_by_month")).select(*columns).fetchall()
+    assert len(expected) > 3
+    assert_rows(queries.csv_to_dashboard(spark, awkward_data).select(*columns), expected)

@@ -83,7 +83,7 @@ def test_numbers_agree_with_plain_python(spark):
 def test_times_become_instants_and_back_whatever_the_session_zone(spark):
     moments = [datetime(1, 1, 1), datetime(2025, 3, 9, 2, 30, 0, 1), datetime(9999, 12, 31, 23, 59, 59, 999_999)]
     rows = frame(spark, "moment TIMESTAMP_NTZ", [(moment,) for moment in moments])
-    instants = rows.withColumn("instant", dates.to_instant("moment"))
+    instants = rows.withColumn("instant", F.timestamp_micros(dates.epoch_micros("moment")))
     found = instants.select(dates.from_instant("instant"), F.unix_micros("instant")).collect()
     assert [back for back, _ in found] == moments
     assert found[1][1] == 1_741_487_400_000_001

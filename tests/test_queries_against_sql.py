@@ -2,7 +2,6 @@
 
 import pytest
 
-from tests import awkward
 from tests.comparing import assert_matches_sql
 from tillroll.plans.catalog import QUERIES
 from tillroll.plans.statements import has_statement, statement
@@ -10,11 +9,6 @@ from tillroll.plans.statements import has_statement, statement
 STATED = [name for name in QUERIES if has_statement(name)]
 
 
-@pytest.fixture(scope="module")
-def awkward_data(spark, tmp_path_factory):
-    return awkward.write_tables(tmp_path_factory.mktemp("awkward"))
-
-
 @pytest.mark.parametrize("name", STATED)
 def test_on_awkward_tables(spark, awkward_data, name):
     assert_matches_sql(QUERIES[name](spark, awkward_data), statement(name), awkward_data)

@@ -1,29 +1,32 @@
 """Streaming jobs across batch boundaries, restarts and failures. All messages are made up."""
 
 from collections import Counter
-from datetime import timedelta
+from datetime import datetime, timedelta
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows, duck
 from tests.samples import START, frame, line, received, sent
 from tillroll.operators import marts
 from tillroll.plans.streams import queries
-from tillroll.schemas import MESSAGE
+from tillroll.session import work_folder
 from tillroll.sources.database import Connection, Database
+from tillroll.sources.feeds import Feed
 from tillroll.sources.tables import BatchTable
-from tillroll.sources.topics import FolderFeed, FolderTopic
+from tillroll.sources.topics import Subscription
 from tillroll.sources.warehouse import FolderWarehouse
 from tillroll.streaming import live, recovery
+from tillroll.streaming.alerts import ReturnAlerts
 from tillroll.streaming.invoices import InvoiceSessions
-from tillroll.streaming.load import WarehouseLoad
+from tillroll.streaming.load import DeclaredLoad, WarehouseLoad
 from tillroll.streaming.progress import ProgressLog
 from tillroll.streaming.replay import Pace
 from tillroll.streaming.resends import start_dropping_resends
 from tillroll.streaming.runtime import StreamOptions
 
-SEGMENT = 100
 BATCHES = [
     [line("1", "A", "1"), line("1", "A", "9"), line("2", "A", "-5"), b"not json"],
     [line("1", "A", "8"), line("C3", "A")],
@@ -33,19 +36,30 @@ BATCHES = [
 SALES = [("1", 1), ("4", 2), ("5", 3)]
 
 
-@pytest.fixture
-def options(tmp_path):
-    return StreamOptions(f"{tmp_path}/checkpoint", trigger_interval=None, drain=True, state_partitions=2)
+class Source:
+    """A growing input of the rows of `table`, in which every delivery becomes one micro-batch."""
+
+    def __init__(self, spark, folder, table):
+        self.spark, self.folder, self.table, self.deliveries = spark, folder, table, {}
+
+    def deliver(self, rows):
+        self.deliveries[len(self.deliveries)] = frame(self.spark, self.table, rows)
+
+    def open(self, checkpoint="checkpoint", trigger_interval=None):
+        """The stream and the options of a job that starts, or starts again."""
+        schema, path = frame(self.spark, self.table, []).schema, f"{self.folder}/{checkpoint}"
+        feed = Feed(self.spark, f"{path}/feed", schema, self.deliveries.get, F.col(schema.names[0]), 100)
+        return feed.stream(), StreamOptions(path, trigger_interval, drain=True, state_partitions=2, feed=feed)
 
 
 @pytest.fixture
 def topic(spark, tmp_path):
-    return FolderTopic(spark, tmp_path / "topic", MESSAGE, SEGMENT)
+    return Source(spark, tmp_path, "topic_messages")
 
 
 @pytest.fixture
 def feed(spark, tmp_path):
-    return FolderFeed(spark, tmp_path / "feed", frame(spark, "invoice_lines", []).schema, SEGMENT)
+    return Source(spark, tmp_path, "invoice_lines")
 
 
 @pytest.fixture
@@ -54,18 +68,16 @@ def warehouse(spark, tmp_path):
 
 
 def send(topic, numbers=range(len(BATCHES))):
-    """Add these of the `BATCHES` to the topic, each as one segment."""
+    """Deliver these of the `BATCHES`."""
     for number in numbers:
-        messages = sent(BATCHES[number], first_offset=10 * number)
-        topic.extend(frame(topic.spark, "topic_messages", messages), ["msg_offset"], len(messages))
-    return topic.stream(SEGMENT)
+        topic.deliver(sent(BATCHES[number], first_offset=10 * number))
+    return topic
 
 
 def receive(feed, *lines):
-    """Add lines to the feed as one segment."""
-    rows = received(lines, first_id=100 * len(feed.numbers()))
-    feed.extend(frame(feed.spark, "invoice_lines", rows), ["line_id"], len(rows))
-    return feed.stream(SEGMENT)
+    """Deliver lines as one batch."""
+    feed.deliver(received(lines, first_id=100 * len(feed.deliveries)))
+    return feed
 
 
 def after(**span):
@@ -76,36 +88,53 @@ def sold(warehouse):
     return warehouse.read(marts.TRANSACTIONS_TABLE).select("invoice_no", "quantity")
 
 
-def test_keys_are_remembered_across_batches_and_restarts(topic, warehouse, options):
+def test_keys_are_remembered_across_batches_and_restarts(topic, warehouse):
     for numbers in ([0, 1], [2, 3]):
-        WarehouseLoad(warehouse, [marts.KPIS]).start(send(topic, numbers), options).wait()
+        WarehouseLoad(warehouse, [marts.KPIS]).start(*send(topic, numbers).open()).wait()
     assert_rows(sold(warehouse), SALES)
     kpis = warehouse.read(marts.KPIS.table).where("computed_at IS NOT NULL")
     assert_rows(kpis.select("batch_id", "total_units_sold"), [(0, 1), (2, 2), (3, 3)])
 
 
-def test_validating_first_lets_a_correction_through(topic, warehouse, options):
-    WarehouseLoad(warehouse, (), validate_first=True).start(send(topic), options).wait()
+def test_validating_first_lets_a_correction_through(topic, warehouse):
+    WarehouseLoad(warehouse, (), validate_first=True).start(*send(topic).open()).wait()
     assert_rows(sold(warehouse), [*SALES, ("2", 5)])
 
 
-def test_a_new_checkpoint_does_not_pass_for_a_replay(topic, warehouse, tmp_path):
-    stream = send(topic, [0])
+def test_a_new_checkpoint_does_not_pass_for_a_replay(topic, warehouse):
+    send(topic, [0])
     for checkpoint in ("first", "second"):
-        WarehouseLoad(warehouse, ()).start(stream, StreamOptions(f"{tmp_path}/{checkpoint}", None, True)).wait()
+        WarehouseLoad(warehouse, ()).start(*topic.open(checkpoint)).wait()
     assert warehouse.table(marts.TRANSACTIONS_TABLE).numbers() == [0, 1]
 
 
-def test_a_timed_trigger_drains_too(topic, warehouse, tmp_path):
-    options = StreamOptions(f"{tmp_path}/checkpoint", "1 second", drain=True, state_partitions=1)
-    WarehouseLoad(warehouse, ()).start(send(topic), options).wait()
+def test_a_timed_trigger_drains_too_and_reads_each_message_once(topic, warehouse):
+    job = WarehouseLoad(warehouse, ()).start(*send(topic).open(trigger_interval="1 second"))
+    job.wait()
     assert_rows(sold(warehouse), SALES)
+    reports = job.leader.recentProgress
+    assert sum(report.numInputRows for report in reports) == sum(map(len, BATCHES))
+    assert "rocksdbPutCount" in reports[0].stateOperators[0].customMetrics
+
+
+def test_each_batch_stores_its_own_means_and_distinct_counts_and_leaves_no_scratch(spark, topic, warehouse):
+    topic.deliver(sent([line("1", "A", "1"), line("1", "B", "3"), line("2", "A", "2", customer_id="18")]))
+    topic.deliver(sent([line("2", "A", "9"), line("3", "A", "4")], first_offset=10))
+    shared = Path(work_folder(spark, "none")).parent
+    before = set(shared.glob("*"))
+    DeclaredLoad(warehouse).start(*topic.open()).wait()
+    assert set(shared.glob("*")) == before
+    for mart in (marts.BY_COUNTRY, marts.KPIS, marts.BY_MONTH):
+        figures = warehouse.read(mart.table).select("batch_id", mart.column_of(marts.MEAN_AMOUNT), "unique_customers")
+        assert_rows(figures, [(0, 5, 2), (1, 10, 1)])
+    assert warehouse.read(marts.TRANSACTIONS_TABLE).select("row_id").distinct().count() == 4
 
 
 @pytest.mark.parametrize("in_database", [False, True])
-def test_a_failure_between_two_writes_loses_and_doubles_nothing(spark, topic, warehouse, options, in_database):
+def test_a_failure_between_two_writes_loses_and_doubles_nothing(spark, topic, warehouse, in_database):
     target = Database(spark, Connection.embedded(spark)) if in_database else warehouse
-    assert recovery.run_recovery_drill(send(topic), target, options, failing_batch=2)
+    stream, options = send(topic).open()
+    assert recovery.run_recovery_drill(stream, target, options, lambda batch_id: batch_id == 2)
     assert_rows(sold(target), SALES)
     assert_rows(
         recovery.country_cross_check(target),
@@ -113,65 +142,101 @@ def test_a_failure_between_two_writes_loses_and_doubles_nothing(spark, topic, wa
     )
 
 
-def test_progress_is_logged_per_batch(spark, topic, warehouse, options, tmp_path):
-    send(topic)
-    log = ProgressLog(spark, tmp_path / "progress", topic)
-    log.run(WarehouseLoad(warehouse, ()), SEGMENT, options)
+@pytest.mark.parametrize("place", [0, 10])
+def test_the_drill_fails_with_input_left_wherever_the_only_sale_lies(spark, tmp_path, place):
+    messages = frame(spark, "topic_messages", sent([b"not json"] * place + [line("1", "A")] * (12 - place)))
+    warehouse, has_failed = recovery.drill_on_archive(messages, str(tmp_path))
+    assert has_failed
+    assert_rows(sold(warehouse), [("1", 1)])
+
+
+def test_progress_is_logged_per_batch(spark, topic, warehouse, tmp_path):
+    _, options = send(topic).open()
+    log = ProgressLog(spark, tmp_path / "progress")
+    log.run(WarehouseLoad(warehouse, ()), Subscription.to_feed(options.feed), options)
     assert_rows(
         log.read().where("duration_ms > 0").drop("duration_ms"),
         [(0, 4, 1, False, 6, 2), (1, 2, 0, True, 4, 2), (2, 2, 1, False, 2, 3), (3, 2, 1, False, 0, 4)],
     )
 
 
-def test_live_totals_resume_from_their_checkpoint(spark, feed, options, tmp_path):
+def test_live_totals_resume_from_their_checkpoint(spark, feed, tmp_path):
     runs = [
         ([line("1", "A"), line("1", "B", country="Peru")], (Decimal(5), 2, 1, "Peru")),
         ([line("1", "A", "9"), line("1", "C"), line("2", "A", country=None)], (Decimal(10), 4, 2, None)),
     ]
     for lines, expected in runs:
         totals = live.CustomerTotals(spark, tmp_path / "live")
-        totals.start(receive(feed, *lines), options).wait()
+        totals.start(*receive(feed, *lines).open()).wait()
         assert_rows(totals.read().drop("customer_id", "first_purchase", "last_purchase"), [expected])
 
 
-def test_a_late_sale_puts_a_product_back_on_the_board(spark, feed, options, tmp_path):
+def test_a_late_sale_puts_a_product_back_on_the_board(spark, feed, tmp_path):
     runs = [([line("1", "A", "3"), line("1", "B", "2")], "A"), ([line("2", "B", "2")], "B")]
     for lines, best in runs:
         board = live.WeeklyBestSellers(spark, tmp_path / "live", places=1)
-        board.start(receive(feed, *lines), options).wait()
+        board.start(*receive(feed, *lines).open()).wait()
         assert_rows(board.read().select("stock_code", "rank_no"), [(best, 1)])
 
 
-def test_a_far_off_date_is_set_aside_and_closes_no_window(spark, feed, options, tmp_path):
+def test_a_far_off_date_is_set_aside_and_closes_no_window(spark, feed, tmp_path):
     windows = live.HourlyWindows(spark, tmp_path / "live")
     runs = [
         [line("1", "A"), line("2", "A", invoice_date="1/1/2099 0:00"), line("3", "A", invoice_date="")],
         [line("4", "A", **after(hours=24, minutes=5)), line("5", "A", **after(hours=24, minutes=6))],
     ]
     for lines in runs:
-        windows.start(receive(feed, *lines), options).wait()
+        windows.start(*receive(feed, *lines).open()).wait()
     assert_rows(windows.read(), [(START, "France", 2, 2, Decimal(5))])
     reasons = windows.set_aside.read().select("invoice_no", "reason")
     assert_rows(reasons, [("2", "early"), ("3", "undated"), ("5", "late")])
 
 
-def test_a_session_is_appended_once_it_is_quiet_and_then_forgotten(spark, feed, options, tmp_path):
+def test_no_timely_sale_is_lost_to_an_old_or_a_backward_clock(spark, feed, tmp_path):
+    hours = [datetime(9999, 1, 1), START, datetime(1970, 1, 1), datetime(1969, 12, 31, 23)]
+    windows = live.HourlyWindows(spark, tmp_path / "live")
+    for hour in hours:
+        receive(feed, line(str(hour), "A", invoice_date=f"{hour:%m/%d/%Y %H}:05", received_at=hour))
+    windows.start(*feed.open()).wait()
+    assert_rows(windows.read().select("window_start", "line_count"), [(hour, 1) for hour in hours])
+
+
+def test_a_session_outlives_a_restart_and_is_appended_once_it_is_quiet(spark, feed, tmp_path):
     sessions = InvoiceSessions(spark, tmp_path / "sessions")
-    receive(feed, line("1", "A", **after(minutes=0)), line("2", "A", **after(minutes=30)))
+    sessions.start(*receive(feed, line("1", "A", **after(minutes=0)), line("2", "A", **after(minutes=30))).open()).wait()
+    assert_rows(sessions.read().select("invoice_no", "line_count", "product_count"), [("1", 1, None), ("2", 1, None)])
     receive(feed, line("1", "A", **after(minutes=30)), line("1", None, **after(minutes=31)))
-    sessions.start(receive(feed, line("1", "B", **after(minutes=62))), options).wait()
-    figures = ("invoice_no", "line_count", "product_count")
-    assert_rows(sessions.closed.read().select(*figures), [("1", 3, 1), ("2", 1, 1)])
-    assert_rows(sessions.open.read().select("invoice_no", "stock_code"), [("1", "B")])
+    receive(feed, line("1", "B", **after(minutes=92)))
+    job = sessions.start(*receive(feed, line("1", "C", **after(minutes=93))).open())
+    job.wait()
+    assert_rows(sessions.closed().select("invoice_no", "line_count", "product_count"), [("1", 3, 1), ("2", 1, 1)])
+    assert job.leader.lastProgress.stateOperators[0].numRowsTotal == 1
+
+
+@pytest.mark.parametrize(("memory", "bought"), [(timedelta(days=45), 5), (timedelta(milliseconds=1), 0)])
+def test_sales_cover_returns_across_restarts_until_they_are_forgotten(spark, feed, tmp_path, memory, bought):
+    runs = [[line("1", "A", "2"), line("2", "A", "3")], [line("3", "B")], [line("4", "B")], [line("C5", "A", "-6")]]
+    for lines in runs:
+        alerts = ReturnAlerts(spark, tmp_path / "alerts", memory=memory)
+        alerts.start(*receive(feed, *lines).open()).wait()
+    assert_rows(alerts.read().select("units_returned", "units_bought"), [(6, bought)])
+
+
+def test_lines_received_up_to_the_epoch_pass_too(spark, feed, tmp_path):
+    passed, times = BatchTable(spark, tmp_path / "passed"), [datetime(1, 1, 1), datetime(1969, 1, 1), datetime(1970, 1, 1)]
+    stream, options = receive(feed, *(line(str(time), "A", received_at=time) for time in times)).open()
+    start_dropping_resends(stream, passed, options).wait()
+    assert_rows(passed.read().select("received_at"), zip(times))
 
 
-def test_resends_are_dropped_for_a_day_and_keys_are_then_forgotten(spark, feed, options, tmp_path):
+def test_resends_are_dropped_for_a_day_and_keys_are_then_forgotten(spark, feed, tmp_path):
     passed = BatchTable(spark, tmp_path / "passed")
     receive(feed, *[line("1", "A", **after(seconds=n)) for n in range(70)])
     receive(feed, line("1", "A", **after(hours=23)), line(None, "A", **after(hours=23)))
     for day in (5, 6):
         receive(feed, line(str(day), "A", **after(days=day)))
-    start_dropping_resends(receive(feed, line("1", "A", **after(days=7))), passed, options).wait()
+    stream, options = receive(feed, line("1", "A", **after(days=7))).open()
+    start_dropping_resends(stream, passed, options).wait()
     expected = [("1", START), *((key, START + timedelta(days=day)) for key, day in zip("561", (5, 6, 7)))]
     assert_rows(passed.read().select("invoice_no", "received_at"), expected)
 
@@ -197,10 +262,9 @@ def test_a_replay_keeps_its_order_and_its_batch_limit(spark, medium_data):
     assert max(Counter(batch_ids).values()) <= 1000
 
 
-def test_a_long_archive_gets_state_on_disk_and_in_many_partitions():
-    short, long = (Pace(rows, cores=8, heap_bytes=2**32).options("checkpoint") for rows in (10**6, 10**11))
-    assert not short.state_on_disk and short.state_partitions == 8
-    assert long.state_on_disk and long.state_partitions > 1000
+def test_a_long_archive_gets_its_state_in_many_partitions(spark):
+    short, long = (Pace(spark, rows).options("checkpoint") for rows in (10**6, 10**11))
+    assert short.state_partitions == spark.sparkContext.defaultParallelism and long.state_partitions > 1000
 
 
 def test_the_progress_log_accounts_for_the_whole_archive(spark, small_data):

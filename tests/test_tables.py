@@ -67,15 +67,14 @@ def test_partitions_are_replaced_one_by_one(spark, tmp_path):
 
 
 def test_a_folder_topic_continues_its_offsets(spark, tmp_path):
-    topic = topics.FolderTopic(spark, tmp_path, segment_rows=2)
+    topic = topics.FolderTopic(spark, tmp_path)
     for numbers in (range(5), [], range(5, 8)):
         messages = frame(spark, "topic_messages", sent(line(str(n), "A") for n in numbers))
         assert topic.publish(messages.withColumnRenamed("msg_offset", "place"), ["place"]) == len(numbers)
     stored = topic.read().orderBy("msg_offset").collect()
     assert [row.msg_key for row in stored] == [b"%d" % n for n in range(8)]
-    assert topic.backlog({}, stored[4].msg_offset) == 3
-    with pytest.raises(ValueError, match="at least a segment"):
-        topic.stream(batch_limit=1)
+    source = topic.subscribe(f"{tmp_path}/_checkpoint", batch_limit=2)
+    assert [source.backlog({}, 2, stored[last].msg_offset) for last in (1, 3)] == [6, 4]
 
 
 def test_kafka_records_keep_each_key_in_one_task_and_in_order(spark):
@@ -94,8 +93,11 @@ def test_kafka_source_options_columns_and_backlog(spark):
     topic = topics.KafkaTopic(spark, "broker.invalid:9092", "lines")
     assert topic.read_options(500).items() >= {("startingOffsets", "earliest"), ("maxOffsetsPerTrigger", "500")}
     progress = {"latestOffset": {"lines": {"0": 10, "1": 4}}, "endOffset": {"lines": {"0": 7}}}
-    assert topic.backlog(progress, None) == 7
+    assert topic.backlog(progress) == 7
     noon = datetime(2025, 7, 1, 12)
     schema = "offset BIGINT, timestamp TIMESTAMP, key BINARY, value BINARY"
     records = frame(spark, schema, [(3, noon.replace(tzinfo=UTC), b"k", b"v")])
     assert_rows(topics.from_kafka_records(records), [(3, noon, b"k", b"v")])
+    assert topics.from_kafka_records(records.withColumn("partition", F.lit(0)), in_one_order=True).first()[0] == 3
+    with pytest.raises(PySparkException, match="single partition"):
+        topics.from_kafka_records(records.withColumn("partition", F.lit(1)), in_one_order=True).collect()

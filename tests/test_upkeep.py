@@ -5,14 +5,17 @@ from decimal import Decimal
 
 import pytest
 
-from tests.comparing import assert_rows
+from tests.comparing import assert_matches_sql, assert_rows
 from tests.samples import START, frame, line, received, sale, stored
 from tillroll.functions.dates import month_start
 from tillroll.jobs import upkeep
 from tillroll.jobs.reporting import Dashboard
+from tillroll.jobs.retention import Expiry, expire_customers
+from tillroll.jobs.star_schema import MEMBERS, StarSchema
 from tillroll.operators.cleaning import clean_sales
 from tillroll.operators.stored import widened_to_sales, with_replays_counted
 from tillroll.plans import inputs
+from tillroll.plans.statements import statement
 from tillroll.schemas import LINE_KEY, SALE
 from tillroll.sources.tables import BatchTable, KeyedTable, PartitionedTable, SnapshotTable
 
@@ -88,3 +91,33 @@ def test_a_refresh_replaces_the_one_before(spark, small_data, tmp_path):
         totals.append(dashboard.control_totals().collect())
     assert_rows(*totals)
     assert dashboard.read("bi_transactions").count() == 25
+
+
+def test_the_exact_dashboard_counts_replayed_sales_once(spark, awkward_data, tmp_path):
+    dashboard = Dashboard(spark, tmp_path)
+    dashboard.refresh_exactly(inputs.stored(spark, awkward_data))
+    for name in ("kpis", "country"):
+        assert_matches_sql(dashboard.read(f"bi_{name}"), statement(f"exact_{name}"), awkward_data)
+
+
+def test_the_star_schema_has_one_key_per_member_and_a_full_calendar(spark, awkward_data, tmp_path):
+    star = StarSchema(spark, tmp_path)
+    star.build(inputs.stored(spark, awkward_data))
+    keys, rows = [f"{name}_key" for name in MEMBERS], star.read().collect()
+    assert_matches_sql(star.read().drop(*keys), statement("facts_with_attributes"), awkward_data)
+    for key, member in zip(keys, MEMBERS.values()):
+        pairs = {(row[key], row[member]) for row in rows}
+        assert all(len(set(values)) == len(pairs) for values in zip(*pairs))
+    days = {row.sale_date for row in rows} - {None}
+    assert star.dimensions["date"].read().count() == (max(days) - min(days)).days + 2
+
+
+def test_customers_expire_after_the_retention_period_and_only_once(spark, tmp_path):
+    days = {"gone": -366, "edge": -365, "undated": None, "seen later": -400, "Unknown": -400}
+    transactions = stored(spark, [sale(name, "A", day=day, customer_id=name) for name, day in days.items()])
+    last_purchases = {"gone": None, "seen later": START, "no sign": None}
+    rows = [{"customer_id": name, "last_purchase_date": time} for name, time in last_purchases.items()]
+    sales, customers = (SnapshotTable(spark, tmp_path / name) for name in ("sales", "customers"))
+    assert expire_customers(transactions, frame(spark, "customer_partials", rows), sales, customers) == Expiry(1, 1, 1)
+    assert_rows(sales.read().where("invoice_no != customer_id").select("invoice_no", "customer_id"), [("gone", "Unknown")])
+    assert expire_customers(sales.read(), customers.read(), sales, customers) == Expiry(0, 0, 0)

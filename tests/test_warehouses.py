@@ -78,6 +78,16 @@ def test_misfits_are_quarantined_uncut_and_row_ids_stay_unique(spark, warehouse)
         assert sum(row.total_revenue for row in warehouse.read(table).collect()) == Decimal("7.02")
 
 
+def test_totals_beyond_their_declared_range_are_split_and_add_up(spark, tmp_path):
+    lines = [line(str(number), "A", "1999999", "49.99") for number in range(20_001)]
+    warehouse, revenue = FolderWarehouse(spark, tmp_path), 20_001 * 1_999_999 * Decimal("49.99")
+    load_declared_tables(clean_sales(frame(spark, "invoice_lines", received(lines))), warehouse)
+    countries = "SELECT count(*), sum(total_revenue), sum(invoice_count), sum(unique_customers) FROM sales_by_country"
+    assert_rows(warehouse.query(countries), [(2, revenue, 20_001, 1)])
+    products = "SELECT sum(total_revenue), sum(total_qty_sold) FROM sales_by_product"
+    assert_rows(warehouse.query(products), [(revenue, 20_001 * 1_999_999)])
+
+
 def test_the_declared_load_accounts_for_every_sale(spark, medium_data):
     loaded = queries.load_declared_tables(spark, medium_data).collect()
     expected = duck(medium_data).sql(statement("declared_type_violations")).fetchall()

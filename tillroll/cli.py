@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.jobs.end_to_end import run_end_to_end
 from tillroll.jobs.extract import publish_records
 from tillroll.jobs.reporting import Dashboard
-from tillroll.operators.dashboard import LINE_LIMIT
 from tillroll.operators.marts import TRANSACTIONS_TABLE
 from tillroll.operators.messages import as_lines
 from tillroll.plans.catalog import QUERIES
@@ -24,7 +23,7 @@ from tillroll.streaming.alerts import ReturnAlerts
 from tillroll.streaming.funnel import DailyFunnel
 from tillroll.streaming.invoices import InvoiceSessions
 from tillroll.streaming.live import CountryTotals, CustomerTotals, HourlyWindows, WeeklyBestSellers
-from tillroll.streaming.load import DeclaredLoad, WarehouseLoad
+from tillroll.streaming.load import DeclaredLoad, ExistingLoad, WarehouseLoad
 from tillroll.streaming.progress import ProgressLog
 from tillroll.streaming.runtime import DEFAULT_TRIGGER_INTERVAL, LiveJob, StreamOptions
 
@@ -39,13 +38,15 @@ LIVE_JOBS: dict[str, Callable[[SparkSession, str], LiveJob]] = {
     "sessions": InvoiceSessions,
     "return-alerts": ReturnAlerts,
 }
+# These compare the arrival of different invoices, which a topic of several partitions doesn't tell.
+IN_ONE_ORDER = {"customer-totals", "sessions", "return-alerts"}
 
 
 def publish(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> None:
     """Publish the records of CSV files as messages."""
     count = publish_records(
         read_records(spark, settings.csv_path),
-        settings.topic(spark, args.batch_limit),
+        settings.topic(spark),
         BatchTable(spark, settings.folder("short_records")),
     )
     print(f"Published {count} messages.")
@@ -53,17 +54,21 @@ def publish(spark: SparkSession, settings: Settings, args: argparse.Namespace) -
 
 def load(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> None:
     """Stream the messages into the eight warehouse tables, and log each batch's progress."""
-    kind = DeclaredLoad if args.declared else WarehouseLoad
-    job = kind(settings.warehouse(spark), validate_first=args.validate_first)
-    progress = ProgressLog(spark, settings.folder("progress"), settings.topic(spark, args.batch_limit))
-    progress.run(job, args.batch_limit, _stream_options(settings.folder("checkpoint"), args))
+    warehouse = settings.warehouse(spark, args.existing)
+    if args.existing:
+        job = ExistingLoad(warehouse, BatchTable(spark, settings.folder("misfit_sales")), args.validate_first)
+    else:
+        job = (DeclaredLoad if args.declared else WarehouseLoad)(warehouse, validate_first=args.validate_first)
+    options = _stream_options(settings.folder("checkpoint"), args)
+    source = settings.topic(spark).subscribe(options.checkpoint, args.batch_limit)
+    ProgressLog(spark, settings.folder("progress")).run(job, source, options)
 
 
 def watch(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> None:
     """Keep a live table current from the topic."""
-    lines = as_lines(settings.topic(spark, args.batch_limit).stream(args.batch_limit))
     options = _stream_options(settings.folder(f"live/{args.name}/checkpoint"), args)
-    _live_job(spark, settings, args.name).start(lines, options).wait()
+    source = settings.topic(spark).subscribe(options.checkpoint, args.batch_limit, args.name in IN_ONE_ORDER)
+    _live_job(spark, settings, args.name).start(as_lines(source.messages), options.fed_by(source.feed)).wait()
 
 
 def show(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> None:
@@ -73,12 +78,12 @@ def show(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> N
 
 def report(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> None:
     """Refresh the dashboard's eight datasets from the warehouse."""
-    warehouse, line_limit = settings.warehouse(spark), args.line_limit or None
+    warehouse = settings.warehouse(spark)
     dashboard = Dashboard(spark, settings.folder("exact_dashboard" if args.exact else "dashboard"))
     if args.exact:
-        dashboard.refresh_exactly(warehouse.read(TRANSACTIONS_TABLE), line_limit)
+        dashboard.refresh_exactly(warehouse.read(TRANSACTIONS_TABLE), args.line_limit)
     else:
-        dashboard.refresh(warehouse.read, line_limit)
+        dashboard.refresh(warehouse.read, args.line_limit)
     dashboard.control_totals().show(truncate=False)
 
 
@@ -88,7 +93,7 @@ def run(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> No
     run_end_to_end(
         read_records(spark, settings.csv_path),
         BatchTable(spark, settings.folder("short_records")),
-        settings.topic(spark, args.batch_limit),
+        settings.topic(spark),
         settings.warehouse(spark),
         dashboard,
         StreamOptions(settings.folder("checkpoint"), trigger_interval=None),
@@ -153,8 +158,10 @@ def build_parser(defaults: Settings) -> argparse.ArgumentParser:
     add([load, watch], "--trigger-interval", default=DEFAULT_TRIGGER_INTERVAL, help="empty: batch after batch")
     add([load, watch], "--drain", action="store_true", help="stop once the backlog is loaded")
     add([load], "--validate-first", action="store_true", help="let a valid line replace an invalid first one")
-    add([load], "--declared", action="store_true", help="narrow column types, row ids and write times")
-    add([report], "--line-limit", type=int, default=LINE_LIMIT, help="rows of the line dataset; 0: all")
+    tables = of[load].add_mutually_exclusive_group()
+    tables.add_argument("--declared", action="store_true", help="narrow column types, row ids and write times")
+    tables.add_argument("--existing", action="store_true", help="append to the database's tables as they stand")
+    add([report], "--line-limit", type=int, help="the most rows of the line dataset; by default all")
     add([report], "--exact", action="store_true", help="true means and distinct counts, from the sales")
     add([watch, show], "name", choices=LIVE_JOBS)
     add([sql], "text")
@@ -175,4 +182,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("tillroll").setLevel(logging.INFO)
     settings = replace(defaults, **{name: getattr(args, name) for name in (*VARIABLES.values(), "export_names")})
-    args.action(build_session(master=args.master), settings, args)
+    spark = build_session(master=args.master)
+    if args.action is not query:
+        settings.check_home(spark)
+    args.action(spark, settings, args)

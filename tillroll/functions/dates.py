@@ -1,5 +1,7 @@
 """Calendar fields of zone-less timestamps. Arguments are column names."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from pyspark.sql import functions as F
 FRENCH_WEEKDAYS = ("Dimanche", "Lundi", "Mardi", "Mercredi", "Jeudi", "Vendredi", "Samedi")
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_TEN_THOUSAND_YEARS = timedelta(days=3_652_425) // timedelta(microseconds=1)
 
 
 def calendar_fields(moment: str) -> dict[str, Column]:
@@ -29,6 +32,11 @@ def week_start(moment: str) -> Column:
     return F.trunc(F.to_date(moment), "week")
 
 
+def hour_start(moment: str) -> Column:
+    """The full hour at or before the time."""
+    return F.expr(f"CAST(date({moment}) AS TIMESTAMP_NTZ) + make_dt_interval(0, hour({moment}))")
+
+
 def month_number(day: str) -> Column:
     """A number that rises by one with every calendar month."""
     return F.expr(f"year({day}) * 12 + month({day})")
@@ -57,9 +65,17 @@ def epoch_micros(moment: str) -> Column:
     return F.expr(f"bigint(CAST({moment} - {_EPOCH} AS DECIMAL(20, 6)) * 1000000)")
 
 
-def to_instant(moment: str) -> Column:
-    """The instant that a zone-less UTC time names. Watermarks accept only instants."""
-    return F.timestamp_micros(epoch_micros(moment))
+def event_time(micros: Column) -> Column:
+    """A clock for watermarks, from `epoch_micros`.
+
+    A watermark starts at 1970 and drops whatever isn't later, so this clock runs far ahead.
+    """
+    return F.timestamp_micros(micros + _TEN_THOUSAND_YEARS)
+
+
+def duration(span: timedelta) -> str:
+    """A span of time as watermarks and windows take it."""
+    return f"{span // timedelta(milliseconds=1)} milliseconds"
 
 
 def from_instant(instant: str) -> Column:

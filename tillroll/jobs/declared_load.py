@@ -6,15 +6,18 @@ from pyspark.sql.types import StructType
 
 from tillroll.functions.dates import utc_now
 from tillroll.operators import marts
-from tillroll.operators.declared import narrowed, with_violation
+from tillroll.operators.declared import narrowed, split_overflowing, with_violation
 from tillroll.schemas import AUDIT_COLUMNS, DECLARED_TABLES
-from tillroll.session import materialize, side_by_side
+from tillroll.session import side_by_side
+from tillroll.sources.scratch import Scratch
 from tillroll.sources.warehouse import Warehouse
 
 STORED_SCHEMAS = {table: StructType([*declared, *AUDIT_COLUMNS]) for table, declared in DECLARED_TABLES.items()}
 
 # In `monotonically_increasing_id`, these lower bits count a task's rows and the others name the task.
 _PLACE_BITS = 33
+# A batch's row ids start at this multiple of its id. A bulk load may run on into the following ids.
+IDS_PER_BATCH = 2**32
 
 
 def quarantine_of(table: str) -> str:
@@ -22,32 +25,37 @@ def quarantine_of(table: str) -> str:
     return f"{table}_quarantine"
 
 
+def next_batch_id(warehouse: Warehouse) -> int:
+    """The first batch id after all stored batches whose row ids are all free."""
+    last_ids = (warehouse.read(table).agg(F.max("row_id")).first()[0] or -1 for table in DECLARED_TABLES)
+    return max(*map(warehouse.last_batch_id, DECLARED_TABLES), max(last_ids) // IDS_PER_BATCH) + 1
+
+
 def load_declared_tables(sales: DataFrame, warehouse: Warehouse, batch_id: int | None = None) -> int:
     """Append the sales that fit, and their country and product totals; return the batch id.
 
-    Stored rows get a unique `row_id` and their time of insertion. A row with a value too long or
-    too large goes, uncut, to its table's quarantine. To finish a load that failed, pass its
-    `batch_id`.
+    Stored rows get a unique `row_id` and their time of insertion. A sale with a value too long or
+    too large goes, uncut, to the quarantine. A total too large for its column is split over several
+    rows, so totals always add up to the stored sales. To finish a load that failed, pass its `batch_id`.
     """
     if batch_id is None:
         for table, schema in STORED_SCHEMAS.items():
             warehouse.create(table, schema)
-        batch_id = max(map(warehouse.last_batch_id, DECLARED_TABLES)) + 1
-
-    def checked(table: str, rows: DataFrame) -> DataFrame:
-        # Serial numbers are written down with the rows, so a retried task gives them the same ids.
-        judged = with_violation(rows, DECLARED_TABLES[table])
-        return materialize(judged.withColumn("serial", F.monotonically_increasing_id()))
+        batch_id = next_batch_id(warehouse)
 
-    lines = checked(marts.TRANSACTIONS_TABLE, sales)
-    fitting = lines.where(F.col("violation").isNull())
-    totals = {mart.table: mart.summarize(fitting) for mart in (marts.BY_COUNTRY, marts.BY_PRODUCT)}
+    with Scratch(sales.sparkSession) as scratch:
 
-    def store(table: str) -> None:
-        rows = checked(table, totals[table]) if table in totals else lines
-        _store(rows, warehouse, table, batch_id)
+        def checked(table: str, rows: DataFrame) -> DataFrame:
+            # Serial numbers are written down with the rows, so a retried task gives them the same ids.
+            judged = with_violation(rows, DECLARED_TABLES[table])
+            return scratch.table(judged.withColumn("serial", F.monotonically_increasing_id()))
 
-    side_by_side(sales.sparkSession, store, DECLARED_TABLES)
+        tables = {marts.TRANSACTIONS_TABLE: checked(marts.TRANSACTIONS_TABLE, sales)}
+        fitting = tables[marts.TRANSACTIONS_TABLE].where(F.col("violation").isNull())
+        for mart in (marts.BY_COUNTRY, marts.BY_PRODUCT):
+            totals = split_overflowing(mart.summarize(fitting), DECLARED_TABLES[mart.table], mart.summed)
+            tables[mart.table] = checked(mart.table, totals)
+        side_by_side(sales.sparkSession, lambda table: _store(tables[table], warehouse, table, batch_id), tables)
     return batch_id
 
 
@@ -63,10 +71,7 @@ def _store(checked: DataFrame, warehouse: Warehouse, table: str, batch_id: int)
     warehouse.create(table, STORED_SCHEMAS[table])
     misfits = checked.where(~fits).drop("serial")
     warehouse.create(quarantine_of(table), misfits.schema)
-    last_id = 0
-    if warehouse.last_batch_id(table) >= 0:
-        last_id = warehouse.read(table).agg(F.zeroifnull(F.max("row_id"))).first()[0]
-    audit = {"row_id": _numbers_from_one(checked) + last_id, "inserted_at": utc_now()}
+    audit = {"row_id": _numbers_from_one(checked) + batch_id * IDS_PER_BATCH, "inserted_at": utc_now()}
     stored = narrowed(checked.where(fits), declared).withColumns(audit).drop("violation", "serial")
     warehouse.append(table, stored, batch_id)
     warehouse.append(quarantine_of(table), misfits, batch_id)

@@ -24,5 +24,6 @@ def run_end_to_end(
 ) -> None:
     """Publish CSV records, load the topic until it is drained, and refresh the dashboard."""
     publish_records(records, topic, quarantine)
-    WarehouseLoad(warehouse).start(topic.stream(batch_limit), replace(options, drain=True)).wait()
+    source = topic.subscribe(options.checkpoint, batch_limit)
+    WarehouseLoad(warehouse).start(source.messages, replace(options, drain=True, feed=source.feed)).wait()
     dashboard.refresh(warehouse.read)

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.money import FINE_AMOUNT
 from tillroll.operators import marts
-from tillroll.operators.dashboard import DATASETS, LINE_LIMIT, LINES_DATASET, line_dataset
-from tillroll.operators.stored import with_calendar
+from tillroll.operators.dashboard import DATASETS, LINES_DATASET, line_dataset
+from tillroll.operators.stored import with_calendar, without_replays
 from tillroll.session import side_by_side
 from tillroll.sources.tables import SnapshotTable
 
@@ -22,17 +22,16 @@ class Dashboard:
         names = (LINES_DATASET, *(dataset.name for dataset in DATASETS))
         self._tables = {name: SnapshotTable(spark, f"{path}/{name}") for name in names}
 
-    def refresh(
-        self, read_table: Callable[[str], DataFrame], line_limit: int | None = LINE_LIMIT
-    ) -> None:
+    def refresh(self, read_table: Callable[[str], DataFrame], line_limit: int | None = None) -> None:
         """Replace all datasets from the eight warehouse tables, which `read_table` gives by name."""
         fresh = {LINES_DATASET: line_dataset(read_table(marts.TRANSACTIONS_TABLE), line_limit)}
         for dataset in DATASETS:
             fresh[dataset.name] = dataset.from_partials(read_table(dataset.mart.table))
         self._publish(fresh)
 
-    def refresh_exactly(self, sales: DataFrame, line_limit: int | None = LINE_LIMIT) -> None:
-        """Replace all datasets from the stored sales alone, with true means and distinct counts."""
+    def refresh_exactly(self, transactions: DataFrame, line_limit: int | None = None) -> None:
+        """Replace all datasets from the stored sales, each counted once, with true means and distinct counts."""
+        sales = without_replays(transactions)
         fresh = {dataset.name: dataset.from_sales(with_calendar(sales)) for dataset in DATASETS}
         self._publish({LINES_DATASET: line_dataset(sales, line_limit), **fresh})
 

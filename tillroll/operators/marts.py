@@ -48,6 +48,11 @@ class Mart:
     measures: dict[str, Measure]
     known_customers_only: bool = False
 
+    @property
+    def summed(self) -> list[str]:
+        """The columns that the dashboard adds up over a group's rows."""
+        return [name for name, measure in self.measures.items() if measure.of_batches == SUM]
+
     def column_of(self, measure: Measure) -> str | None:
         """The column that holds `measure`, if there is one."""
         return next((name for name, held in self.measures.items() if held == measure), None)
@@ -147,3 +152,11 @@ BY_CUSTOMER = Mart(
     known_customers_only=True,
 )
 MARTS = (BY_COUNTRY, BY_PRODUCT, KPIS, BY_HOUR, BY_MONTH, BY_WEEKDAY, BY_CUSTOMER)
+
+
+def totalled_columns(table: str) -> list[str | None]:
+    """What to sum for the revenue, lines and units that a warehouse table records; None for those it doesn't."""
+    if table == TRANSACTIONS_TABLE:
+        return ["total_amount", "1", "quantity"]
+    mart = next(mart for mart in MARTS if mart.table == table)
+    return [mart.column_of(measure) for measure in (REVENUE, LINES, UNITS)]

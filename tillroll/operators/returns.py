@@ -1,5 +1,6 @@
 """Returns set against sales. The input is movements, as `cleaning.clean_movements` makes them."""
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -90,14 +91,17 @@ def match_to_sales(movements: DataFrame) -> DataFrame:
     )
 
 
-def excess_returns(returns: DataFrame, sales: DataFrame, period: timedelta) -> DataFrame:
+def excess_returns(
+    returns: DataFrame, sales: DataFrame, period: timedelta, store: Callable[[DataFrame], DataFrame] = materialize
+) -> DataFrame:
     """The returns of more units than their customer bought of the product shortly before.
 
     A sale counts if it has a lower `line_id` and was received within `period` up to the return.
     No return is ever paired with its sales, so one busy customer and product cost only their lines.
+    `store` keeps the one intermediate table.
     """
     returns = returns.withColumnRenamed("units", "units_returned")
-    readings = materialize(_with_units_bought(returns, sales, PURCHASE_KEY, period))
+    readings = store(_with_units_bought(returns, sales, PURCHASE_KEY, period))
     overtaken = readings.where("is_overtaken")
     if not overtaken.isEmpty():
         readings = readings.where("NOT is_overtaken").unionByName(_recounted(overtaken, sales, period))

@@ -1,5 +1,7 @@
 """Views of the stored transactions table that many reports share."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,20 +10,25 @@ from tillroll.operators.cleaning import IS_KNOWN_CUSTOMER
 from tillroll.operators.keys import first_per_key
 from tillroll.schemas import AMOUNT, LINE_KEY, PRICE
 
+# The columns that can tell which row was written first. A table has at least one of them.
+_WRITE_ORDER = ("row_id", "batch_id", "inserted_at")
+
 
 def without_replays(transactions: DataFrame) -> DataFrame:
     """The first stored row of every business key; later ones come from batches that ran again."""
-    return first_per_key(transactions, LINE_KEY, "row_id")
+    return first_per_key(transactions, LINE_KEY, next(name for name in _WRITE_ORDER if name in transactions.columns))
 
 
-def with_replays_counted(transactions: DataFrame) -> DataFrame:
-    """`without_replays`, with the number of later rows of each key in `copies_removed`."""
-    details = F.struct(*(name for name in transactions.columns if name not in LINE_KEY))
+def with_replays_counted(
+    rows: DataFrame, key: Sequence[str] = tuple(LINE_KEY), order: Sequence[str] = ("row_id",)
+) -> DataFrame:
+    """The first row of every key in `order`, with the number of its later rows in `copies_removed`."""
+    details = F.struct(*(name for name in rows.columns if name not in key))
     return (
-        transactions.groupBy(LINE_KEY)
-        .agg(F.min_by(details, "row_id").alias("first"), (F.count("*") - 1).alias("copies_removed"))
+        rows.groupBy(*key)
+        .agg(F.min_by(details, F.struct(*order)).alias("first"), (F.count("*") - 1).alias("copies_removed"))
         .select("*", "first.*")
-        .select(*transactions.columns, "copies_removed")
+        .select(*rows.columns, "copies_removed")
     )
 
 

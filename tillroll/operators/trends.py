@@ -11,6 +11,8 @@ from tillroll.functions.dates import calendar_fields, each_day, month_number, mo
 from tillroll.functions.money import ratio
 from tillroll.operators.stored import dated
 
+_BRIDGE_AMOUNT = "decimal(24, 2)"
+
 
 def sales_cube(transactions: DataFrame) -> DataFrame:
     """Revenue, lines, orders and customers for every subset of country, month and weekday.
@@ -117,3 +119,41 @@ def daily_revenue_trend(transactions: DataFrame) -> DataFrame:
             "running_revenue": F.sum("revenue").over(so_far),
         }
     )
+
+
+def revenue_bridge(transactions: DataFrame) -> DataFrame:
+    """Each country's change of revenue from month to month, split by its causes.
+
+    Products sold in only one of the two months are gained or lost. For the others, the volume effect
+    values the change of units at the earlier month's mean price, and the price effect is the rest.
+    """
+    sales = dated(transactions).where("quantity > 0").withColumn("sold_in", month_start("sale_date"))
+    months = sales.groupBy("country", "stock_code", "sold_in").agg(
+        F.sum("total_amount").alias("amount"), F.sum("quantity").alias("units")
+    )
+    # Every month is compared twice: as the current one, and as the one before the next.
+    products = (
+        months.withColumn("lag", F.explode(F.lit([0, 1])))
+        .groupBy("country", "stock_code", F.add_months("sold_in", "lag").alias("month_start"))
+        .agg(
+            *(F.expr(f"sum(IF(lag = 0, {name}, NULL)) AS {name}") for name in ("amount", "units")),
+            *(F.expr(f"sum(IF(lag = 1, {name}, NULL)) AS old_{name}") for name in ("amount", "units")),
+        )
+        .where(F.col("month_start") <= sales.agg(F.max("sold_in")).scalar())
+        .withColumn("cents", F.expr("CAST(old_amount * 100 AS DECIMAL(20, 0)) * (units - old_units)"))
+        .withColumn("rest", F.expr("cents % old_units"))
+    )
+    # Whole-number arithmetic rounds once, where a decimal quotient would be rounded twice.
+    volume = "((cents - rest) / old_units + IF(2 * abs(rest) >= old_units, int(sign(rest)), 0)) / 100"
+    sums = {
+        "previous_revenue": "old_amount",
+        "revenue": "amount",
+        "gained_revenue": "IF(old_units IS NULL, amount, 0)",
+        "lost_revenue": "IF(units IS NULL, old_amount, 0)",
+        "volume_effect": volume,
+    }
+    bridge = products.groupBy("country", "month_start").agg(
+        *(F.expr(f"zeroifnull(sum({value}))").cast(_BRIDGE_AMOUNT).alias(name) for name, value in sums.items())
+    )
+    rest = F.expr("revenue - previous_revenue - gained_revenue - volume_effect + lost_revenue")
+    return bridge.withColumn("price_effect", rest.cast(_BRIDGE_AMOUNT))

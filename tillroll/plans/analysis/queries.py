@@ -32,6 +32,11 @@ def monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(trends.monthly_growth(stored(spark, data_dir)))
 
 
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each country's monthly change of revenue, explained by price, volume and gained and lost products."""
+    return trends.revenue_bridge(stored(spark, data_dir))
+
+
 def daily_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """A gap-free daily revenue series per country with a seven-day mean and a running total."""
     return as_doubles(trends.daily_revenue_trend(stored(spark, data_dir)))

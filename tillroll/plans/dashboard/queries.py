@@ -28,7 +28,7 @@ def _sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish all eight datasets; return the rows and revenue that each was written with."""
     published = Dashboard(spark, work_folder(spark, "dashboard"))
-    published.refresh(partial(stored, spark, data_dir))
+    published.refresh(partial(stored, spark, data_dir), dashboard.LINE_LIMIT)
     return published.control_totals()
 
 

@@ -1,6 +1,6 @@
 """Queries that bring raw input into topics, tables and databases."""
 
-import uuid
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,13 +35,13 @@ def _pace_for(files: DataFrame) -> Pace:
     text = F.col("csv_text")
     line_breaks = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n")))
     line_count = files.agg(F.zeroifnull(F.sum(line_breaks))).first()[0]
-    return Pace.of(files.sparkSession, line_count)
+    return Pace(files.sparkSession, line_count)
 
 
 def publish_csv_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every complete CSV record as a keyed JSON message; return the topic, decoded."""
     files, folder = csv_files(spark, data_dir), work_folder(spark, "publish")
-    topic = FolderTopic(spark, f"{folder}/topic", _TRACEABLE_MESSAGE, _pace_for(files).segment_rows)
+    topic = FolderTopic(spark, f"{folder}/topic", _TRACEABLE_MESSAGE)
     publish_records(records_of_texts(files), topic, BatchTable(spark, f"{folder}/short_records"))
     as_text = (F.col(name).cast("string") for name in ("msg_key", "msg_value"))
     return decode(topic.read()).select("file_id", "record_no", *as_text, *FIELDS)
@@ -54,7 +54,7 @@ def csv_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     run_end_to_end(
         records_of_texts(files),
         BatchTable(spark, f"{folder}/short_records"),
-        FolderTopic(spark, f"{folder}/topic", segment_rows=pace.segment_rows),
+        FolderTopic(spark, f"{folder}/topic"),
         FolderWarehouse(spark, f"{folder}/warehouse"),
         dashboard,
         pace.options(f"{folder}/checkpoint"),
@@ -99,12 +99,13 @@ def load_declared_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def database_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the stored sales to a new database table and query it for those of positive amount.
+    """Copy the stored sales to a database table and query it for those of positive amount.
 
-    The database is the one the environment names, or else an embedded one.
+    The database is the one the environment names, or else an embedded one. TILLROLL_SALES_COPY may
+    name the table, which holds one copy however often this runs.
     """
     database = Database(spark, Connection.configured() or Connection.embedded(spark))
-    sales, table = stored(spark, data_dir), f"sales_{uuid.uuid4().hex}"
+    sales, table = stored(spark, data_dir), os.environ.get("TILLROLL_SALES_COPY", "tillroll_sales_copy")
     database.create(table, sales.schema)
     database.append(table, spread(sales, "row_id"), batch_id=0)
     columns = ", ".join(f'"{name}"' for name in sales.drop("inserted_at").columns)

@@ -46,6 +46,16 @@ INPUT_SCHEMAS = {
         avg_order_value DOUBLE, total_units_bought BIGINT, last_purchase_date TIMESTAMP_NTZ""",
 }
 
+# The per-batch rows as a warehouse holds them that gives each an id and tags it with its batch.
+_TAGS = "row_id BIGINT, batch_id BIGINT"
+INPUT_SCHEMAS |= {
+    f"{report}_batches": f"{_TAGS}, {INPUT_SCHEMAS[f'{report}_partials'].replace('row_id BIGINT,', '')}"
+    for report in ("country", "product", "month", "customer")
+} | {
+    "slot_batches": f"""{_TAGS}, report STRING, slot INT, total_revenue DOUBLE, transaction_count BIGINT,
+        avg_order_value DOUBLE"""
+}
+
 # Warehouse table -> the input table that holds what earlier loads left in it.
 STORED_TABLES = {
     marts.TRANSACTIONS_TABLE: STORED_TRANSACTIONS,

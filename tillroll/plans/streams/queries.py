@@ -1,39 +1,45 @@
 """Queries that replay a whole archived feed through a streaming job and return its final tables."""
 
+import logging
 import math
-from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.dates import epoch_micros
 from tillroll.functions.money import as_doubles
+from tillroll.jobs.restore import Growth, restore_table
 from tillroll.operators.marts import TRANSACTIONS_TABLE
 from tillroll.operators.messages import as_lines
-from tillroll.plans.inputs import invoice_lines, topic_messages
+from tillroll.plans.inputs import STORED_TABLES, invoice_lines, stored, topic_messages
 from tillroll.schemas import LINE_KEY
 from tillroll.session import work_folder
+from tillroll.sources.database import Connection, Database
+from tillroll.sources.existing import ExistingTables
 from tillroll.sources.tables import BatchTable
-from tillroll.sources.topics import DEFAULT_BATCH_LIMIT, FolderTopic
+from tillroll.sources.topics import DEFAULT_BATCH_LIMIT, Subscription
 from tillroll.sources.warehouse import FolderWarehouse
 from tillroll.streaming import live, recovery
 from tillroll.streaming.alerts import ReturnAlerts
+from tillroll.streaming.enrichment import EnrichedSales
 from tillroll.streaming.funnel import DailyFunnel
 from tillroll.streaming.invoices import InvoiceSessions
-from tillroll.streaming.load import WarehouseLoad
+from tillroll.streaming.load import ExistingLoad, WarehouseLoad
 from tillroll.streaming.progress import ProgressLog
 from tillroll.streaming.replay import Replay, start_copy
 from tillroll.streaming.resends import start_dropping_resends
 from tillroll.streaming.runtime import LiveJob
 
-_BY_RECEIPT = ("received_at", "line_id")
+log = logging.getLogger(__name__)
 
 
-def _replay(archive: DataFrame, order: Sequence[str], batch_limit: int | None = None) -> Replay:
-    return Replay(archive, order, work_folder(archive.sparkSession, "replay"), batch_limit)
+def _replay(archive: DataFrame, position: Column, batch_limit: int | None = None) -> Replay:
+    return Replay([archive], position, work_folder(archive.sparkSession, "replay"), batch_limit)
 
 
 def _replay_messages(spark: SparkSession, data_dir: str) -> Replay:
-    return _replay(topic_messages(spark, data_dir), ["msg_offset"])
+    return _replay(topic_messages(spark, data_dir), F.col("msg_offset"))
 
 
 def _new_warehouse(spark: SparkSession) -> FolderWarehouse:
@@ -66,15 +72,45 @@ def stream_load_eight_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fail a load between two writes and resume it; return both tables' figures per country."""
-    replay, warehouse = _replay_messages(spark, data_dir), _new_warehouse(spark)
-    recovery.run_recovery_drill(replay.stream(), warehouse, replay.options)
+    warehouse, has_failed = recovery.drill_on_archive(topic_messages(spark, data_dir), work_folder(spark, "drill"))
+    if not has_failed:
+        log.warning("The load ran without a failure, since no sale comes before the last message.")
     return as_doubles(recovery.country_cross_check(warehouse))
 
 
+def stream_append_existing_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the stream to a database's eight unaltered tables, through a failure; say how each grew.
+
+    The database is the one the environment names, or else an embedded one. Tables that it lacks are
+    first restored from the stored ones.
+    """
+    database = Database(spark, Connection.configured() or Connection.embedded(spark))
+    for table, name in STORED_TABLES.items():
+        restore_table(database, name, stored(spark, data_dir, table))
+    growths = [Growth(database, table, name) for table, name in STORED_TABLES.items()]
+    replay, misfits = _replay_messages(spark, data_dir), BatchTable(spark, work_folder(spark, "misfit-sales"))
+    recovery.run_recovery_drill(
+        replay.stream(),
+        ExistingTables(database, STORED_TABLES),
+        replay.options,
+        load_into=lambda warehouse: ExistingLoad(warehouse, misfits),
+    )
+    return reduce(DataFrame.unionByName, (growth.so_far() for growth in growths))
+
+
+def stream_enrich_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each streamed sale with the product's last price and the customer's past, from the stored sales."""
+    enriched = EnrichedSales(stored(spark, data_dir), work_folder(spark, "enriched"))
+    replay = _replay_messages(spark, data_dir)
+    enriched.start(as_lines(replay.stream()), replay.options).wait()
+    shown = {name: F.col(name).cast("double") for name in ("unit_price", "total_amount")}
+    return enriched.read().withColumns(shown).withColumnRenamed("line_id", "msg_offset")
+
+
 def stream_limited_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the backlog in batches of 1,000 messages or a tenth of it; say which batch took each."""
     messages = topic_messages(spark, data_dir)
-    replay = _replay(messages, ["msg_offset"], max(DEFAULT_BATCH_LIMIT, math.ceil(messages.count() / 10)))
+    replay = _replay(messages, F.col("msg_offset"), max(DEFAULT_BATCH_LIMIT, math.ceil(messages.count() / 10)))
     target = BatchTable(spark, work_folder(spark, "delivered"))
     start_copy(replay.stream(), target, replay.options).wait()
     return target.read().select(
@@ -89,9 +125,9 @@ def stream_limited_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_progress_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per batch of the eight-table load: rows read and written, duration, backlog and known keys."""
     replay = _replay_messages(spark, data_dir)
-    log = ProgressLog(spark, work_folder(spark, "progress"), FolderTopic(spark, replay.feed.folder.path))
-    log.run(WarehouseLoad(_new_warehouse(spark)), replay.pace.batch_limit, replay.options)
-    return log.read()
+    progress = ProgressLog(spark, work_folder(spark, "progress"))
+    progress.run(WarehouseLoad(_new_warehouse(spark)), Subscription.to_feed(replay.feed), replay.options)
+    return progress.read()
 
 
 def stream_country_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +155,7 @@ def stream_daily_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_bounded_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop lines resent within 24 hours; say when each key first passed and how often it did."""
-    replay = _replay(invoice_lines(spark, data_dir), _BY_RECEIPT)
+    replay = _replay(invoice_lines(spark, data_dir), epoch_micros("received_at"))
     passed = BatchTable(spark, work_folder(spark, "passed"))
     start_dropping_resends(replay.stream(), passed, replay.options).wait()
     figures = F.min("received_at").alias("first_received_at"), F.count("*").alias("passed_count")
@@ -128,18 +164,18 @@ def stream_bounded_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_hourly_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines, units and revenue of timely sales per hour of sale and country."""
-    replay = _replay(invoice_lines(spark, data_dir).drop("description", "customer_id"), ["line_id"])
-    windows = live.HourlyWindows(spark, work_folder(spark, "windows"), replay.clock_setback("received_at"))
-    return _of_lines(windows, replay)
+    replay = _replay(invoice_lines(spark, data_dir).drop("description", "customer_id"), F.col("line_id"))
+    return _of_lines(live.HourlyWindows(spark, work_folder(spark, "windows")), replay)
 
 
 def stream_invoice_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invoices assembled from single lines, each session ending after 30 quiet minutes."""
-    replay = _replay(invoice_lines(spark, data_dir).select(*_BY_RECEIPT, *LINE_KEY), _BY_RECEIPT)
-    return _of_lines(InvoiceSessions(spark, work_folder(spark, "sessions")), replay)
+    sessions = InvoiceSessions(spark, work_folder(spark, "sessions"))
+    sessions.replay(invoice_lines(spark, data_dir), work_folder(spark, "replay"))
+    return sessions.closed()
 
 
 def stream_return_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Returns of more units than the customer bought of the product in the 30 days before."""
-    replay = _replay(invoice_lines(spark, data_dir).drop("description", "invoice_date", "country"), ["line_id"])
+    replay = _replay(invoice_lines(spark, data_dir).drop("description", "invoice_date", "country"), F.col("line_id"))
     return _of_lines(ReturnAlerts(spark, work_folder(spark, "return-alerts")), replay)

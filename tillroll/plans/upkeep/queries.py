@@ -1,19 +1,33 @@
 """Queries that change stored tables. Each works on a copy, as the inputs are read-only."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_start
-from tillroll.functions.money import as_doubles
+from tillroll.functions.money import FINE_AMOUNT, as_doubles
 from tillroll.jobs import upkeep
+from tillroll.jobs.retention import expire_customers
+from tillroll.jobs.star_schema import StarSchema
 from tillroll.operators import marts, summaries
 from tillroll.operators.cleaning import clean_sales, latest_valid_sales
 from tillroll.operators.stored import widened_to_sales, with_replays_counted, without_replays
-from tillroll.plans.inputs import invoice_lines, stored
+from tillroll.plans.inputs import invoice_lines, read_table, stored
 from tillroll.schemas import LINE_KEY, SALE
-from tillroll.session import work_folder
+from tillroll.session import side_by_side, work_folder
 from tillroll.sources.tables import BatchTable, KeyedTable, PartitionedTable, SnapshotTable
 
+# Per-batch table -> the aggregate whose measures it has, its groups, and the order in which rows were written.
+_TAGGED_TABLES = {
+    "country_batches": (marts.BY_COUNTRY, marts.BY_COUNTRY.key, ["row_id"]),
+    "product_batches": (marts.BY_PRODUCT, marts.BY_PRODUCT.key, ["row_id"]),
+    "kpi_partials": (marts.KPIS, [], ["computed_at", "total_transactions", "total_revenue"]),
+    "month_batches": (marts.BY_MONTH, marts.BY_MONTH.key, ["row_id"]),
+    "slot_batches": (marts.BY_HOUR, ["report", "slot"], ["row_id"]),
+    "customer_batches": (marts.BY_CUSTOMER, marts.BY_CUSTOMER.key, ["row_id"]),
+}
+
 
 def _stored_and_new(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Stored and freshly cleaned sales in one schema, with their `origin` and `source_id`."""
@@ -61,6 +75,47 @@ def remove_replayed_transactions(spark: SparkSession, data_dir: str) -> DataFram
     return repaired.read().drop("description", "unit_price", "country")
 
 
+def remove_replayed_partials(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the per-batch tables with one row per batch and group; return the kept rows of all six."""
+
+    def repair(name: str) -> DataFrame:
+        mart, groups, order = _TAGGED_TABLES[name]
+        repaired = SnapshotTable(spark, work_folder(spark, name))
+        repaired.replace(with_replays_counted(read_table(spark, data_dir, name), ["batch_id", *groups], order))
+        return repaired.read().selectExpr(
+            f"'{name}' AS table_name",
+            "batch_id",
+            "bigint(NULL) AS row_id" if mart is marts.KPIS else "row_id",
+            f"double({mart.column_of(marts.REVENUE)}) AS revenue",
+            f"bigint({mart.column_of(marts.LINES) or 'NULL'}) AS line_count",
+            "copies_removed",
+        )
+
+    return reduce(DataFrame.unionByName, side_by_side(spark, repair, _TAGGED_TABLES))
+
+
+def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the stored sales as facts with four dimensions; return each fact with its members."""
+    star = StarSchema(spark, work_folder(spark, "star"))
+    star.build(stored(spark, data_dir))
+    return star.read()
+
+
+def expire_inactive_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove the ids of customers inactive for a year from both tables; return what each id has left."""
+    sales, partials = (SnapshotTable(spark, work_folder(spark, name)) for name in ("sales", "customers"))
+    expire_customers(stored(spark, data_dir), stored(spark, data_dir, marts.BY_CUSTOMER.table), sales, partials)
+    rows = sales.read().unionByName(partials.read(), allowMissingColumns=True)
+    return as_doubles(
+        rows.groupBy("customer_id").agg(
+            F.count("total_amount").alias("line_count"),
+            F.zeroifnull(F.sum("total_amount")).alias("revenue"),
+            F.count("total_spent").alias("partial_rows"),
+            F.zeroifnull(F.sum(F.col("total_spent").cast(FINE_AMOUNT))).alias("total_spent"),
+        )
+    )
+
+
 def compact_product_partials(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shrink the per-batch product table to a row per product and load month, keeping its totals."""
     compact = SnapshotTable(spark, work_folder(spark, "compact-products"))

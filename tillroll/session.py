@@ -42,11 +42,6 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.split("[")[0] == "local"
 
 
-def local_heap_bytes(spark: SparkSession) -> int:
-    """The size of the heap that tasks share in local mode; 0 on a cluster."""
-    return spark._jvm.Runtime.getRuntime().maxMemory() if is_local(spark) else 0
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`."""
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()

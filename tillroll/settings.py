@@ -3,11 +3,14 @@
 import os
 from collections.abc import Mapping
 from dataclasses import dataclass
+from urllib.parse import urlparse
 
 from pyspark.sql import SparkSession
 
+from tillroll.session import is_local
 from tillroll.sources.database import Connection, Database
-from tillroll.sources.topics import DEFAULT_BATCH_LIMIT, FolderTopic, KafkaTopic, Topic, segment_rows_for
+from tillroll.sources.existing import ExistingTables
+from tillroll.sources.topics import FolderTopic, KafkaTopic, Topic
 from tillroll.sources.warehouse import ExportNamedWarehouse, FolderWarehouse, Warehouse
 
 # Environment variable -> the setting that it overrides. `Connection` reads those of the database.
@@ -40,14 +43,24 @@ class Settings:
         """A folder under `home`."""
         return f"{self.home.rstrip('/')}/{name}"
 
-    def topic(self, spark: SparkSession, batch_limit: int = DEFAULT_BATCH_LIMIT) -> Topic:
-        """The topic of invoice lines. A new folder topic is laid out for batches of `batch_limit`."""
+    def check_home(self, spark: SparkSession) -> None:
+        """On a cluster, refuse a `home` that each machine might take for a folder of its own."""
+        if not is_local(spark) and not urlparse(self.home).scheme:
+            raise RuntimeError("On a cluster, TILLROLL_HOME must be the URL of a shared folder, such as hdfs:///retail.")
+
+    def topic(self, spark: SparkSession) -> Topic:
+        """The topic of invoice lines."""
         if self.kafka_servers:
             return KafkaTopic(spark, self.kafka_servers, self.topic_name)
-        segment_rows = segment_rows_for(batch_limit, spark.sparkContext.defaultParallelism)
-        return FolderTopic(spark, self.folder(f"topics/{self.topic_name}"), segment_rows=segment_rows)
+        return FolderTopic(spark, self.folder(f"topics/{self.topic_name}"))
+
+    def warehouse(self, spark: SparkSession, existing: bool = False) -> Warehouse:
+        """The place of the eight tables; `existing` ones in the database are appended to as they stand.
 
-    def warehouse(self, spark: SparkSession) -> Warehouse:
-        """The place of the eight tables. With `export_names`, their columns are named as in the exports."""
+        With `export_names`, their columns are named as in the exports.
+        """
+        if existing and not self.database:
+            raise ValueError("Existing tables need a database; set JDBC_URL or POSTGRES_HOST.")
         tables = Database(spark, self.database) if self.database else FolderWarehouse(spark, self.folder("warehouse"))
+        tables = ExistingTables(tables) if existing else tables
         return ExportNamedWarehouse(tables) if self.export_names else tables

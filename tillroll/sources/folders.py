@@ -35,15 +35,9 @@ class Folder:
         if self.exists(target) or not self._files.rename(self._at(source), self._at(target)):
             raise OSError(f"Could not move {self / source} to {self / target}.")
 
-    def modified_at(self, name: str) -> int:
-        """An entry's modification time in milliseconds."""
-        return self._files.getFileStatus(self._at(name)).getModificationTime()
-
-    def set_modified_at(self, name: str, millis: int) -> None:
-        """Set an entry's modification time, or fail where the file system ignores the request."""
-        self._files.setTimes(self._at(name), millis, -1)
-        if self.modified_at(name) != millis:
-            raise OSError(f"The file system of {self.path} doesn't keep modification times.")
+    def make(self, name: str) -> None:
+        """Create a subfolder, unless it exists."""
+        self._files.mkdirs(self._at(name))
 
     def read_text(self, name: str) -> str:
         """The content of a small text file."""

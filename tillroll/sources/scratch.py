@@ -7,6 +7,7 @@ from tillroll.sources.folders import Draft, Folder
 
 # Nothing reads the shuffle files of a written step again, so they needn't wait for a garbage collection.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
 
 
 class Scratch:
@@ -17,7 +18,6 @@ class Scratch:
 
     def __init__(self, spark: SparkSession):
         self.spark = spark
-        self._folder = Folder(spark, work_folder(spark, "scratch"))
         self._written: list[Draft] = []
 
     def __enter__(self) -> "Scratch":
@@ -29,8 +29,10 @@ class Scratch:
 
     def table(self, rows: DataFrame, **options: str) -> DataFrame:
         """Compute `rows` once, and return a scan of them. `options` go to the Parquet writer."""
+        path = work_folder(self.spark, "scratch")
+        parent, _, name = path.rpartition("/")
         with session_settings(self.spark, _RELEASE_SHUFFLES):
-            draft = self._folder.write_draft(rows.write.options(compression="zstd", **options))
+            draft = Folder(self.spark, parent).write_draft(rows.write.options(**_COMPRESSION, **options))
         self._written.append(draft)
-        draft.publish_as(f"step-{len(self._written)}")
-        return self.spark.read.schema(rows.schema).parquet(self._folder / draft.name)
+        draft.publish_as(name)
+        return self.spark.read.schema(rows.schema).parquet(path)

@@ -108,13 +108,15 @@ class BatchTable(_Table):
         """All rows, each with its `batch_id`."""
         return self._reader().parquet(self.folder.path)
 
+    def batch(self, batch_id: int) -> DataFrame | None:
+        """The rows of one batch, if it has been written."""
+        name = self._name(batch_id)
+        return self._read([name]).drop(self.counter) if self.folder.exists(name) else None
+
     def stream(self) -> DataFrame:
         """The rows as a stream that delivers whole batches."""
-        return self._stream()
-
-    def _stream(self, **options: int) -> DataFrame:
         reader = self.spark.readStream.schema(without_length_limits(self.schema))
-        return reader.options(recursiveFileLookup=True, **options).parquet(self.folder.path)
+        return reader.option("recursiveFileLookup", True).parquet(self.folder.path)
 
 
 class SnapshotTable(_Table):

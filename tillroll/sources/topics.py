@@ -1,10 +1,7 @@
-"""Ordered feeds of messages: Kafka topics, and folders that stand in for them."""
+"""Ordered feeds of messages: Kafka topics, and plain folders that stand in for them."""
 
-import math
-import re
-import time
-from collections.abc import Mapping, Sequence
-from typing import Protocol
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,18 +9,27 @@ from pyspark.sql.types import StructType
 
 from tillroll.functions.dates import from_instant, utc_now
 from tillroll.schemas import MESSAGE
+from tillroll.sources.feeds import Feed
 from tillroll.sources.tables import BatchTable
 
 DEFAULT_BATCH_LIMIT = 1000
-# One task reads a segment. Smaller ones aren't worth a task of their own.
-MIN_SEGMENT_ROWS = 8_000
-MAX_SEGMENT_ROWS = 500_000
 
 
-def segment_rows_for(batch_limit: int, cores: int) -> int:
-    """The segment size with which a batch of `batch_limit` rows keeps `cores` busy."""
-    tasks = min(cores, math.ceil(batch_limit / MIN_SEGMENT_ROWS))
-    return min(batch_limit // tasks, MAX_SEGMENT_ROWS)
+class Subscription(NamedTuple):
+    """One query's stream of `messages`, and the `feed` that its options must name, if there is one.
+
+    `backlog` tells how many messages wait behind a batch, from the source's part of the batch's
+    progress report, the number of messages read and the last offset among them.
+    """
+
+    messages: DataFrame
+    backlog: Callable[[Mapping, int, int], int | None]
+    feed: Feed | None = None
+
+    @classmethod
+    def to_feed(cls, feed: Feed) -> "Subscription":
+        """The messages of a feed."""
+        return cls(feed.stream(), lambda progress, rows_read, last_offset: feed.backlog(rows_read, last_offset), feed)
 
 
 class Topic(Protocol):
@@ -32,98 +38,34 @@ class Topic(Protocol):
     def publish(self, messages: DataFrame, order: Sequence[str]) -> int:
         """Send `msg_key` and `msg_value`, keeping `order` within each key; return the count."""
 
-    def stream(self, batch_limit: int) -> DataFrame:
-        """All messages from the earliest on, at most `batch_limit` per micro-batch."""
+    def subscribe(self, checkpoint: str, batch_limit: int, in_one_order: bool = False) -> Subscription:
+        """All messages from the earliest on, at most `batch_limit` per micro-batch.
 
-    def backlog(self, source_progress: Mapping, last_offset: int | None) -> int | None:
-        """How many messages wait behind a micro-batch, if that is known."""
+        A job that compares the offsets of different keys must ask for them `in_one_order`.
+        """
 
 
-class FolderFeed(BatchTable):
-    """Rows in Parquet segments of limited size, which a stream reads in their order.
+class FolderTopic(BatchTable):
+    """A `Topic` that is a Parquet table. Its schema may add columns that travel with each message."""
 
-    Spark's file source takes files by modification time and limits a micro-batch by its number
-    of files. So segments are stamped in row order, and none holds more than `segment_rows`.
-    """
-
-    # Ranges come from a sample; aiming below the limit lets nearly every range fit one file.
-    SEGMENT_FILL = 0.8
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        segment_rows: int = DEFAULT_BATCH_LIMIT,
-    ):
-        """Open the feed. Schema and segment size are fixed by whoever opens it first."""
+    def __init__(self, spark: SparkSession, path: str, schema: StructType = MESSAGE):
         super().__init__(spark, path)
         self.create(schema)
-        self.segment_rows = int(self.folder.remember("_segment_rows", str(segment_rows)))
-
-    def extend(self, rows: DataFrame, order: Sequence[str], row_count: int) -> None:
-        """Add `row_count` rows to the end of the feed, sorted by `order`."""
-        self._write_segments(self._in_ranges(rows, order, row_count))
-
-    def stream(self, batch_limit: int = DEFAULT_BATCH_LIMIT) -> DataFrame:
-        """The rows in feed order, at most `batch_limit` per micro-batch."""
-        if batch_limit < self.segment_rows:
-            raise ValueError(f"The batch limit must be at least a segment: {self.segment_rows} rows.")
-        return self._stream(maxFilesPerTrigger=batch_limit // self.segment_rows)
-
-    def _in_ranges(self, rows: DataFrame, order: Sequence[str], row_count: int) -> DataFrame:
-        ranges = max(1, math.ceil(row_count / (self.segment_rows * self.SEGMENT_FILL)))
-        return rows.repartitionByRange(ranges, *order).sortWithinPartitions(*order)
-
-    def _write_segments(self, ranges: DataFrame) -> None:
-        writer = ranges.select(self.schema.names).write.option("maxRecordsPerFile", self.segment_rows)
-        draft = self.folder.write_draft(writer)
-        segments = self._segments(draft.name)
-        previous = self.last_number()
-        taken = [self.folder.modified_at(name) for name in self._segments(self._name(previous))[-1:]]
-        first_stamp = max([int(time.time() * 1000), *taken]) + 1
-        for stamp, segment in enumerate(segments, first_stamp):
-            self.folder.set_modified_at(segment, stamp)
-        draft.publish_as(self._name(previous + 1))
-
-    def _segments(self, name: str) -> list[str]:
-        """The files of one write, by the task that wrote them and their place in its output."""
-        files = [re.fullmatch(r"part-(\d+)-.*[-.]c(\d+)\..*", file) for file in self.folder.names(name)]
-        in_order = sorted(filter(None, files), key=lambda file: (int(file[1]), int(file[2])))
-        return [f"{name}/{file[0]}" for file in in_order]
-
-
-class FolderTopic(FolderFeed):
-    """A `Topic` kept in a folder. Its schema may add columns that travel with each message."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType = MESSAGE,
-        segment_rows: int = DEFAULT_BATCH_LIMIT,
-    ):
-        super().__init__(spark, path, schema, segment_rows)
 
     def publish(self, messages: DataFrame, order: Sequence[str]) -> int:
         count = messages.count()
         if count:
-            offset = F.monotonically_increasing_id() + self._next_offset()
-            ranges = self._in_ranges(messages, order, count)
-            self._write_segments(ranges.withColumns({"msg_offset": offset, "msg_time": utc_now()}))
+            stamps = {"msg_offset": F.monotonically_increasing_id() + self._next_offset(), "msg_time": utc_now()}
+            self.append(messages.orderBy(*order).withColumns(stamps).select(self.schema.names))
         return count
 
-    def backlog(self, source_progress: Mapping, last_offset: int | None) -> int | None:
-        if last_offset is None:
-            return None
-        return self.read().where(F.col("msg_offset") > last_offset).count()
+    def subscribe(self, checkpoint: str, batch_limit: int, in_one_order: bool = False) -> Subscription:
+        feed = Feed(self.spark, f"{checkpoint}/feed", self.schema, self.batch, F.col("msg_offset"), batch_limit)
+        return Subscription.to_feed(feed)
 
     def _next_offset(self) -> int:
-        for number in reversed(self.numbers()):
-            last = self._read([self._name(number)]).agg(F.max("msg_offset")).first()[0]
-            if last is not None:
-                return last + 1
-        return 0
+        latest = self.batch(self.last_number())
+        return 0 if latest is None else latest.agg(F.max("msg_offset")).first()[0] + 1
 
 
 class KafkaTopic:
@@ -152,11 +94,12 @@ class KafkaTopic:
             "maxOffsetsPerTrigger": str(batch_limit),
         }
 
-    def stream(self, batch_limit: int = DEFAULT_BATCH_LIMIT) -> DataFrame:
-        source = self.spark.readStream.format("kafka").options(**self.read_options(batch_limit))
-        return from_kafka_records(source.load())
+    def subscribe(self, checkpoint: str, batch_limit: int, in_one_order: bool = False) -> Subscription:
+        records = self.spark.readStream.format("kafka").options(**self.read_options(batch_limit)).load()
+        return Subscription(from_kafka_records(records, in_one_order), lambda progress, *_: self.backlog(progress))
 
-    def backlog(self, source_progress: Mapping, last_offset: int | None) -> int | None:
+    def backlog(self, source_progress: Mapping) -> int | None:
+        """How many messages wait behind a micro-batch, if the source has reported that."""
         latest, reached = (
             (source_progress.get(offsets) or {}).get(self.name)
             for offsets in ("latestOffset", "endOffset")
@@ -173,10 +116,14 @@ def to_kafka_records(messages: DataFrame, order: Sequence[str]) -> DataFrame:
     return arranged.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
 
 
-def from_kafka_records(records: DataFrame) -> DataFrame:
-    """Rows of the Kafka source as messages."""
+def from_kafka_records(records: DataFrame, in_one_order: bool = False) -> DataFrame:
+    """Rows of the Kafka source as messages. `in_one_order` fails at a record of a second partition."""
+    offset = F.col("offset")
+    if in_one_order:
+        refusal = F.raise_error("This job compares the offsets of different invoices and needs a single partition.")
+        offset = F.when(F.col("partition") == 0, offset).otherwise(refusal)
     return records.select(
-        F.col("offset").alias("msg_offset"),
+        offset.alias("msg_offset"),
         from_instant("timestamp").alias("msg_time"),
         F.col("key").alias("msg_key"),
         F.col("value").alias("msg_value"),

@@ -2,26 +2,40 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillroll.functions.dates import duration, epoch_micros
 from tillroll.operators.cleaning import HAS_KEY, IS_KNOWN_CUSTOMER, NUMBERS, as_movements, typed
 from tillroll.operators.returns import EXCESS_RETURN, PURCHASE_KEY, excess_returns
 from tillroll.schemas import LINE_KEY
-from tillroll.session import materialize
+from tillroll.sources.scratch import Scratch
 from tillroll.sources.tables import BatchTable
-from tillroll.streaming.arrivals import first_arrivals, mark_keys
+from tillroll.streaming.arrivals import first_arrivals
 from tillroll.streaming.runtime import RunningJob, StreamOptions, start_counted
 
 
 class ReturnAlerts:
-    """Keeps the known customers' sales and returns in a table, and checks each return against it.
+    """Checks each return of a known customer against their sales of the `period` before it.
 
-    A stream-stream join would pair every return with each of its recent sales; the table allows
-    running totals instead.
+    The first query drops repeated lines. The second keeps the sales in Spark's state, by customer,
+    product and period of receipt, and a return calls up only the state rows that concern it. A
+    stream-stream join would instead pair every return with each of its sales, in a single task. The
+    sales of one customer and product are spread over `salts` rows; raise that for very busy ones.
+
+    A sale is forgotten between one and two `memory` after it was processed. That goes by the
+    cluster's clock, since one wrong time of receipt would otherwise expire everything at once.
     """
 
-    def __init__(self, spark: SparkSession, path: str, period: timedelta = timedelta(days=30)):
-        self.period = period
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        period: timedelta = timedelta(days=30),
+        memory: timedelta = timedelta(days=45),
+        salts: int = 8,
+    ):
+        self.period, self.memory, self.salts = period, memory, salts
         self._movements = BatchTable(spark, f"{path}/movements")
         self._alerts = BatchTable(spark, f"{path}/alerts")
         self._alerts.create(EXCESS_RETURN)
@@ -31,25 +45,48 @@ class ReturnAlerts:
         candidates = typed(lines.where(HAS_KEY), NUMBERS).selectExpr(
             *LINE_KEY, "line_id", "received_at", "customer_id", "quantity", "unit_price"
         )
-        return RunningJob(options, start_counted(mark_keys(candidates), self._check, options, self._movements_of))
+        movements = as_movements(first_arrivals(candidates)).where(IS_KNOWN_CUSTOMER)
+        movements = movements.selectExpr("line_id", "received_at", *PURCHASE_KEY, "is_return", "units")
+        self._movements.create(movements.schema)
+        follower = start_counted(self._with_recent_sales(self._movements.stream()), self._check, options.for_follower())
+        return RunningJob.ahead_of(follower, lambda: start_counted(movements, self._pass_on, options), options)
 
     def read(self) -> DataFrame:
         """The alerts so far."""
         return self._alerts.read().drop("batch_id")
 
-    @staticmethod
-    def _movements_of(marked: DataFrame) -> DataFrame:
-        movements = as_movements(first_arrivals(marked)).where(IS_KNOWN_CUSTOMER)
-        return movements.selectExpr("line_id", "received_at", *PURCHASE_KEY, "is_return", "units")
+    def _pass_on(self, movements: DataFrame, batch_id: int, row_count: int) -> None:
+        if row_count:
+            self._movements.append(movements, batch_id)
+
+    def _with_recent_sales(self, movements: DataFrame) -> DataFrame:
+        """Each batch's returns, and the remembered sales that may count for them."""
+
+        def filed_under(own: str, searched: str) -> Column:
+            return F.expr(f"explode(IF(is_return, {searched}, array({own})))")
+
+        period, memory = (span // timedelta(microseconds=1) for span in (self.period, self.memory))
+        entries = (
+            movements.withColumns({"now": F.current_timestamp(), "at": epoch_micros("received_at")})
+            .withColumn("since", F.expr(f"at - pmod(at, {period})"))
+            .withColumn("period", filed_under("since", f"array(since - {period}, since)"))
+            .withColumn("filed_at", filed_under("now", f"array(timestamp_micros(unix_micros(now) - {memory}), now)"))
+            .withColumn("salt", filed_under(f"pmod(hash(line_id), {self.salts})", f"sequence(0, {self.salts - 1})"))
+        )
+        called_up = (
+            entries.withWatermark("filed_at", duration(self.memory))
+            .groupBy(*PURCHASE_KEY, "period", "salt", F.window("filed_at", duration(self.memory)))
+            .agg(
+                F.expr("collect_list(IF(is_return, NULL, struct(line_id, received_at, units, is_return))) AS sales"),
+                F.expr("max(IF(is_return, now, NULL)) = max(now) AS is_wanted"),
+            )
+            .where("is_wanted")
+            .select(*PURCHASE_KEY, F.inline("sales"))
+        )
+        return movements.where("is_return").unionByName(called_up)
 
     def _check(self, movements: DataFrame, batch_id: int, row_count: int) -> None:
-        self._movements.append(movements, batch_id)
-        returns = movements.where("is_return")
-        earliest = returns.selectExpr("min(received_at)").first()[0]
-        if earliest is None:
-            return
-        # A literal bound reaches the scan, which then skips older batches by their statistics.
-        is_recent = f"received_at >= TIMESTAMP_NTZ '{earliest - self.period}'"
-        recent = self._movements.read().where(f"{is_recent} AND NOT is_return")
-        relevant = materialize(recent.join(returns, PURCHASE_KEY, "left_semi"))
-        self._alerts.append(excess_returns(returns, relevant, self.period), batch_id)
+        if row_count:
+            returns, sales = movements.where("is_return"), movements.where("NOT is_return")
+            with Scratch(movements.sparkSession) as scratch:
+                self._alerts.append(excess_returns(returns, sales, self.period, scratch.table), batch_id)

@@ -7,7 +7,7 @@ from pyspark.sql.types import DateType, LongType
 from tillroll.operators.cleaning import HAS_KEY, HAS_POSITIVE_NUMBERS, IS_RETURN, NUMBERS, typed
 from tillroll.schemas import LINE_KEY, schema_of
 from tillroll.sources.tables import SnapshotTable
-from tillroll.streaming.arrivals import IS_LINE, first_arrivals, mark_keys
+from tillroll.streaming.arrivals import first_arrivals
 from tillroll.streaming.runtime import RunningJob, StreamOptions, start_counted
 
 _FATES_OF_FIRST_LINES = ("bad_numbers", "missing_keys", "returned", "kept")
@@ -18,8 +18,6 @@ _FATE = f"""CASE
     WHEN {IS_RETURN} THEN 'returned'
     ELSE 'kept'
 END"""
-# A message that doesn't decode must not claim the key of one whose key fields are null.
-_KEY = (*LINE_KEY, "decodes")
 
 
 class DailyFunnel:
@@ -38,23 +36,23 @@ class DailyFunnel:
             "to_date(received_at) AS msg_date",
             f"{_FATE} AS fate",
         )
-        return RunningJob(options, start_counted(mark_keys(judged, _KEY), self._add, options))
-
-    def read(self) -> DataFrame:
-        """The counts as last published. The six classes of a day add up to `received`."""
-        return self._table.read()
-
-    def _add(self, marked: DataFrame, batch_id: int, row_count: int) -> None:
         # Every decodable message is first booked as a duplicate; first lines take that back.
-        arrived = marked.where(IS_LINE).selectExpr(
+        arrived = judged.selectExpr(
             "msg_date", "1 AS received", "int(NOT decodes) AS undecodable", "int(decodes) AS duplicates"
         )
-        firsts = first_arrivals(marked.where("decodes"), _KEY).selectExpr(
+        firsts = first_arrivals(judged.where("decodes")).selectExpr(
             "msg_date",
             "-1 AS duplicates",
             *(f"int(fate = '{fate}') AS {fate}" for fate in _FATES_OF_FIRST_LINES),
         )
         entries = arrived.unionByName(firsts, allowMissingColumns=True)
+        return RunningJob(options, start_counted(entries, self._add, options))
+
+    def read(self) -> DataFrame:
+        """The counts as last published. The six classes of a day add up to `received`."""
+        return self._table.read()
+
+    def _add(self, entries: DataFrame, batch_id: int, row_count: int) -> None:
         entries = entries.unionByName(self._table.read(before=batch_id))
         sums = (F.expr(f"zeroifnull(sum({name})) AS {name}") for name in _COUNTS)
         self._table.replace(entries.groupBy("msg_date").agg(*sums), batch_id)

@@ -5,42 +5,77 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators.sessions import merge_pieces, pieces_of_lines, sessions_of_pieces
-from tillroll.schemas import no_rows
-from tillroll.session import cached
-from tillroll.sources.tables import BatchTable, SnapshotTable
-from tillroll.streaming.runtime import RunningJob, StreamOptions, start_query
+from tillroll.functions.dates import duration, epoch_micros, event_time
+from tillroll.session import materialize
+from tillroll.sources.folders import Folder
+from tillroll.sources.tables import BatchTable
+from tillroll.streaming.replay import Replay
+from tillroll.streaming.runtime import RunningJob, StreamOptions, start_counted
 
 
 class InvoiceSessions:
     """Closes an invoice's session after a quiet `gap`, appends it once and forgets it.
 
-    Open sessions are carried from batch to batch in a table with a row per product. Spark's
-    `session_window` would have to hold all products of a session in one state row to count them.
+    Open sessions are Spark's session-window state: one row each, with its set of products. Every
+    task merges its own lines before the shuffle, so a busy invoice sends on a row per task.
     """
 
     def __init__(self, spark: SparkSession, path: str, gap: timedelta = timedelta(minutes=30)):
         self.gap = gap
-        self.closed = BatchTable(spark, f"{path}/closed")
-        self.open = SnapshotTable(spark, f"{path}/open")
+        self._folder = Folder(spark, path)
+        self._closed = BatchTable(spark, f"{path}/closed")
 
     def start(self, lines: DataFrame, options: StreamOptions) -> RunningJob:
-        """Start on a stream of lines in order of `received_at`."""
-        pieces = pieces_of_lines(lines.where(F.col("invoice_no").isNotNull()))
-        self.open.create(pieces.schema)
-        self.closed.create(sessions_of_pieces(no_rows(lines.sparkSession, pieces.schema)).schema)
-        return RunningJob(options, start_query(pieces, self._advance, options))
+        """Start on a stream of lines in order of `received_at`, give or take one `gap`."""
+        return self._start(self._clocked(lines), options)
+
+    def replay(self, archive: DataFrame, path: str) -> None:
+        """Stream a finished archive of lines, and then close the sessions that are still open."""
+        lines, beyond = self._clocked(archive), 3 * self.gap // timedelta(microseconds=1)
+        # A line of no invoice moves the clock past every session, and the batch after it emits them.
+        end = materialize(lines.agg((F.zeroifnull(F.max("clock")) + beyond).alias("clock")))
+        end = lines.limit(0).unionByName(end, allowMissingColumns=True)
+        replay = Replay([lines.union(end), end], F.col("clock"), path)
+        self._start(replay.stream(), replay.options).wait()
+
+    def closed(self) -> DataFrame:
+        """The sessions that have been closed."""
+        return self._closed.read().drop("batch_id")
 
     def read(self) -> DataFrame:
-        """All sessions, closed or open, as of the last batch that was written in full."""
-        finished = self.open.last_number()
-        closed = self.closed.read().where(F.col("batch_id") <= finished).drop("batch_id")
-        return closed.unionByName(sessions_of_pieces(self.open.read(before=finished + 1)))
-
-    def _advance(self, arrived: DataFrame, batch_id: int) -> None:
-        known = arrived.unionByName(self.open.read(before=batch_id))
-        with cached(merge_pieces(known, self.gap)) as pieces:
-            now = pieces.agg(F.max("last_received_at")).scalar()
-            is_over = F.col("last_received_at") + F.lit(self.gap) < now
-            self.closed.append(sessions_of_pieces(pieces.where(is_over)), batch_id)
-            self.open.replace(pieces.where(~is_over), batch_id)
+        """The closed sessions, and from the checkpoint the open ones, whose products aren't counted yet."""
+        spark, checkpoint = self._folder.spark, self._folder.read_text("checkpoint")
+        if not Folder(spark, checkpoint).names("commits"):
+            return self.closed()
+        state = spark.read.format("statestore").load(checkpoint).where("key.invoice_no IS NOT NULL")
+        still_open = state.selectExpr(
+            "key.invoice_no", "value.min AS session_start", "value.max AS last_received_at", "value.count AS line_count"
+        ).join(self.closed(), ["invoice_no", "session_start"], "left_anti")
+        return self.closed().unionByName(still_open, allowMissingColumns=True)
+
+    @staticmethod
+    def _clocked(lines: DataFrame) -> DataFrame:
+        clock = epoch_micros("received_at").alias("clock")
+        return lines.where("invoice_no IS NOT NULL").select("invoice_no", "stock_code", "received_at", clock)
+
+    def _start(self, lines: DataFrame, options: StreamOptions) -> RunningJob:
+        sessions = (
+            lines.withColumn("seen_at", event_time(F.col("clock")))
+            .withWatermark("seen_at", duration(self.gap))
+            .groupBy("invoice_no", F.session_window("seen_at", duration(self.gap)))
+            .agg(
+                F.min("received_at").alias("session_start"),
+                F.max("received_at").alias("last_received_at"),
+                F.count("*").alias("line_count"),
+                F.size(F.collect_set("stock_code")).cast("long").alias("product_count"),
+            )
+            .drop("session_window")
+        )
+        self._closed.create(sessions.schema)
+        self._folder.remember("checkpoint", options.checkpoint)
+
+        def append(closed: DataFrame, batch_id: int, count: int) -> None:
+            if count:
+                self._closed.append(closed, batch_id)
+
+        return RunningJob(options, start_counted(sessions, append, options, output_mode="append"))

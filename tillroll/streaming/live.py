@@ -11,15 +11,15 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import from_instant, to_instant, week_start
+from tillroll.functions.dates import hour_start, week_start
 from tillroll.functions.money import mean
 from tillroll.functions.sketches import estimated_distinct
-from tillroll.operators.cleaning import IS_KNOWN_CUSTOMER, as_sales
+from tillroll.operators.cleaning import IS_KNOWN_CUSTOMER
 from tillroll.operators.products import best_sellers
 from tillroll.schemas import LINE_KEY, no_rows
 from tillroll.session import side_by_side
 from tillroll.sources.tables import BatchTable, KeyedTable, SnapshotTable
-from tillroll.streaming.arrivals import sale_candidates, start_cleaning
+from tillroll.streaming.arrivals import clean_stream
 from tillroll.streaming.runtime import RunningJob, StreamOptions, start_counted
 
 
@@ -36,7 +36,8 @@ class LiveFigures(ABC):
 
     def start(self, lines: DataFrame, options: StreamOptions) -> RunningJob:
         """Start on a stream of raw lines in order of `line_id`."""
-        self._sales.create(as_sales(sale_candidates(lines, self.inputs)).select(*self.inputs).schema)
+        sales = clean_stream(lines, self.inputs)
+        self._sales.create(sales.schema)
         figures = self._aggregate(self._sales.stream())
         self._create_tables(no_rows(lines.sparkSession, figures.schema))
         follower = start_counted(
@@ -45,12 +46,7 @@ class LiveFigures(ABC):
             options.for_follower(),
             output_mode=self.output_mode,
         )
-        try:
-            leader = start_cleaning(lines, self._keep_sales, options, self.inputs)
-        except Exception:
-            follower.stop()
-            raise
-        return RunningJob(options, leader, [follower])
+        return RunningJob.ahead_of(follower, lambda: start_counted(sales, self._keep_sales, options), options)
 
     def read(self) -> DataFrame:
         """The figures as last published."""
@@ -157,21 +153,21 @@ class WeeklyBestSellers(LiveFigures):
 
 
 class HourlyWindows(LiveFigures):
-    """Revenue per hour of sale and country. An hour is closed and forgotten a day after its end.
+    """Revenue per hour of sale and country. An hour is closed to sales received over a day after it.
 
-    A sale is timely if it is dated at most a day before and an hour after its receipt. The others
-    go to `set_aside` before they reach the watermark, which one far-off date would otherwise
-    push beyond every open window. `clock_setback` is how far receipt times may run backwards.
+    A sale is timely if it is dated at most a day before and an hour after its own receipt, and the
+    others go to `set_aside`. A watermark would judge it by other lines' clocks, and lose timely sales
+    whenever those run back or jump ahead. There is none, since a row of state per hour and country
+    is nothing beside the keys that cleaning remembers.
     """
 
     inputs = (*LINE_KEY, "line_id", "received_at", "invoice_date", "country", "quantity", "total_amount")
     LATEST = timedelta(hours=24)
     EARLIEST = timedelta(hours=1)
 
-    def __init__(self, spark: SparkSession, path: str, clock_setback: timedelta = timedelta(0)):
+    def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, KeyedTable(spark, f"{path}/windows", ["window_start", "country"]))
         self.set_aside = BatchTable(spark, f"{path}/set_aside")
-        self._patience = self.LATEST + self.EARLIEST + clock_setback
 
     def _reason_to_set_aside(self) -> Column:
         sold, received = F.col("invoice_date"), F.col("received_at")
@@ -196,19 +192,11 @@ class HourlyWindows(LiveFigures):
             side_by_side(sales.sparkSession, lambda table: table.append(parts[table], batch_id), parts)
 
     def _aggregate(self, sales: DataFrame) -> DataFrame:
-        figures = (
+        return sales.groupBy(hour_start("invoice_date").alias("window_start"), "country").agg(
             F.count("*").alias("line_count"),
             F.sum("quantity").alias("units"),
             F.sum("total_amount").alias("revenue"),
         )
-        return (
-            sales.withColumn("sold_at", to_instant("invoice_date"))
-            .withWatermark("sold_at", f"{self._patience // timedelta(seconds=1) + 1} seconds")
-            .groupBy(F.window("sold_at", "1 hour"), "country")
-            .agg(*figures)
-            .select(from_instant("window.start").alias("window_start"), "*")
-            .drop("window")
-        )
 
     def _publish(self, figures: DataFrame, batch_id: int) -> None:
         self.table.upsert(figures, batch_id)

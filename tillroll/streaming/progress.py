@@ -9,7 +9,7 @@ from pyspark.sql.types import ArrayType, BooleanType, LongType
 
 from tillroll.schemas import schema_of
 from tillroll.sources.tables import BatchTable
-from tillroll.sources.topics import Topic
+from tillroll.sources.topics import Subscription
 from tillroll.streaming.load import INPUT_METRICS, WarehouseLoad
 from tillroll.streaming.runtime import StreamOptions
 
@@ -27,27 +27,26 @@ ENTRY = schema_of(
 class ProgressLog:
     """Records what each micro-batch read and wrote, how long it took and what was left to do."""
 
-    def __init__(self, spark: SparkSession, path: str, topic: Topic):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self._topic = topic
         self._table = BatchTable(spark, path)
         self._table.create(ENTRY)
         self._unlogged: dict[int, int] = {}
 
-    def run(self, load: WarehouseLoad, batch_limit: int, options: StreamOptions) -> None:
-        """Run `load` on the topic until it ends, adding to the log every few seconds."""
-        job = load.start(self._topic.stream(batch_limit), options, self._unlogged.__setitem__)
-        job.wait(self._record)
+    def run(self, load: WarehouseLoad, source: Subscription, options: StreamOptions) -> None:
+        """Run `load` on the messages until it ends, adding to the log every few seconds."""
+        job = load.start(source.messages, options.fed_by(source.feed), self._unlogged.__setitem__)
+        job.wait(lambda query: self._record(query, source))
 
     def read(self) -> DataFrame:
         """The entries so far."""
         return self._table.read().drop("batch_id").withColumnRenamed("micro_batch", "batch_id")
 
-    def _record(self, query: StreamingQuery) -> None:
+    def _record(self, query: StreamingQuery, source: Subscription) -> None:
         reports = (json.loads(progress.json) for progress in query.recentProgress)
         # An idle query reports too, under the id of the batch that it is waiting for.
         entries = [
-            self._entry(report)
+            self._entry(report, source)
             for report in reports
             if "addBatch" in report["durationMs"] and report["batchId"] in self._unlogged
         ]
@@ -55,15 +54,16 @@ class ProgressLog:
             rows = F.inline(F.from_json(F.lit(json.dumps(entries)), ArrayType(ENTRY)))
             self._table.append(self.spark.range(1, numPartitions=1).select(rows))
 
-    def _entry(self, report: dict) -> dict:
+    def _entry(self, report: dict, source: Subscription) -> dict:
         written = self._unlogged.pop(report["batchId"])
         messages = report.get("observedMetrics", {}).get(INPUT_METRICS, {})
+        count = messages.get("count", 0)
         return {
             "micro_batch": report["batchId"],
-            "rows_read": messages.get("count", 0),
+            "rows_read": count,
             "rows_written": written,
             "skipped_empty": written == 0,
             "duration_ms": report["durationMs"]["triggerExecution"],
-            "backlog": self._topic.backlog(report["sources"][0], messages.get("last_offset")),
+            "backlog": source.backlog(report["sources"][0], count, messages["last_offset"]) if count else None,
             "remembered_keys": sum(state["numRowsTotal"] for state in report["stateOperators"]),
         }

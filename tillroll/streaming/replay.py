@@ -2,74 +2,46 @@
 
 import math
 from collections.abc import Sequence
-from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from tillroll.session import local_heap_bytes
+from tillroll.sources.feeds import BATCH_FILL, MAX_FILE_ROWS, Feed
 from tillroll.sources.tables import BatchTable
-from tillroll.sources.topics import MAX_SEGMENT_ROWS, FolderFeed, segment_rows_for
 from tillroll.streaming.runtime import RunningJob, StreamOptions, start_query
 
 # A catch-up commits its progress at least this often, and keeps its state stores within these sizes.
 MIN_BATCHES = 3
-MIN_KEYS_PER_STATE_PARTITION = 30_000
-MAX_KEYS_PER_STATE_PARTITION = 50_000_000
-# A remembered key takes a few hundred bytes. With less heap than this for each, state goes to disk.
-MIN_HEAP_BYTES_PER_KEY = 2_000
+MIN_KEYS_PER_STATE_PARTITION = 15_000
+MAX_KEYS_PER_STATE_PARTITION = 20_000_000
 
 
 class Pace:
-    """Batch, segment and state sizes for catching up on `row_count` rows with `cores` tasks."""
+    """Batch and state sizes for catching up on `row_count` rows with the session's cores."""
 
-    def __init__(self, row_count: int, cores: int, heap_bytes: int, batch_limit: int | None = None):
-        even_share = math.ceil(row_count / MIN_BATCHES / FolderFeed.SEGMENT_FILL) + cores
-        self.batch_limit = batch_limit or min(even_share, cores * MAX_SEGMENT_ROWS)
-        self.segment_rows = segment_rows_for(self.batch_limit, cores)
+    def __init__(self, spark: SparkSession, row_count: int, batch_limit: int | None = None):
+        cores = spark.sparkContext.defaultParallelism
+        even_share = math.ceil(row_count / MIN_BATCHES / BATCH_FILL) + 2
+        self.batch_limit = batch_limit or min(even_share, cores * MAX_FILE_ROWS)
         busy_cores = min(cores, row_count // MIN_KEYS_PER_STATE_PARTITION)
         self.state_partitions = max(busy_cores, row_count // MAX_KEYS_PER_STATE_PARTITION + 1)
-        self.state_on_disk = row_count * MIN_HEAP_BYTES_PER_KEY > heap_bytes
-
-    @classmethod
-    def of(cls, spark: SparkSession, row_count: int, batch_limit: int | None = None) -> "Pace":
-        """The pace that this session's cores and memory allow."""
-        return cls(row_count, spark.sparkContext.defaultParallelism, local_heap_bytes(spark), batch_limit)
 
     def options(self, checkpoint: str) -> StreamOptions:
         """Options that run batch after batch and then stop."""
-        return StreamOptions(
-            checkpoint, None, drain=True, state_partitions=self.state_partitions, state_on_disk=self.state_on_disk
-        )
+        return StreamOptions(checkpoint, None, drain=True, state_partitions=self.state_partitions)
 
 
 class Replay:
-    """An archive laid out under `path` as a feed in `order`, ready for one job to drain."""
+    """The `parts` of an archive one after the other, each by rising `position`, for one job to drain."""
 
-    def __init__(
-        self, archive: DataFrame, order: Sequence[str], path: str, batch_limit: int | None = None
-    ):
-        spark, row_count = archive.sparkSession, archive.count()
-        self.pace = Pace.of(spark, row_count, batch_limit)
-        self.options = self.pace.options(f"{path}/checkpoint")
-        self.feed = FolderFeed(spark, f"{path}/feed", archive.schema, self.pace.segment_rows)
-        self.feed.extend(archive, order, row_count)
-        self._order = order
+    def __init__(self, parts: Sequence[DataFrame], position: Column, path: str, batch_limit: int | None = None):
+        spark, by_number = parts[0].sparkSession, dict(enumerate(parts))
+        pace = Pace(spark, sum(part.count() for part in parts), batch_limit)
+        self.feed = Feed(spark, f"{path}/feed", parts[0].schema, by_number.get, position, pace.batch_limit)
+        self.options = pace.options(f"{path}/checkpoint").fed_by(self.feed)
 
     def stream(self) -> DataFrame:
         """The archive's rows in order."""
-        return self.feed.stream(self.pace.batch_limit)
-
-    def clock_setback(self, clock: str) -> timedelta:
-        """How far the time in column `clock` ever falls behind that of an earlier segment."""
-        segments = self.feed.read().groupBy("_metadata.file_path").agg(
-            F.min(F.struct(*self._order)).alias("start"),
-            F.min(clock).alias("earliest"),
-            F.max(clock).alias("latest"),
-        )
-        before = Window.orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
-        setbacks = segments.select((F.max("latest").over(before) - F.col("earliest")).alias("setback"))
-        return max(setbacks.agg(F.max("setback")).first()[0] or timedelta(0), timedelta(0))
+        return self.feed.stream()
 
 
 def start_copy(stream: DataFrame, target: BatchTable, options: StreamOptions) -> RunningJob:

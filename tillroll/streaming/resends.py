@@ -5,11 +5,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import to_instant
+from tillroll.functions.dates import duration, epoch_micros, event_time
 from tillroll.operators.cleaning import HAS_KEY
 from tillroll.schemas import LINE_KEY
 from tillroll.sources.tables import BatchTable
-from tillroll.streaming.arrivals import first_arrivals
 from tillroll.streaming.runtime import RunningJob, StreamOptions, start_counted
 
 # The copies of one key are first thinned out in this many groups, and only then brought together.
@@ -30,16 +29,17 @@ def start_dropping_resends(
     keyed = lines.where(HAS_KEY)
     salt = F.expr(f"pmod(hash(line_id), {SALTS}) AS salt")
     new_keys = (
-        keyed.select(*LINE_KEY, salt, to_instant("received_at").alias("seen_at"))
-        .withWatermark("seen_at", f"{memory // timedelta(milliseconds=1)} milliseconds")
+        keyed.select(*LINE_KEY, salt, event_time(epoch_micros("received_at")).alias("seen_at"))
+        .withWatermark("seen_at", duration(memory))
         .dropDuplicatesWithinWatermark([*LINE_KEY, "salt"])
         .dropDuplicatesWithinWatermark(LINE_KEY)
-        .selectExpr(*LINE_KEY, "1 AS times_seen")
+        .selectExpr(*LINE_KEY, "true AS is_new")
     )
 
     def passing(batch: DataFrame) -> DataFrame:
-        firsts = first_arrivals(batch, arrival="struct(received_at, line_id)", is_new="count(times_seen) > 0")
-        return firsts.selectExpr(*keyed.columns)
+        line, arrival = F.struct(*keyed.columns), F.expr("IF(is_new, NULL, struct(received_at, line_id))")
+        keys = batch.groupBy(LINE_KEY).agg(F.min_by(line, arrival).alias("line"), F.max("is_new").alias("is_new"))
+        return keys.where("is_new").select("line.*")
 
     target.create(keyed.schema)
     marked = keyed.unionByName(new_keys, allowMissingColumns=True)

@@ -1,5 +1,6 @@
 """Starting streaming queries and waiting for them."""
 
+import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import Protocol
@@ -8,13 +9,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.session import SHUFFLE_SETTING, cached, session_settings
+from tillroll.sources.feeds import Feed
 
 DEFAULT_TRIGGER_INTERVAL = "10 seconds"
 POLL_SECONDS = 5
+_TICK_SECONDS = 0.1
 
-# No job emits rows when state expires, so expiry can wait for the next batch that has data.
-_STREAM_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-_STATE_ON_DISK = {
+_STREAM_SETTINGS = {
+    # Expiry waits for the next batch that has data, so that a feed has rows for every batch id.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    # The keys of an endless stream outgrow any heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -37,28 +42,29 @@ class StreamOptions:
     """How a job runs.
 
     With `drain` it stops once it has caught up. Without a `trigger_interval` batches follow each
-    other at once. `state_partitions` defaults to the session's shuffle partitions. The keys of an
-    endless stream outgrow any heap, so `state_on_disk` keeps them in RocksDB. Both of these are
-    fixed by a checkpoint's first run.
+    other at once. `state_partitions` defaults to the session's shuffle partitions. It is fixed
+    by a checkpoint's first run. A job that reads a `feed` must name it, to be given batch after batch.
     """
 
     checkpoint: str
     trigger_interval: str | None = DEFAULT_TRIGGER_INTERVAL
     drain: bool = False
     state_partitions: int | None = None
-    state_on_disk: bool = True
+    feed: Feed | None = None
+
+    def fed_by(self, feed: Feed | None) -> "StreamOptions":
+        """The same options for a job that reads `feed`."""
+        return replace(self, feed=feed)
 
     def for_follower(self) -> "StreamOptions":
         """Options for a second query, which takes whatever the first one writes."""
         interval = None if self.drain else self.trigger_interval
-        return replace(
-            self, checkpoint=f"{self.checkpoint}/follower", trigger_interval=interval, drain=False
-        )
+        return StreamOptions(f"{self.checkpoint}/follower", interval, state_partitions=self.state_partitions)
 
     @property
     def ends_by_itself(self) -> bool:
         """Whether Spark stops the query at the end of the backlog."""
-        return self.drain and self.trigger_interval is None
+        return self.drain and self.trigger_interval is None and self.feed is None
 
 
 def start_query(
@@ -69,13 +75,15 @@ def start_query(
     def adaptive_sink(batch: DataFrame, batch_id: int) -> None:
         with session_settings(batch.sparkSession, _SINK_SETTINGS):
             sink(batch, batch_id)
+        if options.feed:
+            options.feed.advance(batch_id)
 
     writer = stream.writeStream.foreachBatch(adaptive_sink).outputMode(output_mode)
     if options.ends_by_itself:
         writer.trigger(availableNow=True)
     elif options.trigger_interval:
         writer.trigger(processingTime=options.trigger_interval)
-    settings = _STREAM_SETTINGS | (_STATE_ON_DISK if options.state_on_disk else {})
+    settings = dict(_STREAM_SETTINGS)
     if options.state_partitions:
         settings[SHUFFLE_SETTING] = str(options.state_partitions)
     # The query keeps a copy of the settings it starts with.
@@ -97,7 +105,10 @@ def start_counted(
     """
 
     def counted_sink(batch: DataFrame, batch_id: int) -> None:
-        with cached(rows_of(batch)) as rows:
+        spark = batch.sparkSession
+        tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get(SHUFFLE_SETTING)))
+        # This also clears the batch's sort order, which may name source columns and then can't be cached.
+        with cached(rows_of(batch).coalesce(tasks)) as rows:
             sink(rows, batch_id, rows.count())
 
     return start_query(stream, counted_sink, options, output_mode)
@@ -111,18 +122,33 @@ class RunningJob:
     leader: StreamingQuery
     followers: Sequence[StreamingQuery] = ()
 
+    @classmethod
+    def ahead_of(
+        cls, follower: StreamingQuery, start_leader: Callable[[], StreamingQuery], options: StreamOptions
+    ) -> "RunningJob":
+        """Start the query that a running `follower` waits for, or else stop that too."""
+        try:
+            return cls(options, start_leader(), [follower])
+        except Exception:
+            follower.stop()
+            raise
+
     def wait(self, on_poll: Callable[[StreamingQuery], None] = lambda query: None) -> None:
         """Block until the job has drained, been stopped or failed; then stop all its queries.
 
         `on_poll` is called with the leading query every few seconds and once more at the end.
         """
+        feed, next_poll = self.options.feed, time.monotonic() + POLL_SECONDS
         try:
-            while not self.leader.awaitTermination(POLL_SECONDS):
-                on_poll(self.leader)
-                for follower in self.followers:
-                    if failure := follower.exception():
-                        raise failure
-                if self.options.drain and self._is_idle():
+            while not self.leader.awaitTermination(_TICK_SECONDS):
+                if is_poll := time.monotonic() >= next_poll:
+                    next_poll = time.monotonic() + POLL_SECONDS
+                    on_poll(self.leader)
+                    for follower in self.followers:
+                        if failure := follower.exception():
+                            raise failure
+                has_caught_up = not feed.offer() if feed else is_poll and self._is_idle()
+                if self.options.drain and has_caught_up:
                     self.leader.processAllAvailable()
                     break
             if self.options.drain:
