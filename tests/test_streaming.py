@@ -203,7 +203,8 @@ def test_no_timely_sale_is_lost_to_an_old_or_a_backward_clock(spark, feed, tmp_p
 
 def test_a_session_outlives_a_restart_and_is_appended_once_it_is_quiet(spark, feed, tmp_path):
     sessions = InvoiceSessions(spark, tmp_path / "sessions")
-    sessions.start(*receive(feed, line("1", "A", **after(minutes=0)), line("2", "A", **after(minutes=30))).open()).wait()
+    receive(feed, line("1", "A", **after(minutes=0)), line("2", "A", **after(minutes=30)))
+    sessions.start(*feed.open()).wait()
     assert_rows(sessions.read().select("invoice_no", "line_count", "product_count"), [("1", 1, None), ("2", 1, None)])
     receive(feed, line("1", "A", **after(minutes=30)), line("1", None, **after(minutes=31)))
     receive(feed, line("1", "B", **after(minutes=92)))
@@ -223,7 +224,7 @@ def test_sales_cover_returns_across_restarts_until_they_are_forgotten(spark, fee
 
 
 def test_lines_received_up_to_the_epoch_pass_too(spark, feed, tmp_path):
-    passed, times = BatchTable(spark, tmp_path / "passed"), [datetime(1, 1, 1), datetime(1969, 1, 1), datetime(1970, 1, 1)]
+    passed, times = BatchTable(spark, tmp_path / "passed"), [datetime(year, 1, 1) for year in (1, 1969, 1970)]
     stream, options = receive(feed, *(line(str(time), "A", received_at=time) for time in times)).open()
     start_dropping_resends(stream, passed, options).wait()
     assert_rows(passed.read().select("received_at"), zip(times))

@@ -119,5 +119,6 @@ def test_customers_expire_after_the_retention_period_and_only_once(spark, tmp_pa
     rows = [{"customer_id": name, "last_purchase_date": time} for name, time in last_purchases.items()]
     sales, customers = (SnapshotTable(spark, tmp_path / name) for name in ("sales", "customers"))
     assert expire_customers(transactions, frame(spark, "customer_partials", rows), sales, customers) == Expiry(1, 1, 1)
-    assert_rows(sales.read().where("invoice_no != customer_id").select("invoice_no", "customer_id"), [("gone", "Unknown")])
+    changed = sales.read().where("invoice_no != customer_id")
+    assert_rows(changed.select("invoice_no", "customer_id"), [("gone", "Unknown")])
     assert expire_customers(sales.read(), customers.read(), sales, customers) == Expiry(0, 0, 0)

@@ -57,7 +57,8 @@ class Baskets:
         part, whole = min_share.as_integer_ratio()
 
         def needed(baskets_of_both: str) -> Column:
-            return F.expr(f"greatest({at_least}, ({part} * ({baskets_of_both}) + {part + whole - 1}) DIV {part + whole})")
+            for_share = f"({part} * ({baskets_of_both}) + {part + whole - 1}) DIV {part + whole}"
+            return F.expr(f"greatest({at_least}, {for_share})")
 
         members = materialize(self.members(self.products.where(F.col("baskets") >= at_least)))
         sizes = members.groupBy("invoice_no").agg(F.count("*").alias("size"))

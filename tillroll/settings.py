@@ -46,7 +46,7 @@ class Settings:
     def check_home(self, spark: SparkSession) -> None:
         """On a cluster, refuse a `home` that each machine might take for a folder of its own."""
         if not is_local(spark) and not urlparse(self.home).scheme:
-            raise RuntimeError("On a cluster, TILLROLL_HOME must be the URL of a shared folder, such as hdfs:///retail.")
+            raise RuntimeError("On a cluster, TILLROLL_HOME must be the URL of a shared folder.")
 
     def topic(self, spark: SparkSession) -> Topic:
         """The topic of invoice lines."""

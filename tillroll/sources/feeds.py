@@ -45,9 +45,11 @@ def _batch_number(position: Column, bounds: list[int]) -> Column:
     """How many bounds lie below the position, by binary search."""
     listed = F.expr(f"array({', '.join(f'{bound}L' for bound in [*bounds, _LONG_MAX])})")
     steps = F.lit([1 << bit for bit in range(len(bounds).bit_length(), -1, -1)])
-    return F.aggregate(
-        steps, F.lit(0), lambda found, step: found + F.when(F.get(listed, found + step - 1) < position, step).otherwise(0)
-    )
+
+    def step_on(found: Column, step: Column) -> Column:
+        return found + F.when(F.get(listed, found + step - 1) < position, step).otherwise(0)
+
+    return F.aggregate(steps, F.lit(0), step_on)
 
 
 class Feed:

@@ -15,7 +15,8 @@ _SALE_COLUMNS = ("line_id", *LINE_KEY, "customer_id", "unit_price", "total_amoun
 
 def history_lookups(transactions: DataFrame) -> dict[str, DataFrame]:
     """For each added column, a table of it and its key, with one row per key."""
-    priced, known = transactions.where("invoice_date IS NOT NULL AND unit_price > 0"), transactions.where(IS_KNOWN_CUSTOMER)
+    priced = transactions.where("invoice_date IS NOT NULL AND unit_price > 0")
+    known = transactions.where(IS_KNOWN_CUSTOMER)
     figures = {
         "last_price": (priced.groupBy("stock_code"), F.max_by("unit_price", F.struct("invoice_date", "row_id"))),
         "last_purchase": (known.groupBy("customer_id"), F.max("invoice_date")),
