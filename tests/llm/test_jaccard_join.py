@@ -69,7 +69,15 @@ def test_one_row_of_each_class_stays(spark):
     assert_rows(ids_and_texts(drop_near_copies(documents(spark, dropped + kept))), kept)
 
 
-def test_an_empty_table(spark):
+def test_dropping_needs_no_link_counts_however_small_the_tiles(spark, rows, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "TILE_SETS", 6)
+    numbered = [(n, text) for n, (_, text) in enumerate(rows)]
+    firsts = {component for _, _, component, _ in plain_classes(numbered, 5, 80)}
+    assert_rows(drop_near_copies(documents(spark, numbered)).select("doc_id"), zip(firsts))
+
+
+def test_an_empty_table_and_one_without_words(spark):
+    assert_rows(similarity_classes(documents(spark, [(1, None), (2, " ")])), [(1, 0, 1, 0), (2, 0, 2, 0)])
     assert similarity_classes(documents(spark, []), 3, 0.9).isEmpty()
 
 

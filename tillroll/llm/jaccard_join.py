@@ -10,8 +10,10 @@ deals the sets into groups that are certain to hold every similar pair, and tree
    pairs similarity search", 2007). Such a shingle sends its holders to the group of the first among
    them, so a set travels to a few groups and not once per shingle.
 4. Tasks report each node's number of links and a spanning forest, never the pairs themselves.
+   Where links needn't be counted, sets that are connected already aren't compared at all.
 """
 
+from collections.abc import Callable
 from fractions import Fraction
 
 import numpy as np
@@ -23,7 +25,7 @@ from tillroll.llm.arrays import binaries, bytes_of, distinct_pairs, mix, offsets
 from tillroll.llm.documents import identity, packed, unpacked
 from tillroll.llm.portions import Columns, map_portions
 from tillroll.llm.signature_tree import SignatureTrees, bitmaps, overlaps
-from tillroll.llm.tiles import local_roots, tile_pairs, tile_share
+from tillroll.llm.tiles import components_within, local_roots, tile_pairs, tile_share
 from tillroll.llm.word_blocks import LARGE_ROWS, Block, WordBlocks
 from tillroll.operators.components import connected_components
 from tillroll.session import materialize
@@ -42,21 +44,21 @@ def similarity_classes(docs: DataFrame, shingle_words: int = 5, threshold: float
     by links) and `n_links` (the other rows that it is similar to). Repeated rows link with each
     other. A null id names a component only if that has no other. Other columns are ignored.
     """
-    return _linked(docs, shingle_words, threshold).select(
+    return _linked(docs, shingle_words, threshold, _all_links).select(
         "identity.doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"), "n_links"
     )
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """Keep, with all its columns, the one row with the smallest id of each of the `similarity_classes`."""
-    linked = _linked(docs, shingle_words, threshold).where("n_links > 0")
+    linked = _linked(docs, shingle_words, threshold, _spanning_links).where("n_links > 0")
     verdicts = materialize(linked.select("identity", F.expr("identity = first AS is_first")).distinct())
     rows = packed(docs, identity()).join(verdicts, "identity", "left").where("is_first IS NOT FALSE")
     repeat = F.row_number().over(Window.partitionBy("identity").orderBy("identity"))
     return unpacked(rows.withColumn("repeat", repeat).where("is_first IS NULL OR repeat = 1"))
 
 
-def _linked(docs: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
+def _linked(docs: DataFrame, shingle_words: int, threshold: float, find_links: Callable[..., DataFrame]) -> DataFrame:
     """Per row: its `identity`, `n_shingles`, `n_links`, and the `first` identity of its component."""
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("A shingle needs a word, and the threshold must lie above 0 and up to 1.")
@@ -70,7 +72,8 @@ def _linked(docs: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
             *(F.first(name).alias(name) for name in ("n_shingles", "n_shared", "shared", "rarest")),
         )
         nodes = scratch.table(alike.withColumn("node", F.monotonically_increasing_id()), **LARGE_ROWS)
-        outcomes = scratch.table(_outcomes(nodes, scratch.table(_search(nodes, least, scratch)), least, scratch))
+        links = find_links(*_groups(nodes, scratch), least, scratch)
+        outcomes = scratch.table(_outcomes(nodes, links, least, scratch))
         found = candidates.select("digest", "identity", "n_shingles").join(outcomes, "digest", "left")
         ruled_out = sets.where("digest IS NULL").select("identity", "n_shingles")
         return materialize(
@@ -122,8 +125,8 @@ def _describe_sets(block: Block, in_corpus: np.ndarray, shingle_words: int, leas
     return [block.tags, sizes, n_shared, *lists]
 
 
-def _search(nodes: DataFrame, least: Fraction, scratch: Scratch) -> DataFrame:
-    """Per pair of tiles, each linked `node`, its `root` there and the `links` that were counted there."""
+def _groups(nodes: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """The members and the contents of groups that between them hold every similar pair of nodes."""
     holders = nodes.select("node", "n_shared", F.explode("rarest").alias("shingle"))
     firsts = holders.groupBy("shingle").agg(F.min("node").alias("group"), F.count("*").alias("holders"))
     memberships = (
@@ -134,18 +137,32 @@ def _search(nodes: DataFrame, least: Fraction, scratch: Scratch) -> DataFrame:
     memberships = scratch.table(memberships)
     members = memberships.select("node", "share", F.explode("groups").alias("group"))
     contents = nodes.join(memberships, "node").select("node", "copies", "n_shingles", "n_shared", "shared", "groups")
+    return members, contents
+
+
+def _all_links(members: DataFrame, contents: DataFrame, least: Fraction, scratch: Scratch) -> DataFrame:
+    """Each linked `node`, its `root`, and its number of `links` to the documents of other nodes."""
+    found = scratch.table(_search(tile_pairs(members, contents, scratch), least))
+    links = found.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
+    return links.join(connected_components(found), "node")
+
+
+def _spanning_links(members: DataFrame, contents: DataFrame, least: Fraction, scratch: Scratch) -> DataFrame:
+    """The nodes and roots of `_all_links`, without counting more than one link for each."""
+    roots = components_within(members, contents, lambda tiles: _search(tiles, least), scratch)
+    return roots.withColumn("links", F.lit(1))
+
+
+def _search(tiles: DataFrame, least: Fraction) -> DataFrame:
+    """Per pair of tiles, each linked node `a`, its root `b` there and the `links` that were counted there."""
 
     def search_portion(portion: pa.RecordBatch) -> Columns:
         rows = zip(portion["group"].to_pylist(), portion["same"].to_pylist(), portion["members"])
         found = [_search_tiles(group, same, members.values, least) for group, same, members in rows]
         return [np.concatenate(column) for column in zip(*found)]
 
-    return map_portions(
-        tile_pairs(members, contents, scratch),
-        search_portion,
-        "node BIGINT, root BIGINT, links BIGINT",
-        weigh=lambda rows: rows["members"].value_lengths().to_numpy(),
-    )
+    schema = "a BIGINT, b BIGINT, links BIGINT"
+    return map_portions(tiles, search_portion, schema, weigh=lambda rows: rows["members"].value_lengths().to_numpy())
 
 
 def _search_tiles(group: int, same: bool, members: pa.StructArray, least: Fraction) -> Columns:
@@ -170,13 +187,11 @@ def _search_tiles(group: int, same: bool, members: pa.StructArray, least: Fracti
     return [column[links > 0] for column in (nodes, roots, links.astype(np.int64))]
 
 
-def _outcomes(nodes: DataFrame, found: DataFrame, least: Fraction, scratch: Scratch) -> DataFrame:
+def _outcomes(nodes: DataFrame, links: DataFrame, least: Fraction, scratch: Scratch) -> DataFrame:
     """For the `digest` of each node whose documents have links: their number and the component's `first`."""
-    edges = found.where("node != root").selectExpr("node AS a", "root AS b")
     among_themselves = f"n_shared * {least.denominator} >= (2 * n_shingles - n_shared) * {least.numerator}"
     linked = scratch.table(
-        nodes.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
-        .join(connected_components(edges), "node", "left")
+        nodes.join(links, "node", "left")
         .selectExpr(
             "digest",
             "first",

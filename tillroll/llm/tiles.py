@@ -1,9 +1,18 @@
-"""Comparing the members of candidate groups in tasks of bounded size, however large a group is."""
+"""Comparing the members of candidate groups in tasks of bounded size, however large a group is.
+
+`members` has a `group`, a `node` and the `share` of a tile that the node fills; `contents` has what
+is compared of each `node`. A group is dealt over tiles, of which nearly all need just one. A pair of
+tiles is one row, whose `members` lists the nodes of both with all their columns. If the tiles are the
+`same`, all of them are to be compared, and otherwise only those that differ in `is_left`.
+"""
+
+from collections.abc import Callable
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.components import connected_components
 from tillroll.sources.scratch import Scratch
 
 MIN_TILE_MEMBERS = 4
@@ -15,26 +24,54 @@ def tile_share(size: Column, tile_size: int, tile_members: int) -> Column:
 
 
 def tile_pairs(members: DataFrame, contents: DataFrame, scratch: Scratch) -> DataFrame:
-    """One row for each pair of tiles of a group, so that any two of its members meet exactly once.
+    """All pairs of tiles of each group, so that any two of its members meet exactly once."""
+    return _paired(_dealt(members, scratch), contents, "sequence(0, tiles - 1)")
+
 
-    `members` has a `group`, a `node` and the `share` of a tile that the node fills. Nearly every
-    group is a single tile. In the result, `members` lists the nodes of both tiles with their other
-    columns and their `contents`. If the tiles are the `same` all of them are to be compared;
-    otherwise only those that differ in `is_left`.
+def components_within(
+    members: DataFrame, contents: DataFrame, compare: Callable[[DataFrame], DataFrame], scratch: Scratch
+) -> DataFrame:
+    """The `connected_components` of the edges that `compare` would find in all `tile_pairs`.
+
+    Each tile first meets only itself and its two neighbours in a ring, which connects nearly all of a
+    large family of near copies. Those need not meet each other again, so only the members outside a
+    group's largest component then meet all its tiles.
     """
+    dealt = _dealt(members, scratch)
+    ring = "array_distinct(array(pmod(tile - 1, tiles), tile, pmod(tile + 1, tiles)))"
+    edges = scratch.table(compare(_paired(dealt, contents, ring)))
+    roots, unfinished = connected_components(edges), dealt.where("tiles > 3")
+    if unfinished.isEmpty():
+        return roots
+    rooted = scratch.table(unfinished.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
+    sizes = rooted.groupBy("group", "root").agg(F.sum("share").alias("share"))
+    largest = sizes.groupBy("group").agg(
+        F.expr("max_by(root, share) AS largest"), F.expr("ceil(sum(share) - max(share)) AS outer_tiles")
+    )
+    # The members outside get tiles of their own, numbered below zero.
+    regrouped = (
+        rooted.join(scratch.table(largest.where("outer_tiles > 0")), "group")
+        .withColumn("tile", F.expr("IF(root = largest, tile, -1 - pmod(xxhash64(node), outer_tiles))"))
+        .drop("root", "largest")
+    )
+    others = "sequence(-outer_tiles, IF(tile < 0, tiles, 0) - 1)"
+    return connected_components(edges.union(scratch.table(compare(_paired(regrouped, contents, others)))))
+
+
+def _dealt(members: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each member with its `tile` and its group's number of `tiles`."""
     members = scratch.table(members)
     sizes = members.groupBy("group").agg(F.ceil(F.sum("share")).alias("tiles"))
-    filled = members.join(scratch.table(sizes.where("tiles > 1")), "group", "left").join(contents, "node")
-    columns = [name for name in filled.columns if name not in ("group", "share", "tiles")]
-    tiles = F.coalesce("tiles", F.lit(1))
-    dealt = filled.select(
-        "group",
-        *columns,
-        F.pmod(F.xxhash64("node"), tiles).alias("tile"),
-        F.explode(F.sequence(F.lit(0), tiles - 1)).alias("other"),
-    )
+    sized = members.join(scratch.table(sizes.where("tiles > 1")), "group", "left").fillna(1, "tiles")
+    return sized.withColumn("tile", F.pmod(F.xxhash64("node"), "tiles"))
+
+
+def _paired(dealt: DataFrame, contents: DataFrame, others: str) -> DataFrame:
+    """The pairs of each member's tile with the tiles that the SQL array `others` names."""
+    sent = dealt.join(contents, "node").withColumn("other", F.expr(f"explode({others})"))
+    columns = sent.drop("group", "share", "tile", "tiles", "outer_tiles", "other").columns
     return (
-        dealt.groupBy("group", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"))
+        sent.groupBy("group", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"))
         .agg(F.collect_list(F.struct(F.expr("tile <= other AS is_left"), *columns)).alias("members"))
         .select("group", F.expr("low = high AS same"), "members")
     )
