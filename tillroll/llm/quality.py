@@ -39,9 +39,9 @@ _CLASS_OF_BYTE = np.array(
 )
 _WORD_LENGTHS = 16
 _WORD_BUCKETS = 128
-# Each of three kinds of repetition is measured on scales that are full at these shares of the words.
-_REPETITION_SCALES = (0.25, 0.5, 1)
-_SHAPE_FEATURES = 1 + 3 * len(_REPETITION_SCALES)
+# Capitals, punctuation and three kinds of repetition are each measured on scales that are full at these shares.
+_SCALES = (0.25, 0.5, 1)
+_SHAPE_FEATURES = 1 + 5 * len(_SCALES)
 FEATURES = len(_BYTE_CLASSES) + 1 + _WORD_LENGTHS + _WORD_BUCKETS + _SHAPE_FEATURES
 
 
@@ -91,8 +91,8 @@ def passage_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A row of features for each passage of all texts, and how many passages each text has.
 
     A text is cut evenly into passages of at most `PASSAGE_WORDS` words. The features are the square
-    roots of the shares of its byte classes, word lengths and hashed words, and then how full it is and
-    how often it repeats a word, a pair of words and the word before.
+    roots of the shares of its byte classes, word lengths and hashed words, how full it is, how often it
+    repeats a word, a pair of words and the word before, and its shares of capitals and punctuation.
     """
     words, counts = split_words(texts)
     sizes = np.maximum(-(-counts // PASSAGE_WORDS), 1)
@@ -107,22 +107,26 @@ def passage_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
     def shares(rows: np.ndarray, columns: np.ndarray, width: int) -> np.ndarray:
         histogram = np.bincount(rows * width + columns, minlength=total * width).reshape(total, width)
-        return np.sqrt(histogram / np.maximum(histogram.sum(axis=1, keepdims=True), 1))
+        return histogram / np.maximum(histogram.sum(axis=1, keepdims=True), 1)
 
     def repeats(rows: np.ndarray, values: np.ndarray) -> np.ndarray:
         rows, _, occurrences = distinct_pairs(rows, values)
         return np.bincount(rows, occurrences - 1, total)
 
+    byte_shares = shares(np.repeat(passages, lengths), _CLASS_OF_BYTE[data], len(_BYTE_CLASSES) + 1)
     repetitions = [
         repeats(passages, places),
         repeats(passages[follows], (mix(hashes[follows - 1]) + hashes[follows]) >> 33),
         np.bincount(passages[follows], places[follows] == places[follows - 1], total),
     ]
+    shape = [count / np.maximum(n_words, 1) for count in repetitions]
+    for kind in (string.ascii_uppercase, string.punctuation):
+        shape.append(byte_shares[:, np.unique(_CLASS_OF_BYTE[list(kind.encode())])].sum(axis=1))
     features = [
-        shares(np.repeat(passages, lengths), _CLASS_OF_BYTE[data], len(_BYTE_CLASSES) + 1),
-        shares(passages, np.minimum(lengths, _WORD_LENGTHS) - 1, _WORD_LENGTHS),
-        shares(passages, (hashes % _WORD_BUCKETS).astype(np.int64), _WORD_BUCKETS),
+        np.sqrt(byte_shares),
+        np.sqrt(shares(passages, np.minimum(lengths, _WORD_LENGTHS) - 1, _WORD_LENGTHS)),
+        np.sqrt(shares(passages, (hashes % _WORD_BUCKETS).astype(np.int64), _WORD_BUCKETS)),
         n_words / PASSAGE_WORDS,
-        *(np.minimum(count / np.maximum(n_words, 1) / full, 1) for count in repetitions for full in _REPETITION_SCALES),
+        *(np.minimum(share / full, 1) for share in shape for full in _SCALES),
     ]
     return np.column_stack(features).astype(np.float16), sizes
