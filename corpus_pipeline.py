@@ -14,7 +14,7 @@ from tillroll.llm.jaccard_join import drop_near_copies
 from tillroll.llm.quality import drop_low_quality
 from tillroll.llm.queries import piece_model, quality_model, read_table
 from tillroll.llm.sentence_pieces import encode
-from tillroll.session import materialize
+from tillroll.session import materialize, spread
 from tillroll.sources.scratch import Scratch
 
 
@@ -54,7 +54,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Each is written to the shared folder and read again."""
-    docs = read_table(spark, sf_dir)
+    docs = spread(read_table(spark, sf_dir))
     *filters, (_, last) = STAGES
     with Scratch(spark) as scratch:
         for _, stage in filters:

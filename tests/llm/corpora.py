@@ -40,7 +40,7 @@ def odd_rows() -> list[Row]:
         (None, nameless),
         (None, nameless),
         (None, None),
-        (-5, "  ÉCOLE École ΟΔΟΣ No Break \U0001f600\x00\x1c\x85 K "),
+        (-5, "  ÉCOLE École ΟΔΟΣ\N{NO-BREAK SPACE}No\N{EM SPACE}Break \U0001f600\x00\x1c\x85 \N{KELVIN SIGN} "),
         (2**62, "x"),
         (9004, "\n".join(prose(rng, 100) for _ in range(400))),
         (9005, "z" * 70_000),

@@ -21,7 +21,7 @@ def test_varints_round_trip(values):
 
 
 @examples
-@given(st.lists(st.text("ab é\U0001f600\t\n\x0b\x0c\r\x1c\x85 "), min_size=1))
+@given(st.lists(st.text("ab é\U0001f600\t\n\x0b\x0c\r\x1c\x85\N{NO-BREAK SPACE}"), min_size=1))
 def test_a_slice_of_texts_is_split_into_words_and_characters(texts):
     later = pa.array(["skipped text", *texts])[1:]
     words, counts = split_words(later)

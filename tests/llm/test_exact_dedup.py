@@ -30,7 +30,7 @@ def rows():
     spaces = [" ", "  ", "\n", " \t", "\r\n ", "\x0b", "\x0c"]
     hot = [(n, f"hot{rng.choice(spaces)}text") for n in range(10, 210)]
     others = [(300 + n, f"text {rng.randrange(150)}") for n in range(300)]
-    close = [(1, "hot text "), (2, "Hot text"), (3, "hot text"), (4, "hot\x1ctext"), (None, "hot text")]
+    close = [(1, "hot text "), (2, "Hot text"), (3, "hot\xa0text"), (4, "hot\x1ctext"), (None, "hot text")]
     return [*hot, hot[0], hot[1], *others, *close, *[(None, "no id at all")] * 150, *odd_rows()]
 
 

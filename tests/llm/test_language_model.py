@@ -65,7 +65,8 @@ def test_events_and_scores_equal_those_of_a_plain_model(spark, monkeypatch):
     training = [(text, deleted) for doc_id, text, deleted in parts if not is_held_out(doc_id)]
     model = PlainModel(text for text, _ in training)
     retained = PlainModel(text for text, deleted in training if not deleted)
-    events = [retained.event(gram, model.vocabulary) for text, deleted in training if deleted for gram in trigrams(text)]
+    deleted_trigrams = [gram for text, deleted in training if deleted for gram in trigrams(text)]
+    events = [retained.event(gram, model.vocabulary) for gram in deleted_trigrams]
     assert_rows(seen["events"], [(bucket, *np.float32(estimates).tolist()) for bucket, estimates in events])
 
     def expected(doc_id, text):

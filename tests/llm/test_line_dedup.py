@@ -82,5 +82,6 @@ def test_odd_rows_stay_and_a_very_long_line_is_matched_whole(spark):
     assert_rows(found.where("doc_id IN (9000, 9001)").select("n_lines", "removed_lines"), [(0, [])] * 2)
 
 
-def test_an_empty_table(spark):
+def test_an_empty_table_and_one_of_lines_too_short_for_any_edit(spark):
+    assert_rows(drop_repeated_lines(documents(spark, [(1, "yes\nyet\nyes")])).select("text"), [("yes\nyet",)])
     assert drop_repeated_lines(documents(spark, [])).isEmpty()

@@ -10,6 +10,7 @@ import pytest
 import corpus_pipeline
 from tests.comparing import assert_rows, duck
 from tests.llm.corpora import documents, ids_and_texts, odd_rows
+from tests.llm.test_jaccard_join import plain_classes
 from tillroll.llm import statements
 from tillroll.llm.queries import piece_model
 from tillroll.llm.sentence_pieces import decode
@@ -23,14 +24,17 @@ def staged(spark, docs, data_dir):
 
 @pytest.fixture(scope="module")
 def good_texts(small_data):
-    sql = f"""SELECT text FROM documents JOIN labels USING (doc_id)
-        JOIN ({statements.BENCHMARK_CONTAMINATION}) USING (doc_id) JOIN ({statements.NEAR_COPY_CLASSES}) USING (doc_id)
-        WHERE quality = 1 AND n_hit = 0 AND n_links = 0 AND n_words BETWEEN 100 AND 250 ORDER BY doc_id"""
-    return [text for (text,) in duck(small_data).sql(sql).fetchall()]
+    """Texts that are labelled good, hold no benchmark window and resemble no other."""
+    classes = plain_classes(duck(small_data).sql("SELECT doc_id, text FROM documents").fetchall(), 5, 80)
+    unlinked = {doc_id for doc_id, *_, n_links in classes if not n_links}
+    sql = f"""SELECT doc_id, text FROM documents JOIN labels USING (doc_id)
+        JOIN ({statements.BENCHMARK_CONTAMINATION}) USING (doc_id)
+        WHERE quality = 1 AND n_hit = 0 AND n_words BETWEEN 100 AND 250 ORDER BY doc_id"""
+    return [text for doc_id, text in duck(small_data).sql(sql).fetchall() if doc_id in unlinked]
 
 
-def test_each_stage_drops_what_is_planted_for_it(spark, small_data, good_texts):
-    (item,) = duck(small_data).sql("SELECT text FROM benchmark ORDER BY length(text) DESC").fetchone()
+def test_each_stage_drops_what_is_planted_for_it(spark, medium_data, good_texts):
+    [(item,)] = duck(medium_data).sql("SELECT max_by(text, length(text)) FROM benchmark").fetchall()
     clean = list(enumerate(good_texts[1:]))
     # Made-up junk, a copy, a near copy and a leaked benchmark item, in the order of the stages.
     planted = [
@@ -39,7 +43,7 @@ def test_each_stage_drops_what_is_planted_for_it(spark, small_data, good_texts):
         (102, f"{good_texts[2]} the end"),
         (103, f"{good_texts[0]}\n{item}"),
     ]
-    *filtered, encoded = staged(spark, documents(spark, planted + clean), small_data)
+    *filtered, encoded = staged(spark, documents(spark, planted + clean), medium_data)
     for done, docs in enumerate(filtered, 1):
         assert_rows(ids_and_texts(docs), clean + planted[done:])
     assert_rows(decode(encoded, piece_model()), clean)
@@ -47,7 +51,8 @@ def test_each_stage_drops_what_is_planted_for_it(spark, small_data, good_texts):
 
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES])
 def test_a_stage_takes_odd_rows_and_no_rows(spark, small_data, good_texts, stage):
-    ids = [row.doc_id for row in stage(spark, documents(spark, [(1, good_texts[0]), *odd_rows()]), small_data).collect()]
+    docs = documents(spark, [(1, good_texts[0]), *odd_rows()])
+    ids = [row.doc_id for row in stage(spark, docs, small_data).collect()]
     assert ids.count(1) == 1 and len(ids) <= len(odd_rows()) + 1
     assert stage(spark, documents(spark, []), small_data).collect() == []
 

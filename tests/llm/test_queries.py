@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import re
 import zlib
 from collections import Counter
 
@@ -11,7 +12,9 @@ from sentencepiece import SentencePieceProcessor
 from tests.comparing import assert_matches_sql, assert_rows, duck
 from tests.llm.corpora import words_of
 from tests.llm.test_secret_scan import plain_spans
-from tillroll.llm import queries, statements
+from tillroll.llm import __main__ as command
+from tillroll.llm import decontamination, exact_dedup, queries, secret_scan, statements
+from tillroll.session import materialize
 
 
 def sha256(text):
@@ -40,6 +43,25 @@ def test_against_sql(spark, medium_data, query, sql):
     assert_matches_sql(query(spark, medium_data), sql, medium_data)
 
 
+@pytest.mark.parametrize("query", [queries.benchmark_contamination, queries.secret_spans, queries.exact_copy_groups])
+def test_no_step_of_a_sql_only_report_runs_python(spark, small_data, query, monkeypatch, capsys):
+    def explained(rows):
+        rows.explain()
+        return materialize(rows)
+
+    for module in (decontamination, exact_dedup, secret_scan):
+        monkeypatch.setattr(module, "materialize", explained)
+    query(spark, small_data).explain()
+    plans = capsys.readouterr().out
+    assert plans.count("Physical Plan") > 1 and not re.search("EvalPython|InArrow|InPandas|RDD|Cartesian", plans)
+
+
+def test_the_command_writes_a_report(spark, small_data, tmp_path, monkeypatch):
+    monkeypatch.setattr(command, "build_session", lambda name, master: spark)
+    command.main(["exact_copy_groups", small_data, f"{tmp_path}/groups"])
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/groups"), statements.EXACT_COPY_GROUPS, small_data)
+
+
 def test_the_language_model_beats_unigrams_on_held_out_documents(spark, small_data, rows):
     found = queries.language_model_scores(spark, small_data)
     tokens = {doc_id: len(words_of(text)) + 1 for doc_id, text in rows}

@@ -21,7 +21,8 @@ def library():
 @pytest.fixture(scope="module")
 def rows():
     rng = random.Random(8)
-    pieces = [" ", " ", "  ", " " * 17, "▁", "\n", "\t", "the", "ing", "É", "字", "\U0001f9ff", "12", "<s>", "<0x0A>", "▂"]
+    pieces = [" ", " ", "  ", " " * 17, "▁", "\n", "\t"]
+    pieces += ["the", "ing", "É", "字", "\U0001f9ff", "12", "<s>", "<0x0A>", "▂"]
     return [(n, "".join(rng.choices(pieces, k=rng.randrange(30)))) for n in range(500)] + odd_rows()
 
 

@@ -21,6 +21,7 @@ from tillroll.llm.secret_scan import RANDOM, RULES, find_secrets
 from tillroll.llm.sentence_pieces import PieceModel, encode_and_decode
 from tillroll.llm.sharding import assign_shards
 from tillroll.llm.toxicity import fit_toxicity, score_toxicity
+from tillroll.session import spread
 
 MIN_TOXICITY = 0.5
 SHARDS = 24
@@ -44,7 +45,7 @@ def quality_model(spark: SparkSession, data_dir: str) -> Weights:
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability under a trigram model of six sevenths of the corpus."""
-    return score_documents(read_table(spark, data_dir), held_out=_in_fold(2, 7))
+    return score_documents(_on_all_cores(spark, data_dir), held_out=_in_fold(2, 7))
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +63,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_copy_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The classes of documents that share at least 90% of their three-word shingles."""
-    return similarity_classes(read_table(spark, data_dir), shingle_words=3, threshold=0.9)
+    return similarity_classes(_on_all_cores(spark, data_dir), shingle_words=3, threshold=0.9)
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +92,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of SentencePiece ids, with digests of them and of the text they decode to."""
-    return encode_and_decode(read_table(spark, data_dir), piece_model()).select(
+    return encode_and_decode(_on_all_cores(spark, data_dir), piece_model()).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
@@ -101,7 +102,7 @@ def piece_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality, with a fifth of the labels held out to judge the classifier by."""
-    return _predictions(score_quality(read_table(spark, data_dir), quality_model(spark, data_dir)), MIN_QUALITY)
+    return _predictions(score_quality(_on_all_cores(spark, data_dir), quality_model(spark, data_dir)), MIN_QUALITY)
 
 
 def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,9 +124,26 @@ def shard_placement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, with a fifth of the labels held out to judge the classifier by."""
-    docs = read_table(spark, data_dir)
-    model = fit_toxicity(docs, _training_labels(spark, data_dir, "toxic"))
-    return _predictions(score_toxicity(docs, model), MIN_TOXICITY)
+    model = fit_toxicity(read_table(spark, data_dir), _training_labels(spark, data_dir, "toxic"))
+    return _predictions(score_toxicity(_on_all_cores(spark, data_dir), model), MIN_TOXICITY)
+
+
+REPORTS = (
+    language_model_scores,
+    benchmark_contamination,
+    near_copy_classes,
+    deduplicated_lines,
+    secret_spans,
+    piece_digests,
+    quality_scores,
+    exact_copy_groups,
+    shard_placement,
+    toxicity_scores,
+)
+
+
+def _on_all_cores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_table(spark, data_dir))
 
 
 def _in_fold(fold: int, folds: int) -> Column:
