@@ -41,7 +41,8 @@ def with_p_values(tokens: DataFrame) -> DataFrame:
     token, alphabet, symbols = F.col("token"), F.col("alphabet"), F.col("symbols")
     fits = (F.when(token.rlike(rf"\A[{re.escape(letters)}]{{2,}}\z"), name) for name, letters in ALPHABETS.items())
     alphabets = F.create_map(*(F.lit(text) for entry in ALPHABETS.items() for text in entry))
-    centred = F.transform(F.split(token, ""), lambda letter: F.position(letter, alphabet) - (F.length(alphabet) + 1) / 2)
+    middle = (F.length(alphabet) + 1) / 2
+    centred = F.transform(F.split(token, ""), lambda letter: F.position(letter, alphabet) - middle)
     battery = [
         symbol_uniformity(token, alphabet),
         class_uniformity(token, alphabet),

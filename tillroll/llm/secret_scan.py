@@ -71,7 +71,8 @@ def _matches(rule: Rule) -> Column:
         secret = F.regexp_extract(match, rule.pattern, rule.group) if rule.group else match
         return F.struct((F.length(gap) + F.length(match)).alias("advance"), secret.alias("token"))
 
-    return F.when(F.rlike(text, pattern), F.zip_with(F.split(text, pattern), F.regexp_extract_all(text, pattern, 0), measured))
+    gaps, matches = F.split(text, pattern), F.regexp_extract_all(text, pattern, 0)
+    return F.when(F.rlike(text, pattern), F.zip_with(gaps, matches, measured))
 
 
 def _candidates(docs: DataFrame) -> DataFrame:

@@ -117,7 +117,7 @@ def _telling_ngrams(sample: DataFrame) -> DataFrame:
     toxic, clean = F.sum("toxic"), F.sum("clean")
 
     def log_likelihood(ones: Column, zeros: Column) -> Column:
-        return sum(F.when(count > 0, count * F.ln(F.try_divide(count, ones + zeros))).otherwise(0) for count in (ones, zeros))
+        return sum(F.zeroifnull(count * F.ln(F.try_divide(count, ones + zeros))) for count in (ones, zeros))
 
     apart = log_likelihood(toxic, clean) + log_likelihood(all_toxic - toxic, all_clean - clean)
     # Two imagined documents with the n-gram are shared out like the real ones, so that rarity favours no class.
