@@ -4,6 +4,7 @@ Similar lines are found by a segment-partition join (Li, Deng, Wang and Feng, "P
 line is cut into one segment more than there may be edits, so one segment always survives them.
 Segments are indexed with their number and their line's length, and each line probes the index with
 the few substrings at which a segment of a line no longer than itself could have come to lie.
+Nearly all probes find nothing, so they travel packed, and only those that meet become rows.
 """
 
 import numpy as np
@@ -12,18 +13,20 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.arrays import code_points, owners_of, places_in, slices_within
-from tillroll.llm.documents import identity, packed, unpacked, whole_text
+from tillroll.llm.arrays import code_points, mix, offsets_of, owners_of, places_in, slices_within
+from tillroll.llm.documents import identity, packed, unpacked
 from tillroll.llm.edit_distance import MAX_EDITS, within_distance
-from tillroll.llm.portions import Columns, map_portions
-from tillroll.llm.tiles import local_roots, tile_pairs, tile_share
-from tillroll.operators.components import connected_components
+from tillroll.llm.portions import Columns, map_portions, valid_text
+from tillroll.llm.tiles import components_within, local_roots, tile_share
+from tillroll.llm.word_blocks import Block, WordBlocks
 from tillroll.session import materialize
 from tillroll.sources.scratch import Scratch
 
 TILE_LINES = 512
 TILE_CHARACTERS = 1 << 20
 PAIRS_AT_ONCE = 50_000
+# The base of the polynomial hash of substrings. Any large odd number has an inverse modulo 2**64.
+_BASE = 0x9E3779B97F4A7C15
 
 
 def drop_repeated_lines(docs: DataFrame, max_edits: int = 2, chars_per_edit: int = 10) -> DataFrame:
@@ -42,11 +45,8 @@ def drop_repeated_lines(docs: DataFrame, max_edits: int = 2, chars_per_edit: int
         raise ValueError(f"max_edits must lie between 0 and {MAX_EDITS}, and below chars_per_edit.")
     with Scratch(docs.sparkSession) as scratch:
         lines = scratch.table(_distinct_lines(docs))
-        classes = connected_components(scratch.table(_links(lines, max_edits, chars_per_edit, scratch)))
-        firsts = (
-            lines.join(classes, "node", "left").groupBy(F.coalesce("root", "node")).agg(F.min("first").alias("first"))
-        )
-        kept = materialize(firsts.groupBy("first.identity").agg(F.collect_list("first.number").alias("kept")))
+        classes = _classes(lines, max_edits, chars_per_edit, scratch)
+        kept = materialize(_kept_lines(lines, classes, scratch))
 
     lines = F.col("lines")
     filled = F.array_compact(F.transform(lines, lambda line, number: F.when(_is_filled(line), number)))
@@ -82,57 +82,80 @@ def _is_filled(line: Column) -> Column:
 
 
 def _distinct_lines(docs: DataFrame) -> DataFrame:
-    lines = docs.select(identity(), F.posexplode(F.split(whole_text(), "\n")).alias("number", "line"))
+    lines = docs.select(identity(), F.posexplode(F.split(valid_text(), "\n")).alias("number", "line"))
     firsts = lines.where(_is_filled(F.col("line"))).groupBy("line").agg(F.expr("min(struct(identity, number)) first"))
     return firsts.withColumns({"node": F.monotonically_increasing_id(), "length": F.length("line")})
 
 
-def _substrings(
-    lines: DataFrame, positions: list[tuple[int, int, int]], segments: int, chars_per_edit: int
-) -> DataFrame:
-    """For each line and position, the key (`group`) under which the index would hold that substring."""
-    listed = F.expr(f"inline(array({', '.join(map(str, positions))})) AS (shorter_by, segment, shift)")
-    indexed = "(length - shorter_by)"
-    start, end = (f"(bigint({number}) * {indexed} DIV {segments})" for number in ("segment", "segment + 1"))
+def _kept_lines(lines: DataFrame, classes: DataFrame, scratch: Scratch) -> DataFrame:
+    """Per `identity`, the numbers of its lines that come first in their class."""
+    linked = scratch.table(lines.join(classes, "node").select("root", "first"))
+    winners = scratch.table(linked.groupBy("root").agg(F.min("first").alias("winner")))
+    losers = linked.join(winners, "root").where("first != winner")
     return (
-        lines.select("node", "line", "length", listed)
-        .where(f"{indexed} >= greatest(shorter_by, 1) * {chars_per_edit}")
-        .selectExpr(
-            f"xxhash64({indexed}, segment, substring(line, {start} + shift + 1, {end} - {start})) AS group",
-            "node",
-            "length",
-        )
+        lines.select("first.*")
+        .unionByName(losers.selectExpr("first.identity", "first.number AS lost"), allowMissingColumns=True)
+        .groupBy("identity")
+        .agg(F.array_except(F.collect_list("number"), F.collect_list("lost")).alias("kept"))
     )
 
 
-def _links(lines: DataFrame, max_edits: int, chars_per_edit: int, scratch: Scratch) -> DataFrame:
-    """Edges (`a`, `b`) between distinct lines that connect all similar ones."""
-    segments = max_edits + 1
-    own_positions = [(0, segment, 0) for segment in range(segments)]
-    index = (
-        _substrings(lines, own_positions, segments, chars_per_edit)
-        .groupBy("group")
-        .agg(F.count("*").alias("holders"), F.min("node").alias("holder"), F.min("length").alias("indexed"))
-    )
-    hits = (
-        _substrings(lines, probe_positions(max_edits), segments, chars_per_edit)
-        .join(scratch.table(index), "group")
-        .where("holders > 1 OR node != holder")
-    )
-    # A segment's only holder is not among the hits, as it finds just itself. Those who find it bring it along.
-    members = hits.selectExpr("group", "indexed", "inline(array((node, length), (holder AS node, indexed AS length)))")
-    members = members.distinct().select(
-        "group",
-        "node",
-        F.expr("length = indexed AS may_hold"),
-        tile_share(F.col("length"), TILE_CHARACTERS, TILE_LINES).alias("share"),
+def _probes(lengths: np.ndarray, max_edits: int, chars_per_edit: int) -> tuple[np.ndarray, ...]:
+    """For every probe of lines of these lengths, its line and the three numbers of its position."""
+    positions = np.array(probe_positions(max_edits))
+    shorter_by = positions[:, 0]
+    lines, used = np.nonzero(lengths[:, None] - shorter_by >= np.maximum(shorter_by, 1) * chars_per_edit)
+    return lines, *positions[used].T
+
+
+def _probe_keys(texts: pa.Array, max_edits: int, chars_per_edit: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A `Splitter` that gives each line the keys of its probes. Its own segments are among them."""
+    characters, lengths = code_points(texts)
+    lines, shorter_by, segments, shifts = _probes(lengths, max_edits, chars_per_edit)
+    indexed, origins = lengths[lines] - shorter_by, offsets_of(lengths)[lines] + shifts
+    starts, ends = (origins + number * indexed // (max_edits + 1) for number in (segments, segments + 1))
+    keys = mix(_substring_hashes(characters, starts, ends)) + (indexed * (max_edits + 1) + segments).view(np.uint64)
+    return mix(keys), np.arange(len(keys)), np.bincount(lines, minlength=len(lengths))
+
+
+def _substring_hashes(characters: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    size = len(characters)
+    powers = np.full(size + 1, _BASE, np.uint64)
+    np.cumprod(powers, out=powers)
+    sums = np.zeros(size + 1, np.uint64)
+    np.cumsum(np.multiply(powers[1:], characters, out=sums[1:]), out=sums[1:])
+    return (sums[ends] - sums[starts]) * powers[size - starts] * pow(_BASE, -size, 2**64)
+
+
+def _meeting_probes(block: Block, in_corpus: np.ndarray, max_edits: int, chars_per_edit: int) -> Columns:
+    nodes, lengths = (column.to_numpy() for column in block.tags.flatten())
+    lines, shorter_by, _, shifts = _probes(lengths, max_edits, chars_per_edit)
+    meets = in_corpus[np.unique(block.words, return_inverse=True)[1]] > 1
+    columns = block.words.view(np.int64), nodes[lines], lengths[lines], (shorter_by == 0) & (shifts == 0)
+    return [column[meets] for column in columns]
+
+
+def _classes(lines: DataFrame, max_edits: int, chars_per_edit: int, scratch: Scratch) -> DataFrame:
+    """For the `node` of each distinct line that is similar to another, the `root` of its class."""
+    texts = lines.select("node", "length", F.col("line").alias("text"))
+    blocks = WordBlocks(
+        texts, F.struct("node", "length"), scratch, split=lambda some: _probe_keys(some, max_edits, chars_per_edit)
     )
-    return map_portions(
-        tile_pairs(members, lines.select("node", F.make_valid_utf8("line").alias("line")), scratch),
-        lambda portion: _verify(portion, max_edits, chars_per_edit),
-        "a BIGINT, b BIGINT",
-        weigh=_line_bytes,
+    meetings = blocks.map(
+        [blocks.count(lambda block: block.words)],
+        lambda block, counts: _meeting_probes(block, counts[0][:, 0], max_edits, chars_per_edit),
+        "group BIGINT, node BIGINT, length INT, is_indexed BOOLEAN",
     )
+    meetings = scratch.table(meetings)
+    members = meetings.join(meetings.where("is_indexed").select("group"), "group", "left_semi")
+    share = tile_share(F.col("length"), TILE_CHARACTERS, TILE_LINES)
+
+    def compare(tiles: DataFrame) -> DataFrame:
+        return map_portions(
+            tiles, lambda portion: _verify(portion, max_edits, chars_per_edit), "a BIGINT, b BIGINT", weigh=_line_bytes
+        )
+
+    return components_within(members.withColumn("share", share), lines.select("node", "line"), compare, scratch)
 
 
 def _line_bytes(rows: pa.RecordBatch) -> np.ndarray:
@@ -142,8 +165,8 @@ def _line_bytes(rows: pa.RecordBatch) -> np.ndarray:
 
 def _verify(portion: pa.RecordBatch, max_edits: int, chars_per_edit: int) -> Columns:
     members, sizes = portion["members"].flatten(), portion["members"].value_lengths().to_numpy()
-    nodes, may_hold, is_left = (
-        members.field(name).to_numpy(zero_copy_only=False) for name in ("node", "may_hold", "is_left")
+    nodes, is_indexed, is_left = (
+        members.field(name).to_numpy(zero_copy_only=False) for name in ("node", "is_indexed", "is_left")
     )
     same = np.repeat(portion["same"].to_numpy(zero_copy_only=False), sizes)
     characters, lengths = code_points(members.field("line"))
@@ -153,7 +176,7 @@ def _verify(portion: pa.RecordBatch, max_edits: int, chars_per_edit: int) -> Col
     for some in slices_within(later, PAIRS_AT_ONCE):
         left = some.start + owners_of(later[some])
         right = left + 1 + places_in(later[some])
-        is_due = (may_hold[left] | may_hold[right]) & (same[left] | (is_left[left] != is_left[right]))
+        is_due = (is_indexed[left] | is_indexed[right]) & (same[left] | (is_left[left] != is_left[right]))
         is_due &= roots[line_of[left]] != roots[line_of[right]]
         left, right = left[is_due], right[is_due]
         allowed = np.minimum(np.minimum(lengths[left], lengths[right]) // chars_per_edit, max_edits)

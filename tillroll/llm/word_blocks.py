@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.arrays import binaries, bytes_of, from_varints, hashed_vocabulary, split_words, to_varints
+from tillroll.llm.arrays import binaries, bytes_of, from_varints, hashed_vocabulary, offsets_of, split_words, to_varints
 from tillroll.llm.portions import Columns, map_portions, table_builder, valid_text
 from tillroll.session import SHUFFLE_SETTING
 from tillroll.sources.scratch import Scratch
@@ -43,14 +43,34 @@ class Block:
     words: np.ndarray
 
 
+Splitter = Callable[[pa.Array], tuple[np.ndarray, np.ndarray, np.ndarray]]
+
+
+def lower_case_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A `Splitter`: hashes, the place of every word among them, and each text's number of words.
+
+    Words lie between ASCII white space, and have A to Z in lower case.
+    """
+    words, lengths = split_words(pc.ascii_lower(texts))
+    return *hashed_vocabulary(words), lengths
+
+
 class WordBlocks:
-    """The words of `docs`, with A to Z in lower case, stored as blocks.
+    """The words that `split` finds in `docs`, stored as blocks.
 
     `tag` is what each document is known by afterwards. Its words are counted in part number `part`,
     or nowhere unless that lies in `range(parts)`.
     """
 
-    def __init__(self, docs: DataFrame, tag: Column, scratch: Scratch, part: Column | int = 0, parts: int = 1):
+    def __init__(
+        self,
+        docs: DataFrame,
+        tag: Column,
+        scratch: Scratch,
+        part: Column | int = 0,
+        parts: int = 1,
+        split: Splitter = lower_case_words,
+    ):
         self._scratch, self._parts = scratch, parts
         rows = docs.select(
             F.monotonically_increasing_id().alias("row"), F.lit(part).alias("part"), tag.alias("tag"), valid_text()
@@ -58,7 +78,8 @@ class WordBlocks:
         self.tag_type = rows.schema["tag"].dataType.simpleString()
         schema = f"""block BIGINT, part INT, n_words BIGINT, tags ARRAY<{self.tag_type}>, lengths ARRAY<BIGINT>,
             vocabulary BINARY, words BINARY"""
-        self._blocks = scratch.table(map_portions(rows, _pack_blocks, schema, BLOCK_BYTES), **LARGE_ROWS)
+        blocks = map_portions(rows, lambda portion: _pack_blocks(portion, split), schema, BLOCK_BYTES)
+        self._blocks = scratch.table(blocks, **LARGE_ROWS)
         sizes = self._blocks.groupBy("part").agg(F.sum("n_words"), F.sum(F.size("lengths"))).collect()
         self.words_per_part = {part: words for part, words, _ in sizes}
         self.documents_per_part = {part: documents for part, _, documents in sizes}
@@ -111,15 +132,20 @@ def distinct_ngrams(counted: DataFrame) -> int:
     return ranges.agg(F.sum("n_distinct")).first()[0] or 0
 
 
-def _pack_blocks(portion: pa.RecordBatch) -> Columns:
-    blocks = []
-    for part in portion["part"].unique():
-        docs = portion.filter(pc.equal(portion["part"], part))
-        words, lengths = split_words(pc.ascii_lower(docs["text"]))
-        vocabulary, places = hashed_vocabulary(words)
-        packed = vocabulary.tobytes(), to_varints(places)[0].tobytes()
-        blocks.append((docs["row"][0].as_py(), part.as_py(), len(words), docs["tag"].to_pylist(), lengths, *packed))
-    return [list(column) for column in zip(*blocks)]
+def _pack_blocks(portion: pa.RecordBatch, split: Splitter) -> Columns:
+    parts = portion["part"].unique()
+    blocks = [portion.filter(pc.equal(portion["part"], part)) for part in parts]
+    vocabularies, places, lengths = zip(*(split(docs["text"]) for docs in blocks))
+    offsets = offsets_of([len(docs) for docs in blocks])
+    return [
+        [docs["row"][0].as_py() for docs in blocks],
+        parts,
+        [len(words) for words in places],
+        pa.LargeListArray.from_arrays(offsets, pa.concat_arrays([docs["tag"] for docs in blocks])),
+        pa.LargeListArray.from_arrays(offsets, np.concatenate(lengths)),
+        [hashes.tobytes() for hashes in vocabularies],
+        [to_varints(words)[0].tobytes() for words in places],
+    ]
 
 
 def _unpack(row: pa.Table | pa.RecordBatch) -> Block:
