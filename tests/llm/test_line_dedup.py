@@ -60,8 +60,14 @@ def test_the_banded_distance_equals_the_textbook_one(reach):
     assert found.tolist() == (list(map(distance, texts, others)) <= allowed).tolist()
 
 
-@pytest.mark.parametrize("max_edits, chars_per_edit, tile_lines", [(2, 10, 512), (3, 4, 5), (0, 1, 512)])
-def test_removed_lines_equal_those_of_all_pairs(spark, monkeypatch, max_edits, chars_per_edit, tile_lines):
+@pytest.mark.parametrize(
+    "max_edits, chars_per_edit, tile_lines, crowded_lines",
+    [(2, 10, 512, 4096), (3, 4, 5, 4096), (0, 1, 512, 4096), (3, 4, 512, 6)],
+)
+def test_removed_lines_equal_those_of_all_pairs(
+    spark, monkeypatch, max_edits, chars_per_edit, tile_lines, crowded_lines
+):
+    monkeypatch.setattr(line_dedup, "CROWDED_LINES", crowded_lines)
     monkeypatch.setattr(line_dedup, "TILE_LINES", tile_lines)
     monkeypatch.setattr(line_dedup, "PAIRS_AT_ONCE", 100)
     rng = random.Random(6)
@@ -75,6 +81,13 @@ def test_removed_lines_equal_those_of_all_pairs(spark, monkeypatch, max_edits, c
     assert_rows(found.select("doc_id", "text", "n_lines", "removed_lines"), expected)
 
 
+def test_lines_of_one_template_are_not_all_compared(spark):
+    """These 60,000 made-up log lines would make 1,800 million pairs."""
+    line = "concat('GET /static/images/thumbnails/', md5(string(id % 60000)), IF(id < 60000, ' 200 OK', ' 201 OK'))"
+    found = drop_repeated_lines(spark.range(60_010).selectExpr("id AS doc_id", f"{line} AS text"))
+    assert_rows(found.where("text = ''").select("doc_id"), zip(range(60_000, 60_010)))
+
+
 def test_odd_rows_stay_and_a_very_long_line_is_matched_whole(spark):
     near, far = "z" * 30_000 + "y" + "z" * 2000 + "y" + "z" * 37_998, "z" * 69_990 + "x" * 10
     found = drop_repeated_lines(documents(spark, [*odd_rows(), (9006, f"start\n{near}"), (9007, far)]))

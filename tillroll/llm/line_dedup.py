@@ -5,8 +5,14 @@ line is cut into one segment more than there may be edits, so one segment always
 Segments are indexed with their number and their line's length, and each line probes the index with
 the few substrings at which a segment of a line no longer than itself could have come to lie.
 Nearly all probes find nothing, so they travel packed, and only those that meet become rows.
+
+Lines of one template share a segment without being similar, and would all have to be compared. So
+the lines of a crowded key are cut again, much finer, and indexed by their rarest segments alone. Any
+choice of one more segment than edits keeps the join exact.
 """
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -19,14 +25,18 @@ from tillroll.llm.edit_distance import MAX_EDITS, within_distance
 from tillroll.llm.portions import Columns, map_portions, valid_text
 from tillroll.llm.tiles import components_within, local_roots, tile_share
 from tillroll.llm.word_blocks import Block, WordBlocks
+from tillroll.operators.keys import top_per_key
 from tillroll.session import materialize
 from tillroll.sources.scratch import Scratch
 
+CROWDED_LINES = 4096
+FINE_SEGMENTS = 24
 TILE_LINES = 512
 TILE_CHARACTERS = 1 << 20
 PAIRS_AT_ONCE = 50_000
 # The base of the polynomial hash of substrings. Any large odd number has an inverse modulo 2**64.
 _BASE = 0x9E3779B97F4A7C15
+_MEMBER = "group BIGINT, node BIGINT, length INT"
 
 
 def drop_repeated_lines(docs: DataFrame, max_edits: int = 2, chars_per_edit: int = 10) -> DataFrame:
@@ -62,19 +72,48 @@ def drop_repeated_lines(docs: DataFrame, max_edits: int = 2, chars_per_edit: int
     return unpacked(rows, text=text, n_lines=F.size(lines).cast("long"), removed_lines=F.col("removed"))
 
 
-def probe_positions(max_edits: int) -> list[tuple[int, int, int]]:
-    """How much shorter the indexed line is, which of its segments is sought, and how far that has moved.
+class Partition(NamedTuple):
+    """A cut of lines into even `segments`, and the `positions` at which lines look for them.
 
-    Among the segments that survive there is one with no more edits before it than segments, and no
-    more after it either, which leaves only these shifts.
+    A position tells how much shorter the indexed line is, which segment is sought and how far it has moved.
     """
-    return [
-        (shorter_by, segment, shift)
-        for shorter_by in range(max_edits + 1)
-        for segment in range(max_edits + 1)
-        for shift in range(-segment, segment + 1)
-        if abs(shorter_by - shift) <= max_edits - segment
-    ]
+
+    segments: int
+    positions: np.ndarray
+    chars_per_edit: int
+
+    @classmethod
+    def of(cls, segments: int, max_edits: int, chars_per_edit: int) -> "Partition":
+        """All positions that the edits before and after a segment can explain.
+
+        With just one segment to spare, one of those that survive has no more edits than segments on
+        either side, which leaves fewer.
+        """
+        positions = [
+            (shorter_by, segment, shift)
+            for shorter_by in range(max_edits + 1)
+            for segment in range(segments)
+            for shift in range(-max_edits, max_edits + 1)
+            if abs(shift) + abs(shorter_by - shift) <= max_edits
+            if segments > max_edits + 1 or (abs(shift) <= segment and abs(shorter_by - shift) <= max_edits - segment)
+        ]
+        return cls(segments, np.array(positions), chars_per_edit)
+
+    def probes(self, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
+        """For every probe of lines of these lengths, its line and the three numbers of its position."""
+        shorter_by = self.positions[:, 0]
+        lines, used = np.nonzero(lengths[:, None] - shorter_by >= np.maximum(shorter_by, 1) * self.chars_per_edit)
+        return lines, *self.positions[used].T
+
+    def keys(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A `Splitter` that gives each line the keys of its probes. Its own segments are among them."""
+        characters, lengths = code_points(texts)
+        lines, shorter_by, numbers, shifts = self.probes(lengths)
+        indexed, origins = lengths[lines] - shorter_by, offsets_of(lengths)[lines] + shifts
+        ends = (np.clip(origins + n * indexed // self.segments, 0, len(characters)) for n in (numbers, numbers + 1))
+        labels = (indexed << 16 | self.segments << 8 | numbers).view(np.uint64)
+        keys = mix(mix(_substring_hashes(characters, *ends)) + labels)
+        return keys, np.arange(len(keys)), np.bincount(lines, minlength=len(lengths))
 
 
 def _is_filled(line: Column) -> Column:
@@ -100,24 +139,6 @@ def _kept_lines(lines: DataFrame, classes: DataFrame, scratch: Scratch) -> DataF
     )
 
 
-def _probes(lengths: np.ndarray, max_edits: int, chars_per_edit: int) -> tuple[np.ndarray, ...]:
-    """For every probe of lines of these lengths, its line and the three numbers of its position."""
-    positions = np.array(probe_positions(max_edits))
-    shorter_by = positions[:, 0]
-    lines, used = np.nonzero(lengths[:, None] - shorter_by >= np.maximum(shorter_by, 1) * chars_per_edit)
-    return lines, *positions[used].T
-
-
-def _probe_keys(texts: pa.Array, max_edits: int, chars_per_edit: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A `Splitter` that gives each line the keys of its probes. Its own segments are among them."""
-    characters, lengths = code_points(texts)
-    lines, shorter_by, segments, shifts = _probes(lengths, max_edits, chars_per_edit)
-    indexed, origins = lengths[lines] - shorter_by, offsets_of(lengths)[lines] + shifts
-    starts, ends = (origins + number * indexed // (max_edits + 1) for number in (segments, segments + 1))
-    keys = mix(_substring_hashes(characters, starts, ends)) + (indexed * (max_edits + 1) + segments).view(np.uint64)
-    return mix(keys), np.arange(len(keys)), np.bincount(lines, minlength=len(lengths))
-
-
 def _substring_hashes(characters: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     size = len(characters)
     powers = np.full(size + 1, _BASE, np.uint64)
@@ -127,27 +148,50 @@ def _substring_hashes(characters: np.ndarray, starts: np.ndarray, ends: np.ndarr
     return (sums[ends] - sums[starts]) * powers[size - starts] * pow(_BASE, -size, 2**64)
 
 
-def _meeting_probes(block: Block, in_corpus: np.ndarray, max_edits: int, chars_per_edit: int) -> Columns:
+def _meeting_probes(block: Block, in_corpus: np.ndarray, partition: Partition) -> Columns:
     nodes, lengths = (column.to_numpy() for column in block.tags.flatten())
-    lines, shorter_by, _, shifts = _probes(lengths, max_edits, chars_per_edit)
-    meets = in_corpus[np.unique(block.words, return_inverse=True)[1]] > 1
-    columns = block.words.view(np.int64), nodes[lines], lengths[lines], (shorter_by == 0) & (shifts == 0)
-    return [column[meets] for column in columns]
+    lines, shorter_by, _, shifts = partition.probes(lengths)
+    met = in_corpus[np.unique(block.words, return_inverse=True)[1]]
+    columns = block.words.view(np.int64), nodes[lines], lengths[lines], (shorter_by == 0) & (shifts == 0), met
+    return [column[met > 1] for column in columns]
+
+
+def _probe_rows(texts: DataFrame, partition: Partition) -> DataFrame:
+    def probes(portion: pa.RecordBatch) -> Columns:
+        keys, _, counts = partition.keys(portion["text"])
+        return [keys.view(np.int64), *(np.repeat(portion[name].to_numpy(), counts) for name in ("node", "length"))]
+
+    return map_portions(texts, probes, _MEMBER)
+
+
+def _fine_groups(texts: DataFrame, max_edits: int, chars_per_edit: int, scratch: Scratch) -> DataFrame:
+    """The groups of lines that meet at one of the rarest fine segments of any of them."""
+    segments = scratch.table(_probe_rows(texts, Partition.of(FINE_SEGMENTS, 0, chars_per_edit)))
+    counted = segments.join(scratch.table(segments.groupBy("group").count()), "group")
+    index = scratch.table(top_per_key(counted, ["node"], ["count", "group"], max_edits + 1).select("group", "node"))
+    probes = _probe_rows(texts, Partition.of(FINE_SEGMENTS, max_edits, chars_per_edit))
+    hits = scratch.table(probes.join(scratch.table(index.select("group").distinct()), "group"))
+    shared = scratch.table(hits.groupBy("group").count().where("count > 1").select("group"))
+    members = hits.join(shared, "group").join(index.withColumn("is_indexed", F.lit(True)), index.columns, "left")
+    return members.fillna(False, "is_indexed")
 
 
 def _classes(lines: DataFrame, max_edits: int, chars_per_edit: int, scratch: Scratch) -> DataFrame:
     """For the `node` of each distinct line that is similar to another, the `root` of its class."""
     texts = lines.select("node", "length", F.col("line").alias("text"))
-    blocks = WordBlocks(
-        texts, F.struct("node", "length"), scratch, split=lambda some: _probe_keys(some, max_edits, chars_per_edit)
-    )
+    partition = Partition.of(max_edits + 1, max_edits, chars_per_edit)
+    blocks = WordBlocks(texts, F.struct("node", "length"), scratch, split=partition.keys)
     meetings = blocks.map(
         [blocks.count(lambda block: block.words)],
-        lambda block, counts: _meeting_probes(block, counts[0][:, 0], max_edits, chars_per_edit),
-        "group BIGINT, node BIGINT, length INT, is_indexed BOOLEAN",
+        lambda block, counts: _meeting_probes(block, counts[0][:, 0], partition),
+        f"{_MEMBER}, is_indexed BOOLEAN, met BIGINT",
     )
     meetings = scratch.table(meetings)
-    members = meetings.join(meetings.where("is_indexed").select("group"), "group", "left_semi")
+    members, crowded = meetings.where(f"met <= {CROWDED_LINES}").drop("met"), meetings.where(f"met > {CROWDED_LINES}")
+    members = members.join(members.where("is_indexed").select("group"), "group", "left_semi")
+    if not crowded.isEmpty():
+        crowded = scratch.table(texts.join(crowded.select("node"), "node", "left_semi"))
+        members = members.unionByName(_fine_groups(crowded, max_edits, chars_per_edit, scratch))
     share = tile_share(F.col("length"), TILE_CHARACTERS, TILE_LINES)
 
     def compare(tiles: DataFrame) -> DataFrame:
