@@ -1,8 +1,11 @@
 """The command line, from a made-up CSV file to the dashboard."""
 
+from datetime import datetime
+
 import pytest
 
 from tests.comparing import assert_rows
+from tests.samples import frame, line, sent
 from tillroll import cli
 from tillroll.jobs.reporting import Dashboard
 from tillroll.plans.catalog import QUERIES
@@ -74,6 +77,16 @@ def test_a_live_table_follows_the_topic(spark, tillroll, tmp_path, name, columns
     assert_rows(spark.read.parquet(f"{tmp_path}/shown").select(columns), expected)
 
 
+def test_watched_windows_keep_every_timely_sale_under_a_backward_clock(spark, tillroll, tmp_path):
+    years = (2025, 1970, 1969)
+    messages = sent(line(str(year), "A", invoice_date=f"1/1/{year} 0:00") for year in years)
+    stamped = [message | {"msg_time": datetime(year, 1, 1)} for message, year in zip(messages, years)]
+    Settings(home=str(tmp_path)).topic(spark).append(frame(spark, "topic_messages", stamped))
+    tillroll("watch", "hourly-windows", "--drain", "--trigger-interval", "", "--batch-limit", "1")
+    tillroll("show", "hourly-windows", "--output", f"{tmp_path}/shown")
+    assert_rows(spark.read.parquet(f"{tmp_path}/shown").selectExpr("year(window_start)"), zip(years))
+
+
 def test_a_declared_load_can_be_audited_by_the_ready_made_queries(spark, tillroll, tmp_path):
     (tmp_path / "export.csv").write_text(EXPORT + "5,A,MUG,2,3/9/2025 9:05,50000000,17,France\n")
     tillroll("publish")

@@ -13,7 +13,7 @@ from tillroll.sources.feeds import Feed
 
 DEFAULT_TRIGGER_INTERVAL = "10 seconds"
 POLL_SECONDS = 5
-_TICK_SECONDS = 0.1
+_DRAIN_POLL_SECONDS = 0.1
 
 _STREAM_SETTINGS = {
     # Expiry waits for the next batch that has data, so that a feed has rows for every batch id.
@@ -140,7 +140,7 @@ class RunningJob:
         """
         feed, next_poll = self.options.feed, time.monotonic() + POLL_SECONDS
         try:
-            while not self.leader.awaitTermination(_TICK_SECONDS):
+            while not self.leader.awaitTermination(_DRAIN_POLL_SECONDS if self.options.drain else POLL_SECONDS):
                 if is_poll := time.monotonic() >= next_poll:
                     next_poll = time.monotonic() + POLL_SECONDS
                     on_poll(self.leader)
