@@ -26,7 +26,7 @@ MARKER = "▁"
 # The broadcast table holds at most this many words, of at most this many bytes.
 TABLE_WORDS = 500_000
 TABLE_WORD_BYTES = 64
-_PORTION_BYTES = 6 << 20
+_PORTION_BYTES = 3 << 20
 # A protocol buffer field that, appended to a model, switches its normaliser off: an empty character
 # map, no marker before the text, and no merging of spaces.
 _NO_NORMALISATION = bytes([0x1A, 6, 0x12, 0, 0x18, 0, 0x20, 0])
@@ -134,11 +134,10 @@ def _encoder(docs: DataFrame, model: PieceModel, add_start: bool, add_end: bool)
         words, first_words = model.marked_words(texts)
         words = words.dictionary_encode()
         entries = pc.index_in(words.dictionary, known_words)
-        is_new = entries.is_null()
-        distinct_ids = pa.concat_arrays(
-            [known_ids.take(entries.drop_null()).cast(pa.list_(pa.int32())), model.segment(words.dictionary.filter(is_new))]
-        )
-        places = np.argsort(np.argsort(is_new.to_numpy(zero_copy_only=False), kind="stable"), kind="stable")
+        is_new = entries.is_null().to_numpy(zero_copy_only=False)
+        from_table = known_ids.take(entries.drop_null()).cast(pa.list_(pa.int32()))
+        distinct_ids = pa.concat_arrays([from_table, model.segment(words.dictionary.filter(is_new))])
+        places = np.where(is_new, len(from_table) + np.cumsum(is_new), np.cumsum(~is_new)) - 1
         by_word = distinct_ids.take(places[words.indices.to_numpy()])
         ids, lengths = by_word.values.to_numpy(), np.diff(by_word.offsets.to_numpy()[first_words])
         if add_start:
