@@ -65,6 +65,28 @@ def test_insults_are_found_in_any_case_and_however_long_the_text(spark):
     assert (model.ratios[np.argsort(model.weights)[-5:]] > 2).all()
 
 
+def test_an_insult_is_told_from_a_harmless_word_that_contains_it(spark):
+    rng = random.Random(12)
+    marks = ["grubwad", "sgrubwads", "", ""]
+    rows = [(n, f"{prose(rng, 20)} {marks[n % 4]} {prose(rng, 20)}") for n in range(400)]
+    model = fit_toxicity(documents(spark, rows), labels_of(spark, [(n, int(n % 4 == 0)) for n in range(400)]))
+    words = ["(grubwad)", "you,Grubwad!", "\N{NO-BREAK SPACE}grubwad\U0001f600", "sgrubwads", "Sgrubwads."]
+    unseen = documents(spark, [(n, f"{prose(rng, 40)} {word}") for n, word in enumerate(words)])
+    assert_rows(score_toxicity(unseen, model).selectExpr("doc_id", "score >= 0.5"), [(n, n < 3) for n in range(5)])
+
+
+def test_a_text_is_as_toxic_as_its_worst_passage(spark):
+    rng = random.Random(13)
+    rows = [(n, f"{prose(rng, 49)} {prose(rng, 1) if n % 4 else INSULTS[0]}") for n in range(200)]
+    model = fit_toxicity(documents(spark, rows), labels_of(spark, [(n, int(n % 4 == 0)) for n in range(200)]))
+    clean, mild, harsh = (" ".join([prose(rng, 50 - count), *[INSULTS[0]] * count]) for count in (0, 1, 2))
+    texts = [clean, mild, harsh, *("\n".join(passages) for passages in ([clean] * 9, [mild] * 9, [clean, mild, harsh]))]
+    found = score_toxicity(documents(spark, list(enumerate(texts))), model).orderBy("doc_id")
+    scores = [row.score for row in found.collect()]
+    assert model.usual_words == 50
+    assert scores[0] < 0.5 < scores[1] < scores[2] and scores[3:] == scores[:3]
+
+
 @pytest.mark.parametrize("fit, score", CLASSIFIERS)
 def test_odd_rows_are_learned_from_and_scored_by_their_text_alone(spark, fit, score):
     labels = [(9000, 0), (9001, None), (9003, 1), (9003, 0), (9004, 1), (9005, 0), (None, 1), (12345, 1)]

@@ -103,7 +103,7 @@ def test_shard_placement(spark, small_data, rows):
 
 @pytest.mark.parametrize(
     "query, label, recalls",
-    [(queries.quality_scores, "quality", (0.97, 0.99)), (queries.toxicity_scores, "toxic", (0.99, 0.85))],
+    [(queries.quality_scores, "quality", (0.97, 0.99)), (queries.toxicity_scores, "toxic", (0.99, 0.93))],
 )
 def test_both_classes_of_held_out_labels_are_predicted(spark, large_data, query, label, recalls):
     judged = query(spark, large_data).join(queries.read_table(spark, large_data, "labels"), "doc_id").collect()

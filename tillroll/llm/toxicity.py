@@ -1,10 +1,12 @@
 """A toxicity classifier: a linear model on character n-grams, scaled by naive Bayes log-count ratios.
 
-After Wang and Manning, "Baselines and bigrams", 2012. A feature is whether an n-gram occurs at all,
-times the log of how much likelier that is in toxic documents. The penalty of the logistic regression
-then falls lightly on n-grams that naive Bayes trusts. A long text contains most harmless n-grams, so
-small chance weights would add up in it. Only n-grams that are significantly tied to the label are
-therefore used, and part of the penalty is on absolute values, which leaves idle weights at zero.
+After Wang and Manning, "Baselines and bigrams", 2012. A feature is how dense an n-gram is in a text,
+times the log of how much likelier toxic documents are to hold it. The weights of a logistic regression
+are then drawn towards their mean, which is naive Bayes itself, so that an insult keeps its weight even
+if others explained every training document that held it.
+
+N-grams lie within words and include their edges; a whole word is one too. So neither punctuation nor
+neighbours hide an insult, and a harmless word that contains one can be told from it.
 """
 
 from collections.abc import Iterator
@@ -16,30 +18,48 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.arrays import code_points, distinct_pairs, offsets_of, owners_of, sigmoid
+from tillroll.llm.arrays import (
+    code_points,
+    distinct_pairs,
+    hashed_vocabulary,
+    offsets_of,
+    owners_of,
+    places_in,
+    sigmoid,
+    split_words,
+)
 from tillroll.llm.labelled import SampleBounds, labelled_sample
 from tillroll.llm.portions import Columns, map_portions, map_texts
 from tillroll.sources.scratch import Scratch
 
-NGRAM_LENGTHS = (3, 5, 7)
-HASH_BITS = 23
+NGRAM_LENGTHS = range(3, 8)
+HASH_BITS = 31
 MAX_FEATURES = 4096
 # The likelihood-ratio statistic that chance passes once in a thousand times.
 MIN_EVIDENCE = 10.83
-L1_PENALTY = 0.5
-L2_PENALTY = 3.0
-TRAINING_STEPS = 400
+# Only signs of toxicity are features, so that polite words can't make up for insults.
+MIN_RATIO = 1.0
+# Counts become densities as in BM25: how late repeats stop adding, and how far length dilutes them.
+SATURATION = 10.0
+DILUTION = 0.75
+L2_PENALTY = 0.1
+NAIVE_BAYES_SHARE = 0.5
+TRAINING_STEPS = 300
 # The odd number nearest to 2**64 over the golden ratio, for multiplicative hashing.
 _MULTIPLIER = 0x9E3779B97F4A7C15
 
 
 class ToxicityModel(NamedTuple):
-    """The hashes of the `ngrams` in use, their log-count `ratios`, and the linear model over those."""
+    """The hashes of the `ngrams` in use, their log-count `ratios`, and the linear model over those.
+
+    `usual_words` is the mean length of the documents that it learned from.
+    """
 
     ngrams: np.ndarray
     ratios: np.ndarray
     weights: np.ndarray
     bias: float
+    usual_words: int
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, bounds: SampleBounds = SampleBounds()) -> ToxicityModel:
@@ -53,66 +73,113 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, bounds: SampleBounds = Samp
         ngrams, ratios = chosen["ngram"].to_numpy(), chosen["ratio"].to_numpy()
 
         def encode(portion: pa.RecordBatch) -> Columns:
-            rows, features = _features(portion["text"], ngrams)
-            lists = pa.LargeListArray.from_arrays(offsets_of(np.bincount(rows, minlength=len(portion))), features)
-            return [portion["doc_id"], portion["label"], lists]
-
-        examples = map_portions(sample, encode, "doc_id BIGINT, label DOUBLE, features ARRAY<INT>")
-        examples = examples.toArrow().sort_by("doc_id")
-    lists = examples["features"].combine_chunks()
+            words, lengths = _words(portion["text"])
+            rows, *found = _features(words, lengths, ngrams)
+            offsets = offsets_of(np.bincount(rows, minlength=len(portion)))
+            lists = (pa.LargeListArray.from_arrays(offsets, values) for values in found)
+            return [portion["doc_id"], portion["label"], lengths, *lists]
+
+        schema = "doc_id BIGINT, label DOUBLE, n_words BIGINT, features ARRAY<INT>, counts ARRAY<INT>"
+        examples = map_portions(sample, encode, schema).toArrow().sort_by("doc_id")
+    lists, lengths = examples["features"].combine_chunks(), examples["n_words"].to_numpy()
     rows, features = lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy()
-    return ToxicityModel(ngrams, ratios, *_fit_linear(rows, features, ratios, examples["label"].to_numpy()))
+    usual_words = max(int(_mean(lengths)), 1)
+    densities = _densities(pc.list_flatten(examples["counts"]).to_numpy(), lengths[rows] / usual_words)
+    fitted, bias = _fit_linear(rows, features, densities * ratios[features], len(ngrams), examples["label"].to_numpy())
+    weights = fitted + NAIVE_BAYES_SHARE * (_mean(np.abs(fitted)) - fitted)
+    return ToxicityModel(ngrams, ratios, weights, bias, usual_words)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """For every row, its `doc_id` and a `score` from 0 to 1 that its whole text is toxic.
 
+    A long text is cut into even passages, none shorter than the usual training document, and scores as
+    the worst of them. So length neither drowns an insult nor piles up chance matches.
+
     Nothing but the text counts, and case doesn't. A null or empty text scores like any text without a
     telling n-gram. Repeated rows and null ids are scored like any others. There is no shuffle.
     """
-    in_use = model.weights != 0
-    ngrams, effects = model.ngrams[in_use], (model.weights * model.ratios)[in_use]
+    effects = model.weights * model.ratios
 
     def score(texts: pa.Array) -> Columns:
-        rows, features = _features(texts, ngrams)
-        return [sigmoid(model.bias + np.bincount(rows, effects[features], len(texts)))]
+        words, text_lengths = _words(texts)
+        passages = np.maximum(text_lengths // model.usual_words, 1)
+        lengths = (np.repeat(text_lengths, passages) + places_in(passages)) // np.repeat(passages, passages)
+        rows, features, counts = _features(words, lengths, model.ngrams)
+        terms = effects[features] * _densities(counts, lengths[rows] / model.usual_words)
+        worst = np.maximum.reduceat(np.bincount(rows, terms, len(lengths)), offsets_of(passages)[:-1])
+        return [sigmoid(model.bias + worst)]
 
     return map_texts(docs, score, "score DOUBLE")
 
 
-def _ngrams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each length, the text and the hash of every n-gram. A space is put around each text."""
-    characters, lengths = code_points(pc.binary_join_element_wise("", pc.utf8_lower(texts), "", " "))
-    characters, owners = np.maximum(characters, ord(" ")).astype(np.uint64), owners_of(lengths).astype(np.int32)
+def _words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The runs of letters and digits of all texts end to end, in lower case, and how many each text has."""
+    words, lengths = split_words(pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM\pN ]+", " "))
+    return words.dictionary_encode(), lengths
+
+
+def _ngrams(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The word and the hash of every n-gram, length by length. A space is put around each distinct word."""
+
+    def shortened(hashes: np.ndarray) -> np.ndarray:
+        return (hashes >> (64 - HASH_BITS)).astype(np.int32)
+
+    yield np.arange(len(words), dtype=np.int32), shortened(hashed_vocabulary(words)[0])
+    characters, lengths = code_points(pc.binary_join_element_wise("", words, "", " "))
+    characters, owners = characters.astype(np.uint64), owners_of(lengths).astype(np.int32)
     hashes = characters * _MULTIPLIER
     for length in range(2, max(NGRAM_LENGTHS) + 1):
         hashes = (hashes[:-1] ^ characters[length - 1 :]) * _MULTIPLIER
         if length in NGRAM_LENGTHS:
             inside = owners[length - 1 :] == owners[: len(hashes)]
-            yield owners[: len(hashes)][inside], (hashes >> (64 - HASH_BITS)).astype(np.int32)[inside]
+            yield owners[: len(hashes)][inside], shortened(hashes)[inside]
+
+
+def _by_text(
+    words: pa.DictionaryArray, lengths: np.ndarray, found: Iterator[tuple[np.ndarray, np.ndarray]]
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """From the n-grams `found` in distinct words: each text's n-grams, and how many of its words hold them."""
+    holders, ngrams, _ = distinct_pairs(*map(np.concatenate, zip(*found)))
+    sizes, places = np.bincount(holders, minlength=len(words.dictionary)), words.indices.to_numpy()
+    holds_any = sizes[places] > 0
+    texts, places, repeats = distinct_pairs(owners_of(lengths)[holds_any], places[holds_any])
+    each = owners_of(sizes[places])
+    ngrams = ngrams[offsets_of(sizes)[places][each] + places_in(sizes[places])]
+    pairs, pair_of = np.unique(texts[each] << 32 | ngrams, return_inverse=True)
+    return pairs >> 32, pairs & 0xFFFFFFFF, np.bincount(pair_of, repeats[each]).astype(np.int64)
+
+
+def _features(
+    words: pa.DictionaryArray, lengths: np.ndarray, ngrams: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """`_by_text` for the given `ngrams` alone, each known by its number."""
+
+    def known(holders: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        numbers = pc.index_in(hashes, pa.array(ngrams))
+        return holders[numbers.is_valid().to_numpy(zero_copy_only=False)], numbers.drop_null().to_numpy()
+
+    return _by_text(words, lengths, (known(*found) for found in _ngrams(words.dictionary)))
+
+
+def _densities(counts: np.ndarray, relative_lengths: np.ndarray) -> np.ndarray:
+    """1 for a single occurrence in a text of the usual length."""
+    return counts * (SATURATION + 1) / (counts + SATURATION * (1 - DILUTION + DILUTION * relative_lengths))
 
 
-def _features(texts: pa.Array, ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text and the number of one of `ngrams` that occurs in it."""
-    numbers = np.zeros(1 << HASH_BITS, np.min_scalar_type(len(ngrams)))
-    numbers[ngrams] = np.arange(1, len(ngrams) + 1)
-    found = []
-    for owners, hashes in _ngrams(texts):
-        known = np.flatnonzero(numbers[hashes])
-        found.append((owners[known], numbers[hashes[known]] - 1))
-    return distinct_pairs(*map(np.concatenate, zip(*found)))[:2]
+def _mean(values: np.ndarray) -> float:
+    return values.sum() / max(len(values), 1)
 
 
 def _count_ngrams(portion: pa.RecordBatch) -> Columns:
-    owners, hashes = map(np.concatenate, zip(*_ngrams(portion["text"])))
-    hashes, owners, _ = distinct_pairs(hashes, owners)
-    starts = np.flatnonzero(np.diff(hashes, prepend=-1))
-    labels = portion["label"].to_numpy()[owners]
-    return [hashes[starts], np.add.reduceat(labels, starts), np.add.reduceat(1 - labels, starts)]
+    words, lengths = _words(portion["text"])
+    texts, hashes, _ = _by_text(words, lengths, _ngrams(words.dictionary))
+    hashes, labels = pa.array(hashes).dictionary_encode(), portion["label"].to_numpy()[texts]
+    return [hashes.dictionary, *(np.bincount(hashes.indices.to_numpy(), share) for share in (labels, 1 - labels))]
 
 
 def _telling_ngrams(sample: DataFrame) -> DataFrame:
-    """The n-grams whose occurrence depends most on the label by the G-test, with their log-count `ratio`."""
+    """The n-grams most surely tied to toxic documents by the G-test, with their log-count `ratio`."""
     all_toxic, all_clean = (F.lit(total or 0.0) for total in sample.selectExpr("sum(label)", "sum(1 - label)").first())
     toxic, clean = F.sum("toxic"), F.sum("clean")
 
@@ -124,31 +191,28 @@ def _telling_ngrams(sample: DataFrame) -> DataFrame:
     imagined = 2 / (all_toxic + all_clean + 1)
     ratio = F.ln((F.try_divide(toxic, all_toxic) + imagined) / (F.try_divide(clean, all_clean) + imagined))
     return (
-        map_portions(sample, _count_ngrams, "ngram BIGINT, toxic DOUBLE, clean DOUBLE")
+        map_portions(sample, _count_ngrams, "ngram INT, toxic DOUBLE, clean DOUBLE")
         .groupBy("ngram")
         .agg(ratio.alias("ratio"), (2 * (apart - log_likelihood(all_toxic, all_clean))).alias("evidence"))
-        .where(F.col("evidence") >= MIN_EVIDENCE)
+        .where((F.col("evidence") >= MIN_EVIDENCE) & (F.col("ratio") >= MIN_RATIO))
         .orderBy(F.desc("evidence"), "ngram")
         .limit(MAX_FEATURES)
     )
 
 
 def _fit_linear(
-    rows: np.ndarray, features: np.ndarray, ratios: np.ndarray, labels: np.ndarray
+    rows: np.ndarray, features: np.ndarray, values: np.ndarray, width: int, labels: np.ndarray
 ) -> tuple[np.ndarray, float]:
-    """Elastic-net logistic regression by accelerated proximal gradient steps; the bias is one more weight."""
-    width = len(ratios) + 1
-    rows = np.append(rows, np.arange(len(labels)))
-    features = np.append(features, np.full(len(labels), width - 1))
-    scales, is_penalised = np.append(ratios, 1), np.arange(width) < width - 1
+    """Ridge logistic regression on a sparse matrix by accelerated gradient steps; the bias is one more weight."""
+    rows, values = np.append(rows, np.arange(len(labels))), np.append(values, np.ones(len(labels)))
+    features = np.append(features, np.full(len(labels), width))
+    penalties = np.append(np.full(width, L2_PENALTY), 0)
     # A diagonal bound on the curvature gives each weight a step size that is always safe.
-    row_sums = np.bincount(rows, np.abs(scales)[features], len(labels))
-    steps = 1 / (np.abs(scales) * np.bincount(features, row_sums[rows], width) / 4 + L2_PENALTY)
-    weights = ahead = np.zeros(width)
+    row_sums = np.bincount(rows, np.abs(values), len(labels))
+    steps = 1 / (np.bincount(features, np.abs(values) * row_sums[rows], width + 1) / 4 + L2_PENALTY)
+    weights = ahead = np.zeros(width + 1)
     for step in range(TRAINING_STEPS):
-        errors = sigmoid(np.bincount(rows, (ahead * scales)[features], len(labels))) - labels
-        gradient = scales * np.bincount(features, errors[rows], width) + L2_PENALTY * ahead * is_penalised
-        moved = ahead - steps * gradient
-        moved = np.sign(moved) * np.maximum(np.abs(moved) - steps * L1_PENALTY * is_penalised, 0)
+        errors = sigmoid(np.bincount(rows, ahead[features] * values, len(labels))) - labels
+        moved = ahead - steps * (np.bincount(features, errors[rows] * values, width + 1) + penalties * ahead)
         weights, ahead = moved, moved + step / (step + 3) * (moved - weights)
     return weights[:-1], float(weights[-1])
