@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_rows, duck
 from tests.samples import START, frame, line, received, sent
 from tillroll.operators import marts
+from tillroll.operators.messages import as_lines
 from tillroll.plans.streams import queries
 from tillroll.session import work_folder
 from tillroll.sources.database import Connection, Database
@@ -20,6 +21,7 @@ from tillroll.sources.topics import Subscription
 from tillroll.sources.warehouse import FolderWarehouse
 from tillroll.streaming import live, recovery
 from tillroll.streaming.alerts import ReturnAlerts
+from tillroll.streaming.funnel import DailyFunnel
 from tillroll.streaming.invoices import InvoiceSessions
 from tillroll.streaming.load import DeclaredLoad, WarehouseLoad
 from tillroll.streaming.progress import ProgressLog
@@ -117,6 +119,20 @@ def test_a_timed_trigger_drains_too_and_reads_each_message_once(topic, warehouse
     assert "rocksdbPutCount" in reports[0].stateOperators[0].customMetrics
 
 
+def test_the_funnel_reads_each_message_once_and_counts_on_after_a_restart(spark, topic, tmp_path):
+    for numbers in ([0], [1, 2, 3]):
+        funnel = DailyFunnel(spark, tmp_path / "funnel")
+        messages, options = send(topic, numbers).open()
+        job = funnel.start(as_lines(messages), options)
+        job.wait()
+        read = sum(report.numInputRows for report in job.leader.recentProgress)
+        assert read == sum(len(BATCHES[number]) for number in numbers)
+    days = [START.date(), START.date() + timedelta(days=1)]
+    classes = ("undecodable", "duplicates", "bad_numbers", "missing_keys", "returned", "kept")
+    counts = funnel.read().select("msg_date", "received", *classes)
+    assert_rows(counts, [(days[0], 6, 1, 2, 1, 0, 1, 1), (days[1], 4, 0, 2, 0, 0, 0, 2)])
+
+
 def test_each_batch_stores_its_own_means_and_distinct_counts_and_leaves_no_scratch(spark, topic, warehouse):
     topic.deliver(sent([line("1", "A", "1"), line("1", "B", "3"), line("2", "A", "2", customer_id="18")]))
     topic.deliver(sent([line("2", "A", "9"), line("3", "A", "4")], first_offset=10))

@@ -7,11 +7,12 @@ from pyspark.sql.types import DateType, LongType
 from tillroll.operators.cleaning import HAS_KEY, HAS_POSITIVE_NUMBERS, IS_RETURN, NUMBERS, typed
 from tillroll.schemas import LINE_KEY, schema_of
 from tillroll.sources.tables import SnapshotTable
-from tillroll.streaming.arrivals import first_arrivals
+from tillroll.streaming.arrivals import earliest_lines
 from tillroll.streaming.runtime import RunningJob, StreamOptions, start_counted
 
 _FATES_OF_FIRST_LINES = ("bad_numbers", "missing_keys", "returned", "kept")
-_COUNTS = ("received", "undecodable", "duplicates", *_FATES_OF_FIRST_LINES)
+_RUNNING_TOTALS = ("received", "undecodable")
+_COUNTS = (*_RUNNING_TOTALS, "duplicates", *_FATES_OF_FIRST_LINES)
 _FATE = f"""CASE
     WHEN NOT {HAS_POSITIVE_NUMBERS} THEN 'bad_numbers'
     WHEN NOT ({HAS_KEY}) THEN 'missing_keys'
@@ -30,29 +31,40 @@ class DailyFunnel:
     def start(self, lines: DataFrame, options: StreamOptions) -> RunningJob:
         """Start on a stream of lines with their `status`, as `messages.as_lines` makes them."""
         judged = typed(lines, NUMBERS).selectExpr(
-            *LINE_KEY,
+            f"struct({', '.join(LINE_KEY)}) AS key",
             "line_id",
             "status = 'ok' AS decodes",
             "to_date(received_at) AS msg_date",
             f"{_FATE} AS fate",
         )
-        # Every decodable message is first booked as a duplicate; first lines take that back.
-        arrived = judged.selectExpr(
-            "msg_date", "1 AS received", "int(NOT decodes) AS undecodable", "int(decodes) AS duplicates"
+        # A message is booked under its day and, if it decodes, under its key. One aggregate keeps both
+        # kinds of account, so that the source is read and decoded once.
+        bookings = judged.withColumn("key", F.expr("explode(IF(decodes, array(NULL, key), array(NULL)))"))
+        accounts = earliest_lines(
+            bookings.withColumn("day", F.expr("IF(key IS NULL, msg_date, NULL)")),
+            ["day", "key"],
+            F.expr("count_if(key IS NULL) AS received"),
+            F.expr("count_if(NOT decodes) AS undecodable"),
         )
-        firsts = first_arrivals(judged.where("decodes")).selectExpr(
-            "msg_date",
-            "-1 AS duplicates",
-            *(f"int(fate = '{fate}') AS {fate}" for fate in _FATES_OF_FIRST_LINES),
+        entries = accounts.where("key IS NULL OR is_new").selectExpr(
+            "first_line.msg_date",
+            *_RUNNING_TOTALS,
+            *(f"int(key IS NOT NULL AND first_line.fate = '{fate}') AS {fate}" for fate in _FATES_OF_FIRST_LINES),
         )
-        entries = arrived.unionByName(firsts, allowMissingColumns=True)
-        return RunningJob(options, start_counted(entries, self._add, options))
+        return RunningJob(options, start_counted(entries, self._add, options, _by_day))
 
     def read(self) -> DataFrame:
         """The counts as last published. The six classes of a day add up to `received`."""
         return self._table.read()
 
-    def _add(self, entries: DataFrame, batch_id: int, row_count: int) -> None:
-        entries = entries.unionByName(self._table.read(before=batch_id))
-        sums = (F.expr(f"zeroifnull(sum({name})) AS {name}") for name in _COUNTS)
-        self._table.replace(entries.groupBy("msg_date").agg(*sums), batch_id)
+    def _add(self, days: DataFrame, batch_id: int, day_count: int) -> None:
+        days = _by_day(days.unionByName(self._table.read(before=batch_id).drop("duplicates")))
+        duplicates = F.expr(" - ".join([*_RUNNING_TOTALS, *_FATES_OF_FIRST_LINES]))
+        self._table.replace(days.withColumn("duplicates", duplicates).select("msg_date", *_COUNTS), batch_id)
+
+
+def _by_day(entries: DataFrame) -> DataFrame:
+    return entries.groupBy("msg_date").agg(
+        *(F.max(name).alias(name) for name in _RUNNING_TOTALS),
+        *(F.sum(name).alias(name) for name in _FATES_OF_FIRST_LINES),
+    )
