@@ -19,6 +19,7 @@ from tillroll.plans.inputs import INPUT_SCHEMAS
 from tillroll.plans.statements import statement
 from tillroll.schemas import FIELDS, WIRE_NAMES
 from tillroll.session import session_settings
+from tillroll.sources import csv_files
 from tillroll.sources.csv_files import CHUNK_LINES, read_records
 from tillroll.sources.tables import BatchTable
 from tillroll.sources.topics import FolderTopic
@@ -85,6 +86,14 @@ def test_files_on_disk_are_read_in_order_of_delivery_wherever_they_are_cut(spark
     assert found == [record[1:] for text in texts for record in expected_lines(text)]
 
 
+def test_a_quote_left_open_in_a_long_file_is_reported_with_its_place(spark, tmp_path, monkeypatch):
+    (tmp_path / "export.csv").write_text("InvoiceNo,Country\n" + "1,Peru\n" * 24 + '2,"Peru\n' + "3,Peru\n" * 99)
+    assert read_records(spark, str(tmp_path), chunk_lines=10).count() == 25
+    monkeypatch.setattr(csv_files, "MAX_JOINED_LINES", 50)
+    with pytest.raises(Exception, match=r"quote after line 20 of \S+export.csv"):
+        read_records(spark, str(tmp_path), chunk_lines=10)
+
+
 def test_the_archived_files_are_published_whole(spark, medium_data):
     files = duck(medium_data).sql("SELECT file_id, csv_text FROM csv_files").fetchall()
     published = queries.publish_csv_messages(spark, medium_data).collect()

@@ -17,13 +17,19 @@ from tillroll.session import materialize
 
 # A prime, so that records of any fixed number of lines don't straddle every cut.
 CHUNK_LINES = 9973
+# The most lines that one task puts together because quoted fields run across every cut between them.
+MAX_JOINED_LINES = 1_000_000
 
 _FILE = ["file_id", "file_name"]
 _CHUNK = [*_FILE, "place"]
 
 
 def read_records(spark: SparkSession, path: str, chunk_lines: int = CHUNK_LINES) -> DataFrame:
-    """The records of a file, folder or glob. `record_no` rises through a file and may skip numbers."""
+    """The records of a file, folder or glob. `record_no` rises through a file and may skip numbers.
+
+    A quote that is never closed makes the rest of its file one field. Beyond `MAX_JOINED_LINES` the
+    job fails and names the place, before any task gathers that text.
+    """
     parts = materialize(_whole_records(_chunks(spark.read.text(path, lineSep="\n"), chunk_lines)))
     layouts = (
         parts.withColumn("header", first_record(F.col("text")))
@@ -73,11 +79,14 @@ def _whole_records(chunks: DataFrame) -> DataFrame:
     earlier = so_far.rowsBetween(Window.unboundedPreceding, -1)
     settled = F.last(F.when(opens == stays_open, opens.cast("int") + F.col("flips")), ignorenulls=True)
     starts_outside = (F.zeroifnull(settled.over(earlier)) + F.zeroifnull(F.max("flips").over(earlier))) % 2 == 0
+    complaint = "printf('A quote after line %d of %s seems never to be closed.', lines_before, file_name)"
     starts = (
         chunks.withColumn("opens", ends_in_quotes(text))
         .withColumn("stays_open", ends_in_quotes(F.concat(F.lit('"'), text)))
         .withColumn("flips", F.count_if(opens & ~stays_open).over(so_far))
         .withColumn("start", F.when(starts_outside, F.zeroifnull(F.sum("lines").over(earlier))))
-        .select(*_CHUNK, F.max("start").over(so_far).alias("lines_before"))
+        .withColumn("lines_before", F.max("start").over(so_far))
+        .withColumn("runs_away", F.sum("lines").over(earlier) - F.col("lines_before") > MAX_JOINED_LINES)
+        .selectExpr(*_CHUNK, f"IF(runs_away, raise_error({complaint}), lines_before) AS lines_before")
     )
     return chunks.join(starts, _CHUNK).groupBy(*_FILE, "lines_before").agg(_joined_in_order("place"))
