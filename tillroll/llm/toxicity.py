@@ -9,7 +9,7 @@ N-grams lie within words and include their edges; a whole word is one too. So ne
 neighbours hide an insult, and a harmless word that contains one can be told from it.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -137,7 +137,7 @@ def _ngrams(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def _by_text(
-    words: pa.DictionaryArray, lengths: np.ndarray, found: Iterator[tuple[np.ndarray, np.ndarray]]
+    words: pa.DictionaryArray, lengths: np.ndarray, found: Iterable[tuple[np.ndarray, np.ndarray]]
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """From the n-grams `found` in distinct words: each text's n-grams, and how many of its words hold them."""
     holders, ngrams, _ = distinct_pairs(*map(np.concatenate, zip(*found)))
@@ -173,9 +173,13 @@ def _mean(values: np.ndarray) -> float:
 
 def _count_ngrams(portion: pa.RecordBatch) -> Columns:
     words, lengths = _words(portion["text"])
-    texts, hashes, _ = _by_text(words, lengths, _ngrams(words.dictionary))
-    hashes, labels = pa.array(hashes).dictionary_encode(), portion["label"].to_numpy()[texts]
-    return [hashes.dictionary, *(np.bincount(hashes.indices.to_numpy(), share) for share in (labels, 1 - labels))]
+    labels, counted = portion["label"].to_numpy(), []
+    # All n-grams of a portion at once would take hundreds of times its size.
+    for found in _ngrams(words.dictionary):
+        texts, hashes, _ = _by_text(words, lengths, [found])
+        hashes, places = np.unique(hashes, return_inverse=True)
+        counted.append((hashes, np.bincount(places, labels[texts]), np.bincount(places, 1 - labels[texts])))
+    return [np.concatenate(column) for column in zip(*counted)]
 
 
 def _telling_ngrams(sample: DataFrame) -> DataFrame:
