@@ -239,6 +239,17 @@ def test_sales_cover_returns_across_restarts_until_they_are_forgotten(spark, fee
     assert_rows(alerts.read().select("units_returned", "units_bought"), [(6, bought)])
 
 
+def test_twenty_batches_of_alerts_leave_no_scratch(spark, feed, tmp_path):
+    for number in range(20):
+        receive(feed, line(str(number), "A", "1"), line(f"C{number}", "A", "-99"))
+    shared = Path(work_folder(spark, "none")).parent
+    before = set(shared.glob("*"))
+    alerts = ReturnAlerts(spark, tmp_path / "alerts")
+    alerts.start(*feed.open()).wait()
+    assert set(shared.glob("*")) == before
+    assert_rows(alerts.read().select("units_bought"), zip(range(1, 21)))
+
+
 def test_lines_received_up_to_the_epoch_pass_too(spark, feed, tmp_path):
     passed, times = BatchTable(spark, tmp_path / "passed"), [datetime(year, 1, 1) for year in (1, 1969, 1970)]
     stream, options = receive(feed, *(line(str(time), "A", received_at=time) for time in times)).open()
