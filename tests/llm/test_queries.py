@@ -10,7 +10,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 
 from tests.comparing import assert_matches_sql, assert_rows, duck
-from tests.llm.corpora import words_of
+from tests.llm.corpora import documents, words_of
 from tests.llm.test_secret_scan import plain_spans
 from tillroll.llm import __main__ as command
 from tillroll.llm import decontamination, exact_dedup, queries, secret_scan, statements
@@ -74,12 +74,21 @@ def test_the_language_model_beats_unigrams_on_held_out_documents(spark, small_da
 def test_secret_spans(spark, small_data, rows):
     def expected(doc_id, text):
         kinds = Counter(kind for kind, _, _ in plain_spans(text))
-        listed = ",".join(":".join(map(str, span)) for span in plain_spans(text))
+        listed = ",".join(":".join(map(str, span)) for span in plain_spans(text, whole_matches=True))
         return doc_id, kinds["assign"], kinds["access"], kinds["hex"], sha256(listed), listed, 0
 
     assert_rows(queries.secret_spans(spark, small_data), [expected(*row) for row in rows])
 
 
+def test_an_assignment_is_reported_from_its_name_on(spark, tmp_path):
+    # These credentials are made up for the test.
+    texts = ['\U0001f600 Token = "0123456789abcdef"', "password: only.eleven", "apikey:AKIAXXXXXXXXXXXXXX"]
+    documents(spark, list(enumerate(texts))).select("doc_id", "text").write.parquet(f"{tmp_path}/documents.parquet")
+    expected = [(0, 1, 0, 1, "assign:2:27,hex:11:27"), (1, 0, 0, 0, ""), (2, 1, 1, 0, "assign:0:25,access:7:25")]
+    found = queries.secret_spans(spark, str(tmp_path))
+    assert_rows(found, [(*counts, sha256(listed), listed, 0) for *counts, listed in expected])
+
+
 def test_piece_digests(spark, small_data, rows):
     library = SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], queries.PIECE_MODEL_FILE))
     encoded = [(doc_id, library.encode(text, add_eos=True)) for doc_id, text in rows]

@@ -81,7 +81,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     def count(kind: str) -> Column:
         return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
-    return find_secrets(read_table(spark, data_dir)).select(
+    return find_secrets(read_table(spark, data_dir), whole_matches=True).select(
         "doc_id",
         *(count(rule.kind) for rule in RULES if rule.kind != RANDOM),
         F.sha2(listed(F.filter("spans", lambda span: span["kind"] != RANDOM)), 256).alias("base_sha256"),

@@ -36,15 +36,17 @@ RULES = (
 )
 
 
-def find_secrets(docs: DataFrame, false_discovery_rate: float = FALSE_DISCOVERY_RATE) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, false_discovery_rate: float = FALSE_DISCOVERY_RATE, whole_matches: bool = False
+) -> DataFrame:
     """For every row, its `doc_id` and its `spans` (`kind`, `start`, `end`), by start and order of `RULES`.
 
     Positions count code points from 0, and the end is exclusive. Spans of one kind never overlap;
     those of different kinds may. A random token inside another span isn't listed. A null or empty
     text has no spans. Repeated rows and null ids are reported like any others, and other columns are
-    ignored.
+    ignored. A span covers the secret alone, or with `whole_matches` also the name that it is assigned to.
     """
-    rows = docs.select(identity()).join(_spans(docs, false_discovery_rate), "identity", "left")
+    rows = docs.select(identity()).join(_spans(docs, false_discovery_rate, whole_matches), "identity", "left")
     return rows.select("identity.doc_id", F.coalesce("spans", F.array()).alias("spans"))
 
 
@@ -64,12 +66,13 @@ def mask_secrets(
 
 
 def _matches(rule: Rule) -> Column:
-    """Each match's secret, and how far beyond the end of the previous match it ends."""
+    """Each match's secret and width, and how far beyond the end of the previous match it ends."""
     text, pattern = F.col("text"), F.lit(rule.pattern)
 
     def measured(gap: Column, match: Column) -> Column:
         secret = F.regexp_extract(match, rule.pattern, rule.group) if rule.group else match
-        return F.struct((F.length(gap) + F.length(match)).alias("advance"), secret.alias("token"))
+        width = F.length(match)
+        return F.struct((F.length(gap) + width).alias("advance"), width.alias("width"), secret.alias("token"))
 
     gaps, matches = F.split(text, pattern), F.regexp_extract_all(text, pattern, 0)
     return F.when(F.rlike(text, pattern), F.zip_with(gaps, matches, measured))
@@ -93,6 +96,7 @@ def _candidates(docs: DataFrame) -> DataFrame:
             "rule",
             kind.alias("kind"),
             F.sum("match.advance").over(in_order).cast("int").alias("end"),
+            "match.width",
             F.length(token).alias("length"),
             F.when((kind == RANDOM) & is_mixed, token).alias("token"),
         )
@@ -101,14 +105,14 @@ def _candidates(docs: DataFrame) -> DataFrame:
     return with_p_values(placed).withColumn("token_hash", F.xxhash64("token")).drop("token")
 
 
-def _spans(docs: DataFrame, false_discovery_rate: float) -> DataFrame:
+def _spans(docs: DataFrame, false_discovery_rate: float, whole_matches: bool = False) -> DataFrame:
     """Per `identity` with secrets: its `spans`, and the `gaps` of clean text that lead up to them."""
     candidates = materialize(_candidates(docs))
     is_known = F.col("kind") != RANDOM
     found = candidates.where(is_known).union(random_looking(candidates, false_discovery_rate))
     earlier = Window.partitionBy("identity").orderBy("start", "rule").rowsBetween(Window.unboundedPreceding, -1)
     found = (
-        found.withColumn("start", F.expr("end - length"))
+        found.withColumn("start", F.col("end") - F.col("width" if whole_matches else "length"))
         .withColumn("covered", F.max("end").over(earlier))
         .where(is_known | F.expr("covered IS NULL OR covered < end"))
     )
