@@ -230,6 +230,18 @@ def test_a_session_outlives_a_restart_and_is_appended_once_it_is_quiet(spark, fe
     assert job.leader.lastProgress.stateOperators[0].numRowsTotal == 1
 
 
+def test_closed_sessions_leave_nothing_for_later_lookups_to_pass_over(spark, feed, tmp_path):
+    receive(feed, *(line(f"invoice {number}", "A", **after(minutes=0)) for number in range(100)))
+    for minutes in (120, 121, 122):
+        receive(feed, line("last", "A", **after(minutes=minutes)))
+    sessions = InvoiceSessions(spark, tmp_path / "sessions")
+    job = sessions.start(*feed.open())
+    job.wait()
+    sizes = [batch.stateOperators[0].customMetrics["rocksdbSstFileSize"] for batch in job.leader.recentProgress]
+    assert sessions.closed().count() == 100
+    assert 0 < sizes[-1] < sizes[0] / 2
+
+
 @pytest.mark.parametrize(("memory", "bought"), [(timedelta(days=45), 5), (timedelta(milliseconds=1), 0)])
 def test_sales_cover_returns_across_restarts_until_they_are_forgotten(spark, feed, tmp_path, memory, bought):
     runs = [[line("1", "A", "2"), line("2", "A", "3")], [line("3", "B")], [line("4", "B")], [line("C5", "A", "-6")]]

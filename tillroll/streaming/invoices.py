@@ -1,5 +1,6 @@
 """Assembling invoices from a stream of lines that has no end-of-invoice mark."""
 
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -78,4 +79,6 @@ class InvoiceSessions:
             if count:
                 self._closed.append(closed, batch_id)
 
+        # Each invoice is looked up by prefix, which would otherwise pass over the sessions closed before it.
+        options = replace(options, compact_state=True)
         return RunningJob(options, start_counted(sessions, append, options, output_mode="append"))

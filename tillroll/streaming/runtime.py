@@ -25,6 +25,12 @@ _STREAM_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# RocksDB leaves a marker for every deleted key, and a search by prefix steps over all markers up to the
+# next live key. Compacting removes them, but Spark only compacts when it takes a snapshot.
+_COMPACTING_SETTINGS = {
+    "spark.sql.streaming.stateStore.rocksdb.compactOnCommit": "true",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "false",
+}
 # A stateful query switches adaptive execution off in its session. The batch work in a sink holds
 # no state, and needs it to merge small partitions and to split skewed ones.
 _SINK_SETTINGS = {
@@ -44,6 +50,7 @@ class StreamOptions:
     With `drain` it stops once it has caught up. Without a `trigger_interval` batches follow each
     other at once. `state_partitions` defaults to the session's shuffle partitions. It is fixed
     by a checkpoint's first run. A job that reads a `feed` must name it, to be given batch after batch.
+    `compact_state` clears deleted keys out of the state after every batch.
     """
 
     checkpoint: str
@@ -51,6 +58,7 @@ class StreamOptions:
     drain: bool = False
     state_partitions: int | None = None
     feed: Feed | None = None
+    compact_state: bool = False
 
     def fed_by(self, feed: Feed | None) -> "StreamOptions":
         """The same options for a job that reads `feed`."""
@@ -83,7 +91,7 @@ def start_query(
         writer.trigger(availableNow=True)
     elif options.trigger_interval:
         writer.trigger(processingTime=options.trigger_interval)
-    settings = dict(_STREAM_SETTINGS)
+    settings = _STREAM_SETTINGS | (_COMPACTING_SETTINGS if options.compact_state else {})
     if options.state_partitions:
         settings[SHUFFLE_SETTING] = str(options.state_partitions)
     # The query keeps a copy of the settings it starts with.
