@@ -10,11 +10,12 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows
-from tests.samples import START, frame
+from tests.samples import START, frame, line, received
 from tillroll.functions.money import as_doubles
 from tillroll.operators.returns import excess_returns
 from tillroll.operators.running import exact_percentiles, running_over_table
-from tillroll.session import session_settings
+from tillroll.operators.summaries import kpis_per_batch
+from tillroll.session import SHUFFLE_SETTING, session_settings
 
 
 def test_running_totals_cross_ranges(spark):
@@ -26,6 +27,16 @@ def test_running_totals_cross_ranges(spark):
         assert_rows(totals.select("place", "so_far", "so_far_overall"), expected)
 
 
+def test_more_lines_are_summarized_by_more_tasks(spark):
+    lines = frame(spark, "invoice_lines", received(line(str(number % 900), "A") for number in range(1000)))
+    usual_tasks = spark.conf.get(SHUFFLE_SETTING)
+    for count, sales, tasks in ((400, 400, 8), (1000, 900, 20)):
+        history = kpis_per_batch(lines.where(F.col("line_id") < count), batch_size=2, lines_per_task=50)
+        assert_rows(history.select("batch_id", "total_transactions"), [(batch, 2) for batch in range(sales // 2)])
+        assert len(history.inputFiles()) == tasks
+    assert spark.conf.get(SHUFFLE_SETTING) == usual_tasks
+
+
 def test_percentiles_interpolate_across_blocks_of_values(spark):
     dice = random.Random(4)
     cents = {None: [5], "two": [1, 900_000], "ties": [7] * 50 + [8]}

@@ -9,6 +9,7 @@ from tillroll.functions.sketches import distinct_sketch
 from tillroll.operators import marts
 from tillroll.operators.cleaning import clean_sales
 from tillroll.operators.running import running_over_table
+from tillroll.session import ROWS_PER_TASK, materialize, tasks_sized_for
 
 _GROUP = ["country", "month_start"]
 
@@ -79,9 +80,11 @@ def compact_products(product_partials: DataFrame) -> DataFrame:
     )
 
 
-def kpis_per_batch(lines: DataFrame, batch_size: int) -> DataFrame:
+def kpis_per_batch(lines: DataFrame, batch_size: int, lines_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """The KPI rows that a stream would have written had it taken `batch_size` lines at a time."""
-    numbered = running_over_table(lines.select("line_id"), ["line_id"], {"place": F.lit(1)})
-    batches = numbered.selectExpr("line_id", f"(place - 1) DIV {batch_size:d} AS batch_id")
-    sales = clean_sales(lines).join(batches.hint("merge"), "line_id")
-    return marts.KPIS.summarize(sales, per=["batch_id"])
+    with tasks_sized_for(lines.sparkSession, lines.count(), lines_per_task):
+        numbered = running_over_table(lines.select("line_id"), ["line_id"], {"place": F.lit(1)})
+        batches = numbered.selectExpr("line_id", f"(place - 1) DIV {batch_size:d} AS batch_id")
+        sales = clean_sales(lines).join(batches.hint("merge"), "line_id")
+        # The distinct counts copy each sale, and the copies only merge in a task that has their whole batch.
+        return materialize(marts.KPIS.summarize(sales.repartition("batch_id"), per=["batch_id"]))

@@ -1,5 +1,6 @@
 """Session set-up, shared working folders and lineage cuts."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -20,6 +21,8 @@ SESSION_DEFAULTS = {
     # A batch of the load generates more than the 100 classes that Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "1000",
 }
+# So many narrow rows are sorted or grouped in a few hundred MB at most.
+ROWS_PER_TASK = 250_000
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -111,6 +114,22 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def tasks_sized_for(spark: SparkSession, row_count: int, rows_per_task: int = ROWS_PER_TASK) -> Iterator[None]:
+    """Give the scans and shuffles that run inside the block more tasks, not larger ones, as rows grow.
+
+    Spark sizes tasks by compressed bytes, which say little about the memory that narrow rows take.
+    """
+    tasks = str(max(spark.sparkContext.defaultParallelism, math.ceil(row_count / rows_per_task)))
+    settings = {
+        SHUFFLE_SETTING: tasks,
+        "spark.sql.files.minPartitionNum": tasks,
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with session_settings(spark, settings):
+        yield
+
+
 def side_by_side(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
