@@ -1,6 +1,7 @@
 """Models are judged on held-out days against a simple baseline, and must not see those days."""
 
-from collections import defaultdict
+import random
+from collections import Counter, defaultdict
 from decimal import Decimal
 
 import numpy as np
@@ -9,11 +10,13 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows, duck
-from tests.samples import sale, stored
+from tests.samples import frame, sale, stored
 from tillroll.models import forecast, recommendations, repeat_purchase, segments
+from tillroll.models.votes import deciding_votes
 from tillroll.plans import inputs
 from tillroll.plans.learning import queries
 from tillroll.plans.statements import statement
+from tillroll.sources.scratch import Scratch
 from tillroll.sources.tables import SnapshotTable
 
 
@@ -141,3 +144,40 @@ def test_a_customer_who_owns_nearly_everything_gets_what_is_left(spark, tmp_path
     recommendations.backtest(stored(spark, [*sales, sale("3", "LATE")]), offers)
     assert_rows(offers.read().where("customer_id = '17'").select("rank_no", "stock_code"), [(1, "LAST")])
     assert offers.read().where("customer_id = '18'").count() == 10
+
+
+def votes_for(spark, ranges, rules, count, **options):
+    """The deciding votes for these sets of places by customer."""
+    owned = [(customer, place, len(places)) for customer, places in ranges.items() for place in places]
+    owned = frame(spark, "customer_id INT, place BIGINT, owned BIGINT", owned)
+    rules = frame(spark, "voter BIGINT, place BIGINT, weight BIGINT", rules)
+    with Scratch(spark) as scratch:
+        return deciding_votes(owned, rules, count, scratch, **options).collect()
+
+
+def test_the_deciding_votes_give_the_same_best_places_as_all_votes(spark):
+    dice, places = random.Random(3), range(1, 61)
+    ranges = {customer: dice.sample(places, dice.choice([1, 2, 3, 8, 25, 58])) for customer in range(300)}
+    rules = [
+        (voter, place, dice.choice([0, 1, 2, 2, dice.randint(1, 300) // place]))
+        for voter in places
+        for place in dice.sample(places, dice.choice([0, 2, 9, 60]))
+        if place != voter
+    ]
+
+    def best(votes):
+        sums = defaultdict(Counter)
+        for customer, place, weight in votes:
+            if weight and place not in ranges[customer]:
+                sums[customer][place] += weight
+        return {customer: sorted(own.items(), key=lambda item: (-item[1], item))[:4] for customer, own in sums.items()}
+
+    every_vote = [(customer, *vote) for customer, own in ranges.items() for voter, *vote in rules if voter in own]
+    assert best(votes_for(spark, ranges, rules, 4, first_tier=2, wide_range=30)) == best(every_vote)
+
+
+def test_a_best_seller_does_not_cast_all_its_votes_for_every_buyer(spark):
+    """Its 2,000 buyers and 50,000 neighbours would make 100 million votes."""
+    rules = [(0, place, 10**6 // place) for place in range(1, 50_001)]
+    votes = votes_for(spark, dict.fromkeys(range(2000), [0]), rules, 3)
+    assert_rows(votes, [(customer, place, weight) for customer in range(2000) for _, place, weight in rules[:3]])

@@ -10,11 +10,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.models.votes import deciding_votes
 from tillroll.operators.baskets import Baskets
 from tillroll.operators.keys import top_per_key
 from tillroll.operators.running import running_over_table
 from tillroll.operators.stored import customer_purchases, latest_day
-from tillroll.session import materialize, side_by_side, spread
+from tillroll.session import materialize, side_by_side, spread, tasks_sized_for
+from tillroll.sources.scratch import Scratch
 from tillroll.sources.tables import SnapshotTable
 
 log = logging.getLogger(__name__)
@@ -23,6 +25,10 @@ log = logging.getLogger(__name__)
 MIN_SHARED_BASKETS = 3
 # Added to a product's number of baskets, so that a few chance meetings give little confidence.
 SHRINKAGE = 50
+# Weights have seven decimal places, and are added up as whole numbers.
+_WEIGHT_SCALE = 10**7
+# Each product of a customer casts a few dozen of the votes that are read.
+_OWNED_PER_TASK = 100_000
 
 
 @dataclass(frozen=True)
@@ -57,7 +63,7 @@ class Recommender:
         buyers = bought.groupBy("stock_code").count()
         chart = running_over_table(buyers, [F.desc("count"), "stock_code"], {"place": F.lit(1)})
         self._chart = materialize(chart.select("stock_code", "place"))
-        self._owned = spread(bought, "customer_id").join(self._chart, "stock_code")
+        self._owned = materialize(spread(bought, "customer_id").join(self._chart, "stock_code"))
         self._range_sizes = materialize(bought.groupBy("customer_id").agg(F.count("*").alias("owned")))
 
     def by_popularity(self) -> DataFrame:
@@ -66,9 +72,18 @@ class Recommender:
 
     def by_votes(self, weights: DataFrame) -> DataFrame:
         """The offers with the highest summed `neighbour_weights`."""
-        places = self._chart.withColumnRenamed("stock_code", "neighbour")
-        votes = self._owned.drop("place").join(materialize(weights.join(places, "neighbour")), "stock_code")
-        return self._best(self._popular_candidates().unionByName(votes, allowMissingColumns=True))
+        spark = weights.sparkSession
+        rules = (
+            weights.join(self._chart.withColumnRenamed("place", "voter"), "stock_code")
+            .join(self._chart.withColumnRenamed("stock_code", "neighbour"), "neighbour")
+            .select("voter", "place", (F.col("weight") * _WEIGHT_SCALE).cast("long").alias("weight"))
+        )
+        with Scratch(spark) as scratch:
+            rules, owned = scratch.table(rules), scratch.table(self._owned.join(self._range_sizes, "customer_id"))
+            with tasks_sized_for(spark, owned.count(), _OWNED_PER_TASK):
+                votes = deciding_votes(owned, rules, self.count, scratch)
+                best = self._best(self._popular_candidates().unionByName(votes))
+                return materialize(best.withColumn("score", F.col("score") / _WEIGHT_SCALE))
 
     def _popular_candidates(self) -> DataFrame:
         """Chart places that include each customer's best free ones.
